@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import dates
-from crowdgauge.plans.ingest import audit, day_folders
+from crowdgauge.plans.ingest import audit, day_folders, raw_zone
 from crowdgauge.sources.drops import FolderDrops, LineDrops
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
@@ -15,6 +15,13 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return LineDrops(spark, data_dir).catalogue()
 
 
+def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the newest catalogue delivery over a stored catalogue, of which nothing survives."""
+    zone = raw_zone.RawZone(spark, scratch_path(spark, "raw"))
+    zone.catalogue.replace(read_table(spark, data_dir, "content_metadata"))
+    return raw_zone.ingest_catalogue(LineDrops(spark, data_dir), zone)
+
+
 def partitioned_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all day folders of CSV as one table whose log_date comes from each file's path."""
     lines, root = LineDrops(spark, data_dir), scratch_path(spark, "drops")

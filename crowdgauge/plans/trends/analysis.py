@@ -12,7 +12,7 @@ from crowdgauge.functions.columns import named
 from crowdgauge.functions.dates import month_label, month_start, sunday_week_start, utc_time
 from crowdgauge.operators.reshape import stack_columns
 from crowdgauge.plans.forum.posts import latest_fetches
-from crowdgauge.plans.trends.exports import by_keyword, clean_series, keywords_of
+from crowdgauge.plans.trends.exports import WORLD, by_keyword, clean_series, keywords_of
 
 SERIES_KEY = ("geo", "keyword")
 
@@ -84,7 +84,7 @@ def keyword_correlation(series: DataFrame) -> DataFrame:
     return markets.select("geo", F.inline("measures"))
 
 
-def mentions_vs_interest(submissions: DataFrame, series: DataFrame, geo: str = "WORLD") -> DataFrame:
+def mentions_vs_interest(submissions: DataFrame, series: DataFrame, geo: str = WORLD) -> DataFrame:
     """Set the forum posts that mention each keyword per week beside one market's interest in it."""
     keywords = keywords_of(series)
     # Texts are searched before fetches are compared, so that only flags are shuffled.

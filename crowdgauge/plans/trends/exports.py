@@ -17,12 +17,17 @@ from crowdgauge.operators.cleaning import drop_all_zero_rows, drop_columns, drop
 from crowdgauge.operators.joins import fits_broadcast, lookup_join
 from crowdgauge.operators.ranking import top_k_per_group
 from crowdgauge.operators.reshape import stack_columns, stack_tables
+from crowdgauge.plans.profiling.untyped_csv import read_inferred_csv
 from crowdgauge.session import concurrently
 from crowdgauge.sources.csv_files import store_csv
 from crowdgauge.sources.scratch import materialize, store
 from crowdgauge.sources.tables import read_table
 
+WORLD = "WORLD"
+
 _KEY_COLUMNS = ("geo", "week_date", "geo_name")
+# The headers of downloaded export files, and the columns that they stand for.
+_FILE_HEADERS = {"date": "week_date", "isPartial": "is_partial", "geoName": "geo_name"}
 
 
 class Exports(NamedTuple):
@@ -71,6 +76,19 @@ def read_exports(spark: SparkSession, data_dir: str) -> Exports:
     )
 
 
+def read_export_files(
+    spark: SparkSession, series_path: str, regions_path: str, geo: str = WORLD
+) -> Exports:
+    """Read one market's export as downloaded: two headed CSVs with a column per keyword."""
+    series, regions = (
+        read_inferred_csv(spark, path)
+        .withColumnsRenamed(_FILE_HEADERS)
+        .select(F.lit(geo).alias("geo"), "*")
+        for path in (series_path, regions_path)
+    )
+    return Exports(series.withColumn("week_date", F.to_date("week_date")), regions)
+
+
 def keywords_of(table: DataFrame) -> list[str]:
     """Return the keyword columns of a series or regional table, in order."""
     return [name for name in table.columns if name not in (*_KEY_COLUMNS, "is_partial")]

@@ -99,8 +99,9 @@ def run_reports(star: StarSchema, first: Day, last: Day, path: str) -> dict[str,
     """
     facts = star.fact.read().where(delivered_between(first, last))
     before_last = facts.where(delivered_between(first, last, include_last=False))
+    catalogue = star.content.read()
     reports = {
-        "top_categories": lambda: top_categories(star.decode(facts, "action"), star.content()),
+        "top_categories": lambda: top_categories(star.decode(facts, "action"), catalogue),
         "weekly_session_length": lambda: weekly_session_length(facts),
         "monthly_active_users": lambda: monthly_active_users(star.decode(before_last, "region")),
         "peak_hours": lambda: peak_hours(star.decode(facts, "action", "region")),

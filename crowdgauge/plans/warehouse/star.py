@@ -16,7 +16,7 @@ from crowdgauge.session import concurrently
 from crowdgauge.sources.daily import DailyTable
 from crowdgauge.sources.drops import Drops
 from crowdgauge.sources.scratch import materialize
-from crowdgauge.sources.snapshots import Snapshot
+from crowdgauge.sources.snapshots import Snapshot, SnapshotTable
 from crowdgauge.sources.tables import empty_table
 
 
@@ -43,14 +43,15 @@ class StarSchema:
         """The events, with keys in place of action, device and region."""
         return DailyTable(self.spark, f"{self.folder}/fact_logs", schemas.FACT)
 
+    @property
+    def content(self) -> SnapshotTable:
+        """The content dimension: a copy of the catalogue, under its natural key."""
+        return SnapshotTable(self.spark, f"{self.folder}/dim_content", schemas.CATALOGUE)
+
     def dimension_path(self, name: str) -> str:
-        """Return where the dimension 'content', 'action', 'device' or 'region' lies."""
+        """Return where the action, device or region dimension lies."""
         return f"{self.folder}/dim_{name}"
 
-    def content(self) -> DataFrame:
-        """Read the content dimension."""
-        return self.spark.read.schema(schemas.CATALOGUE).parquet(self.dimension_path("content"))
-
     def dimension(self, name: str) -> DataFrame:
         """Read the action, device or region dimension as (<name>_id, <name>)."""
         reader = self.spark.read.schema(f"{name}_id int, {name} string")
@@ -70,7 +71,7 @@ class StarSchema:
         """Return the facts of a range of days with all four dimensions attached."""
         facts = self.fact.read().where(delivered_between(first, last))
         events = self.decode(facts, *DIMENSIONS).select(schemas.ACTIVITY_LOG.names)
-        return with_content(events, self.content())
+        return with_content(events, self.content.read())
 
     def write_members(self, members: DataFrame, mode: str) -> None:
         """Write a table of (dimension, id, value) to the three keyed dimensions."""
@@ -106,28 +107,35 @@ class Warehouse:
         """
         with self._snapshot.replacement() as folder:
             star = StarSchema(self.spark, folder)
-            content = catalogue.select(schemas.CATALOGUE.names).write.mode("overwrite")
             concurrently(
                 self.spark,
-                lambda: content.parquet(star.dimension_path("content")),
+                lambda: star.content.replace(catalogue),
                 lambda: star.write_members(new_members(events, DIMENSIONS), "overwrite"),
             )
             star.fact.replace_all(star.encode(events), clustered=clustered)
         return star
 
     def extend(
-        self, logs: DataFrame, first: Day, last: Day, *, clustered: bool = False
+        self,
+        logs: DataFrame,
+        first: Day,
+        last: Day,
+        *,
+        catalogue: DataFrame | None = None,
+        clustered: bool = False,
     ) -> StarSchema:
         """Load the days from `first` to `last` of `logs`, keeping all keys and all other days.
 
         Dimensions only grow, and do so before the fact is written. A run that stops in between
-        leaves unused keys, which its repetition finds and uses.
+        leaves unused keys, which its repetition finds and uses. A `catalogue` replaces dim_content.
         """
         events = logs.where(delivered_between(first, last))
         if not self._snapshot.version():
-            no_catalogue = empty_table(self.spark, schemas.CATALOGUE)
-            return self.rebuild(events, no_catalogue, clustered=clustered)
+            items = empty_table(self.spark, schemas.CATALOGUE) if catalogue is None else catalogue
+            return self.rebuild(events, items, clustered=clustered)
         star = self.open()
+        if catalogue is not None:
+            star.content.replace(catalogue)
         star.write_members(new_members(events, DIMENSIONS, star.members()), "append")
         lowest, highest = parse_day(first).isoformat(), parse_day(last).isoformat()
         reloaded = [day for day in star.fact.stored_days() if lowest <= day <= highest]
