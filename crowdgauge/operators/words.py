@@ -13,6 +13,7 @@ from crowdgauge.functions import text as texts
 from crowdgauge.operators.joins import hot_keys, salted_join
 from crowdgauge.operators.ranking import top_k, top_k_per_group
 from crowdgauge.sources.scratch import materialize
+from crowdgauge.sources.tables import literal_table
 
 _INLINE_STOP_WORDS = 10_000
 _SKETCH_GROUPS = 256
@@ -134,7 +135,10 @@ def dominant_words(
     `error * total_words` of the truth. Sketches are merged in two levels, so no task receives one
     from every input partition.
     """
-    each = df.select(F.explode(texts.words(text)).alias("word"))
+    # Spark cannot merge zero sketches, so one null, which is not counted, is always present.
+    each = df.select(F.explode(texts.words(text)).alias("word")).unionByName(
+        literal_table(df.sparkSession, [[None]], "word string")
+    )
     # A sketch that tracks m words miscounts by at most 3.5 / m of the total; allow half the error.
     tracked = F.lit(int(7 / error))
     reported = F.lit(int(1 / (share - error)) + 1)
@@ -144,7 +148,7 @@ def dominant_words(
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
-            F.count("*").alias("words"),
+            F.count("word").alias("words"),
         )
     )
     merged = partial.agg(
@@ -152,7 +156,6 @@ def dominant_words(
         F.sum("words").alias("total_words"),
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
-    return (
-        merged.select(F.inline(estimates).alias("word", "occurrences"), "total_words")
-        .where(F.col("occurrences") >= (share - error / 2) * F.col("total_words"))
-    )
+    dominant = F.col("occurrences") >= (share - error / 2) * F.col("total_words")
+    listed = merged.select(F.inline(estimates).alias("word", "occurrences"), "total_words")
+    return listed.where(F.isnotnull("word") & dominant)

@@ -1,5 +1,6 @@
 """Landing drops in the raw zone. Every job here can be repeated or restarted safely."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.snapshots import SnapshotTable
 from crowdgauge.sources.tables import literal_table
 
+_log = logging.getLogger(__name__)
+
 
 class RawZone:
     """Typed copies of the drops: events by day in `logs`, the newest catalogue in `catalogue`."""
@@ -40,17 +43,23 @@ def ingest_day(drops: Drops, zone: RawZone, day: Day) -> DataFrame:
     deliveries = drops.deliveries(days)
     if not deliveries:
         raise MissingDelivery(f"no log files have been delivered for {days[0]}")
-    _land(drops, zone, deliveries)
+    catalogue = drops.catalogue()
+    concurrently(
+        zone.spark, lambda: _land(drops, zone, deliveries), lambda: zone.catalogue.replace(catalogue)
+    )
     return zone.logs.read(days)
 
 
 def ingest_range(drops: Drops, zone: RawZone, start: Day, day_count: int) -> DataFrame:
     """Replace a run of days and the catalogue in one write, carrying on past missing days.
 
-    Returns one row per day with its `status`: 'loaded', 'empty' or 'missing'.
+    Returns one row per day with its `status`: 'loaded', 'empty' or 'missing'. Whatever has not
+    been delivered, be it a day or the catalogue, stays as it is stored.
     """
     deliveries = drops.deliveries(consecutive_days(start, day_count))
-    _land(drops, zone, deliveries)
+    concurrently(
+        zone.spark, lambda: _land(drops, zone, deliveries), lambda: _refresh_catalogue(drops, zone)
+    )
     stored = zone.logs.read([delivery.day for delivery in deliveries])
     status = (
         F.when(F.isnull("delivery"), "missing")
@@ -75,9 +84,9 @@ def replace_corrected_days(drops: LineDrops, zone: RawZone) -> DataFrame:
     before = materialize(
         zone.logs.read().groupBy("log_date").agg(F.count("*").alias("events_before"))
     )
-    zone.logs.replace_days(drops.events(corrections), [fix.day for fix in corrections])
-    after = zone.logs.read().groupBy("log_date")
-    after = after.agg(
+    _land(drops, zone, corrections)
+    stored_days = zone.logs.read().groupBy("log_date")
+    after = stored_days.agg(
         F.count("*").alias("events_after"),
         F.count_if(is_play()).alias("plays"),
         F.count_distinct("user_id").alias("users"),
@@ -92,13 +101,14 @@ def replace_corrected_days(drops: LineDrops, zone: RawZone) -> DataFrame:
 
 
 def _land(drops: Drops, zone: RawZone, deliveries: Sequence[Delivery]) -> None:
-    catalogue = drops.catalogue()
-    days = [delivery.day for delivery in deliveries]
-    concurrently(
-        zone.spark,
-        lambda: zone.logs.replace_days(drops.events(deliveries), days),
-        lambda: zone.catalogue.replace(catalogue),
-    )
+    zone.logs.replace_days(drops.events(deliveries), [delivery.day for delivery in deliveries])
+
+
+def _refresh_catalogue(drops: Drops, zone: RawZone) -> None:
+    try:
+        zone.catalogue.replace(drops.catalogue())
+    except MissingDelivery as missing:
+        _log.warning("keeping the stored catalogue: %s", missing)
 
 
 def _delivery_table(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:

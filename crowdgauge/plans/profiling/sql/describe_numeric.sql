@@ -2,7 +2,8 @@ WITH numbers AS (
     SELECT column_name, CASE WHEN NOT isnan(value) THEN value END AS value
     FROM (
         SELECT CAST(COLUMNS(* EXCLUDE (l_returnflag, l_linestatus, l_shipdate)) AS DOUBLE)
-        FROM lineitem
+        -- The extra row of nulls lists the columns of an empty table too.
+        FROM (SELECT * FROM lineitem UNION ALL BY NAME SELECT NULL AS l_orderkey)
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
 SELECT

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT column_name, value, count(value) AS n
-    FROM activity_logs
+    -- The extra row of nulls lists the columns of an empty table too.
+    FROM (SELECT * FROM activity_logs UNION ALL BY NAME SELECT NULL AS user_id)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (action, device, region, session_id))
     GROUP BY ALL
 )
