@@ -23,7 +23,8 @@ def fill_empty(text: Column | str, placeholder: str = EMPTY_BODY) -> Column:
 
 def blank_non_letters(text: Column | str) -> Column:
     """Replace each code point other than an ASCII letter or '#' by one space."""
-    return F.regexp_replace(text, "[^a-zA-Z#]", " ")
+    # Spaces are spared only because replacing them by themselves would be most of the work.
+    return F.regexp_replace(text, "[^a-zA-Z# ]", " ")
 
 
 def tokens(text: Column | str) -> Column:

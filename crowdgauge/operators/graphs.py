@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
+from crowdgauge.operators.joins import fits_broadcast, lookup_join, salted_join
+from crowdgauge.operators.skew import hot_keys
 from crowdgauge.sources.scratch import materialize, temporary_tables
+from crowdgauge.sources.tables import literal_table
 
 _ITERATIONS_PER_CUT = 5
 
@@ -65,54 +67,51 @@ def page_rank(
     node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
+    pool = _unused_id(nodes)
     with temporary_tables(nodes.sparkSession) as cut:
-        flows = cut(_flows_from_nodes(nodes, edges, damping))
-        flows = flows.unionByName(cut(_flows_from_pool(flows, node_count)))
+        flows = cut(_flows(nodes, edges, damping, pool, node_count))
         attach = _attach_scores(flows, fits_broadcast(nodes.withColumn("score", F.lit(0.0))))
-        held = nodes.sparkSession.range(0, 1, 1, 1).select(*_pool(), F.lit(1.0).alias("score"))
+        held = literal_table(nodes.sparkSession, [(pool, 1.0)], "node bigint, score double")
         for iteration in range(1, iterations + 1):
-            held = (
-                attach(held)
-                .groupBy(F.col("to_node").alias("node"), F.col("to_pool").alias("pool"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
+            received = attach(held).groupBy(F.col("target").alias("node"))
+            held = received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
                 held = cut(held)
-        pooled = held.where("pool").select("score").scalar()
+        pooled = held.where(F.col("node") == pool).select("score").scalar()
         score = F.coalesce("score", F.lit(0.0)) + pooled / node_count
-        scored = nodes.join(held.where(~F.col("pool")), "node", "left")
-        return materialize(scored.select("node", score.alias("score")))
+        return materialize(nodes.join(held, "node", "left").select("node", score.alias("score")))
 
 
-def _pool(prefix: str = "") -> list:
-    return [F.lit(0).cast("bigint").alias(f"{prefix}node"), F.lit(True).alias(f"{prefix}pool")]
+def _unused_id(nodes: DataFrame) -> int:
+    beside = F.explode(F.array(F.try_add("node", F.lit(1)), F.try_subtract("node", F.lit(1))))
+    free = nodes.select(beside.alias("node")).join(nodes, "node", "left_anti")
+    return free.agg(F.max("node")).first()[0]
 
 
-def _flows_from_nodes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Return the share of its score that each node passes to each target and to the pool."""
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float, pool: int, node_count: int) -> DataFrame:
+    """Return (node, target, share): how each node, and the pool, passes its score on."""
     edges = edges.withColumnRenamed("source", "node")
-    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
+    totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total")))
     along_edges = lookup_join(edges, totals, ["node"]).select(
-        "node",
-        F.col("target").alias("to_node"),
-        F.lit(False).alias("to_pool"),
-        (damping * F.col("weight") / F.col("total")).alias("share"),
+        "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     to_pool = nodes.join(totals, "node", "left").select(
-        "node", *_pool("to_"), F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("share")
+        "node",
+        F.lit(pool).alias("target"),
+        F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("share"),
     )
-    return along_edges.unionByName(to_pool).withColumn("pool", F.lit(False))
-
-
-def _flows_from_pool(flows: DataFrame, node_count: int) -> DataFrame:
-    """The pool lies evenly on all nodes, so it flows as their average does."""
-    mean = flows.groupBy("to_node", "to_pool").agg((F.sum("share") / node_count).alias("share"))
-    return mean.select("*", *_pool())
+    from_nodes = along_edges.unionByName(to_pool)
+    # The pool lies evenly on all nodes, so it flows as their average does.
+    from_pool = from_nodes.groupBy("target").agg(
+        F.lit(pool).alias("node"), (F.sum("share") / node_count).alias("share")
+    )
+    # Stored in target order, each target's sum is nearly complete before an iteration's shuffle.
+    return from_nodes.unionByName(from_pool).orderBy("target", "node")
 
 
 def _attach_scores(flows: DataFrame, scores_fit: bool) -> Callable[[DataFrame], DataFrame]:
     """Choose once how scores meet flows, so that hot nodes are not sought in every iteration."""
     if scores_fit:
-        return lambda scores: flows.join(F.broadcast(scores), ["node", "pool"])
-    hot = hot_keys(flows, ["node", "pool"])
+        return lambda scores: flows.join(F.broadcast(scores), "node")
+    hot = hot_keys(flows, ["node"])
     return lambda scores: salted_join(flows, scores, hot)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import named, text_columns
+from crowdgauge.operators.skew import hot_keys
 from crowdgauge.session import concurrently
-from crowdgauge.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.crowdgauge.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -56,17 +56,6 @@ def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
     return rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys that fill over a quarter of an even task, with the `_ways` to split each.
-
-    There are fewer such keys than four times the shuffle partitions, whatever the data.
-    """
-    quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * quarters)
-    return materialize(counts.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1))
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str = "inner"
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from crowdgauge.sources.scratch import materialize
 
 # Bands are about 0.4% wide, and all doubles together fill fewer than 400,000 of them.
 _BANDS_PER_LOG_UNIT = 256
+_MAX_LISTED_BANDS = 1000
 
 
 def exact_quantiles(
@@ -31,10 +32,14 @@ def exact_quantiles(
     banded = (
         df.select(*keys, F.col(column).cast("double").alias("value"))
         .where(value.isNotNull() & ~F.isnan(value))
-        .withColumn("band", F.when(value < 0, -magnitude).otherwise(magnitude))
+        .withColumn("band", F.zeroifnull(F.when(value < 0, -magnitude).otherwise(magnitude)))
     )
     places = {name: p * (F.col("total") - 1) for name, p in quantiles.items()}
     wanted_bands = materialize(_bands_holding(banded, keys, list(places.values())))
+    # A list of band numbers discards most values far more cheaply than the join would.
+    band_numbers = wanted_bands.agg(F.collect_set("band")).first()[0]
+    if len(band_numbers) <= _MAX_LISTED_BANDS:
+        banded = banded.where(F.col("band").isin(band_numbers))
 
     counted = (
         lookup_join(banded, wanted_bands, [*keys, "band"])

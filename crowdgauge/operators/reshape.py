@@ -31,3 +31,10 @@ def stack_columns(
 def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables under one another by column name; a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Return each row twice in one pass: as it is, and with two of its columns swapped."""
+    swapped = F.struct(F.col(right).alias(left), F.col(left).alias(right))
+    rest = [name for name in pairs.columns if name not in (left, right)]
+    return pairs.select(F.inline(F.array(F.struct(left, right), swapped)), *rest)

@@ -1,58 +1,78 @@
 """Looking one event ahead in sequences of any length.
 
-A plain `lead` sorts each key in one task. Here each hour of a key is ordered by itself, and only
-the rows at the ends of the hours are brought together to bridge from one hour to the next.
+Ordinary keys take one window each. A hot key would fill a task that way, so its identical rows are
+merged, each of its hours is ordered by itself, and only the ends of the hours are brought together
+to bridge from one to the next. Results therefore have `copies`, the input rows that a row stands
+for. The `time` column must be a timestamp without nulls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdgauge.operators.skew import hot_keys
 
-def _hour(time: str) -> Column:
-    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+Step = Callable[[DataFrame], DataFrame]
 
 
 def with_next(
     df: DataFrame, key: str, time: str, columns: Sequence[str], ties: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Add `next`: a struct of `columns` from the key's following row, or null after the last.
+    """Add `copies` and `next`: a struct of `columns` from the row after the last of the copies.
 
-    Rows go by the non-null timestamp `time`, then by `ties`, and must be distinct in that order;
-    count repeats beforehand.
+    Rows go by `time`, then by `ties`; rows that tie in both must be identical. `next` is null at
+    the end of a key.
     """
     order, ahead = [time, *ties], F.lead(F.struct(*columns))
-    within_hour = Window.partitionBy(key, "_hour").orderBy(*order)
-    across_hours = Window.partitionBy(key).orderBy(*order)
-    marked = (
-        df.withColumn("_hour", _hour(time))
-        .withColumns({"next": ahead.over(within_hour), "_nth": F.row_number().over(within_hour)})
-        .withColumn("_last", F.isnull("next"))
-    )
-    ends = marked.where(F.col("_last") | (F.col("_nth") == 1))
-    bridged = ends.withColumn("next", ahead.over(across_hours)).where("_last")
-    return marked.where(~F.col("_last")).unionByName(bridged).select(*df.columns, "next")
+    whole_key = Window.partitionBy(key).orderBy(*order)
+    one_hour = Window.partitionBy(key, "_hour").orderBy(*order)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("next", ahead.over(whole_key))
+
+    def hourly(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumns(
+            {"next": ahead.over(one_hour), "_nth": F.row_number().over(one_hour)}
+        ).withColumn("_last", F.isnull("next"))
+        ends = marked.where(F.col("_last") | (F.col("_nth") == 1))
+        return marked.where(~F.col("_last")).unionByName(ordinary(ends).where("_last"))
+
+    return _routed(df, key, time, ordinary, hourly, "next")
 
 
 def with_next_time(df: DataFrame, key: str, time: str) -> DataFrame:
-    """Add `next_time`: the key's next strictly later timestamp, or null if there is none.
+    """Add `copies` and `next_time`: the key's next strictly later timestamp, if there is one."""
 
-    Any number of rows may share a timestamp. Each hour is lent the first timestamp of the key's
-    following hour as an extra row, which is dropped again at the end.
-    """
-    rows = df.withColumns({"_hour": _hour(time), "_lent": F.lit(False)})
-    openings = rows.groupBy(key, "_hour").agg(F.min(time).alias(time))
-    following = F.lead(time).over(Window.partitionBy(key).orderBy("_hour"))
-    lent = openings.withColumn(time, following).where(F.isnotnull(time))
-
-    # Backwards in time, the frame only ever grows, which Spark evaluates in linear time.
-    backwards = Window.partitionBy(key, "_hour").orderBy(F.desc(time))
-    later = F.nullif(F.lag(time).over(backwards), F.col(time))
-    return (
-        rows.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
-        .withColumn("next_time", later)
-        .withColumn("next_time", F.min("next_time").over(backwards))
-        .where(~F.col("_lent"))
-        .select(*df.columns, "next_time")
+    def look_ahead(rows: DataFrame, *partition: str) -> DataFrame:
+        # Backwards in time the frame only ever grows, which Spark evaluates in linear time.
+        backwards = Window.partitionBy(key, *partition).orderBy(F.desc(time))
+        so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        later = F.min(F.nullif("_previous", time)).over(so_far)
+        return rows.withColumn("_previous", F.lag(time).over(backwards)).withColumn("next_time", later)
+
+    def hourly(rows: DataFrame) -> DataFrame:
+        # Each hour is lent the first timestamp of the following one, as a row without copies.
+        openings = rows.groupBy(key, "_hour").agg(F.min(time).alias(time))
+        lent = openings.withColumn(time, F.lead(time).over(Window.partitionBy(key).orderBy("_hour")))
+        padded = rows.unionByName(lent.where(F.isnotnull(time)), allowMissingColumns=True)
+        return look_ahead(padded, "_hour").where(F.isnotnull("copies"))
+
+    return _routed(df, key, time, look_ahead, hourly, "next_time")
+
+
+def _routed(df: DataFrame, key: str, time: str, ordinary: Step, hourly: Step, added: str) -> DataFrame:
+    """Apply `hourly` to the hot keys' rows, which it gets with `_hour`, and `ordinary` to the rest."""
+    result = [*df.columns, "copies", added]
+    singles = df.withColumn("copies", F.lit(1).cast("bigint"))
+    hot = hot_keys(df, [key])
+    if hot.isEmpty():
+        return ordinary(singles).select(result)
+    merged = (
+        df.join(F.broadcast(hot), key, "left_semi")
+        .groupBy(df.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_hour", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
     )
+    rest = singles.join(F.broadcast(hot), key, "left_anti")
+    return ordinary(rest).select(result).unionByName(hourly(merged).select(result))

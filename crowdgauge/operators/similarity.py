@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.ranking import top_k, top_k_per_group
+from crowdgauge.operators.reshape import both_ways
 from crowdgauge.sources.scratch import materialize
 
 
@@ -48,14 +49,7 @@ def nearest_by_jaccard(
         sightings = sightings.unionByName(_pairs_with_stand_ins(items, k, min_shared))
     pairs = sightings.groupBy("item", "other").agg(F.sum("seen").alias("seen"))
     scored = _score(pairs.where(F.col("seen") >= min_shared - large_count), items)
-
-    both_ways = F.array(
-        F.struct("item", "other"),
-        F.struct(F.col("other").alias("item"), F.col("item").alias("other")),
-    )
-    directed = scored.where(F.col("shared") >= min_shared).select(
-        F.inline(both_ways), "shared", "similarity"
-    )
+    directed = both_ways(scored.where(F.col("shared") >= min_shared), "item", "other")
     nearest = top_k_per_group(directed, ["item"], [F.desc("similarity"), "other"], k)
     return nearest.select("item", "position", "other", "shared", "similarity")
 

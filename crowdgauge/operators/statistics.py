@@ -1,11 +1,12 @@
 """Column statistics for any table. Each takes a fixed number of scans, however many columns."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.columns import named, numeric_columns, text_columns
+from crowdgauge.functions.columns import named, numeric_columns, require_columns, text_columns
 from crowdgauge.operators.cleaning import null_missing
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.quantiles import exact_quantiles
@@ -21,26 +22,52 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("rows"), F.lit(len(df.columns)).alias("columns"))
 
 
+def per_column(
+    df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
+) -> DataFrame:
+    """Return one row per column with its `column_name` and the aggregates that `measures` gives.
+
+    All are computed side by side in one scan, which is several times faster than stacking the
+    columns and grouping by name.
+    """
+
+    def row(name: str) -> Column:
+        fields = (value.alias(label) for label, value in measures(name).items())
+        return F.struct(F.lit(name).alias("column_name"), *fields)
+
+    if not columns:
+        stand_in = df.select(F.lit(0.0).alias("none"))
+        return per_column(stand_in, ["none"], measures).limit(0)
+    return df.agg(F.array(*map(row, columns)).alias("rows")).select(F.inline("rows"))
+
+
+def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    require_columns(df, columns)
+    return null_missing(df).select([named(name).cast("double").alias(name) for name in columns])
+
+
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Give each numeric column's count, mean, sample deviation, extremes and exact quartiles.
 
     Null and NaN are skipped.
     """
+
+    def moments(name: str) -> dict[str, Column]:
+        value = named(name)
+        return {
+            "value_count": F.count(value),
+            "mean": F.avg(value),
+            "std": F.stddev_samp(value),
+            "min_value": F.min(value),
+            "max_value": F.max(value),
+        }
+
     columns = numeric_columns(df)
-    values = stack_columns(df, columns, "double").where(~F.isnan("value"))
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    values = stack_columns(df, columns, "double")
     return (
-        column_names(df.sparkSession, columns)
-        .join(moments, "column_name", "left")
+        per_column(_as_doubles(df, columns), columns, moments)
         .join(exact_quantiles(values, ["column_name"], "value", QUARTILES), "column_name", "left")
         .select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
-        .fillna(0, ["value_count"])
     )
 
 
@@ -48,36 +75,46 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 6) -> DataFram
     """Count each column's finite values in `bins` equal bins from its minimum to its maximum.
 
     Bins are closed below, the last also above, and empty ones are listed. The range of a constant
-    column is widened by 0.5 on each side.
+    column is widened by 0.5 on each side, and a column without values has no bins.
     """
-    value, low, high, number = F.col("value"), F.col("low"), F.col("high"), F.col("bin")
-    values = stack_columns(df, columns, "double").where(F.abs(value) < float("inf"))
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    # One row per column, so the broadcast is as small as the schema.
-    ranges = materialize(
-        values.groupBy("column_name").agg(
-            (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
-        )
-    )
-    bin_of_value = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(bins - 1))
-    counts = (
-        values.join(F.broadcast(ranges), "column_name")
-        .groupBy("column_name", (bin_of_value + 1).cast("int").alias("bin"))
-        .agg(F.count("*").alias("value_count"))
-    )
-    return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-        .join(counts, ["column_name", "bin"], "left")
-        .select(
-            "column_name",
-            "bin",
-            (low + (number - 1) * (high - low) / bins).alias("lower_edge"),
-            (low + number * (high - low) / bins).alias("upper_edge"),
-            F.coalesce("value_count", F.lit(0)).alias("value_count"),
-        )
+    numbers = _as_doubles(df, columns)
+    ranges = _finite_ranges(numbers)
+
+    def bin_index(name: str) -> Column:
+        value, (low, high) = named(name), ranges[name]
+        place = F.try_divide(bins * (value - low), F.lit(high - low))
+        return F.when(value.between(low, high), F.least(F.floor(place), F.lit(bins - 1))).alias(name)
+
+    def bin_counts(name: str) -> dict[str, Column]:
+        low, high = ranges.get(name, (0.0, 0.0))
+        counts = F.array(*(F.count_if(named(name) == index) for index in range(bins)))
+        return {"low": F.lit(low), "width": F.lit(high - low), "counts": counts}
+
+    def edge(number: Column) -> Column:
+        return F.col("low") + number * F.col("width") / bins
+
+    counted = per_column(numbers.select([*map(bin_index, ranges)]), list(ranges), bin_counts)
+    return counted.select("*", F.posexplode("counts").alias("index", "value_count")).select(
+        "column_name",
+        (F.col("index") + 1).alias("bin"),
+        edge(F.col("index")).alias("lower_edge"),
+        edge(F.col("index") + 1).alias("upper_edge"),
+        "value_count",
     )
 
 
+def _finite_ranges(numbers: DataFrame) -> dict[str, tuple[float, float]]:
+    def extremes(name: str) -> dict[str, Column]:
+        finite = F.when(F.abs(named(name)) < math.inf, named(name))
+        return {"low": F.min(finite), "high": F.max(finite)}
+
+    return {
+        name: (low, high) if low < high else (low - 0.5, high + 0.5)
+        for name, low, high in per_column(numbers, numbers.columns, extremes).collect()
+        if low is not None
+    }
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Return (*by, column_name, value, value_count) for each non-null value, written as text."""
     values = stack_columns(df, columns, "string", by).where(F.isnotnull("value"))
@@ -122,30 +159,29 @@ def describe_text(df: DataFrame) -> DataFrame:
     return summarize_counts(value_counts(df, columns), columns)
 
 
-def approx_profile(df: DataFrame, sketch_bits: int = 14, rank_error: float = 0.001) -> DataFrame:
+def approx_profile(df: DataFrame, sketch_bits: int = 14, quantile_size: int = 2000) -> DataFrame:
     """Estimate every column's cardinality, and the quartiles of numeric ones, in one scan.
 
     Cardinalities have a standard error of about 1 / sqrt(2 ** sketch_bits). Each quartile is a
-    value of its column whose rank is off by at most the share `rank_error`.
+    value of its column, from a KLL sketch whose ranks are off by about 3 / `quantile_size` at most.
     """
     numeric = numeric_columns(df)
 
-    def summary(name: str) -> Column:
+    def estimates(name: str) -> dict[str, Column]:
         value = named(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), sketch_bits)
         quartiles = F.lit(None).cast("array<double>")
         if name in numeric:
-            accuracy = int(1 / rank_error)
-            quartiles = F.percentile_approx(value.cast("double"), [*QUARTILES.values()], accuracy)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_count"),
-            *(F.get(quartiles, index).alias(label) for index, label in enumerate(QUARTILES)),
-        )
-
-    summaries = F.array(*map(summary, df.columns)).alias("summaries")
-    return null_missing(df, markers=()).agg(summaries).select(F.inline("summaries"))
+            ranks = F.kll_sketch_agg_double(value.cast("double"), quantile_size)
+            found = F.kll_sketch_get_quantile_double(ranks, F.lit(list(QUARTILES.values())))
+            quartiles = F.when(F.count(value) > 0, found)
+        return {
+            "value_count": F.count(value),
+            "distinct_count": F.hll_sketch_estimate(sketch),
+            **{label: F.get(quartiles, index) for index, label in enumerate(QUARTILES)},
+        }
+
+    return per_column(null_missing(df, markers=()), df.columns, estimates)
 
 
 def associations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

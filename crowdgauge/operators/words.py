@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text as texts
-from crowdgauge.operators.joins import hot_keys, salted_join
+from crowdgauge.operators.joins import salted_join
 from crowdgauge.operators.ranking import top_k, top_k_per_group
+from crowdgauge.operators.skew import hot_keys
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import literal_table
 

@@ -112,12 +112,12 @@ def co_played_content(logs: DataFrame, size: int = 5, min_shared: int = 2) -> Da
 def content_rank(logs: DataFrame, iterations: int = 20) -> DataFrame:
     """Score items by PageRank over the moves from one play to the next within sessions."""
     columns = ("session_id", "event_timestamp", "content_id")
-    plays = plays_having(logs, *columns).select(*columns).distinct()
+    plays = plays_having(logs, *columns).select(*columns)
     moves = materialize(
         with_next(plays, "session_id", "event_timestamp", ["content_id"], ["content_id"])
         .groupBy(F.col("content_id").alias("source"), F.col("next.content_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    items = moves.select(F.col("source").alias("node")).distinct()
+    items = materialize(moves.select(F.col("source").alias("node")).distinct())
     edges = moves.where(F.col("source") != F.col("target"))
     return page_rank(items, edges, iterations).toDF("content_id", "score")

@@ -55,13 +55,13 @@ def action_transitions(logs: DataFrame) -> DataFrame:
 
     At equal times a play comes last, as it is what the other action led to.
     """
-    moments = (
-        having(logs, "session_id", "event_timestamp", "action")
-        .groupBy("session_id", "event_timestamp", "action")
-        .agg(F.count("*").alias("copies"))
-    )
+    columns = ("session_id", "event_timestamp", "action")
     followed = with_next(
-        moments, "session_id", "event_timestamp", ["action", "event_timestamp"], [is_play(), "action"]
+        having(logs, *columns).select(*columns),
+        key="session_id",
+        time="event_timestamp",
+        columns=["action", "event_timestamp"],
+        ties=[is_play(), "action"],
     )
     gap = seconds_between(F.col("event_timestamp"), F.col("next.event_timestamp"))
     onward = followed.groupBy(
@@ -107,14 +107,10 @@ def listening_time(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
         utc_time(epoch_seconds(F.col("event_timestamp"))).alias("second"),
         F.when(is_play(), F.col("content_id")).alias("content_id"),
     )
-    moments = (
-        lookup_join(events, lengths, ["content_id"], "left")
-        .groupBy("session_id", "second", "content_id", "length")
-        .agg(F.count("*").alias("copies"))
-    )
+    sized = lookup_join(events, lengths, ["content_id"], "left")
     heard = F.least((F.col("next_time") - F.col("second")).cast("bigint"), "length")
     return (
-        having(with_next_time(moments, "session_id", "second"), "length")
+        having(with_next_time(sized, "session_id", "second"), "length")
         .groupBy("content_id", "length")
         .agg(F.sum("copies").alias("plays"), F.sum(F.col("copies") * heard).alias("listened_seconds"))
         .withColumn(

@@ -54,7 +54,7 @@ def _vocabulary(spellings: DataFrame) -> DataFrame:
     commonest spelling of its singular.
     """
     commonest = F.min(F.struct(-F.col("occurrences"), "word"))["word"]
-    folded = (
+    folded = materialize(
         spellings.where(~F.col("word").rlike(r"\A\p{N}+\z"))
         .groupBy(F.lower("word").alias("word"))
         .agg(F.sum("occurrences").alias("occurrences"), commonest.alias("spelling"))

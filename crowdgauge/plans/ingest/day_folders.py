@@ -28,14 +28,18 @@ def split_by_day(events: DataFrame, path: str) -> DataFrame:
     folder = F.coalesce(F.to_date("timestamp").cast("string"), F.lit(UNDATED))
     rows = events.select(schemas.EVENT.names).toDF(*HEADER).withColumn("event_date", folder)
     write_csv(rows.hint("rebalance", "event_date"), path, partition_by="event_date")
+    # Casting the text is several times faster than the CSV reader's pattern parser.
+    as_text = rows.withColumn("timestamp", F.col("timestamp").cast("string")).schema
     return (
-        read_csv(events.sparkSession, path, rows.schema)
-        .groupBy(F.nullif("event_date", F.lit(UNDATED)).cast("date").alias("event_date"))
+        read_csv(events.sparkSession, path, as_text)
+        .withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+        .groupBy("event_date")
         .agg(
             F.count("*").alias("entries"),
             F.min("timestamp").alias("first_event"),
             F.max("timestamp").alias("last_event"),
         )
+        .withColumn("event_date", F.nullif("event_date", F.lit(UNDATED)).cast("date"))
     )
 
 

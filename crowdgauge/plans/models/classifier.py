@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import named, numeric_columns
+from crowdgauge.operators.ranking import top_k_per_group
+from crowdgauge.operators.statistics import per_column, value_counts
+from crowdgauge.session import concurrently
 
-_MAX_LABELS = 16
-_MAX_TOKENS = 128
-_MIN_TOKEN_ROWS = 20
-_DECILES = [step / 10 for step in range(1, 10)]
+_VALUES_PER_COLUMN = 12
+_MIN_VALUE_SHARE = 0.01
 
 
 def predict_label(
@@ -21,20 +21,25 @@ def predict_label(
 ) -> DataFrame:
     """Learn `label` from the rows of `known` that have it, and add `predicted` to `unknown`.
 
-    The model is a multinomial regression on the common values of the inputs. Numbers enter as
-    their decile, so impossible values do no harm, and a missing value is a value like any other.
-    Labels beyond the _MAX_LABELS commonest are learned as one class that is never predicted.
+    The model is a multinomial regression on the numeric inputs and on the common values of the
+    others. Rare labels are learned together as one class, which is never predicted.
     """
     known = known.where(named(label).isNotNull())
-    labels = _commonest(known, named(label), _MAX_LABELS)
-    tokens = _tokens(known, inputs)
-    vocabulary = _commonest(known, F.explode(tokens), _MAX_TOKENS, _MIN_TOKEN_ROWS)
-    if len(labels) < 2 or not vocabulary:
+    numeric = [name for name in numeric_columns(known) if name in inputs]
+    categorical = [name for name in inputs if name not in numeric]
+    features, common = concurrently(
+        known.sparkSession,
+        lambda: _tamed_numbers(known, numeric),
+        lambda: _common_values(known, [label, *categorical]),
+    )
+    labels = common.pop(label)
+    for name, values in common.items():
+        features += [named(name).cast("string").eqNullSafe(value).cast("double") for value in values]
+    if len(labels) < 2 or not features:
         return unknown.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
 
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_features")
+    vector = array_to_vector(F.array(*features)).alias("_features")
     class_no = F.pmod(F.array_position(F.lit(labels), named(label)) - 1, F.lit(len(labels) + 1))
-    examples = encoder.transform(known.select(tokens.alias("_tokens"), class_no.alias("_class")))
     model = LogisticRegression(
         featuresCol="_features",
         labelCol="_class",
@@ -44,30 +49,35 @@ def predict_label(
         regParam=0.01,
         maxIter=15,
         tol=1e-4,
-    ).fit(examples)
+    ).fit(known.select(vector, class_no.alias("_class")))
 
-    scored = model.transform(encoder.transform(unknown.withColumn("_tokens", tokens)))
     chances = F.slice(vector_to_array("_chances"), 1, len(labels))
     likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
     predicted = F.element_at(F.lit(labels), likeliest).alias("predicted")
-    return scored.select(*map(named, unknown.columns), predicted)
+    return model.transform(unknown.select("*", vector)).select(*map(named, unknown.columns), predicted)
 
 
-def _commonest(df: DataFrame, value: Column, size: int, min_rows: int = 1) -> list[str]:
-    counts = df.select(value.alias("value")).groupBy("value").count()
-    ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
-    return [row.value for row in ranked.take(size)]
+def _tamed_numbers(known: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Clip each column to its usual range, so impossible values do no harm; gaps get the median."""
 
+    def usual(name: str) -> dict[str, Column]:
+        return {"usual": F.percentile_approx(named(name).cast("double"), [0.02, 0.5, 0.98], 200)}
 
-def _tokens(known: DataFrame, inputs: Sequence[str]) -> Column:
-    numeric = [name for name in numeric_columns(known) if name in inputs]
-    deciles = (F.percentile_approx(named(name), _DECILES, 100) for name in numeric)
-    edges = dict(zip(numeric, known.agg(*deciles).first())) if numeric else {}
+    tamed = []
+    for name, found in per_column(known, columns, usual).collect():
+        if found:
+            low, median, high = map(F.lit, found)
+            tamed.append(F.least(F.greatest(F.coalesce(named(name), median), low), high))
+    return tamed
 
-    def level(name: str) -> Column:
-        if name in edges:
-            passed = ((named(name) > edge).cast("int") for edge in sorted(set(edges[name] or [])))
-            return sum(passed, F.lit(0))
-        return F.lower(F.trim(named(name).cast("string")))
 
-    return F.array(*(F.concat_ws("=", F.lit(name), level(name)) for name in inputs))
+def _common_values(known: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Return each column's commonest values, without those that its commonest one dwarfs."""
+    order = [F.desc("value_count"), "value"]
+    ranked = top_k_per_group(value_counts(known, columns), ["column_name"], order, _VALUES_PER_COLUMN)
+    leader = F.max("value_count").over(Window.partitionBy("column_name"))
+    kept = ranked.withColumn("common", F.col("value_count") >= _MIN_VALUE_SHARE * leader)
+    common = {name: [] for name in columns}
+    for row in sorted(kept.where("common").collect(), key=lambda row: row.position):
+        common[row.column_name].append(row.value)
+    return common

@@ -57,11 +57,21 @@ def _phase(day: Column) -> Column:
     return F.pmod(F.floor(day * _WEEKS_PER_YEAR / _DAYS_PER_YEAR + 0.5), F.lit(_WEEKS_PER_YEAR))
 
 
+def _over_surrounding_year(total: Column) -> Column:
+    """Take a sum or count over the year around each week, as a difference of running totals."""
+    half_year, in_time = int(_DAYS_PER_YEAR / 2), Window.partitionBy(*SERIES_KEY).orderBy("day")
+    to_end, to_start = (
+        total.over(in_time.rangeBetween(Window.unboundedPreceding, days - 1))
+        for days in (half_year, -half_year)
+    )
+    return to_end - F.zeroifnull(to_start)
+
+
 def _yearly_pattern(weeks: DataFrame) -> DataFrame:
     """Return each phase's `factor`: how its weeks and their neighbours compare with their year."""
-    half_year = int(_DAYS_PER_YEAR / 2)
-    year = Window.partitionBy(*SERIES_KEY).orderBy("day").rangeBetween(-half_year, half_year - 1)
-    trend = F.when(F.count("*").over(year) >= _MIN_WEEKS_FOR_TREND, F.avg("interest").over(year))
+    weeks_around = _over_surrounding_year(F.count("*"))
+    mean_around = _over_surrounding_year(F.sum("interest")) / weeks_around
+    trend = F.when(weeks_around >= _MIN_WEEKS_FOR_TREND, mean_around)
     weight = _SMOOTHING_WEEKS + 1 - F.abs("shift")
     # One imaginary ordinary week keeps a factor from reaching 0.
     factor = (F.sum(weight * F.col("ratio")) + 1) / (F.sum(weight) + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.ranking import number_rows, top_k_per_group
-from crowdgauge.operators.reshape import stack_tables
+from crowdgauge.operators.reshape import both_ways, stack_tables
 from crowdgauge.plans.events import plays_having
 from crowdgauge.session import concurrently
 from crowdgauge.sources.scratch import materialize
@@ -22,7 +22,7 @@ _SHRINKAGE = 3
 _POPULARITY_WEIGHT = 1e-6
 
 
-def recommend(logs: DataFrame, size: int = 10, reach: int = 6, relations: int = 15) -> DataFrame:
+def recommend(logs: DataFrame, size: int = 10, reach: int = 5, relations: int = 10) -> DataFrame:
     """Return (user_id, position, content_id, score): items that each listener has not played.
 
     Each item is related to the `reach` that a user discovered before and after it, and keeps its
@@ -64,19 +64,16 @@ def _related_items(
     piece = F.pmod(F.xxhash64("content_id"), F.ceil(F.col("known") / _PIECE))
     in_time = Window.partitionBy("user_id", "piece").orderBy("discovered", "content_id")
     following = F.array(*(F.lead("content_id", step).over(in_time) for step in range(1, reach + 1)))
-    both_ways = F.array(
-        F.struct("content_id", "other"),
-        F.struct(F.col("other").alias("content_id"), F.col("content_id").alias("other")),
-    )
+    ends = ("content_id", "other")
     counts = (
         lookup_join(history, users, ["user_id"])
         .withColumn("piece", piece)
         .withColumn("following", following)
         .select("content_id", F.explode("following").alias("other"))
         .where(F.isnotnull("other"))
-        .select(F.inline(both_ways))
-        .groupBy("content_id", "other")
+        .groupBy(F.least(*ends).alias("content_id"), F.greatest(*ends).alias("other"))
         .agg(F.count("*").alias("together"))
+        .transform(both_ways, *ends)
     )
     strongest = top_k_per_group(counts, ["content_id"], [F.desc("together"), "other"], relations)
     score = F.col("together") / (F.col("listeners") + _SHRINKAGE)

@@ -5,10 +5,12 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdgauge.functions.columns import named, numeric_columns
 from crowdgauge.operators.cleaning import MISSING_MARKERS
 from crowdgauge.operators.inference import apply_kinds, infer_kinds
+from crowdgauge.operators.statistics import per_column
 from crowdgauge.sources.csv_files import read_csv_as_text
 from crowdgauge.sources.drops import is_record, quoted_fields
 from crowdgauge.sources.scratch import store
@@ -69,16 +71,13 @@ def store_typed(text: DataFrame, path: str, markers: Collection[str] = MISSING_M
 def _describe_columns(table: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     numeric = numeric_columns(table)
 
-    def describe(position: int, name: str) -> Column:
-        mean = F.avg(named(name)) if name in numeric else F.lit(None)
-        return F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(kinds[name]).alias("inferred_type"),
-            F.count(named(name)).alias("present"),
-            (F.count("*") - F.count(named(name))).alias("missing"),
-            mean.cast("double").alias("mean"),
-        )
-
-    described = F.array(*(describe(position, name) for position, name in enumerate(kinds, 1)))
-    return table.agg(described.alias("columns")).select(F.inline("columns"))
+    def describe(name: str) -> dict[str, Column]:
+        return {
+            "position": F.lit(table.columns.index(name) + 1),
+            "inferred_type": F.lit(kinds[name]),
+            "present": F.count(named(name)),
+            "missing": F.count("*") - F.count(named(name)),
+            "mean": F.avg(named(name)) if name in numeric else F.lit(None).cast("double"),
+        }
+
+    return per_column(table, table.columns, describe).select(StructType.fromDDL(_REPORT).names)

@@ -68,11 +68,11 @@ class Summary(NamedTuple):
         return both.select("geo", "section", "keyword", "position", "geo_name", "value")
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> Exports:
+def read_exports(spark: SparkSession, data_dir: str, *, spread: bool = False) -> Exports:
     """Read every market's export from a data folder."""
     return Exports(
-        read_table(spark, data_dir, "interest_over_time"),
-        read_table(spark, data_dir, "interest_by_region"),
+        read_table(spark, data_dir, "interest_over_time", spread=spread),
+        read_table(spark, data_dir, "interest_by_region", spread=spread),
     )
 
 

@@ -22,19 +22,19 @@ def land_trend_exports(
     geo: str | None = None,
 ) -> DataFrame:
     """Land the chosen keywords and time frame as a pair of raw CSV tables, and read them back."""
-    raw, path = exports.read_exports(spark, data_dir), scratch_path(spark, "raw_trends")
+    raw, path = _exports(spark, data_dir), scratch_path(spark, "raw_trends")
     return exports.land(raw, path, keywords, first, last, geo).stacked()
 
 
 def clean_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned weekly and regional tables as CSV, and read them back."""
-    cleaned = exports.clean(exports.read_exports(spark, data_dir))
+    cleaned = exports.clean(_exports(spark, data_dir))
     return cleaned.store(scratch_path(spark, "cleaned_trends")).stacked()
 
 
 def summarize_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each market: keyword means, and leaders among the first keyword's top regions."""
-    raw = exports.read_exports(spark, data_dir)
+    raw = _exports(spark, data_dir)
     return exports.summarize(raw, scratch_path(spark, "trend_summary")).stacked()
 
 
@@ -70,5 +70,9 @@ def mentions_vs_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.mentions_vs_interest(submissions, _series(spark, data_dir))
 
 
+def _exports(spark: SparkSession, data_dir: str) -> exports.Exports:
+    return exports.read_exports(spark, data_dir, spread=True)
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "interest_over_time")

@@ -21,7 +21,7 @@ _DIALECT = {
 }
 
 # A file whose records may span lines is read by a single task, so no file may grow without limit.
-_RECORDS_PER_FILE = 2_000_000
+_RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:

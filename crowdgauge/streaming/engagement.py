@@ -14,6 +14,17 @@ from crowdgauge.streaming.job import StreamJob
 from crowdgauge.streaming.upserts import UpsertJob
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row once, in the batch that first has it; needs update mode.
+
+    `dropDuplicates` would shuffle every copy of a row to one task, whereas an aggregation merges
+    copies first. A stream's current time is that of its batch, and is kept when a batch is retried.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.agg(is_new).where("is_new").drop("is_new")
+
+
 class HourlyPlays(UpsertJob):
     """Plays per hour and region, with resent events counted once.
 
@@ -45,17 +56,13 @@ class HourlyPlays(UpsertJob):
         # Watermarks need a zoned timestamp; this one is midnight UTC in any session.
         midnight = F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
         hour_start = day.cast("timestamp_ntz") + F.hour("event_timestamp").cast("interval hour")
-        return (
-            stream.select(*schemas.EVENT.names, midnight.alias("event_day"))
-            .withWatermark("event_day", f"{self.LATE_DAYS + 1} days")
-            .dropDuplicates()
-            .groupBy("event_day", hour_start.alias("hour_start"), "region")
-            .agg(F.count("*").alias("plays"))
-        )
+        plays = stream.select(*schemas.EVENT.names, midnight.alias("event_day")).drop("action")
+        distinct = first_sightings(plays.withWatermark("event_day", f"{self.LATE_DAYS + 1} days"))
+        return distinct.select(hour_start.alias("hour_start"), "region", F.lit(1).alias("plays"))
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "region").agg(F.max("plays").alias("plays"))
+        return rows.groupBy("hour_start", "region").agg(F.sum("plays").alias("plays"))
 
 
 class ActiveUsers(UpsertJob):
@@ -68,18 +75,15 @@ class ActiveUsers(UpsertJob):
     COLUMNS = "month string, region string, active_users bigint"
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            having(stream.where(is_complete()), "user_id", "event_timestamp")
-            .select(month_start("event_timestamp").alias("month"), "region", "user_id")
-            .dropDuplicates()
-            .groupBy("month", "region")
-            .agg(F.count("*").alias("active_users"))
-            .withColumn("month", month_label("month"))
+        events = having(stream.where(is_complete()), "user_id", "event_timestamp")
+        visits = events.select(month_start("event_timestamp").alias("month"), "region", "user_id")
+        return first_sightings(visits).select(
+            month_label("month").alias("month"), "region", F.lit(1).alias("active_users")
         )
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("month", "region").agg(F.max("active_users").alias("active_users"))
+        return rows.groupBy("month", "region").agg(F.sum("active_users").alias("active_users"))
 
 
 class Sessions(UpsertJob):

@@ -63,6 +63,7 @@ def _state_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
         "spark.sql.shuffle.partitions": max(cores, input_bytes // _BYTES_PER_STATE_PARTITION),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     previous = {key: spark.conf.get(key, None) for key in settings}

@@ -55,6 +55,13 @@ def assert_rows(df: DataFrame, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_is_quantile(estimate: float, values: list, share: float, tolerance: float) -> None:
+    """Assert that an estimate is one of the values, and of about the right rank among them."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (share + tolerance) * len(values)
+    assert sum(value <= estimate for value in values) >= (share - tolerance) * len(values)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that `sql` gives."""
     expected = connect(data_dir).sql(sql)

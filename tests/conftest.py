@@ -49,6 +49,11 @@ def empty_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), seed=1, empty=True)
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
