@@ -214,7 +214,7 @@ def linked_accounts(logs: DataFrame) -> DataFrame:
 
 
 def daily_user_sketches(logs: DataFrame, sketch_bits: int = 15) -> DataFrame:
-    """Summarise the users of each date and region in a sketch of at most 2 ** sketch_bits bytes."""
+    """Summarise the users of each date and region in a sketch of 2 ** sketch_bits registers."""
     events = having(logs, "user_id", "region", "event_timestamp")
     return events.groupBy(F.to_date("event_timestamp").alias("day"), "region").agg(
         F.hll_sketch_agg("user_id", sketch_bits).alias("sketch")

@@ -67,7 +67,8 @@ def test_sketches_stay_small_and_count_returning_users_once(spark):
         "CAST(DATE '2024-03-04' + CAST(id DIV 300000 AS INT) AS TIMESTAMP_NTZ) AS event_timestamp",
     )
     sketches = audience.daily_user_sketches(events)
-    assert all(len(row.sketch) <= 2**15 for row in sketches.collect())
+    header_bytes, register_bytes = 40, 2**15
+    assert all(len(row.sketch) <= header_bytes + register_bytes for row in sketches.collect())
     for row in audience.active_users_from_sketches(sketches).collect():
         assert row.active_users == pytest.approx(3e5 if row.grain == "day" else 4e5, rel=0.03)
 
