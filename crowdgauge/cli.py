@@ -5,10 +5,12 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge import schemas
 from crowdgauge.functions.dates import consecutive_days, parse_day
+from crowdgauge.operators.words import english_stop_words
 from crowdgauge.plans.forum import posts
 from crowdgauge.plans.forum import summary as forum_summary
 from crowdgauge.plans.ingest import day_folders, raw_zone
@@ -57,10 +59,10 @@ def _build_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
 def _extend_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load days of the raw zone into the star schema, keeping its keys; shows the dimensions."""
     zone, days = RawZone(spark, args.raw_zone), consecutive_days(args.start, args.days)
-    schema = Warehouse(spark, args.warehouse).extend(
-        zone.logs.read(days), days[0], days[-1], catalogue=zone.catalogue.read(), clustered=True
-    )
-    return schema.members()
+    if not set(days) & set(zone.logs.stored_days()):
+        raise FileNotFoundError(f"none of these days has been landed in {args.raw_zone}")
+    events, catalogue = zone.logs.read(days), zone.catalogue.read()
+    return Warehouse(spark, args.warehouse).extend(events, days[0], days[-1], catalogue).members()
 
 
 def _run_reports(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,9 +93,13 @@ def _export_top_posts(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _summarize_posts(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store the normalised forum archive as CSV and summarise it."""
-    stored = store_csv(posts.normalize(read_table(spark, args.data, "forum_posts")), args.to)
-    return forum_summary.summarize(stored, read_table(spark, args.data, "stop_words")).stacked()
+    """Store the forum archive, or an earlier export, as cleaned CSV and summarise it."""
+    if args.csv:
+        records, stop_words = posts.read_records(spark, args.csv), english_stop_words(spark)
+    else:
+        records = posts.normalize(read_table(spark, args.data, "forum_posts"))
+        stop_words = read_table(spark, args.data, "stop_words")
+    return forum_summary.summarize(store_csv(records, args.to), stop_words).stacked()
 
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -154,7 +160,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame], str] = {
     _land_trends: "first last --data --to --keywords --geo",
     _summarize_trends: "--data|--export --to --geo",
     _export_top_posts: "--data --to --communities --limit",
-    _summarize_posts: "--data --to",
+    _summarize_posts: "--data|--csv --to",
     _profile: "--csv|--parquet --id-column --chart",
     _query: "name --data",
 }
@@ -191,7 +197,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"crowdgauge: {error}", file=sys.stderr)
         return 1
     if args.output:

@@ -57,7 +57,7 @@ def day_path(day_text: Column | str) -> Column:
 
 
 def date_status(text: Column) -> Column:
-    """Judge a folder name: 'ok' for a real date, else 'bad_format', 'bad_month' or 'bad_day'."""
+    """Check a folder name: 'ok' for a real date, else 'bad_format', 'bad_month' or 'bad_day'."""
     return (
         F.when(~text.rlike(rf"\A{_DAY_SHAPE}\z") | text.isNull(), "bad_format")
         .when(~F.substring(text, 6, 2).between("01", "12"), "bad_month")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 EMPTY_BODY = "No text"
 
-_RUN = r"[\p{L}\p{N}]++"
+# The ASCII letters are redundant, but testing them first makes matching much faster.
+_CHARACTER = r"[a-zA-Z\p{L}\p{N}]"
 _LINK = r"[-./_]"
-_TOKEN = rf"{_RUN}(?:{_LINK}{_RUN})*+"
+_TOKEN = rf"{_CHARACTER}++(?:{_LINK}{_CHARACTER}++)*+"
+_WORD = rf"{_CHARACTER}++(?!{_LINK}{_CHARACTER})"
 
 
 def fill_empty(text: Column | str, placeholder: str = EMPTY_BODY) -> Column:
@@ -39,14 +41,17 @@ def is_word(token: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """Return the words of a text, in order: its tokens without the compounds, in one scan."""
-    word_or_compound = rf"({_RUN})(?!{_LINK}[\p{{L}}\p{{N}}])|{_TOKEN}"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(word_or_compound), 1), "")
+    return _matches_at_token_starts(text, _WORD)
 
 
 def phrases(text: Column | str) -> Column:
-    """Return the stretches of two or more tokens that only single spaces keep apart."""
-    phrase_or_token = rf"({_TOKEN}(?: {_TOKEN})++)|{_TOKEN}"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(phrase_or_token), 1), "")
+    """Return the stretches of two or more words that only single spaces keep apart."""
+    return _matches_at_token_starts(text, rf"{_WORD}(?: {_WORD})++")
+
+
+def _matches_at_token_starts(text: Column | str, pattern: str) -> Column:
+    """Where `pattern` fails, skip the whole token, so no match begins inside a compound."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"({pattern})|{_TOKEN}"), 1), "")
 
 
 def neighbours(items: Column, first: str, second: str) -> Column:

@@ -8,8 +8,10 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from crowdgauge.functions.columns import named, require_columns
 
-# Texts that spreadsheets and data-frame exports write for "no value".
+# Texts that stand for "no value" in the input tables.
 MISSING_MARKERS = ("", "NA", "None", "NaN")
+# Those and the ones that spreadsheets, databases and data frames export, for files of any origin.
+COMMON_MISSING_MARKERS = (*MISSING_MARKERS, "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "nan")
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:

@@ -21,13 +21,16 @@ def new_members(df: DataFrame, columns: Sequence[str], known: DataFrame | None =
     """
     values = distinct_values(df, columns)
     if known is None:
-        return number_rows(values, ["value"], "id", ["dimension"]).select("dimension", "id", "value")
+        return _numbered(values)
     unseen = null_safe_join(values, known.drop("id"), ["dimension", "value"], "left_anti")
     # One row per column, so the broadcast is as small as the argument list.
     highest = F.broadcast(known.groupBy("dimension").agg(F.max("id").alias("highest")))
-    numbered = number_rows(unseen, ["value"], "id", ["dimension"]).join(highest, "dimension", "left")
-    new_id = F.col("id") + F.coalesce("highest", F.lit(0))
-    return numbered.select("dimension", new_id.alias("id"), "value")
+    continued = _numbered(unseen).join(highest, "dimension", "left")
+    return continued.withColumn("id", F.col("id") + F.zeroifnull("highest")).drop("highest")
+
+
+def _numbered(values: DataFrame) -> DataFrame:
+    return number_rows(values, ["value"], "id", ["dimension"]).select("dimension", "id", "value")
 
 
 def dimension_table(members: DataFrame, name: str) -> DataFrame:

@@ -88,7 +88,9 @@ def _unused_id(nodes: DataFrame) -> int:
     return free.agg(F.max("node")).first()[0]
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float, pool: int, node_count: int) -> DataFrame:
+def _flows(
+    nodes: DataFrame, edges: DataFrame, damping: float, pool: int, node_count: int
+) -> DataFrame:
     """Return (node, target, share): how each node, and the pool, passes its score on."""
     edges = edges.withColumnRenamed("source", "node")
     totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total")))

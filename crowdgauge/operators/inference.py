@@ -34,9 +34,8 @@ def infer_kinds(text: DataFrame, markers: Collection[str] = MISSING_MARKERS) ->
     a single 'NA' among numbers for text.
     """
     shapes = null_missing(text, markers).agg(*(F.bit_or(_shape(named(c))) for c in text.columns))
-    return {
-        name: _KIND_OF_SHAPES.get(seen, "string") for name, seen in zip(text.columns, shapes.first())
-    }
+    found = zip(text.columns, shapes.first())
+    return {name: _KIND_OF_SHAPES.get(seen, "string") for name, seen in found}
 
 
 def _shape(value: Column) -> Column:

@@ -55,21 +55,24 @@ def running_total(
     by_range = df.repartitionByRange(*keys, *order)
     sliced = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(amount).over(so_far)
+    if len(sliced.inputFiles()) > 1:
+        sliced = null_safe_join(sliced, F.broadcast(_carried(sliced, keys, amount)), piece, "left")
+        total += F.zeroifnull("_carried")
+    return sliced.withColumn(name, total).drop("_slice", "_carried")
+
 
+def _carried(sliced: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Total each group's earlier slices. Only a slice's first group has any: one row per slice."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun earlier: at most one row per slice remains.
-    carried = (
-        sliced.groupBy(*piece)
+    return (
+        sliced.groupBy(*keys, "_slice")
         .agg(F.sum(amount).alias("_amount"))
-        .select(*piece, F.sum("_amount").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .select(*keys, "_slice", F.sum("_amount").over(earlier).alias("_carried"))
+        .where(F.isnotnull("_carried"))
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))
-    joined = null_safe_join(sliced, F.broadcast(carried), piece, "left")
-    return joined.withColumn(name, total).drop("_slice", "_carried")
-
 
 def number_rows(
     df: DataFrame, order: Order, name: str = "position", keys: Sequence[str] = ()

@@ -48,21 +48,24 @@ def with_next_time(df: DataFrame, key: str, time: str) -> DataFrame:
         # Backwards in time the frame only ever grows, which Spark evaluates in linear time.
         backwards = Window.partitionBy(key, *partition).orderBy(F.desc(time))
         so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        later = F.min(F.nullif("_previous", time)).over(so_far)
-        return rows.withColumn("_previous", F.lag(time).over(backwards)).withColumn("next_time", later)
+        stepped = rows.withColumn("_step", F.lag(time).over(backwards))
+        return stepped.withColumn("next_time", F.min(F.nullif("_step", time)).over(so_far))
 
     def hourly(rows: DataFrame) -> DataFrame:
         # Each hour is lent the first timestamp of the following one, as a row without copies.
         openings = rows.groupBy(key, "_hour").agg(F.min(time).alias(time))
-        lent = openings.withColumn(time, F.lead(time).over(Window.partitionBy(key).orderBy("_hour")))
-        padded = rows.unionByName(lent.where(F.isnotnull(time)), allowMissingColumns=True)
+        next_opening = F.lead(time).over(Window.partitionBy(key).orderBy("_hour"))
+        lent = openings.withColumn(time, next_opening).where(F.isnotnull(time))
+        padded = rows.unionByName(lent, allowMissingColumns=True)
         return look_ahead(padded, "_hour").where(F.isnotnull("copies"))
 
     return _routed(df, key, time, look_ahead, hourly, "next_time")
 
 
-def _routed(df: DataFrame, key: str, time: str, ordinary: Step, hourly: Step, added: str) -> DataFrame:
-    """Apply `hourly` to the hot keys' rows, which it gets with `_hour`, and `ordinary` to the rest."""
+def _routed(
+    df: DataFrame, key: str, time: str, ordinary: Step, hourly: Step, added: str
+) -> DataFrame:
+    """Apply `hourly` to the hot keys' rows, with `_hour` added, and `ordinary` to the rest."""
     result = [*df.columns, "copies", added]
     singles = df.withColumn("copies", F.lit(1).cast("bigint"))
     hot = hot_keys(df, [key])

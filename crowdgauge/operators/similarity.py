@@ -56,8 +56,8 @@ def nearest_by_jaccard(
 
 def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
     left = members.select("basket", "item")
-    pairs = left.join(left.withColumnRenamed("item", "other"), "basket")
-    return pairs.where(F.col("item") < F.col("other")).select("item", "other", F.lit(1).alias("seen"))
+    pairs = left.join(left.toDF("basket", "other"), "basket").where(F.col("item") < F.col("other"))
+    return pairs.select("item", "other", F.lit(1).alias("seen"))
 
 
 def _pairs_with_stand_ins(items: DataFrame, k: int, min_shared: int) -> DataFrame:

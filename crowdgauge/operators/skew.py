@@ -22,7 +22,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     settings = rows.sparkSession.conf
     quarters = 4 * int(settings.get("spark.sql.shuffle.partitions"))
     share = float(settings.get(PROBE_SHARE_SETTING, str(_DEFAULT_PROBE_SHARE)))
-    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    probe = rows.select(*keys).sample(share, seed=0)
+    counts = probe.groupBy(*keys).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * quarters)
     frequent = counts.where(F.col("_rows") >= _MIN_PROBED_ROWS).select(*keys, ways.alias("_ways"))
     return materialize(frequent.where(F.col("_ways") > 1))

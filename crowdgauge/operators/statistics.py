@@ -82,8 +82,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 6) -> DataFram
 
     def bin_index(name: str) -> Column:
         value, (low, high) = named(name), ranges[name]
-        place = F.try_divide(bins * (value - low), F.lit(high - low))
-        return F.when(value.between(low, high), F.least(F.floor(place), F.lit(bins - 1))).alias(name)
+        place = F.floor(F.try_divide(bins * (value - low), F.lit(high - low)))
+        return F.when(value.between(low, high), F.least(place, F.lit(bins - 1))).alias(name)
 
     def bin_counts(name: str) -> dict[str, Column]:
         low, high = ranges.get(name, (0.0, 0.0))
@@ -201,15 +201,19 @@ def associations(df: DataFrame, columns: Sequence[str], target: str) -> DataFram
             (F.sum(observed * observed / F.col("outcome_total")) / F.sum(observed)).alias("term"),
         )
         .groupBy("column_name")
-        .agg(F.sum("rows").alias("row_count"), F.count("*").alias("levels"), F.sum("term").alias("sum"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("levels"),
+            F.sum("term").alias("sum"),
+        )
     )
-    outcome_levels = cells.groupBy("column_name").agg(F.count_distinct("_outcome").alias("outcomes"))
+    widths = cells.groupBy("column_name").agg(F.count_distinct("_outcome").alias("outcomes"))
     freedom = F.least("levels", "outcomes") - 1
     phi_squared = F.when(freedom >= 1, F.greatest(F.col("sum") - 1, F.lit(0.0)))
     return (
         column_names(df.sparkSession, columns)
         .join(levels, "column_name", "left")
-        .join(outcome_levels, "column_name", "left")
+        .join(widths, "column_name", "left")
         .select(
             "column_name",
             "row_count",

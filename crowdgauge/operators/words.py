@@ -6,7 +6,8 @@ its lower case is listed there.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text as texts
@@ -20,6 +21,13 @@ _INLINE_STOP_WORDS = 10_000
 _SKETCH_GROUPS = 256
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Return MLlib's English stop words, with contractions split as they are in texts."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    parts = sorted({part for word in listed for part in word.split("'")})
+    return literal_table(spark, ([part] for part in parts), "word string")
+
+
 def without_stop_words(df: DataFrame, word: Column, stop_words: DataFrame) -> DataFrame:
     """Drop the rows in which the lower-case expression `word` is a stop word."""
     listed = stop_words.select(F.col("word").alias("_stop_word"))
@@ -60,43 +68,46 @@ def _strike_by_join(df: DataFrame, column: str, stop_words: DataFrame) -> DataFr
 
 
 def word_counts(
-    df: DataFrame, text: Column | str, stop_words: DataFrame, keys: Sequence[str] = ()
+    df: DataFrame,
+    text: Column | str,
+    stop_words: DataFrame,
+    keys: Sequence[str] = (),
+    *,
+    lower_case: bool = False,
 ) -> DataFrame:
-    """Return (*keys, word, occurrences), with case kept and told apart."""
-    counts = (
-        df.select(*keys, F.explode(texts.words(text)).alias("word"))
-        .groupBy(*keys, "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    return without_stop_words(counts, F.lower("word"), stop_words)
-
+    """Return (*keys, word, occurrences), with case told apart unless `lower_case` is set.
 
-def lower_case_counts(
-    df: DataFrame, text: Column | str, stop_words: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Return (*keys, word, occurrences) for lower-cased words."""
-    # Lower-casing can add combining marks, which would split a word, so words are found first.
+    No word spans a space. So the pieces between spaces are counted first, which is cheap, and the
+    word pattern and the stop list are applied to each different piece only once.
+    """
+    word = F.lower("word") if lower_case else F.col("word")
     counts = (
-        df.select(*keys, F.explode(texts.words(text)).alias("word"))
-        .groupBy(*keys, F.lower("word").alias("word"))
+        df.select(*keys, F.explode(F.split(text, " ")).alias("piece"))
+        .groupBy(*keys, "piece")
         .agg(F.count("*").alias("occurrences"))
+        .select(*keys, "occurrences", F.explode(texts.words("piece")).alias("word"))
+        .groupBy(*keys, word.alias("word"))
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
-    return without_stop_words(counts, F.col("word"), stop_words)
+    return without_stop_words(counts, F.lower("word"), stop_words)
 
 
 def word_and_row_counts(
     df: DataFrame, text: Column | str, stop_words: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Return `word_counts` with `row_count`, the rows that have the word, in a single shuffle."""
-    rows = df.select(*keys, texts.words(text).alias("words"))
-    rows = rows.withColumn("once", F.array_distinct("words"))
-    listed = rows.select(
-        *keys, F.size("once").alias("distinct"), F.concat("once", "words").alias("listed")
+    """Return `word_counts` with `row_count`, the rows that have the word.
+
+    Each row lists its different words and then all its words, so one shuffle gives both counts.
+    """
+    each = (
+        df.select(*keys, texts.words(text).alias("words"))
+        .withColumn("once", F.array_distinct("words"))
+        .select(*keys, F.size("once").alias("different"), F.concat("once", "words").alias("listed"))
+        .select(*keys, "different", F.posexplode_outer("listed").alias("place", "word"))
     )
-    each = listed.select(*keys, "distinct", F.posexplode_outer("listed").alias("place", "word"))
-    is_occurrence = F.col("place") >= F.col("distinct")
     counts = each.groupBy(*keys, "word").agg(
-        F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("row_count")
+        F.count_if(F.col("place") >= F.col("different")).alias("occurrences"),
+        F.count_if(F.col("place") < F.col("different")).alias("row_count"),
     )
     return without_stop_words(counts.where(F.col("occurrences") > 0), F.lower("word"), stop_words)
 
@@ -104,15 +115,11 @@ def word_and_row_counts(
 def pair_counts(df: DataFrame, text: Column | str, stop_words: DataFrame) -> DataFrame:
     """Return (first_word, second_word, occurrences) for lower-cased words one space apart."""
     phrases = df.select(F.explode(texts.phrases(text)).alias("phrase"))
-    tokens = phrases.select(F.split(F.lower("phrase"), " ").alias("tokens"))
-    counts = (
-        tokens.select(F.inline(texts.neighbours(F.col("tokens"), "first_word", "second_word")))
-        .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    for side in map(F.col, ("first_word", "second_word")):
-        counts = without_stop_words(counts, side, stop_words).where(texts.is_word(side))
-    return counts
+    split = phrases.select(F.split(F.lower("phrase"), " ").alias("words"))
+    pairs = split.select(F.inline(texts.neighbours(F.col("words"), "first_word", "second_word")))
+    for side in pairs.columns:
+        pairs = without_stop_words(pairs, F.col(side), stop_words)
+    return pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences"))
 
 
 def most_frequent(counts: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -136,10 +143,7 @@ def dominant_words(
     `error * total_words` of the truth. Sketches are merged in two levels, so no task receives one
     from every input partition.
     """
-    # Spark cannot merge zero sketches, so one null, which is not counted, is always present.
-    each = df.select(F.explode(texts.words(text)).alias("word")).unionByName(
-        literal_table(df.sparkSession, [[None]], "word string")
-    )
+    each = df.select(F.explode(texts.words(text)).alias("word"))
     # A sketch that tracks m words miscounts by at most 3.5 / m of the total; allow half the error.
     tracked = F.lit(int(7 / error))
     reported = F.lit(int(1 / (share - error)) + 1)
@@ -149,14 +153,15 @@ def dominant_words(
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
-            F.count("word").alias("words"),
+            F.count("*").alias("words"),
         )
     )
-    merged = partial.agg(
+    # Without a key, a task that has no sketches would try to merge none, which Spark cannot do.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("words").alias("total_words"),
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
     dominant = F.col("occurrences") >= (share - error / 2) * F.col("total_words")
     listed = merged.select(F.inline(estimates).alias("word", "occurrences"), "total_words")
-    return listed.where(F.isnotnull("word") & dominant)
+    return listed.where(dominant)

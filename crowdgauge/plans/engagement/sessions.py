@@ -99,9 +99,8 @@ def listening_time(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     A play lasts until its session's next later event, but never longer than the item.
     """
-    lengths = (
-        catalogue.where(F.col("length") > 0).groupBy("content_id").agg(F.max("length").alias("length"))
-    )
+    playable = catalogue.where(F.col("length") > 0)
+    lengths = playable.groupBy("content_id").agg(F.max("length").alias("length"))
     events = having(logs, "session_id", "event_timestamp").select(
         "session_id",
         utc_time(epoch_seconds(F.col("event_timestamp"))).alias("second"),
@@ -112,7 +111,9 @@ def listening_time(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
     return (
         having(with_next_time(sized, "session_id", "second"), "length")
         .groupBy("content_id", "length")
-        .agg(F.sum("copies").alias("plays"), F.sum(F.col("copies") * heard).alias("listened_seconds"))
+        .agg(
+            F.sum("copies").alias("plays"), F.sum(F.col("copies") * heard).alias("listened_seconds")
+        )
         .withColumn(
             "completion",
             F.col("listened_seconds") / (F.col("plays") * F.col("length").cast("double")),

@@ -1,4 +1,6 @@
-WITH facts AS (SELECT * FROM activity_logs WHERE event_timestamp IS NOT NULL AND region IS NOT NULL),
+WITH facts AS (
+    SELECT * FROM activity_logs WHERE event_timestamp IS NOT NULL AND region IS NOT NULL
+),
 cells AS (
     SELECT
         CAST(event_timestamp AS DATE) AS play_date,

@@ -3,11 +3,13 @@ WITH timed AS (
     FROM activity_logs WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL
 ),
 gaps AS (
-    SELECT session_id, second, lead(second) OVER (PARTITION BY session_id ORDER BY second) - second AS gap
+    SELECT session_id, second, lead(second) OVER (PARTITION BY session_id ORDER BY second) - second
+        AS gap
     FROM timed GROUP BY session_id, second
 ),
 lengths AS (
-    SELECT content_id, max(length) AS length FROM content_metadata WHERE length > 0 GROUP BY content_id
+    SELECT content_id, max(length) AS length
+    FROM content_metadata WHERE length > 0 GROUP BY content_id
 )
 SELECT
     content_id,

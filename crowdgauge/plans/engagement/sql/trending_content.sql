@@ -9,8 +9,10 @@ WITH weeks AS (
     GROUP BY ALL
 ),
 gains AS (
-    SELECT w.*, coalesce(p.listeners, 0) AS previous_listeners, w.listeners - previous_listeners AS gain
-    FROM weeks w LEFT JOIN weeks p ON p.week_start = w.week_start - 7 AND p.content_id = w.content_id
+    SELECT w.*, coalesce(p.listeners, 0) AS previous_listeners,
+        w.listeners - previous_listeners AS gain
+    FROM weeks w LEFT JOIN weeks p
+        ON p.week_start = w.week_start - 7 AND p.content_id = w.content_id
 )
 SELECT week_start, CAST(row_number() OVER best AS INTEGER) AS position, * EXCLUDE (week_start)
 FROM gains

@@ -3,7 +3,8 @@ WITH days AS (
     FROM activity_logs WHERE event_timestamp IS NOT NULL
 ),
 islands AS (
-    SELECT user_id, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS start
+    SELECT user_id, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER)
+        AS start
     FROM days
 ),
 streaks AS (

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start, region, artist, count(*) AS plays
+    SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start, region, artist,
+        count(*) AS plays
     FROM activity_logs
     JOIN (SELECT DISTINCT content_id, artist FROM content_metadata) USING (content_id)
     WHERE action = 'play' AND event_timestamp IS NOT NULL AND region IS NOT NULL

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdgauge.functions.columns import named
 from crowdgauge.functions.dates import month_label, month_start, utc_text, utc_time
-from crowdgauge.functions.parsing import read_text
+from crowdgauge.functions.parsing import read_integer, read_text
 from crowdgauge.functions.text import fill_empty
 from crowdgauge.operators.quantiles import exact_quantiles
 from crowdgauge.operators.ranking import first_per_group, top_k
-from crowdgauge.sources.csv_files import store_csv, write_csv
+from crowdgauge.sources.csv_files import read_csv_as_text, store_csv, write_csv
 from crowdgauge.sources.scratch import materialize
 
 EXPORT_FIELDS = ("title", "post_text", "author", "post_date", "upvotes", "community")
@@ -44,6 +45,17 @@ def normalize(submissions: DataFrame, keep: Sequence[str] = ("post_id",)) -> Dat
     )
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read an earlier export as normalised posts. Its last six columns bind by position."""
+    text = read_csv_as_text(spark, path)
+    if len(text.columns) < len(EXPORT_FIELDS):
+        raise ValueError(f"{path} has the columns {text.columns}; expected {EXPORT_FIELDS}")
+    records = text.select(*map(named, text.columns[-len(EXPORT_FIELDS) :])).toDF(*EXPORT_FIELDS)
+    return records.withColumns(
+        {"post_text": fill_empty("post_text"), "upvotes": read_integer(F.col("upvotes"))}
+    )
+
+
 def clean_posts(submissions: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder `path` by all submissions, normalised, and read it back.
 
@@ -81,8 +93,8 @@ def mean_upvotes(posts: DataFrame) -> DataFrame:
 
 def community_upvotes(posts: DataFrame) -> DataFrame:
     """Return each named community's number of normalised posts and their mean upvotes."""
-    named = posts.where(F.isnotnull("community")).groupBy("community")
-    return named.agg(F.count("*").alias("posts"), F.avg("upvotes").alias("mean_upvotes"))
+    communities = posts.where(F.isnotnull("community")).groupBy("community")
+    return communities.agg(F.count("*").alias("posts"), F.avg("upvotes").alias("mean_upvotes"))
 
 
 def monthly_activity(submissions: DataFrame) -> DataFrame:

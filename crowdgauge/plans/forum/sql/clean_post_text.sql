@@ -4,7 +4,8 @@ tokens AS (
         post_id,
         fetched_at,
         regexp_extract_all(title, '[\pL\pN]+(?:[-./_][\pL\pN]+)*') AS title_words,
-        regexp_extract_all(coalesce(nullif(selftext, ''), 'No text'), '[\pL\pN]+(?:[-./_][\pL\pN]+)*')
+        regexp_extract_all(coalesce(nullif(selftext, ''), 'No text'),
+            '[\pL\pN]+(?:[-./_][\pL\pN]+)*')
             AS body_words
     FROM forum_posts
 )

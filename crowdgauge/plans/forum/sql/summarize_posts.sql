@@ -15,7 +15,8 @@ communities AS (
     SELECT community.display_name AS name, avg(score) AS mean, count(*) AS posts
     FROM forum_posts WHERE name IS NOT NULL GROUP BY name
 )
-SELECT 'mean_upvotes' AS section, CAST(NULL AS VARCHAR) AS label, avg(score) AS value FROM forum_posts
+SELECT 'mean_upvotes' AS section, CAST(NULL AS VARCHAR) AS label, avg(score) AS value
+FROM forum_posts
 UNION ALL
 SELECT 'community_mean_upvotes', name, mean FROM communities
 UNION ALL

@@ -5,7 +5,8 @@ WITH latest AS (
 pieces AS (
     SELECT post_id, unnest(p) AS word, generate_subscripts(p, 1) AS place
     FROM (
-        SELECT post_id, regexp_extract_all(selftext, '[\pL\pN]+(?:[-./_][\pL\pN]+)*|[^\pL\pN]+') AS p
+        SELECT post_id, regexp_extract_all(selftext, '[\pL\pN]+(?:[-./_][\pL\pN]+)*|[^\pL\pN]+')
+            AS p
         FROM latest
     )
 ),

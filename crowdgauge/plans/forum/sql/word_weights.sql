@@ -11,7 +11,9 @@ words AS (
     SELECT * FROM tokens
     WHERE NOT regexp_matches(word, '[-./_]') AND lower(word) NOT IN (SELECT word FROM stop_words)
 ),
-counts AS (SELECT lower(word) AS word, count(*) AS occurrences FROM words WHERE field = 'body' GROUP BY 1)
+counts AS (
+    SELECT lower(word) AS word, count(*) AS occurrences FROM words WHERE field = 'body' GROUP BY 1
+)
 SELECT
     CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS position,
     *,

@@ -83,7 +83,9 @@ def word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.body_word_weights(_field_counts(spark, data_dir))
 
 
-def _per_fetch(spark: SparkSession, data_dir: str, value: Column, spread: bool = False) -> DataFrame:
+def _per_fetch(
+    spark: SparkSession, data_dir: str, value: Column, spread: bool = False
+) -> DataFrame:
     submissions = read_table(spark, data_dir, "forum_posts", spread=spread)
     return submissions.select("post_id", "fetched_at", value)
 

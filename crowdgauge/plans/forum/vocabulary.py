@@ -48,9 +48,8 @@ def community_word_weights(
     submissions: DataFrame, stop_words: DataFrame, size: int = CLOUD_SIZE
 ) -> DataFrame:
     """Weigh each community's most frequent lower-cased body words against its leading one."""
-    counts = words.lower_case_counts(
-        in_named_communities(submissions), text.fill_empty("selftext"), stop_words, ["community"]
-    )
+    posts, body = in_named_communities(submissions), text.fill_empty("selftext")
+    counts = words.word_counts(posts, body, stop_words, ["community"], lower_case=True)
     weighted = words.word_weights(counts, size, ["community"])
     return weighted.select("community", "word", "position", "occurrences", "weight")
 
@@ -59,7 +58,9 @@ def distinctive_words(submissions: DataFrame, stop_words: DataFrame, size: int =
     """Rank each community's words by TF-IDF, with a whole community as one document."""
     posts = in_named_communities(latest_fetches(submissions))
     both_fields = F.concat_ws(" ", "title", "selftext")
-    counts = materialize(words.lower_case_counts(posts, both_fields, stop_words, ["community"]))
+    counts = materialize(
+        words.word_counts(posts, both_fields, stop_words, ["community"], lower_case=True)
+    )
     all_communities = counts.agg(F.count_distinct("community")).scalar()
     usage = counts.groupBy("word").agg(F.count("*").alias("communities"))
     score = F.round(F.col("occurrences") * F.ln(all_communities / F.col("communities")), 6)
@@ -68,7 +69,9 @@ def distinctive_words(submissions: DataFrame, stop_words: DataFrame, size: int =
     return ranked.select("community", "position", "word", "occurrences", "communities", "score")
 
 
-def word_pairs(submissions: DataFrame, stop_words: DataFrame, min_occurrences: int = 5) -> DataFrame:
+def word_pairs(
+    submissions: DataFrame, stop_words: DataFrame, min_occurrences: int = 5
+) -> DataFrame:
     """Find the two-word phrases of bodies, with their `lift` over what chance would give."""
     counts = materialize(words.pair_counts(latest_fetches(submissions), "selftext", stop_words))
     starts = counts.groupBy("first_word").agg(F.sum("occurrences").alias("starts"))

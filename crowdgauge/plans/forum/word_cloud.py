@@ -81,9 +81,8 @@ def _phrases(pairs: DataFrame, vocabulary: DataFrame, min_score: float) -> DataF
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("total", vocabulary.agg(F.sum("occurrences")).scalar())
     )
-    both, first, second, total = (
-        F.col(name).cast("double") for name in ("occurrences", "first_count", "second_count", "total")
-    )
+    measures = ("occurrences", "first_count", "second_count", "total")
+    both, first, second, total = (F.col(name).cast("double") for name in measures)
     attracted = both * total > first * second
     kept = counts.where(attracted & (_log_likelihood(both, first, second, total) > min_score))
     return kept.select("first_term", "second_term", "occurrences")

@@ -12,7 +12,7 @@ from crowdgauge.functions.dates import Day, consecutive_days
 from crowdgauge.functions.parsing import read_text
 from crowdgauge.sources import files
 from crowdgauge.sources.csv_files import TIME_FORMAT, read_csv, write_csv
-from crowdgauge.sources.drops import LOG_DIALECT, Delivery, LineDrops, is_record
+from crowdgauge.sources.drops import LOG_DIALECT, Delivery, LineDrops, day_folder, is_record
 
 UNDATED = "undated"
 
@@ -70,11 +70,10 @@ class ExternalLogTable:
 
     def attach(self, start: Day, day_count: int) -> DataFrame:
         """Declare the table if need be, attach the days that have a folder, and return it."""
-        present = set(files.child_names(self.spark, self.root))
         partitions = [
-            f"PARTITION (log_date = '{day}') LOCATION {_sql_text(f'{self.root}/{day}')}"
+            f"PARTITION (log_date = '{day}') LOCATION {_sql_text(folder)}"
             for day in consecutive_days(start, day_count)
-            if day in present
+            if (folder := day_folder(self.spark, self.root, day))
         ]
         self._declare()
         if partitions:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.plans.ingest import audit, day_folders, raw_zone
 from crowdgauge.plans.ingest.raw_zone import RawZone
-from crowdgauge.sources.daily import DailyTable
+from crowdgauge.sources.daily import DailyTable, lies_by_day
 from crowdgauge.sources.drops import LineDrops
 from crowdgauge.sources.scratch import materialize, scratch_path, store
 from crowdgauge.sources.tables import read_table
@@ -36,8 +36,8 @@ def ingest_content_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the re-delivered days to a raw zone that holds the activity log."""
-    zone = _new_zone(spark)
-    zone.logs.replace_all(read_table(spark, data_dir, "activity_logs"))
+    zone, logs = _new_zone(spark), read_table(spark, data_dir, "activity_logs")
+    zone.logs.replace_all(logs, clustered=lies_by_day(logs))
     return raw_zone.replace_corrected_days(LineDrops(spark, data_dir), zone)
 
 

@@ -45,7 +45,9 @@ def ingest_day(drops: Drops, zone: RawZone, day: Day) -> DataFrame:
         raise MissingDelivery(f"no log files have been delivered for {days[0]}")
     catalogue = drops.catalogue()
     concurrently(
-        zone.spark, lambda: _land(drops, zone, deliveries), lambda: zone.catalogue.replace(catalogue)
+        zone.spark,
+        lambda: _land(drops, zone, deliveries),
+        lambda: zone.catalogue.replace(catalogue),
     )
     return zone.logs.read(days)
 

@@ -16,6 +16,8 @@ delivered AS (
         nullif(f[6], '') AS region,
         nullif(f[7], '') AS session_id,
         log_date
-    FROM (SELECT string_split(line, ',') AS f, log_date FROM newest WHERE line_no <> 1 AND line <> '')
+    FROM (
+        SELECT string_split(line, ',') AS f, log_date FROM newest WHERE line_no <> 1 AND line <> ''
+    )
 )
 SELECT * FROM delivered WHERE log_date = DATE '2024-03-01'

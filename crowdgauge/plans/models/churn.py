@@ -31,8 +31,8 @@ def predict_churn(logs: DataFrame, today: Day, horizon_days: int = 14) -> DataFr
 
     users, probability = _users_as_of(visits, today), F.lit((churned + 1) / (total + 2))
     if 0 < churned < total:
-        users = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples).transform(users)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
+        users, probability = model.transform(users), vector_to_array("probability")[1]
     return users.select("user_id", "last_log_date", probability.alias("churn_probability"))
 
 

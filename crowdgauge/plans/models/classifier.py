@@ -34,7 +34,8 @@ def predict_label(
     )
     labels = common.pop(label)
     for name, values in common.items():
-        features += [named(name).cast("string").eqNullSafe(value).cast("double") for value in values]
+        as_text = named(name).cast("string")
+        features += [as_text.eqNullSafe(value).cast("double") for value in values]
     if len(labels) < 2 or not features:
         return unknown.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
 
@@ -54,7 +55,8 @@ def predict_label(
     chances = F.slice(vector_to_array("_chances"), 1, len(labels))
     likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
     predicted = F.element_at(F.lit(labels), likeliest).alias("predicted")
-    return model.transform(unknown.select("*", vector)).select(*map(named, unknown.columns), predicted)
+    scored = model.transform(unknown.select("*", vector))
+    return scored.select(*map(named, unknown.columns), predicted)
 
 
 def _tamed_numbers(known: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -73,8 +75,8 @@ def _tamed_numbers(known: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 def _common_values(known: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Return each column's commonest values, without those that its commonest one dwarfs."""
-    order = [F.desc("value_count"), "value"]
-    ranked = top_k_per_group(value_counts(known, columns), ["column_name"], order, _VALUES_PER_COLUMN)
+    counts, order = value_counts(known, columns), [F.desc("value_count"), "value"]
+    ranked = top_k_per_group(counts, ["column_name"], order, _VALUES_PER_COLUMN)
     leader = F.max("value_count").over(Window.partitionBy("column_name"))
     kept = ranked.withColumn("common", F.col("value_count") >= _MIN_VALUE_SHARE * leader)
     common = {name: [] for name in columns}

@@ -45,9 +45,9 @@ def predict_churn(spark: SparkSession, data_dir: str, today: str = LAST_DAY) ->
 
 def predict_productivity(spark: SparkSession, data_dir: str, first_new_wave: int = 4) -> DataFrame:
     """Learn the change in productivity from earlier waves of answers, and predict the newest."""
-    answers = null_missing(read_table(spark, data_dir, "employee_survey"))
+    answers = null_missing(read_table(spark, data_dir, "employee_survey", spread=True))
     is_new = F.col("survey_wave") >= first_new_wave
-    conditions = [name for name in answers.columns if name not in (RESPONDENT, "survey_wave", OUTCOME)]
+    conditions = answers.drop(RESPONDENT, "survey_wave", OUTCOME).columns
     predicted = classifier.predict_label(
         answers.where(~is_new), answers.where(is_new), conditions, OUTCOME
     )

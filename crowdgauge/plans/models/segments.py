@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
@@ -81,6 +81,7 @@ def _assign(counts: DataFrame, segments: int, seed: int) -> DataFrame:
         )
         .select("user_id", "plays", array_to_vector(mix).alias("features"))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3).fit(vectors)
+    # The block solver fails when there are fewer different mixes than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, solver="row").fit(vectors)
     segment = (F.col("prediction") + 1).alias("segment")
     return model.transform(vectors).select("user_id", "plays", segment)

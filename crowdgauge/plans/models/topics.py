@@ -15,6 +15,8 @@ from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import literal_table
 
 _VOCABULARY_SIZE = 5000
+# Online training takes about one pass over the posts, in steps of at least this many.
+_MIN_POSTS_PER_STEP = 2000
 _THEME_COLUMNS = "topic int, leading_words string"
 
 
@@ -50,13 +52,14 @@ def post_topics(
 
     shares, leaders = F.array_repeat(F.lit(1 / topics), topics), [[]] * topics
     if vocabulary:
-        posts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+        posts = encoder.transform(posts)
         model = LDA(
             k=topics,
             maxIter=iterations,
             seed=seed,
             learningOffset=1.0,
-            subsamplingRate=min(1.0, max(2 / iterations, 2000 / post_count)),
+            subsamplingRate=min(1.0, max(1 / iterations, _MIN_POSTS_PER_STEP / post_count)),
             optimizeDocConcentration=False,
         ).fit(posts)
         leaders = [row.termIndices for row in model.describeTopics(leading_words).collect()]

@@ -62,7 +62,8 @@ def numeric_histograms(spark: SparkSession, data_dir: str, table: str = "lineite
 
 def approx_profile(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Profile every column in one scan, with estimated cardinalities and quartiles."""
-    return statistics.approx_profile(read_table(spark, data_dir, table, declared=False, spread=True))
+    rows = read_table(spark, data_dir, table, declared=False, spread=True)
+    return statistics.approx_profile(rows)
 
 
 def describe_text_columns(

@@ -3,7 +3,8 @@ WITH answers AS (
     FROM (
         SELECT CAST(COLUMNS(* EXCLUDE (employee_id)) AS VARCHAR) FROM (
             SELECT * REPLACE (
-                if(isnan(hours_worked_per_week), NULL, hours_worked_per_week) AS hours_worked_per_week
+                if(isnan(hours_worked_per_week), NULL, hours_worked_per_week)
+                    AS hours_worked_per_week
             )
             FROM employee_survey
             UNION ALL BY NAME SELECT NULL AS employee_id -- lists the columns of an empty table too

@@ -21,9 +21,11 @@ SELECT
     CASE
         WHEN count(value) = 0 THEN 'empty'
         WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
-        WHEN bool_and(regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS BIGINT) IS NOT NULL)
+        WHEN bool_and(regexp_full_match(value, '[+-]?\d+')
+            AND try_cast(value AS BIGINT) IS NOT NULL)
             THEN 'integer'
-        WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+        WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(value) AS present,

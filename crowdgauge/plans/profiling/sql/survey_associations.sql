@@ -1,4 +1,6 @@
-WITH text_columns AS (SELECT column_name FROM (DESCRIBE employee_survey) WHERE column_type = 'VARCHAR'),
+WITH text_columns AS (
+    SELECT column_name FROM (DESCRIBE employee_survey) WHERE column_type = 'VARCHAR'
+),
 observed AS (
     SELECT column_name, value, productivity_change AS outcome, count(*) AS n
     FROM employee_survey UNPIVOT (value FOR column_name IN (

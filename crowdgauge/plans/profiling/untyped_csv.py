@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdgauge.functions.columns import named, numeric_columns
-from crowdgauge.operators.cleaning import MISSING_MARKERS
+from crowdgauge.operators.cleaning import COMMON_MISSING_MARKERS, MISSING_MARKERS
 from crowdgauge.operators.inference import apply_kinds, infer_kinds
 from crowdgauge.operators.statistics import per_column
 from crowdgauge.sources.csv_files import read_csv_as_text
@@ -26,14 +26,11 @@ def read_inferred_csv(
     spark: SparkSession,
     path: str,
     *,
-    row_index: bool = False,
-    markers: Collection[str] = MISSING_MARKERS,
+    markers: Collection[str] = COMMON_MISSING_MARKERS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files with types chosen from all their values. `row_index` drops the first column."""
+    """Read CSV files as `read_csv_as_text` does, with types chosen from all their values."""
     text = read_csv_as_text(spark, path, multi_line=multi_line)
-    if row_index:
-        text = text.drop(text.columns[0])
     return apply_kinds(text, infer_kinds(text, markers), markers)
 
 
@@ -60,7 +57,9 @@ def _unique(names: Sequence[str]) -> list[str]:
     return list(taken.values())
 
 
-def store_typed(text: DataFrame, path: str, markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
+def store_typed(
+    text: DataFrame, path: str, markers: Collection[str] = MISSING_MARKERS
+) -> DataFrame:
     """Store a table of text under inferred types, and describe each column as stored."""
     if not text.columns:
         return literal_table(text.sparkSession, [], _REPORT)

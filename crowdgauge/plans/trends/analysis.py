@@ -95,11 +95,8 @@ def mentions_vs_interest(submissions: DataFrame, series: DataFrame, geo: str = W
         sunday_week_start(utc_time("created_utc")).alias("week_date"),
         *(text.contains(name.replace("_", " ").lower()).alias(name) for name in keywords),
     )
-    weeks = (
-        latest_fetches(flags)
-        .groupBy("week_date")
-        .agg(F.count("*").alias("posts"), *(F.count_if(named(name)).alias(name) for name in keywords))
-    )
+    counts = (F.count_if(named(name)).alias(name) for name in keywords)
+    weeks = latest_fetches(flags).groupBy("week_date").agg(F.count("*").alias("posts"), *counts)
     mentions = stack_columns(
         weeks, keywords, "bigint", ["week_date", "posts"], ("keyword", "mentioning_posts")
     )

@@ -110,14 +110,21 @@ def select_series(
     return rows.where(in_frame).select("geo", "week_date", *values, "is_partial")
 
 
-def select_regions(regions: DataFrame, keywords: Sequence[str], geo: str | None = None) -> DataFrame:
+def select_regions(
+    regions: DataFrame, keywords: Sequence[str], geo: str | None = None
+) -> DataFrame:
     """Keep the chosen keywords, of one market or of all."""
     rows, values = _choose(regions, keywords, geo)
     return rows.select("geo", "geo_name", *values)
 
 
 def land(
-    exports: Exports, path: str, keywords: Sequence[str], first: Day, last: Day, geo: str | None = None
+    exports: Exports,
+    path: str,
+    keywords: Sequence[str],
+    first: Day,
+    last: Day,
+    geo: str | None = None,
 ) -> Exports:
     """Store a request as raw CSV, unchanged. A market that lacks either table is left out."""
     chosen = Exports(

@@ -5,7 +5,8 @@ WITH weekly AS (
     GROUP BY ALL
 ),
 monthly AS (
-    SELECT geo, keyword, date_trunc('month', week_date) AS start, count(*) AS weeks, avg(interest) AS mean
+    SELECT geo, keyword, date_trunc('month', week_date) AS start, count(*) AS weeks,
+        avg(interest) AS mean
     FROM weekly GROUP BY ALL
 )
 SELECT
@@ -17,4 +18,5 @@ SELECT
     p.mean AS prior_mean_interest,
     m.mean / nullif(p.mean, 0) AS ratio
 FROM monthly m
-LEFT JOIN monthly p ON p.geo = m.geo AND p.keyword = m.keyword AND p.start = m.start - INTERVAL 1 YEAR
+LEFT JOIN monthly p
+    ON p.geo = m.geo AND p.keyword = m.keyword AND p.start = m.start - INTERVAL 1 YEAR

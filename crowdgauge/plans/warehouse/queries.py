@@ -70,10 +70,9 @@ def run_reports(
     spark: SparkSession, data_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY
 ) -> DataFrame:
     """Store the activity log as a star schema and answer all four reports from it."""
-    schema = _new_warehouse(spark).rebuild(
-        read_table(spark, data_dir, "activity_logs"),
-        read_table(spark, data_dir, "content_metadata"),
-    )
+    logs = read_table(spark, data_dir, "activity_logs")
+    items = read_table(spark, data_dir, "content_metadata")
+    schema = _new_warehouse(spark).rebuild(logs, items)
     answers = reports.run_reports(schema, first, last, scratch_path(spark, "reports"))
     return reports.stack_reports(answers)
 

@@ -4,7 +4,8 @@ WITH facts AS (
       AND log_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-28'
 ),
 audiences AS (
-    SELECT strftime(event_timestamp, '%Y-%m') AS month, region, count(DISTINCT user_id) AS active_users
+    SELECT strftime(event_timestamp, '%Y-%m') AS month, region,
+        count(DISTINCT user_id) AS active_users
     FROM facts WHERE log_date < DATE '2024-03-28' GROUP BY ALL
 )
 SELECT

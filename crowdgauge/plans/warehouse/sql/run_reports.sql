@@ -38,5 +38,6 @@ FROM facts WHERE log_date < DATE '2024-03-28' GROUP BY 2, 3
 UNION ALL
 (
     SELECT 'peak_hours', play_date || ' ' || printf('%02d', peak_hour), region, play_count
-    FROM cells ORDER BY play_count DESC, play_date NULLS FIRST, region, peak_hour NULLS FIRST LIMIT 10
+    FROM cells ORDER BY play_count DESC, play_date NULLS FIRST, region, peak_hour NULLS FIRST
+    LIMIT 10
 )

@@ -13,7 +13,7 @@ from crowdgauge.operators.joins import lookup_join, lookup_joins
 from crowdgauge.plans.events import DIMENSIONS, delivered_between
 from crowdgauge.plans.ingest.raw_zone import RawZone, ingest_range
 from crowdgauge.session import concurrently
-from crowdgauge.sources.daily import DailyTable
+from crowdgauge.sources.daily import DailyTable, lies_by_day
 from crowdgauge.sources.drops import Drops
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.snapshots import Snapshot, SnapshotTable
@@ -98,17 +98,16 @@ class Warehouse:
         """Return the tables of the last finished build."""
         return StarSchema(self.spark, self._snapshot.current())
 
-    def rebuild(
-        self, events: DataFrame, catalogue: DataFrame, *, clustered: bool = False
-    ) -> StarSchema:
+    def rebuild(self, events: DataFrame, catalogue: DataFrame) -> StarSchema:
         """Replace all five tables, numbering the dimensions afresh.
 
         New numbers are meaningless beside an old fact, so the tables become visible together.
         """
         with self._snapshot.replacement() as folder:
             star = StarSchema(self.spark, folder)
-            concurrently(
+            clustered, *_ = concurrently(
                 self.spark,
+                lambda: lies_by_day(events),
                 lambda: star.content.replace(catalogue),
                 lambda: star.write_members(new_members(events, DIMENSIONS), "overwrite"),
             )
@@ -116,13 +115,7 @@ class Warehouse:
         return star
 
     def extend(
-        self,
-        logs: DataFrame,
-        first: Day,
-        last: Day,
-        *,
-        catalogue: DataFrame | None = None,
-        clustered: bool = False,
+        self, logs: DataFrame, first: Day, last: Day, catalogue: DataFrame | None = None
     ) -> StarSchema:
         """Load the days from `first` to `last` of `logs`, keeping all keys and all other days.
 
@@ -132,11 +125,16 @@ class Warehouse:
         events = logs.where(delivered_between(first, last))
         if not self._snapshot.version():
             items = empty_table(self.spark, schemas.CATALOGUE) if catalogue is None else catalogue
-            return self.rebuild(events, items, clustered=clustered)
+            return self.rebuild(events, items)
         star = self.open()
         if catalogue is not None:
             star.content.replace(catalogue)
-        star.write_members(new_members(events, DIMENSIONS, star.members()), "append")
+        known = star.members()
+        clustered, _ = concurrently(
+            self.spark,
+            lambda: lies_by_day(events),
+            lambda: star.write_members(new_members(events, DIMENSIONS, known), "append"),
+        )
         lowest, highest = parse_day(first).isoformat(), parse_day(last).isoformat()
         reloaded = [day for day in star.fact.stored_days() if lowest <= day <= highest]
         star.fact.replace_days(star.encode(events), reloaded, clustered=clustered)
@@ -149,4 +147,4 @@ def build_warehouse(
     """Land a run of days in the raw zone and rebuild the warehouse from those days."""
     ingest_range(drops, zone, start, day_count)
     events = zone.logs.read(consecutive_days(start, day_count))
-    return warehouse.rebuild(events, zone.catalogue.read(), clustered=True)
+    return warehouse.rebuild(events, zone.catalogue.read())

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crowdgauge.sources import files
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -26,6 +28,7 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the folder at `path` by `df`, optionally with one subfolder per column value."""
+    files.require_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").options(
         **_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE
     )
@@ -39,14 +42,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
-def read_csv_as_text(
-    spark: SparkSession, path: str | list[str], *, multi_line: bool = True
-) -> DataFrame:
-    """Read any headed CSV with every column as a string, named by the header.
+def read_csv_as_text(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+    """Read any headed CSV as strings. An unnamed first column is a row index and is dropped.
 
     Turn `multi_line` off when no field holds a line break: large files are then split over tasks.
     """
-    return spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=multi_line).csv(path).drop("_c0")
 
 
 def store_csv(df: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdgauge.sources import files
@@ -12,13 +13,27 @@ from crowdgauge.sources.tables import empty_table
 _DAY_PREFIX = "log_date="
 
 
+def lies_by_day(rows: DataFrame) -> bool:
+    """Tell whether a stored table can be written out by day as it lies, without a shuffle.
+
+    That is so if its tasks each see few days, as in a log that was appended to, and there are
+    enough of them to keep the cores busy. Only log_date is read to find out.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("task"), "log_date").distinct()
+    file_count, tasks, days = pieces.agg(
+        F.count("*"), F.size(F.collect_set("task")), F.size(F.collect_set("log_date"))
+    ).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return tasks >= 0.75 * cores and file_count <= 2 * (tasks + days)
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """The table at `path`, with one `log_date=yyyy-MM-dd` folder per day.
 
     Writes rebalance their rows by day, which merges small days into few files and splits a very
-    large day over many tasks. Pass `clustered` for rows that already lie together by day, such as
-    those of another daily table, to write them without a shuffle.
+    large day over many tasks. Pass `clustered` to skip that shuffle for rows that come from another
+    daily table, or from one that `lies_by_day`.
     """
 
     spark: SparkSession
@@ -45,6 +60,7 @@ class DailyTable:
 
     def replace_all(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the whole table."""
+        files.require_replaceable(self.spark, self.path)
         self._writer(rows, "static", clustered).parquet(self.path)
 
     def replace_days(

@@ -142,9 +142,15 @@ class LineDrops:
         return fields.select(_typed(lambda index: F.col(f"fields._c{index}"), schemas.CATALOGUE))
 
 
+def day_folder(spark: SparkSession, root: str, day: str) -> str | None:
+    """Find a day under `root`: as yyyy-MM-dd, or as yyyy/MM/dd in a nested archive."""
+    candidates = (f"{root}/{day}", f"{root}/{day.replace('-', '/')}")
+    return next((folder for folder in candidates if files.exists(spark, folder)), None)
+
+
 @dataclass(frozen=True)
 class FolderDrops:
-    """Drops held as files: `root/yyyy-MM-dd/*.csv` for events, `root/*.csv` for the catalogue.
+    """Drops held as files: events in each `day_folder` of `root`, the catalogue in `root/*.csv`.
 
     Only files directly in a day's folder count, so a copy nested inside it is not read twice.
     """
@@ -162,8 +168,10 @@ class FolderDrops:
         paths = [path for delivery in deliveries for path in self._day_files(delivery.day)]
         if not paths:
             return empty_table(self.spark, schemas.ACTIVITY_LOG)
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        return self._read(paths, schemas.EVENT, LOG_DIALECT, folder.cast("date").alias("log_date"))
+        path = F.col("_metadata.file_path")
+        folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+        day = F.translate(F.right(folder, F.lit(len("yyyy-MM-dd"))), "/", "-").cast("date")
+        return self._read(paths, schemas.EVENT, LOG_DIALECT, day.alias("log_date"))
 
     def catalogue(self) -> DataFrame:
         """Return the items of the catalogue files, or raise MissingDelivery."""
@@ -173,7 +181,8 @@ class FolderDrops:
         return self._read(paths, schemas.CATALOGUE, {"header": "true", **QUOTING})
 
     def _day_files(self, day: str) -> list[str]:
-        return files.data_files(self.spark, f"{self.root}/{day}", ".csv")
+        folder = day_folder(self.spark, self.root, day)
+        return files.data_files(self.spark, folder, ".csv") if folder else []
 
     def _read(
         self, paths: list[str], schema: StructType, options: dict[str, str], *extra: Column

@@ -1,7 +1,12 @@
 """Folder listings and markers on whichever file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Data files, partition folders, checksums, and the markers and staging folders of a write.
+_TABLE_PART = re.compile(r"part-\d+.*|\w+=.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging-.*")
+
 
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's (FileSystem, Path) pair for `path`."""
@@ -35,6 +40,16 @@ def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     )
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless `path` is free or holds nothing but a table that Spark wrote.
+
+    Overwriting clears the whole folder, so a mistyped path must not get that far.
+    """
+    foreign = [name for name in child_names(spark, path) if not _TABLE_PART.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"will not replace {path}: {foreign[0]!r} is not part of a table")
+
+
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     """Return the number of files and of bytes under `path`."""
     file_system, location = resolve(spark, path)

@@ -51,6 +51,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` by `df` and return the stored table."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

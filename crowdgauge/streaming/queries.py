@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdgauge.plans.events import DIMENSIONS
+from crowdgauge.schemas import EVENT
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
 from crowdgauge.streaming.engagement import ActiveUsers, CategoryRanking, HourlyPlays, Sessions
@@ -20,24 +22,27 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly plays per region, counting resent events once and up to a week late."""
-    return _replay_logs(HourlyPlays(spark, scratch_path(spark, "hourly_plays")), data_dir)
+    job = HourlyPlays(spark, scratch_path(spark, "hourly_plays"))
+    return _replay_logs(job, data_dir, *EVENT.names)
 
 
 def stream_category_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a ranking of content categories by plays."""
     catalogue = read_table(spark, data_dir, "content_metadata")
     job = CategoryRanking(spark, scratch_path(spark, "category_plays"), catalogue)
-    return _replay_logs(job, data_dir)
+    return _replay_logs(job, data_dir, "content_id", *DIMENSIONS)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of sessions that late events go on correcting."""
-    return _replay_logs(Sessions(spark, scratch_path(spark, "sessions")), data_dir)
+    job = Sessions(spark, scratch_path(spark, "sessions"))
+    return _replay_logs(job, data_dir, "session_id", "event_timestamp", "action")
 
 
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exact monthly active users per region."""
-    return _replay_logs(ActiveUsers(spark, scratch_path(spark, "active_users")), data_dir)
+    job = ActiveUsers(spark, scratch_path(spark, "active_users"))
+    return _replay_logs(job, data_dir, "user_id", "event_timestamp", *DIMENSIONS)
 
 
 def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,6 @@ def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(fetches, in_date_order(fetches, "fetched_at"), job)
 
 
-def _replay_logs(job: StreamJob, data_dir: str) -> DataFrame:
-    logs = read_table(job.spark, data_dir, "activity_logs")
+def _replay_logs(job: StreamJob, data_dir: str, *columns: str) -> DataFrame:
+    logs = read_table(job.spark, data_dir, "activity_logs").select(*columns, "log_date")
     return replay(logs, in_date_order(logs, "log_date"), job)

@@ -41,7 +41,7 @@ def replay(table: DataFrame, batch_no: Column, job: StreamJob) -> DataFrame:
     names = [name for name in files.child_names(spark, staged) if name.startswith("batch=")]
     files.make_folder(spark, inbox)
 
-    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
+    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     with _state_sized_for(spark, files.footprint(spark, staged)[1]):
         queries = job.start(stream)
     try:

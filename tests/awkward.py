@@ -28,7 +28,7 @@ LINE_ITEM_COLUMNS = (
 USERS = [None, -5, 0, 1, 2, 3, 4, 2**40]
 ITEMS = [None, -1, 0, *range(1, 14), 2**40]
 ACTIONS = [None, "", "Play", "pause", "skip", "forward", "zap", *["play"] * 7]
-DEVICES = [None, "", "mobile", "Mobile", "téléviseur", "😀", "￮", 'a "b",\nc']
+DEVICES = [None, "", "mobile", "Mobile", "téléviseur", "😀", "\uffee", 'a "b",\nc']
 REGIONS = [None, "", "US", " US", "EU", "EU"]
 SESSIONS = [None, "", "a", "A", *(f"s{number}" for number in range(25))]
 # Among them a daylight-saving gap, a Sunday night, a month's end and the last seconds of 1969.
@@ -43,9 +43,10 @@ MOMENTS = [
 STEPS = [0, 0, 0.4, 1, 1.7, 1800, 1800.4, 1801, 3600, 86_400, 2 * 86_400, 7 * 86_400]
 TEXT_PIECES = [
     *["remote work", "Remote Work", "work from home", "standing desk"] * 3,
-    *["the", "The", "work", "Work", "desks", "desk", "café", "café", "2024", "在宅", "𝒜𝒷"],
+    *["the", "The", "work", "Work", "desks", "desk", "2024"],
+    *["café", "cafe\u0301", "在宅", "𝒜𝒷"],
     *["full-time", "a--b", "x.", ".y", "e.g.", "and/or", "snake_case", "don't", "#tag", "½"],
-    *['"', '""', "\\", '\\"', ",", "\n", "\r\n", "\r", "\t", " ", "😀", "\x00", ""],
+    *['"', '""', "\\", '\\"', ",", "\n", "\r\n", "\r", "\t", "\u00a0", "😀", "\x00", ""],
 ]
 
 
@@ -102,11 +103,9 @@ def _log_lines(rng: random.Random) -> list:
 
 def _items(rng: random.Random, count: int) -> list:
     categories = [None, "", "Jazz", "jazz", *(f"genre {number}" for number in range(10))]
-    rows = []
-    for content_id in rng.choices([*ITEMS[:-3], 99], k=count):
-        usual = ("Title", "Jazz", 60, None)
-        other = _draw(rng, [None, "", "Title"], categories, [None, -1, 0, 1, 4000], [None, "A", "é"])
-        rows.append((content_id, *rng.choice([usual, other])))
+    pools = [[None, "", "Title"], categories, [None, -1, 0, 1, 4000], [None, "A", "é"]]
+    usual, ids = ("Title", "Jazz", 60, None), rng.choices([*ITEMS[:-3], 99], k=count)
+    rows = [(content_id, *rng.choice([usual, _draw(rng, *pools)])) for content_id in ids]
     return _with_repeats(rng, rows)
 
 
@@ -181,8 +180,9 @@ def _answer_lines(rng: random.Random) -> list:
 
 def _line_items(rng: random.Random) -> list:
     prices = [rng.uniform(-1e3, 1e6) for _ in range(300)]
-    pools = [range(10**6, 10**6 + 300), [None, 0, 2, 12], [None], [5], [float("nan"), 0.0, -0.0, 1.5]]
-    pools += [prices, [0.01, 0.02, 0.05, 0.1], [None, 1e-9, 2e-9], [None, "", "A"], [None], MOMENTS]
+    pools = [range(10**6, 10**6 + 300), [None, 0, 2, 12], [None], [5]]
+    pools += [[float("nan"), 0.0, -0.0, 1.5], prices, [0.01, 0.02, 0.05, 0.1], [None, 1e-9, 2e-9]]
+    pools += [[None, "", "A"], [None], MOMENTS]
     return _with_repeats(rng, [_draw(rng, *pools) for _ in range(301)])
 
 

@@ -33,7 +33,9 @@ def _arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def write_table(folder: Path, name: str, rows: list[tuple], schema: pa.Schema | None = None) -> None:
+def write_table(
+    folder: Path, name: str, rows: list[tuple], schema: pa.Schema | None = None
+) -> None:
     """Write one table of a data folder, by default under its declared schema."""
     schema = schema or arrow_schema(schemas.TABLES[name])
     folder.mkdir(parents=True, exist_ok=True)

@@ -50,6 +50,17 @@ def test_downloaded_exports_are_summarised(run, tmp_path):
     )
 
 
+def test_an_earlier_post_export_is_summarised(run, tmp_path):
+    # The posts are made up for the test.
+    lines = [",Title,Body,By,When,Votes,Where", '0,Desk,"I\'ve a\ndesk",a,,4,c', "1,Hi,,b,,8,c"]
+    (tmp_path / "posts.csv").write_text("\n".join(lines))
+    summary = run(f"summarize-posts --csv {tmp_path}/posts.csv --to {tmp_path}/out")
+    assert_rows(
+        summary.where("section IN ('mean_upvotes', 'body_words')"),
+        [("mean_upvotes", None, 6.0), ("body_words", "desk", 1.0), ("body_words", "text", 1.0)],
+    )
+
+
 def test_a_csv_file_is_profiled(run, tmp_path):
     (tmp_path / "staff.csv").write_text("Id,Age,Team\n1,30,red\n2,NA,red\n3,50,blue\n")
     profile = run(f"profile --csv {tmp_path}/staff.csv --id-column Id --chart Age")

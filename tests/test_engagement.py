@@ -1,4 +1,4 @@
-"""The engagement jobs that SQL cannot restate: graphs exactly, and estimates within their bounds."""
+"""The engagement jobs without SQL: graphs exactly, and estimates within their bounds."""
 
 from collections import Counter
 from itertools import groupby, pairwise
@@ -13,7 +13,8 @@ from tests.tables import event, logs
 
 def test_linked_accounts_equal_brute_force(spark, any_dir):
     visits = connect(any_dir).sql(
-        """SELECT user_id, if(session_id IS NULL, user_id, max(user_id) OVER (PARTITION BY session_id))
+        """SELECT user_id,
+                  if(session_id IS NULL, user_id, max(user_id) OVER (PARTITION BY session_id))
            FROM activity_logs WHERE user_id IS NOT NULL"""
     )
     groups = brute_force.lowest_connected(set(visits.fetchall()))
@@ -32,7 +33,8 @@ def test_a_missing_session_links_nobody(spark):
 def test_content_rank_equals_brute_force(spark, any_dir):
     plays = connect(any_dir).sql(
         """SELECT * FROM (
-               SELECT session_id, event_timestamp, content_id FROM activity_logs WHERE action = 'play'
+               SELECT session_id, event_timestamp, content_id
+               FROM activity_logs WHERE action = 'play'
            ) WHERE COLUMNS(*) IS NOT NULL ORDER BY ALL"""
     )
     played = [[row[2] for row in rows] for _, rows in groupby(plays.fetchall(), lambda row: row[0])]
@@ -77,7 +79,8 @@ def test_estimated_session_percentiles_are_close(spark, any_dir):
     weeks = connect(any_dir).sql(
         """SELECT week, list(span) FROM (
                SELECT session_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS week,
-                      floor(epoch(max(event_timestamp))) - floor(epoch(min(event_timestamp))) AS span
+                      floor(epoch(max(event_timestamp))) - floor(epoch(min(event_timestamp)))
+                          AS span
                FROM activity_logs WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL
                GROUP BY ALL
            ) GROUP BY week"""

@@ -99,12 +99,15 @@ def assert_dominant(found, exact: Counter):
 def test_dominant_words_of_the_archive(spark, any_dir):
     tables = connect(any_dir)
     listed = {word for (word,) in tables.sql("SELECT word FROM stop_words").fetchall()}
-    bodies = tables.sql("SELECT selftext FROM forum_posts").fetchall()
-    exact = Counter(word for (body,) in bodies for word in brute_force.words(body or "No text", listed))
+    exact = Counter()
+    for (body,) in tables.sql("SELECT selftext FROM forum_posts").fetchall():
+        exact.update(brute_force.words(body or "No text", listed))
     assert_dominant(queries.approx_frequent_words(spark, any_dir).collect(), exact)
 
 
-def test_dominant_words_when_the_vocabulary_overflows_the_sketch(spark, stop_words):
+def test_dominant_words_when_the_vocabulary_overflows_the_sketch(spark, stop_words, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "50")
     exact = Counter({f"rare{number}": 1 for number in range(200_000)})
     exact.update(top=100_000, above=1520, below=1190)
     listed = random.Random(4).sample(list(exact.elements()), exact.total())

@@ -28,7 +28,9 @@ def test_date_status_knows_leap_years_and_exact_shapes(spark):
     check(spark, dates.date_status, expected)
 
 
-@pytest.mark.parametrize("day", ["2024-3-1", "20240301", "2023-02-29", "2024-13-01", "2024-03-01\n"])
+@pytest.mark.parametrize(
+    "day", ["2024-3-1", "20240301", "2023-02-29", "2024-13-01", "2024-03-01\n"]
+)
 def test_wrong_days_are_rejected(day):
     with pytest.raises(ValueError):
         dates.parse_day(day)
@@ -95,8 +97,9 @@ def test_words_leave_out_compounds(spark):
     check(spark, text.words, expected)
 
 
-def test_phrases_break_at_anything_but_one_space(spark):
-    check(spark, text.phrases, {"a b-c d, e  f\ng h. i": ["a b-c d", "g h"], "one": []})
+def test_phrases_break_at_compounds_and_at_anything_but_one_space(spark):
+    expected = {"z a b-c d y, e  f\ng h. i": ["z a", "d y", "g h"], "one": []}
+    check(spark, text.phrases, expected)
 
 
 def test_each_code_point_that_is_no_letter_becomes_one_space(spark):

@@ -50,6 +50,12 @@ def test_a_copy_nested_in_a_day_is_not_read(root, drops, zone):
     assert raw_zone.ingest_day(drops, zone, "2024-03-01").count() == 2
 
 
+def test_days_are_also_found_in_a_nested_archive(root, drops, zone):
+    write_day(root, "2024/03/03", [log_line(7, "2024-02-01")])
+    raw_zone.ingest_range(drops, zone, "2024-03-02", 2)
+    assert users_by_day(zone) == [(2, 3), (3, 7)]
+
+
 def test_landing_a_day_again_replaces_only_that_day(root, drops, zone):
     raw_zone.ingest_range(drops, zone, "2024-03-01", 4)
     write_day(root, "2024-03-01", [log_line(9, "2024-03-01")])
@@ -76,7 +82,8 @@ def test_a_backfill_reports_gaps_and_can_be_repeated(root, drops, zone):
 
 
 @pytest.mark.parametrize(
-    "day, error", [("2024-02-30", ValueError), ("2024-3-1", ValueError), ("2024-03-03", MissingDelivery)]
+    "day, error",
+    [("2024-02-30", ValueError), ("2024-3-1", ValueError), ("2024-03-03", MissingDelivery)],
 )
 def test_a_wrong_or_absent_day_writes_nothing(tmp_path, drops, zone, day, error):
     with pytest.raises(error):

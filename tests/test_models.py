@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.plans.models import classifier, queries, recommendations
+from crowdgauge.plans.models import classifier, queries, recommendations, segments
 from crowdgauge.plans.models.forecast import forecast_interest
 from crowdgauge.plans.models.topics import post_topics
 from crowdgauge.schemas import SUBMISSION
@@ -45,6 +45,13 @@ def test_segments_are_tight_and_their_means_are_delivered(spark, medium_dir, tmp
     assert np.allclose(stored.fillna(0), means)
 
 
+def test_fewer_tastes_than_segments_each_get_their_own(spark):
+    events = logs(spark, *(event(user_id=user, content_id=user % 3) for user in range(12)))
+    catalogue = table(spark, list(enumerate("abc")), "content_id int, category string")
+    found = segments.segment_listeners(events, catalogue).listeners
+    assert_rows(found.groupBy("segment", "distance").count().drop("segment"), [(0.0, 4)] * 3)
+
+
 def test_recommendations_beat_the_popularity_chart(spark, medium_dir):
     plays = frame(
         medium_dir,
@@ -55,7 +62,7 @@ def test_recommendations_beat_the_popularity_chart(spark, medium_dir):
     known = earlier.groupby("user_id").content_id.agg(set)
     future = set(zip(later.user_id, later.content_id))
     chart = earlier.groupby("content_id").size().sort_values(ascending=False, kind="stable").index
-    popular = {(user, i) for user in known.index for i in [i for i in chart if i not in known[user]][:10]}
+    popular = {(user, item) for user, own in known.items() for item in chart[~chart.isin(own)][:10]}
 
     found = queries.recommend_content(spark, medium_dir).toPandas().sort_values("position")
     assert set(found.user_id) == set(known.index)
@@ -146,16 +153,19 @@ def test_a_short_or_ancient_series_is_forecast_at_its_level(spark):
 
 
 @pytest.mark.parametrize(
-    "query, name, column, hidden",
+    "model, name, column, hidden",
     [
-        (queries.recommend_content, "activity_logs", "user_id", "log_date > '2024-03-28'"),
-        (queries.predict_churn, "activity_logs", "user_id", "log_date > '2024-03-28'"),
-        (queries.predict_productivity, "employee_survey", "productivity_change", "survey_wave > 3"),
-        (queries.predict_upvotes, "forum_posts", "score", "created_utc >= 1706745600"),
-        (queries.forecast_interest, "interest_over_time", "remote_work", "week_date > '2024-01-14'"),
+        ("recommend_content", "activity_logs", "user_id", "log_date > '2024-03-28'"),
+        ("predict_churn", "activity_logs", "user_id", "log_date > '2024-03-28'"),
+        ("predict_productivity", "employee_survey", "productivity_change", "survey_wave > 3"),
+        ("predict_upvotes", "forum_posts", "score", "created_utc >= 1706745600"),
+        ("forecast_interest", "interest_over_time", "remote_work", "week_date > '2024-01-14'"),
     ],
 )
-def test_held_out_values_do_not_inform_a_model(spark, awkward_dir, tmp_path, query, name, column, hidden):
+def test_held_out_values_do_not_inform_a_model(
+    spark, awkward_dir, tmp_path, model, name, column, hidden
+):
+    query = getattr(queries, model)
     blanked = read_table(spark, awkward_dir, name).withColumn(
         column, F.when(~F.expr(hidden), F.col(column))
     )

@@ -36,7 +36,7 @@ def rng():
 
 
 def test_only_frequent_keys_are_hot(spark):
-    rows = spark.range(3000).select(F.when(F.col("id") < 1000, -1).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS key")
     assert_rows(skew.hot_keys(rows, ["key"]), [(-1, 11)])
 
 
@@ -50,7 +50,7 @@ def test_a_salted_join_equals_a_plain_one(spark, rng, no_broadcast, how):
 
 
 def test_rows_are_numbered_across_slices(spark, rng):
-    rows = [(rng.choice([None, "hot", "hot", "hot", str(value % 7)]), value) for value in range(900)]
+    rows = [(rng.choice([None, *["hot"] * 3, str(value % 7)]), value) for value in range(900)]
     seen, expected = Counter(), []
     for group, value in reversed(rows):
         seen[group] += 1
@@ -114,7 +114,8 @@ def test_each_row_learns_the_next_of_its_session(spark, rng):
 def test_each_row_learns_the_next_later_time_of_its_session(spark, rng):
     rows, df = moments_of_sessions(spark, rng)
     expected = Counter(
-        (row, min((t for s, t, _ in rows if s == row[0] and t > row[1]), default=None)) for row in rows
+        (row, min((t for s, t, _ in rows if s == row[0] and t > row[1]), default=None))
+        for row in rows
     )
     found = Counter()
     for row in sequences.with_next_time(df, "session", "time").collect():
@@ -133,7 +134,7 @@ def test_components_follow_long_chains_and_large_stars(spark, rng, either_join):
 
 def test_page_rank_equals_the_textbook_iteration(spark, rng, either_join):
     nodes = [2**63 - 1, -(2**63), *range(-3, 40)]
-    weights = Counter((rng.choice([0, rng.choice(nodes[:30])]), rng.choice(nodes)) for _ in range(200))
+    weights = Counter(zip(rng.choices([0] * 30 + nodes[:30], k=200), rng.choices(nodes, k=200)))
     edges = [(source, target, weight) for (source, target), weight in weights.items()]
     found = graphs.page_rank(
         table(spark, [(node,) for node in nodes], "node bigint"),
@@ -144,9 +145,12 @@ def test_page_rank_equals_the_textbook_iteration(spark, rng, either_join):
 
 
 @pytest.mark.parametrize(
-    "min_shared, small_size, max_noted", [(2, 999, 99), (2, 6, 99), (2, 0, 99), (1, 6, 99), (3, 3, 4)]
+    "min_shared, small_size, max_noted",
+    [(2, 999, 99), (2, 6, 99), (2, 0, 99), (1, 6, 99), (3, 3, 4)],
 )
-def test_neighbours_are_exact_whichever_baskets_are_large(spark, rng, min_shared, small_size, max_noted):
+def test_neighbours_are_exact_whichever_baskets_are_large(
+    spark, rng, min_shared, small_size, max_noted
+):
     sizes = [80, 70, 60, 25, *(rng.randrange(1, 7) for _ in range(40))]
     members = [(b, item) for b, size in enumerate(sizes) for item in rng.sample(range(90), size)]
     baskets = defaultdict(set)
@@ -159,7 +163,8 @@ def test_neighbours_are_exact_whichever_baskets_are_large(spark, rng, min_shared
             for other, theirs in baskets.items()
             if other != item and len(own & theirs) >= min_shared
         )
-        expected += [(item, n, other, shared, -s) for n, (s, other, shared) in enumerate(partners[:3], 1)]
+        for position, (negated, other, shared) in enumerate(partners[:3], 1):
+            expected.append((item, position, other, shared, -negated))
     df = table(spark, members + members[:50], "basket int, item int")
     found = nearest_by_jaccard(df, 3, min_shared, small_size=small_size, max_noted=max_noted)
     assert_rows(found, expected)

@@ -29,7 +29,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_reports_prune_days_and_broadcast_only_needed_dimensions(spark, small_dir, tmp_path, plan_of):
+def test_reports_prune_days_and_broadcast_only_needed_dimensions(
+    spark, small_dir, tmp_path, plan_of
+):
     tables = (read_table(spark, small_dir, name) for name in ("activity_logs", "content_metadata"))
     star = Warehouse(spark, str(tmp_path)).rebuild(*tables)
     facts = star.fact.read().where(delivered_between("2024-03-01", "2024-03-07"))

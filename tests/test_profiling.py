@@ -45,10 +45,11 @@ def test_estimated_profile_is_close(spark, any_dir):
 def test_types_come_from_all_values_and_markers_are_missing(spark, tmp_path):
     lines = [",age,size,ok,note.1", '0,NA,1,True,"two\nlines"', "1,40,2.5,false,None", "2,,3,,7"]
     (tmp_path / "answers.csv").write_text("\n".join(lines))
-    typed = read_inferred_csv(spark, str(tmp_path), row_index=True)
+    typed = read_inferred_csv(spark, str(tmp_path))
     kinds = {"age": "bigint", "size": "double", "ok": "boolean", "note.1": "string"}
     assert dict(typed.dtypes) == kinds
-    assert_rows(typed, [(None, 1.0, True, "two\nlines"), (40, 2.5, False, None), (None, 3.0, None, "7")])
+    expected = [(None, 1.0, True, "two\nlines"), (40, 2.5, False, None), (None, 3.0, None, "7")]
+    assert_rows(typed, expected)
 
 
 def test_repeated_header_names_stay_apart(spark):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from crowdgauge import schemas
 from crowdgauge.sources import scratch
 from crowdgauge.sources.csv_files import store_csv
-from crowdgauge.sources.daily import DailyTable
+from crowdgauge.sources.daily import DailyTable, lies_by_day
 from crowdgauge.sources.snapshots import SnapshotTable, commit_version
 from tests.comparison import assert_rows
 from tests.tables import event, logs, table
@@ -23,7 +23,7 @@ def files_under(folder) -> set[Path]:
 
 def test_csv_keeps_every_text_and_other_tools_read_it_alike(spark, tmp_path):
     rng = random.Random(3)
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "a", "😀", "\x00", "﻿", "\t", "NA"]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "a", "😀", "\x00", "\ufeff", "\t", "NA"]
 
     def field():
         return None if rng.random() < 0.1 else "".join(rng.choices(pieces, k=rng.randrange(5)))
@@ -46,6 +46,21 @@ def test_csv_replaces_earlier_files(spark, tmp_path):
     assert_rows(store_csv(spark.range(2), str(tmp_path)), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("write", [store_csv, scratch.store])
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(2), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_only_rows_in_day_order_may_skip_the_shuffle(spark):
+    rows = spark.range(0, 6000, 1, spark.sparkContext.defaultParallelism + 6)
+    assert lies_by_day(rows.selectExpr("date_from_unix_date(int(id DIV 100)) AS log_date"))
+    assert not lies_by_day(rows.selectExpr("date_from_unix_date(int(id % 60)) AS log_date"))
+
+
 def test_replacing_days_leaves_other_files_and_no_stale_rows(spark, tmp_path):
     daily = DailyTable(spark, str(tmp_path), schemas.ACTIVITY_LOG)
     kept, old, emptied = (event(day=f"2024-03-0{day}") for day in (1, 2, 3))

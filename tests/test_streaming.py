@@ -17,7 +17,11 @@ from tests.tables import event, logs
 
 # For each query: its job, its table, and the batch from 0 to 2 in which each row arrives.
 CASES = {
-    queries.stream_ingest_logs: (LogIngest, "log_lines", "if(delivery < 3, line_no % 3, 1 + line_no % 2)"),
+    queries.stream_ingest_logs: (
+        LogIngest,
+        "log_lines",
+        "if(delivery < 3, line_no % 3, 1 + line_no % 2)",
+    ),
     queries.stream_hourly_plays: (
         HourlyPlays,
         "activity_logs",
@@ -54,10 +58,13 @@ def crash_at_commit(patch, after_commit):
 
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_crashes_before_and_after_a_commit_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, query):
+def test_crashes_before_and_after_a_commit_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, query
+):
     job_type, name, batch_no = CASES[query]
     rows, inbox = read_table(spark, awkward_dir, name), str(tmp_path / "inbox")
-    extra = [read_table(spark, awkward_dir, "content_metadata")] if job_type is CategoryRanking else []
+    catalogue = read_table(spark, awkward_dir, "content_metadata")
+    extra = [catalogue] if job_type is CategoryRanking else []
 
     def new_job():
         return job_type(spark, str(tmp_path / "job"), *extra)

@@ -41,8 +41,9 @@ def test_null_gets_the_first_key_but_its_events_drop_out(spark, warehouse):
 
 
 def test_the_stored_schema_decodes_to_the_wide_event_table(spark, awkward_dir, warehouse):
-    tables = (read_table(spark, awkward_dir, name) for name in ("activity_logs", "content_metadata"))
-    wide = warehouse.rebuild(*tables).wide_events(queries.FIRST_DAY, queries.LAST_DAY)
+    events = read_table(spark, awkward_dir, "activity_logs")
+    star = warehouse.rebuild(events, read_table(spark, awkward_dir, "content_metadata"))
+    wide = star.wide_events(queries.FIRST_DAY, queries.LAST_DAY)
     assert_rows(wide, rows_of(queries.star_join(spark, awkward_dir)))
 
 
