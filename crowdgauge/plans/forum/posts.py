@@ -130,3 +130,17 @@ def monthly_activity(submissions: DataFrame) -> DataFrame:
         "median_upvotes",
         "top_post_id",
     )
+
+
+def revisions(submissions: DataFrame) -> DataFrame:
+    """Compare the first and the last fetch of every post that was fetched at two or more times."""
+    first, last = F.min("fetched_at"), F.max("fetched_at")
+    # A digest stands in for the body, so that no text is shuffled.
+    fetches = submissions.withColumn("body", F.xxhash64(F.coalesce("selftext", F.lit(""))))
+    compared = fetches.groupBy("post_id").agg(
+        first.alias("first_fetched_at"),
+        last.alias("last_fetched_at"),
+        (F.max_by("score", "fetched_at") - F.min_by("score", "fetched_at")).alias("upvotes_gained"),
+        (F.max_by("body", "fetched_at") != F.min_by("body", "fetched_at")).alias("body_changed"),
+    )
+    return compared.where(F.col("first_fetched_at") < F.col("last_fetched_at"))

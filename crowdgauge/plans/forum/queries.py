@@ -42,6 +42,11 @@ def community_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.monthly_activity(read_table(spark, data_dir, "forum_posts"))
 
 
+def post_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the score and the body of refetched posts changed, and so how stale one fetch is."""
+    return posts.revisions(read_table(spark, data_dir, "forum_posts"))
+
+
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every title and body to its content words."""
     return vocabulary.content_words(*_corpus(spark, data_dir))

@@ -1,12 +1,17 @@
 """Finding what is wrong with the drops and the raw log before it distorts a report."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge import schemas
 from crowdgauge.functions.dates import date_status, day_path
 from crowdgauge.functions.parsing import read_as
-from crowdgauge.plans.events import DIMENSIONS, is_complete
+from crowdgauge.operators.ranking import first_per_group
+from crowdgauge.operators.statistics import value_counts
+from crowdgauge.plans.events import DIMENSIONS, having, is_complete
+from crowdgauge.sources.scratch import materialize
 
 
 def validate_folder_dates(log_lines: DataFrame) -> DataFrame:
@@ -92,3 +97,34 @@ def reconcile_daily_load(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.sum(F.when(orphan, F.col("raw_rows")).otherwise(0)).alias("orphan_rows"),
         )
     )
+
+
+def delivery_lag(logs: DataFrame) -> DataFrame:
+    """Show per device how many days after their own date events arrive.
+
+    `share_within` is the share that has arrived by that lag. It tells how long a day must stay
+    open, in a stream or before a report. A negative lag means that the device's clock runs ahead.
+    """
+    lag = F.datediff("log_date", F.to_date("event_timestamp")).alias("lag_days")
+    device = Window.partitionBy("device")
+    share = F.sum("events").over(device.orderBy("lag_days")) / F.sum("events").over(device)
+    return (
+        having(logs, "event_timestamp")
+        .groupBy("device", lag)
+        .agg(F.count("*").alias("events"))
+        .withColumn("share_within", share)
+    )
+
+
+def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """List the values that differ from a commoner one only in case or outer spaces.
+
+    The warehouse gives each its own key, so its rows are missing from the `usual_value`'s totals.
+    """
+    counts = materialize(value_counts(df, columns).withColumn("folded", F.lower(F.trim("value"))))
+    family = ["column_name", "folded"]
+    usual = first_per_group(counts, family, [F.desc("value_count"), "value"]).withColumnsRenamed(
+        {"value": "usual_value", "value_count": "usual_count"}
+    )
+    variants = counts.join(usual, family).where(F.col("value") != F.col("usual_value"))
+    return variants.select("column_name", "value", "value_count", "usual_value", "usual_count")

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdgauge.plans.events import DIMENSIONS
 from crowdgauge.plans.ingest import audit, day_folders, raw_zone
 from crowdgauge.plans.ingest.raw_zone import RawZone
 from crowdgauge.sources.daily import DailyTable, lies_by_day
@@ -88,5 +89,15 @@ def reconcile_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per device how many days late events arrive, and what share is in by then."""
+    return audit.delivery_lag(read_table(spark, data_dir, "activity_logs"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the actions, devices and regions that are only misspellings of commoner ones."""
+    return audit.spelling_variants(read_table(spark, data_dir, "activity_logs"), DIMENSIONS)
+
+
 def _new_zone(spark: SparkSession) -> RawZone:
     return RawZone(spark, scratch_path(spark, "raw"))

@@ -24,6 +24,18 @@ def weekly_interest(series: DataFrame) -> DataFrame:
     return by_keyword(weeks).where(F.isnotnull("interest"))
 
 
+def series_gaps(series: DataFrame) -> DataFrame:
+    """List each run of weeks for which a series has no value, between two for which it has."""
+    previous = F.lag("week_date").over(Window.partitionBy(*SERIES_KEY).orderBy("week_date"))
+    missing = F.floor((F.datediff("week_after", "week_before") - 1) / 7).cast("int")
+    return (
+        weekly_interest(series)
+        .select(*SERIES_KEY, previous.alias("week_before"), F.col("week_date").alias("week_after"))
+        .withColumn("missing_weeks", missing)
+        .where(F.col("missing_weeks") > 0)
+    )
+
+
 def interest_spikes(
     series: DataFrame, factor: float = 1.5, lookback_days: int = 84, min_weeks: int = 8
 ) -> DataFrame:

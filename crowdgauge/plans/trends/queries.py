@@ -49,6 +49,11 @@ def top_regions_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.top_regions(exports.clean_regions(regions))
 
 
+def interest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of weeks that an export lacks, so that they can be requested again."""
+    return analysis.series_gaps(_series(spark, data_dir))
+
+
 def interest_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the weeks in which a keyword jumps far above its recent level in a market."""
     return analysis.interest_spikes(_series(spark, data_dir))

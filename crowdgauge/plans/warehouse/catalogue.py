@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.plans.events import having
+from crowdgauge.plans.events import having, is_play
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.snapshots import SnapshotTable
 
@@ -77,3 +77,22 @@ def content_history(snapshots: DataFrame) -> DataFrame:
         )
         .select("content_id", "version", "item.*", "valid_from", "valid_to")
     )
+
+
+def catalogue_conflicts(catalogue: DataFrame, facts: DataFrame) -> DataFrame:
+    """List the ids that the catalogue has more than once, and the plays that this invents.
+
+    A join with the catalogue counts such an item once per listing, which gives `surplus_plays`.
+    """
+    repeated = (
+        having(catalogue, "content_id")
+        .groupBy("content_id")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_distinct(F.struct(*ATTRIBUTES)).alias("different_listings"),
+        )
+        .where(F.col("listings") > 1)
+    )
+    plays = facts.where(is_play()).groupBy("content_id").agg(F.count("*").alias("plays"))
+    counted = repeated.join(plays, "content_id", "left").fillna(0, ["plays"])
+    return counted.withColumn("surplus_plays", F.col("plays") * (F.col("listings") - 1))

@@ -66,6 +66,14 @@ def content_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(versions, scratch_path(spark, "content_history"))
 
 
+def catalogue_conflicts(
+    spark: SparkSession, data_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY
+) -> DataFrame:
+    """Find the items that are listed twice, and by how many plays they inflate the reports."""
+    items = read_table(spark, data_dir, "content_metadata")
+    return catalogue.catalogue_conflicts(items, _facts(spark, data_dir, first, last))
+
+
 def run_reports(
     spark: SparkSession, data_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY
 ) -> DataFrame:
