@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = cut(ordered.where(F.col("high") != F.col("low")).distinct())
         fits = fits_broadcast(edges)
         while not _only_stars(edges):
-            edges = cut(_small_star(cut(_large_star(edges, fits)), fits))
+            moved = _large_star(edges, fits)
+            edges = cut(_small_star(moved if fits else cut(moved), fits))
         return materialize(edges.select("high", "low").toDF("node", "component"))
 
 

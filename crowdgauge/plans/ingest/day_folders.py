@@ -46,7 +46,7 @@ def split_by_day(events: DataFrame, path: str) -> DataFrame:
 def lay_out_days(drops: LineDrops, deliveries: Sequence[Delivery], root: str) -> None:
     """Write delivered lines as headed files in `root/yyyy-MM-dd`; `root` must not exist yet."""
     spark = drops.spark
-    records = drops.lines(deliveries).where(is_record()).hint("rebalance", "folder")
+    records = drops.lines(deliveries).where(is_record())
     split = records.select("folder", F.split("line", ",").alias("fields"))
     fields = [read_text(F.get("fields", index)).alias(name) for index, name in enumerate(HEADER)]
     writer = split.select("folder", *fields).write.partitionBy("folder").options(**LOG_DIALECT)

@@ -103,7 +103,8 @@ def replace_corrected_days(drops: LineDrops, zone: RawZone) -> DataFrame:
 
 
 def _land(drops: Drops, zone: RawZone, deliveries: Sequence[Delivery]) -> None:
-    zone.logs.replace_days(drops.events(deliveries), [delivery.day for delivery in deliveries])
+    days = [delivery.day for delivery in deliveries]
+    zone.logs.replace_days(drops.events(deliveries), days, clustered=True)
 
 
 def _refresh_catalogue(drops: Drops, zone: RawZone) -> None:

@@ -1,6 +1,7 @@
 """Finds the ready-made queries by name, and the DuckDB SQL that restates each of them."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGE = Path(__file__).parent
-
 
 def named_queries() -> dict[str, Query]:
     """Return the public functions of every `queries` and `steps` module, by name."""
     found = {}
-    for source in sorted([*_PACKAGE.rglob("queries.py"), *_PACKAGE.rglob("steps.py")]):
-        module = import_module(".".join(source.relative_to(_PACKAGE.parent).with_suffix("").parts))
+    for listed in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
+        if not listed.name.endswith((".queries", ".steps")):
+            continue
+        module = import_module(listed.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function

@@ -13,15 +13,15 @@ from crowdgauge.sources.tables import empty_table
 _DAY_PREFIX = "log_date="
 
 
-def lies_by_day(rows: DataFrame) -> bool:
+def lies_by_day(rows: DataFrame, day: str = "log_date") -> bool:
     """Tell whether a stored table can be written out by day as it lies, without a shuffle.
 
     That is so if its tasks each see few days, as in a log that was appended to, and there are
-    enough of them to keep the cores busy. Only log_date is read to find out.
+    enough of them to keep the cores busy. Only the column `day` is read to find out.
     """
-    pieces = rows.select(F.spark_partition_id().alias("task"), "log_date").distinct()
+    pieces = rows.select(F.spark_partition_id().alias("task"), day).distinct()
     file_count, tasks, days = pieces.agg(
-        F.count("*"), F.size(F.collect_set("task")), F.size(F.collect_set("log_date"))
+        F.count("*"), F.size(F.collect_set("task")), F.size(F.collect_set(day))
     ).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return tasks >= 0.75 * cores and file_count <= 2 * (tasks + days)

@@ -19,6 +19,7 @@ from crowdgauge.functions.dates import date_status
 from crowdgauge.functions.parsing import read_as
 from crowdgauge.sources import files
 from crowdgauge.sources.csv_files import QUOTING
+from crowdgauge.sources.daily import lies_by_day
 from crowdgauge.sources.tables import empty_table, read_table
 
 # Players do not quote their fields, so every comma separates and a quote is ordinary text.
@@ -44,7 +45,7 @@ class Drops(Protocol):
         """Return the newest delivery of each of `days` that has one."""
 
     def events(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """Return the events of the deliveries; log_date is the delivery's day."""
+        """Return the events of the deliveries, with their day as log_date and lying by day."""
 
     def catalogue(self) -> DataFrame:
         """Return the newest catalogue, or raise MissingDelivery."""
@@ -124,9 +125,10 @@ class LineDrops:
         return sorted(Delivery(*row) for row in newest.collect())
 
     def lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """Return the lines of the deliveries, headers included."""
+        """Return the lines of the deliveries, headers included, brought together by day."""
         numbers = {delivery.day: delivery.number for delivery in deliveries}
-        return self.log_lines.where(of_deliveries(numbers))
+        lines = self.log_lines.where(of_deliveries(numbers))
+        return lines if lies_by_day(lines, "folder") else lines.hint("rebalance", "folder")
 
     def events(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """Return the events of the deliveries; log_date is the delivery's day."""

@@ -18,6 +18,16 @@ class StreamJob(ABC):
         writers = self._writers(stream)
         return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process whatever has arrived since the job last ran, and stop again."""
+        queries = self.start(stream, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Read the table as of the last committed batch."""

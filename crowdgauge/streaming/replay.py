@@ -17,12 +17,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def in_date_order(table: DataFrame, time: str, batches: int = BATCHES) -> Column:
-    """Number batches so that each holds an equal stretch of the dates in the column `time`."""
+    """Number batches so that each holds an equal number of the dates in the column `time`."""
     day = F.unix_date(F.to_date(time))
-    first, last = table.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit(0)
-    return F.zeroifnull(F.floor((day - first) * batches / (last - first + 1)))
+    days = sorted(number for (number,) in table.select(day).dropna().distinct().collect())
+    starts = [days[len(days) * batch // batches] for batch in range(1, batches) if days]
+    return F.zeroifnull(sum(((day >= start).cast("int") for start in starts), F.lit(0)))
 
 
 def interleaved(*columns: str, batches: int = BATCHES) -> Column:
@@ -33,7 +32,8 @@ def interleaved(*columns: str, batches: int = BATCHES) -> Column:
 def replay(table: DataFrame, batch_no: Column, job: StreamJob) -> DataFrame:
     """Stream every row of `table` through a new job, one batch after another, and read its table.
 
-    A batch's files enter the inbox together, and only once the job has committed the batch before.
+    The job is stopped while a batch's files enter the inbox and then resumed, so it never sees half
+    a batch, even on a store that cannot move a folder in one step.
     """
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, "replay")
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
@@ -43,21 +43,15 @@ def replay(table: DataFrame, batch_no: Column, job: StreamJob) -> DataFrame:
 
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     with _state_sized_for(spark, files.footprint(spark, staged)[1]):
-        queries = job.start(stream)
-    try:
         for number in sorted(int(name.removeprefix("batch=")) for name in names):
             files.rename(spark, f"{staged}/batch={number}", f"{inbox}/{number}")
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+            job.catch_up(stream)
     return job.read()
 
 
 @contextmanager
 def _state_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
-    """Keep state on disk, in as many partitions as the input needs. Streams copy this at start."""
+    """Keep state on disk, in as many partitions as the input needs."""
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.shuffle.partitions": max(cores, input_bytes // _BYTES_PER_STATE_PARTITION),

@@ -34,17 +34,6 @@ CASES = {
 }
 
 
-def run_until_idle(job, inbox, schema):
-    """Start the job afresh, let it take whatever has arrived, and stop it."""
-    running = job.start(job.spark.readStream.schema(schema).parquet(inbox), availableNow=True)
-    try:
-        for query in reversed(running):
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-
-
 def crash_at_commit(patch, after_commit):
     commit = snapshots.commit_version
 
@@ -71,11 +60,12 @@ def test_crashes_before_and_after_a_commit_change_nothing(
 
     for number in range(3):
         rows.where(F.expr(batch_no) == number).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
         if number:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 crash_at_commit(patch, after_commit=number == 2)
-                run_until_idle(new_job(), inbox, rows.schema)
-        run_until_idle(new_job(), inbox, rows.schema)
+                new_job().catch_up(stream)
+        new_job().catch_up(stream)
     assert_matches_sql(new_job().read(), check_sql(query), awkward_dir)
 
 
