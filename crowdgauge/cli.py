@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge import schemas
 from crowdgauge.functions.dates import consecutive_days, parse_day
-from crowdgauge.operators.words import english_stop_words
+from crowdgauge.operators.stop_words import english_stop_words
 from crowdgauge.plans.forum import posts
 from crowdgauge.plans.forum import summary as forum_summary
 from crowdgauge.plans.ingest import day_folders, raw_zone

@@ -121,9 +121,9 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("value_count"))
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
-    """Return a percentage to one decimal, halves up."""
-    return F.round(F.try_divide(F.try_multiply(part, F.lit(100)), whole), 1)
+def percent(part: Column, whole: str) -> Column:
+    """Return a percentage of the column `whole` to one decimal, halves up."""
+    return F.round(100 * part / F.col(whole), 1)
 
 
 def with_column_totals(counts: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +137,7 @@ def with_column_totals(counts: DataFrame, name: str, by: Sequence[str] = ()) ->
 
 def value_shares(counts: DataFrame) -> DataFrame:
     """Add to the result of `value_counts` each value's `percent` of its column."""
-    share = percent("value_count", "total").alias("percent")
+    share = percent(F.col("value_count"), "total").alias("percent")
     return with_column_totals(counts, "total").select(*counts.columns, share)
 
 
@@ -159,31 +159,6 @@ def describe_text(df: DataFrame) -> DataFrame:
     return summarize_counts(value_counts(df, columns), columns)
 
 
-def approx_profile(df: DataFrame, sketch_bits: int = 14, quantile_size: int = 2000) -> DataFrame:
-    """Estimate every column's cardinality, and the quartiles of numeric ones, in one scan.
-
-    Cardinalities have a standard error of about 1 / sqrt(2 ** sketch_bits). Each quartile is a
-    value of its column, from a KLL sketch whose ranks are off by about 3 / `quantile_size` at most.
-    """
-    numeric = numeric_columns(df)
-
-    def estimates(name: str) -> dict[str, Column]:
-        value = named(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), sketch_bits)
-        quartiles = F.lit(None).cast("array<double>")
-        if name in numeric:
-            ranks = F.kll_sketch_agg_double(value.cast("double"), quantile_size)
-            found = F.kll_sketch_get_quantile_double(ranks, F.lit(list(QUARTILES.values())))
-            quartiles = F.when(F.count(value) > 0, found)
-        return {
-            "value_count": F.count(value),
-            "distinct_count": F.hll_sketch_estimate(sketch),
-            **{label: F.get(quartiles, index) for index, label in enumerate(QUARTILES)},
-        }
-
-    return per_column(null_missing(df, markers=()), df.columns, estimates)
-
-
 def associations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Measure each column's tie to `target` by chi-square and Cramér's V, skipping nulls.
 

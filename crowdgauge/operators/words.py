@@ -1,70 +1,14 @@
-"""Counting the words and word pairs of a text column.
-
-`stop_words` is always a table with a lower-case `word` column; a word in any case is left out if
-its lower case is listed there.
-"""
+"""Counting the words and word pairs of a text column, other than those in a stop-word table."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text as texts
-from crowdgauge.operators.joins import salted_join
 from crowdgauge.operators.ranking import top_k, top_k_per_group
-from crowdgauge.operators.skew import hot_keys
-from crowdgauge.sources.scratch import materialize
-from crowdgauge.sources.tables import literal_table
-
-_INLINE_STOP_WORDS = 10_000
-_SKETCH_GROUPS = 256
-
-
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """Return MLlib's English stop words, with contractions split as they are in texts."""
-    listed = StopWordsRemover.loadDefaultStopWords("english")
-    parts = sorted({part for word in listed for part in word.split("'")})
-    return literal_table(spark, ([part] for part in parts), "word string")
-
-
-def without_stop_words(df: DataFrame, word: Column, stop_words: DataFrame) -> DataFrame:
-    """Drop the rows in which the lower-case expression `word` is a stop word."""
-    listed = stop_words.select(F.col("word").alias("_stop_word"))
-    return df.join(listed, word == F.col("_stop_word"), "left_anti")
-
-
-def strike_stop_words(
-    df: DataFrame,
-    columns: Sequence[str],
-    stop_words: DataFrame,
-    inline_limit: int = _INLINE_STOP_WORDS,
-) -> DataFrame:
-    """Remove stop words from arrays of words, keeping order, case and repeats.
-
-    A list of up to `inline_limit` words becomes part of the expression, so nothing is shuffled. A
-    longer list is joined instead.
-    """
-    listed = [row.word for row in stop_words.limit(inline_limit + 1).collect()]
-    if len(listed) <= inline_limit:
-        kept = {name: F.filter(name, lambda word: ~F.lower(word).isin(listed)) for name in columns}
-        return df.withColumns(kept)
-    for name in columns:
-        df = _strike_by_join(df, name, stop_words)
-    return df
-
-
-def _strike_by_join(df: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
-    keyed = materialize(df.withColumn("_digest", F.sha2(F.to_json(column), 256)))
-    distinct = keyed.select("_digest", column).dropDuplicates(["_digest"])
-    each = distinct.select("_digest", F.posexplode(column).alias("place", "word"))
-    kept = (
-        without_stop_words(each, F.lower("word"), stop_words)
-        .groupBy("_digest")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("_kept"))
-    )
-    joined = salted_join(keyed, kept, hot_keys(keyed, ["_digest"]), "left")
-    return joined.withColumn(column, F.coalesce("_kept", F.slice(column, 1, 0))).select(df.columns)
+from crowdgauge.operators.sketches import heavy_hitters
+from crowdgauge.operators.stop_words import without_stop_words
 
 
 def word_counts(
@@ -89,7 +33,7 @@ def word_counts(
         .groupBy(*keys, word.alias("word"))
         .agg(F.sum("occurrences").alias("occurrences"))
     )
-    return without_stop_words(counts, F.lower("word"), stop_words)
+    return without_stop_words(counts, stop_words, F.lower("word"))
 
 
 def word_and_row_counts(
@@ -109,7 +53,7 @@ def word_and_row_counts(
         F.count_if(F.col("place") >= F.col("different")).alias("occurrences"),
         F.count_if(F.col("place") < F.col("different")).alias("row_count"),
     )
-    return without_stop_words(counts.where(F.col("occurrences") > 0), F.lower("word"), stop_words)
+    return without_stop_words(counts.where(F.col("occurrences") > 0), stop_words, F.lower("word"))
 
 
 def pair_counts(df: DataFrame, text: Column | str, stop_words: DataFrame) -> DataFrame:
@@ -117,9 +61,8 @@ def pair_counts(df: DataFrame, text: Column | str, stop_words: DataFrame) -> Dat
     phrases = df.select(F.explode(texts.phrases(text)).alias("phrase"))
     split = phrases.select(F.split(F.lower("phrase"), " ").alias("words"))
     pairs = split.select(F.inline(texts.neighbours(F.col("words"), "first_word", "second_word")))
-    for side in pairs.columns:
-        pairs = without_stop_words(pairs, F.col(side), stop_words)
-    return pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences"))
+    kept = without_stop_words(pairs, stop_words, F.col("first_word"), F.col("second_word"))
+    return kept.groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences"))
 
 
 def most_frequent(counts: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -137,31 +80,7 @@ def word_weights(counts: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFra
 def dominant_words(
     df: DataFrame, text: Column | str, stop_words: DataFrame, share: float, error: float
 ) -> DataFrame:
-    """Estimate which words make up `share` of all words, from sketches of a fixed size.
-
-    Every such word is reported and none below `share - error`. Estimated `occurrences` are within
-    `error * total_words` of the truth. Sketches are merged in two levels, so no task receives one
-    from every input partition.
-    """
+    """Return (word, occurrences, total_words) for the `heavy_hitters` among the words."""
     each = df.select(F.explode(texts.words(text)).alias("word"))
-    # A sketch that tracks m words miscounts by at most 3.5 / m of the total; allow half the error.
-    tracked = F.lit(int(7 / error))
-    reported = F.lit(int(1 / (share - error)) + 1)
-    partial = (
-        without_stop_words(each, F.lower("word"), stop_words)
-        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
-            F.count("*").alias("words"),
-        )
-    )
-    # Without a key, a task that has no sketches would try to merge none, which Spark cannot do.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("words").alias("total_words"),
-    )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
-    dominant = F.col("occurrences") >= (share - error / 2) * F.col("total_words")
-    listed = merged.select(F.inline(estimates).alias("word", "occurrences"), "total_words")
-    return listed.where(dominant)
+    kept = without_stop_words(each, stop_words, F.lower("word"))
+    return heavy_hitters(kept, "word", share, error).toDF("word", "occurrences", "total_words")

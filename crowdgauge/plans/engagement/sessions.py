@@ -10,7 +10,7 @@ from crowdgauge.plans.events import having, is_play
 from crowdgauge.plans.warehouse.reports import session_spans
 from crowdgauge.sources.scratch import materialize
 
-_PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+_LEVELS = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
 def gap_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -121,13 +121,22 @@ def listening_time(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def session_percentiles(logs: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Estimate the median and the tail of each week's session spans, to within `rank_error`."""
-    spans = session_spans(having(logs, "session_id", "event_timestamp"))
-    estimates = F.percentile_approx(
-        "session_length_seconds", list(_PERCENTILES.values()), int(1 / rank_error)
+def session_percentiles(logs: DataFrame) -> DataFrame:
+    """Give the median and the tail of each week's session spans, as spans that really occur.
+
+    A span is a whole number of seconds within one week, so a week's histogram of spans has a fixed
+    greatest size. It does the work of a quantile sketch, without the sketch's error.
+    """
+    week = Window.partitionBy("week_start")
+    span = F.col("session_length_seconds")
+    percentiles = (
+        F.min(F.when(F.col("share") >= level, span)).alias(name) for name, level in _LEVELS.items()
     )
-    return spans.groupBy("week_start").agg(
-        F.count("*").alias("sessions"),
-        *(estimates[index].alias(name) for index, name in enumerate(_PERCENTILES)),
+    return (
+        session_spans(having(logs, "session_id", "event_timestamp"))
+        .groupBy("week_start", span)
+        .agg(F.count("*").alias("spans"))
+        .withColumn("share", F.sum("spans").over(week.orderBy(span)) / F.sum("spans").over(week))
+        .groupBy("week_start")
+        .agg(F.sum("spans").alias("sessions"), *percentiles)
     )

@@ -9,6 +9,7 @@ from crowdgauge.functions.columns import named
 from crowdgauge.functions.dates import month_label, month_start, utc_text, utc_time
 from crowdgauge.functions.parsing import read_integer, read_text
 from crowdgauge.functions.text import fill_empty
+from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.quantiles import exact_quantiles
 from crowdgauge.operators.ranking import first_per_group, top_k
 from crowdgauge.sources.csv_files import read_csv_as_text, store_csv, write_csv
@@ -73,7 +74,7 @@ def top_posts(submissions: DataFrame, communities: Sequence[str], limit: int) ->
     fetch = ["post_id", "fetched_at"]
     scores = latest_fetches(submissions).where(community_name().isin(list(communities)))
     winners = top_k(scores.select(*fetch, "score"), [F.desc("score"), "post_id"], limit)
-    with_copies = submissions.join(materialize(winners.drop("score")), fetch)
+    with_copies = lookup_join(submissions, materialize(winners.drop("score")), fetch)
     return normalize(with_copies, ["position", "post_id"]).distinct()
 
 

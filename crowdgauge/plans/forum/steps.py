@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions import text
 from crowdgauge.functions.dates import utc_text
 from crowdgauge.operators import words
+from crowdgauge.operators.stop_words import strike_stop_words
 from crowdgauge.plans.forum import posts, summary
 from crowdgauge.plans.forum.queries import COMMUNITIES, TOP_POSTS
 from crowdgauge.sources.csv_files import store_csv
@@ -64,7 +65,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the stop words, in any case, from the tokens of every body."""
     stop_words = read_table(spark, data_dir, "stop_words")
-    return _spaced(words.strike_stop_words(_body_tokens(spark, data_dir), ["tokens"], stop_words))
+    return _spaced(strike_stop_words(_body_tokens(spark, data_dir), stop_words, ["tokens"]))
 
 
 def keep_alphanumeric(spark: SparkSession, data_dir: str) -> DataFrame:

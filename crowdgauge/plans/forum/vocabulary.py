@@ -11,6 +11,7 @@ from crowdgauge.functions import text
 from crowdgauge.operators import words
 from crowdgauge.operators.ranking import top_k_per_group
 from crowdgauge.operators.reshape import stack_columns
+from crowdgauge.operators.stop_words import strike_stop_words
 from crowdgauge.plans.forum.posts import in_named_communities, latest_fetches
 from crowdgauge.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def content_words(submissions: DataFrame, stop_words: DataFrame) -> DataFrame:
     split = submissions.select(
         "post_id", "fetched_at", *(text.words(field).alias(name) for name, field in fields.items())
     )
-    kept = words.strike_stop_words(split, list(fields), stop_words)
+    kept = strike_stop_words(split, stop_words, list(fields))
     return kept.withColumns({name: F.concat_ws(" ", name) for name in fields})
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
-from crowdgauge.operators.ranking import number_rows, top_k_per_group
+from crowdgauge.operators.ranking import running_total, top_k_per_group
 from crowdgauge.operators.reshape import both_ways, stack_tables
 from crowdgauge.plans.events import plays_having
 from crowdgauge.session import concurrently
@@ -34,10 +34,11 @@ def recommend(logs: DataFrame, size: int = 10, reach: int = 5, relations: int =
         .agg(F.min("event_timestamp").alias("discovered"))
     )
     items = history.groupBy("content_id").agg(F.count("*").alias("listeners"))
+    most_heard_first = [F.desc("listeners"), "content_id"]
     users, chart = concurrently(
         logs.sparkSession,
         lambda: materialize(history.groupBy("user_id").agg(F.count("*").alias("known"))),
-        lambda: materialize(number_rows(items, [F.desc("listeners"), "content_id"], "place")),
+        lambda: materialize(running_total(items, most_heard_first, F.lit(1), "place")),
     )
     related = materialize(_related_items(history, users, chart, reach, relations))
 
@@ -86,7 +87,7 @@ def _popular_items(users: DataFrame, chart: DataFrame, size: int) -> DataFrame:
     pieces = users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
     places = F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))
     offers = pieces.repartition("user_id", "start").select(
-        "user_id", F.explode(places.cast("array<int>")).alias("place")
+        "user_id", F.explode(places).alias("place")
     )
     return lookup_join(offers, chart.drop("listeners"), ["place"]).select(
         "user_id", "content_id", (_POPULARITY_WEIGHT / F.col("place")).alias("score")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text
-from crowdgauge.operators.words import without_stop_words
+from crowdgauge.operators.stop_words import without_stop_words
 from crowdgauge.plans.forum.posts import latest_fetches
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import literal_table
@@ -79,7 +79,7 @@ def post_topics(
 def _vocabulary(posts: DataFrame, stop_words: DataFrame, post_count: int) -> list[str]:
     """Return the words in the most posts, but for numbers and words too common to tell themes."""
     used = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = without_stop_words(used, F.col("word"), stop_words).where(
+    telling = without_stop_words(used, stop_words, F.col("word")).where(
         F.col("word").rlike(r"\p{L}") & (F.col("count") <= max(post_count / 4, 10))
     )
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]

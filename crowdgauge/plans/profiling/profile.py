@@ -104,7 +104,7 @@ def daily_value_shares(logs: DataFrame, columns: Sequence[str]) -> DataFrame:
     all_days = Window.partitionBy("column_name", "value")
     return counts.join(F.broadcast(totals), ["log_date", "column_name"]).select(
         *counts.columns,
-        statistics.percent("value_count", "day_total").alias("day_percent"),
+        statistics.percent(F.col("value_count"), "day_total").alias("day_percent"),
         statistics.percent(F.sum("value_count").over(all_days), "total").alias("overall_percent"),
         (F.col("log_date") == F.min("log_date").over(all_days)).alias("is_new"),
     )

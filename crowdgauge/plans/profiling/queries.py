@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.functions.columns import numeric_columns, text_columns
-from crowdgauge.operators import statistics
+from crowdgauge.operators import sketches, statistics
 from crowdgauge.operators.cleaning import null_missing
 from crowdgauge.plans.events import DIMENSIONS
 from crowdgauge.plans.profiling import profile, untyped_csv
@@ -63,7 +63,7 @@ def numeric_histograms(spark: SparkSession, data_dir: str, table: str = "lineite
 def approx_profile(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Profile every column in one scan, with estimated cardinalities and quartiles."""
     rows = read_table(spark, data_dir, table, declared=False, spread=True)
-    return statistics.approx_profile(rows)
+    return sketches.approx_profile(rows)
 
 
 def describe_text_columns(

@@ -49,7 +49,10 @@ def interest_spikes(
     lower, upper = (F.get("earlier", F.floor(half / 2).cast("int")) for half in (count - 1, count))
     return (
         weekly_interest(series)
-        .withColumn("earlier", F.sort_array(F.collect_list("interest").over(preceding)))
+        .withColumn("earlier", F.collect_list("interest").over(preceding))
+        # Most weeks fail even against the minimum, and need no median.
+        .where(F.col("interest") >= factor * F.array_min("earlier"))
+        .withColumn("earlier", F.sort_array("earlier"))
         .select(
             *SERIES_KEY,
             "week_date",

@@ -24,8 +24,8 @@ def read_table(
 ) -> DataFrame:
     """Read a table under its declared schema, or as stored if it has none or `declared` is off.
 
-    `spread` is for jobs that do much work per row. A modest table in fewer files than there are
-    cores would keep most cores idle, so it is dealt out first. A large table is never shuffled.
+    `spread` is for jobs that do much work per row. A modest table in a few files would keep
+    most cores idle, so it is dealt out first. A large table is never shuffled.
     """
     path = table_path(data_dir, name)
     reader = spark.read
@@ -35,7 +35,7 @@ def read_table(
     if spread:
         cores = spark.sparkContext.defaultParallelism
         file_count, size = files.footprint(spark, path)
-        if file_count < cores and _MEGABYTE < size <= file_count * _SPLIT_BYTES:
+        if 2 * file_count <= cores and _MEGABYTE < size <= file_count * _SPLIT_BYTES:
             return table.repartition(cores)
     return table
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.operators import cleaning, graphs, ranking, sequences, skew, words
+from crowdgauge.operators import cleaning, graphs, ranking, sequences, skew, stop_words
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.quantiles import exact_quantiles
 from crowdgauge.operators.similarity import nearest_by_jaccard
@@ -171,13 +171,16 @@ def test_neighbours_are_exact_whichever_baskets_are_large(
 
 
 @pytest.mark.parametrize("inline_limit", [10, 1])
-def test_stop_words_go_whether_the_list_is_inlined_or_joined(spark, inline_limit):
+def test_stop_words_go_whether_the_list_is_inlined_or_joined(spark, monkeypatch, inline_limit):
+    monkeypatch.setattr(stop_words, "INLINE_LIMIT", inline_limit)
+    listed = table(spark, [("the",), ("of",)], "word string")
     rows = [(1, ["The", "b", "a", "B", "b", "OF"]), (2, ["the"]), (3, []), (4, None), (2, ["the"])]
-    stop_words = table(spark, [("the",), ("of",)], "word string")
-    found = words.strike_stop_words(
-        table(spark, rows, "id int, words array<string>"), ["words"], stop_words, inline_limit
-    )
-    assert_rows(found, [(1, ["b", "a", "B", "b"]), (2, []), (2, []), (3, []), (4, None)])
+    arrays = table(spark, rows, "id int, words array<string>")
+    struck = stop_words.strike_stop_words(arrays, listed, ["words"])
+    assert_rows(struck, [(1, ["b", "a", "B", "b"]), (2, []), (2, []), (3, []), (4, None)])
+
+    pairs = table(spark, [("the", "a"), ("a", "of"), ("a", "b")], "x string, y string")
+    assert_rows(stop_words.without_stop_words(pairs, listed, pairs.x, pairs.y), [("a", "b")])
 
 
 def test_only_rows_of_nothing_but_zeros_are_dropped(spark):

@@ -27,7 +27,14 @@ def test_histograms_equal_numpy_and_skip_what_is_not_finite(spark, values):
     assert_rows(found.drop("column_name"), zip(range(1, 7), edges, edges[1:], counts))
 
 
-def test_estimated_profile_is_close(spark, any_dir):
+def test_infinite_values_do_not_stop_a_description(spark):
+    rows = [(value,) for value in (-float("inf"), 1.0, 2.0, 3.0, float("inf"))]
+    described = statistics.describe_numeric(table(spark, rows, "x double")).first()
+    assert (described.value_count, described.q25, described.q50, described.q75) == (5, 1, 2, 3)
+
+
+def test_estimated_profile_is_close(spark, any_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     frame = pd.read_parquet(f"{any_dir}/lineitem.parquet")
     found = queries.approx_profile(spark, any_dir).collect()
     assert [row.column_name for row in found] == list(frame.columns)
