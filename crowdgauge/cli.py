@@ -24,6 +24,7 @@ from crowdgauge.registry import named_queries
 from crowdgauge.session import build_session
 from crowdgauge.sources.csv_files import store_csv
 from crowdgauge.sources.drops import Drops, FolderDrops, LineDrops
+from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import read_table
 
 Arguments = argparse.Namespace
@@ -104,7 +105,11 @@ def _summarize_posts(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile a headed CSV or a Parquet table."""
-    table = read_inferred_csv(spark, args.csv) if args.csv else spark.read.parquet(args.parquet)
+    if args.csv:
+        # A profile scans a few columns at a time, which only a columnar copy makes cheap.
+        table = materialize(read_inferred_csv(spark, args.csv))
+    else:
+        table = spark.read.parquet(args.parquet)
     return profile_table(table, args.id_column, args.chart).stacked()
 
 

@@ -14,8 +14,6 @@ from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.ranking import running_total
 from crowdgauge.sources.scratch import materialize
 
-# Bands are about 0.4% wide, and all doubles together fill fewer than 400,000 of them.
-_BANDS_PER_LOG_UNIT = 256
 _MAX_LISTED_BANDS = 1000
 
 
@@ -28,11 +26,10 @@ def exact_quantiles(
     linearly. Null and NaN are skipped; groups with a null key or without values give no row.
     """
     value = F.col("value")
-    magnitude = F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     banded = (
         df.select(*keys, F.col(column).cast("double").alias("value"))
         .where(value.isNotNull() & ~F.isnan(value))
-        .withColumn("band", F.zeroifnull(F.when(value < 0, -magnitude).otherwise(magnitude)))
+        .withColumn("band", _band(value))
     )
     places = {name: p * (F.col("total") - 1) for name, p in quantiles.items()}
     wanted_bands = materialize(_bands_holding(banded, keys, list(places.values())))
@@ -52,6 +49,12 @@ def exact_quantiles(
     return ranked.groupBy(*keys, "total").agg(*answers).drop("total")
 
 
+def _band(value: Column) -> Column:
+    """Number bands about 0.4% wide in the order of their values; all doubles fill under 400,000."""
+    # Ruling out null spares the join an inferred null check that would compute the band again.
+    return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256))
+
+
 def _covers(rank: Column) -> Column:
     """Tell whether a run of `rows` sorted values that stops before rank `end` includes `rank`."""
     return (F.col("end") - F.col("rows") <= rank) & (rank < F.col("end"))

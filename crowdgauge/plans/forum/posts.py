@@ -87,15 +87,24 @@ def export_top_posts(
     return best
 
 
-def mean_upvotes(posts: DataFrame) -> DataFrame:
-    """Return one row with the mean of the normalised posts' known upvotes."""
-    return posts.agg(F.avg("upvotes").alias("mean_upvotes"))
+def upvote_totals(posts: DataFrame) -> DataFrame:
+    """Total normalised posts per community, the unnamed one included. Both means follow from it."""
+    return posts.groupBy("community").agg(
+        F.count("*").alias("posts"),
+        F.count("upvotes").alias("scored"),
+        F.sum(F.col("upvotes").cast("double")).alias("upvotes"),
+    )
+
+
+def mean_upvotes(totals: DataFrame) -> DataFrame:
+    """Return one row with the mean of all known upvotes, from `upvote_totals`."""
+    return totals.agg(F.try_divide(F.sum("upvotes"), F.sum("scored")).alias("mean_upvotes"))
 
 
-def community_upvotes(posts: DataFrame) -> DataFrame:
-    """Return each named community's number of normalised posts and their mean upvotes."""
-    communities = posts.where(F.isnotnull("community")).groupBy("community")
-    return communities.agg(F.count("*").alias("posts"), F.avg("upvotes").alias("mean_upvotes"))
+def community_upvotes(totals: DataFrame) -> DataFrame:
+    """Return each named community's posts and mean upvotes, from `upvote_totals`."""
+    mean = F.try_divide("upvotes", "scored").alias("mean_upvotes")
+    return totals.where(F.isnotnull("community")).select("community", "posts", mean)
 
 
 def monthly_activity(submissions: DataFrame) -> DataFrame:

@@ -49,12 +49,12 @@ def top_posts(
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean upvotes of all submissions."""
-    return posts.mean_upvotes(posts.normalize(read_table(spark, data_dir, "forum_posts")))
+    return posts.mean_upvotes(_upvote_totals(spark, data_dir))
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each community's number of submissions and their mean upvotes."""
-    return posts.community_upvotes(posts.normalize(read_table(spark, data_dir, "forum_posts")))
+    return posts.community_upvotes(_upvote_totals(spark, data_dir))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,10 @@ def _per_fetch(
     return submissions.select("post_id", "fetched_at", value)
 
 
+def _upvote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.upvote_totals(posts.normalize(read_table(spark, data_dir, "forum_posts")))
+
+
 def _body_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = text.tokens(text.fill_empty("selftext")).alias("tokens")
     return _per_fetch(spark, data_dir, tokens, spread=True)

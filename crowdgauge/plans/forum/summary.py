@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.text import EMPTY_BODY, blank_non_letters
 from crowdgauge.operators import words
 from crowdgauge.operators.reshape import stack_tables
-from crowdgauge.plans.forum.posts import community_upvotes, mean_upvotes
+from crowdgauge.plans.forum.posts import community_upvotes, mean_upvotes, upvote_totals
 from crowdgauge.plans.forum.vocabulary import CLOUD_SIZE
 from crowdgauge.session import concurrently
 from crowdgauge.sources.scratch import materialize
@@ -75,7 +75,7 @@ def summarize(posts: DataFrame, stop_words: DataFrame, **text_options: bool) ->
     """Summarise normalised posts in two scans. `text_options` are those of `field_word_counts`."""
     upvotes, counts = concurrently(
         posts.sparkSession,
-        lambda: materialize(posts.select("community", "upvotes")),
+        lambda: materialize(upvote_totals(posts)),
         lambda: materialize(field_word_counts(posts, stop_words, **text_options)),
     )
     return Summary(

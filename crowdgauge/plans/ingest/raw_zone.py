@@ -52,16 +52,21 @@ def ingest_day(drops: Drops, zone: RawZone, day: Day) -> DataFrame:
     return zone.logs.read(days)
 
 
-def ingest_range(drops: Drops, zone: RawZone, start: Day, day_count: int) -> DataFrame:
-    """Replace a run of days and the catalogue in one write, carrying on past missing days.
+def land_days(drops: Drops, zone: RawZone, days: Sequence[str]) -> list[Delivery]:
+    """Replace those of `days` that were delivered, in one write, and the catalogue.
 
-    Returns one row per day with its `status`: 'loaded', 'empty' or 'missing'. Whatever has not
-    been delivered, be it a day or the catalogue, stays as it is stored.
+    Whatever has not been delivered, be it a day or the catalogue, stays as it is stored.
     """
-    deliveries = drops.deliveries(consecutive_days(start, day_count))
+    deliveries = drops.deliveries(days)
     concurrently(
         zone.spark, lambda: _land(drops, zone, deliveries), lambda: _refresh_catalogue(drops, zone)
     )
+    return deliveries
+
+
+def ingest_range(drops: Drops, zone: RawZone, start: Day, day_count: int) -> DataFrame:
+    """Land a run of days and give each day's `status`: 'loaded', 'empty' or 'missing'."""
+    deliveries = land_days(drops, zone, consecutive_days(start, day_count))
     stored = zone.logs.read([delivery.day for delivery in deliveries])
     status = (
         F.when(F.isnull("delivery"), "missing")

@@ -11,7 +11,7 @@ from crowdgauge.functions.dates import Day, consecutive_days, parse_day
 from crowdgauge.operators.dimensions import as_members, dimension_table, new_members
 from crowdgauge.operators.joins import lookup_join, lookup_joins
 from crowdgauge.plans.events import DIMENSIONS, delivered_between
-from crowdgauge.plans.ingest.raw_zone import RawZone, ingest_range
+from crowdgauge.plans.ingest.raw_zone import RawZone, land_days
 from crowdgauge.session import concurrently
 from crowdgauge.sources.daily import DailyTable, lies_by_day
 from crowdgauge.sources.drops import Drops
@@ -145,6 +145,6 @@ def build_warehouse(
     drops: Drops, zone: RawZone, warehouse: Warehouse, start: Day, day_count: int
 ) -> StarSchema:
     """Land a run of days in the raw zone and rebuild the warehouse from those days."""
-    ingest_range(drops, zone, start, day_count)
-    events = zone.logs.read(consecutive_days(start, day_count))
-    return warehouse.rebuild(events, zone.catalogue.read())
+    days = consecutive_days(start, day_count)
+    land_days(drops, zone, days)
+    return warehouse.rebuild(zone.logs.read(days), zone.catalogue.read())

@@ -106,7 +106,7 @@ class LineDrops:
     @cached_property
     def content_lines(self) -> DataFrame:
         """Every delivered line of every catalogue file."""
-        return read_table(self.spark, self.data_dir, "content_lines")
+        return read_table(self.spark, self.data_dir, "content_lines", spread=True)
 
     def deliveries(self, days: Sequence[str] | None = None) -> list[Delivery]:
         """Return the newest delivery of each of `days`, or of every folder named as a date.
