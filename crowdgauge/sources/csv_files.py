@@ -29,10 +29,10 @@ _RECORDS_PER_FILE = 1_000_000
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the folder at `path` by `df`, optionally with one subfolder per column value."""
     files.require_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite").options(
-        **_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE
-    )
-    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
+    writer = df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -65,5 +65,6 @@ class LogIngest(StreamJob):
 
     def _empty_days(self, days: list[str]) -> None:
         nothing = empty_table(self.spark, schemas.EVENT).withColumn("batch", F.lit(0))
+        writer = nothing.write.partitionBy("batch").option("partitionOverwriteMode", "static")
         for day in days:
-            nothing.write.mode("overwrite").partitionBy("batch").parquet(self._logs.day_folder(day))
+            writer.mode("overwrite").parquet(self._logs.day_folder(day))

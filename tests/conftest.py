@@ -71,6 +71,12 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(params=["static", "dynamic"])
+def either_overwrite_mode(request, configure):
+    """What a write replaces must not depend on the session's default."""
+    configure("spark.sql.sources.partitionOverwriteMode", request.param)
+
+
 @pytest.fixture
 def no_broadcast(configure):
     """Make every table count as too large to broadcast."""

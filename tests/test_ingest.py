@@ -120,7 +120,7 @@ def test_an_external_table_shows_only_attached_days_once(spark, root):
     assert set(root.rglob("*")) == before
 
 
-def test_splitting_again_replaces_all_folders(spark, tmp_path):
+def test_splitting_again_replaces_all_folders(spark, tmp_path, either_overwrite_mode):
     day_folders.split_by_day(logs(spark, event("2024-01-01 00:00:00")), str(tmp_path))
     events = logs(spark, event("2024-03-10 02:30:00.500"), event(None, "2024-03-10"))
     moment = dt.datetime(2024, 3, 10, 2, 30)

@@ -61,7 +61,7 @@ def test_only_rows_in_day_order_may_skip_the_shuffle(spark):
     assert not lies_by_day(rows.selectExpr("date_from_unix_date(int(id % 60)) AS log_date"))
 
 
-def test_replacing_days_leaves_other_files_and_no_stale_rows(spark, tmp_path):
+def test_replacing_days_leaves_others_and_no_stale_rows(spark, tmp_path, either_overwrite_mode):
     daily = DailyTable(spark, str(tmp_path), schemas.ACTIVITY_LOG)
     kept, old, emptied = (event(day=f"2024-03-0{day}") for day in (1, 2, 3))
     daily.replace_all(logs(spark, kept, old, old, emptied))

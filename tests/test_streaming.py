@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from crowdgauge import schemas
 from crowdgauge.registry import check_sql
 from crowdgauge.sources import snapshots
 from crowdgauge.sources.tables import read_table
@@ -13,7 +14,7 @@ from crowdgauge.streaming.ingest import LogIngest
 from crowdgauge.streaming.posts import LatestPosts
 from crowdgauge.streaming.replay import in_date_order, replay
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import event, logs
+from tests.tables import event, logs, table
 
 # For each query: its job, its table, and the batch from 0 to 2 in which each row arrives.
 CASES = {
@@ -82,6 +83,14 @@ def test_a_play_resent_a_week_later_counts_once_and_later_ones_are_set_aside(spa
     assert_rows(job.untimely_plays(), untimely)
 
 
+@pytest.mark.parametrize("batch_no", ["delivery", "3 - delivery"])
+def test_an_empty_redelivery_wins_in_either_order(spark, tmp_path, either_overwrite_mode, batch_no):
+    rows = [("2024-03-01", 1, "f", 2, "7"), ("2024-03-01", 2, "f", 1, "header")]
+    lines = table(spark, [*rows, ("2024-03-02", 1, "f", 2, "8")], schemas.LOG_LINE)
+    stored = replay(lines, F.expr(batch_no), LogIngest(spark, str(tmp_path)))
+    assert_rows(stored.select("user_id"), [(8,)])
+
+
 def test_lines_of_misnamed_folders_are_set_aside(spark, awkward_dir, tmp_path):
     lines, job = read_table(spark, awkward_dir, "log_lines"), LogIngest(spark, str(tmp_path))
     replay(lines, F.col("line_no") % 2, job)
@@ -103,8 +112,8 @@ def test_upserts_stay_right_and_bounded_through_compactions(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))
 
-    table = upserts.UpsertTable(spark, str(tmp_path), change(0).schema, merge, compact_every=3)
+    totals = upserts.UpsertTable(spark, str(tmp_path), change(0).schema, merge, compact_every=3)
     for number in range(8):
-        table.upsert(change(number))
-        assert_rows(table.read(), [(0, 1), *((n + 1, 2) for n in range(number)), (number + 1, 1)])
+        totals.upsert(change(number))
+        assert_rows(totals.read(), [(0, 1), *((n + 1, 2) for n in range(number)), (number + 1, 1)])
     assert len([path for path in tmp_path.iterdir() if path.is_dir()]) == 6
