@@ -36,24 +36,28 @@ def lookup_join(
     how: str = "inner",
     *,
     fits: bool | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if `lookup` is measured to be small, else by a salted shuffle.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A caller that has already measured the
-    lookup, or a bound on it, passes the verdict as `fits`. Without a broadcast the keys of `rows`
-    are scanned once more, so `rows` should be a stored table or a cheap view of one.
+    lookup, or a bound on it, passes the result as `fits`. Salting first scans `rows` for hot keys;
+    if `rows` is costly to compute, `probe` names a cheaper table with about the same keys.
     """
-    if fits_broadcast(lookup) if fits is None else fits:
+    if fits is None:
+        fits = fits_broadcast(lookup)
+    if fits:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, hot_keys(rows, keys), how)
+    return salted_join(rows, lookup, hot_keys(rows if probe is None else probe, keys), how)
 
 
 def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Inner-join several lookup tables, each on the key that it is listed under."""
+    """Inner-join several lookup tables, each on the key of `rows` that it is listed under."""
     measurements = (partial(fits_broadcast, lookup) for lookup in lookups.values())
+    joined = rows
     for (key, lookup), fits in zip(lookups.items(), concurrently(rows.sparkSession, *measurements)):
-        rows = lookup_join(rows, lookup, [key], fits=fits)
-    return rows
+        joined = lookup_join(joined, lookup, [key], fits=fits, probe=rows)
+    return joined
 
 
 def salted_join(

@@ -1,4 +1,4 @@
-"""What happens inside sessions. No job orders a whole session or user in one task."""
+"""What happens inside sessions. A hot session or account is never ordered in one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,10 +106,10 @@ def listening_time(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
         utc_time(epoch_seconds(F.col("event_timestamp"))).alias("second"),
         F.when(is_play(), F.col("content_id")).alias("content_id"),
     )
-    sized = lookup_join(events, lengths, ["content_id"], "left")
+    plays = having(with_next_time(events, "session_id", "second"), "content_id")
     heard = F.least((F.col("next_time") - F.col("second")).cast("bigint"), "length")
     return (
-        having(with_next_time(sized, "session_id", "second"), "length")
+        lookup_join(plays, lengths, ["content_id"], probe=events)
         .groupBy("content_id", "length")
         .agg(
             F.sum("copies").alias("plays"), F.sum(F.col("copies") * heard).alias("listened_seconds")

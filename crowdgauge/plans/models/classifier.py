@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import named, numeric_columns
+from crowdgauge.operators.quantiles import exact_quantiles
 from crowdgauge.operators.ranking import top_k_per_group
-from crowdgauge.operators.statistics import per_column, value_counts
+from crowdgauge.operators.reshape import stack_columns
+from crowdgauge.operators.statistics import value_counts
 from crowdgauge.session import concurrently
 
 _VALUES_PER_COLUMN = 12
 _MIN_VALUE_SHARE = 0.01
+_USUAL_RANGE = {"low": 0.02, "median": 0.5, "high": 0.98}
 
 
 def predict_label(
@@ -61,16 +64,12 @@ def predict_label(
 
 def _tamed_numbers(known: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Clip each column to its usual range, so impossible values do no harm; gaps get the median."""
-
-    def usual(name: str) -> dict[str, Column]:
-        return {"usual": F.percentile_approx(named(name).cast("double"), [0.02, 0.5, 0.98], 200)}
-
-    tamed = []
-    for name, found in per_column(known, columns, usual).collect():
-        if found:
-            low, median, high = map(F.lit, found)
-            tamed.append(F.least(F.greatest(F.coalesce(named(name), median), low), high))
-    return tamed
+    values = stack_columns(known, columns, "double")
+    ranges = exact_quantiles(values, ["column_name"], "value", _USUAL_RANGE)
+    return [
+        F.least(F.greatest(F.coalesce(named(name), F.lit(median)), F.lit(low)), F.lit(high))
+        for name, low, median, high in sorted(ranges.collect())
+    ]
 
 
 def _common_values(known: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

@@ -5,13 +5,14 @@ delivery days. Weeks, months and hours come from the event's own timestamp, so l
 in periods outside that range. Every ranking breaks ties by its key columns.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.dates import Day, month_label, month_start, seconds_between, week_start
 from crowdgauge.operators.ranking import number_rows, top_k
+from crowdgauge.operators.reshape import stack_tables
 from crowdgauge.plans.events import delivered_between, is_play
 from crowdgauge.plans.warehouse.star import StarSchema
 from crowdgauge.session import concurrently
@@ -133,4 +134,4 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
         )
         for name, (period, label, value) in layout.items()
     )
-    return reduce(DataFrame.unionByName, sections)
+    return stack_tables(sections)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from crowdgauge import schemas
 from crowdgauge.functions.dates import Day, consecutive_days, parse_day
 from crowdgauge.operators.dimensions import as_members, dimension_table, new_members
 from crowdgauge.operators.joins import lookup_join, lookup_joins
+from crowdgauge.operators.reshape import stack_tables
 from crowdgauge.plans.events import DIMENSIONS, delivered_between
 from crowdgauge.plans.ingest.raw_zone import RawZone, land_days
 from crowdgauge.session import concurrently
@@ -59,9 +60,7 @@ class StarSchema:
 
     def members(self) -> DataFrame:
         """Read the three keyed dimensions as one table of (dimension, id, value)."""
-        return reduce(
-            DataFrame.unionByName, (as_members(self.dimension(name), name) for name in DIMENSIONS)
-        )
+        return stack_tables(as_members(self.dimension(name), name) for name in DIMENSIONS)
 
     def decode(self, facts: DataFrame, *names: str) -> DataFrame:
         """Add the text of the named dimensions to rows of the fact."""

@@ -12,7 +12,9 @@ from crowdgauge.streaming.job import StreamJob
 
 BATCHES = 3
 
-_BYTES_PER_STATE_PARTITION = 64 * 2**20
+_BYTES_PER_STATE_PARTITION = 256 * 2**20
+# Every state partition keeps a store open on its executor.
+_MAX_STATE_PARTITIONS_PER_CORE = 16
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,8 +55,9 @@ def replay(table: DataFrame, batch_no: Column, job: StreamJob) -> DataFrame:
 def _state_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
     """Keep state on disk, in as many partitions as the input needs."""
     cores = spark.sparkContext.defaultParallelism
+    needed = max(cores, input_bytes // _BYTES_PER_STATE_PARTITION)
     settings = {
-        "spark.sql.shuffle.partitions": max(cores, input_bytes // _BYTES_PER_STATE_PARTITION),
+        "spark.sql.shuffle.partitions": min(needed, cores * _MAX_STATE_PARTITIONS_PER_CORE),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
