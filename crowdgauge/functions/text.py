@@ -9,6 +9,7 @@ matches in linear time and constant stack.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a post without a body is stored as.
 EMPTY_BODY = "No text"
 
 # The ASCII letters are redundant, but testing them first makes matching much faster.

@@ -10,6 +10,7 @@ from crowdgauge.sources.csv_files import store_csv
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
 
+# The communities of the usual export, and its number of posts.
 COMMUNITIES = ("remotework", "workfromhome")
 TOP_POSTS = 200
 

@@ -13,6 +13,7 @@ from crowdgauge.plans.forum.vocabulary import CLOUD_SIZE
 from crowdgauge.session import concurrently
 from crowdgauge.sources.scratch import materialize
 
+# The number of leading words listed for bodies, and for titles.
 TOP_WORDS = 20
 
 

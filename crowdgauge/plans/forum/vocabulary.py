@@ -15,6 +15,7 @@ from crowdgauge.operators.stop_words import strike_stop_words
 from crowdgauge.plans.forum.posts import in_named_communities, latest_fetches
 from crowdgauge.sources.scratch import materialize
 
+# The number of terms that a word cloud shows.
 CLOUD_SIZE = 150
 
 

@@ -13,6 +13,7 @@ from crowdgauge.sources.drops import LineDrops
 from crowdgauge.sources.scratch import materialize, scratch_path, store
 from crowdgauge.sources.tables import read_table
 
+# The four weeks of deliveries that are loaded and reported on unless others are asked for.
 FIRST_DAY = "2024-03-01"
 DAY_COUNT = 28
 

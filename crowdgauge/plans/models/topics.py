@@ -14,6 +14,9 @@ from crowdgauge.plans.forum.posts import latest_fetches
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import literal_table
 
+# What the forum shows in place of a body that was taken down.
+_WITHDRAWN_BODIES = ("[removed]", "[deleted]")
+_MIN_POSTS_PER_WORD = 5
 _VOCABULARY_SIZE = 5000
 # Online training takes about one pass over the posts, in steps of at least this many.
 _MIN_POSTS_PER_STEP = 2000
@@ -45,7 +48,8 @@ def post_topics(
     A post with no word of the vocabulary has equal shares of all themes.
     """
     spark = submissions.sparkSession
-    words = text.words(F.lower(F.concat_ws(" ", "title", "selftext")))
+    body = F.when(~F.col("selftext").isin(*_WITHDRAWN_BODIES), F.col("selftext"))
+    words = text.words(F.lower(F.concat_ws(" ", "title", body)))
     posts = materialize(latest_fetches(submissions).select("post_id", words.alias("words")))
     post_count = posts.count()
     vocabulary = _vocabulary(posts, stop_words, post_count)
@@ -79,7 +83,7 @@ def post_topics(
 def _vocabulary(posts: DataFrame, stop_words: DataFrame, post_count: int) -> list[str]:
     """Return the words in the most posts, but for numbers and words too common to tell themes."""
     used = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = without_stop_words(used, stop_words, F.col("word")).where(
-        F.col("word").rlike(r"\p{L}") & (F.col("count") <= max(post_count / 4, 10))
-    )
+    moderate = F.col("count").between(_MIN_POSTS_PER_WORD, post_count / 4)
+    lettered = used.where(moderate & F.col("word").rlike(r"\p{L}"))
+    telling = without_stop_words(lettered, stop_words, F.col("word"))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]

@@ -12,6 +12,7 @@ from crowdgauge.plans.profiling import profile, untyped_csv
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
 
+# Columns of the employees' answers: the id, the outcome, and the numbers that get a histogram.
 RESPONDENT = "employee_id"
 OUTCOME = "productivity_change"
 BINNED_ANSWERS = (

@@ -85,8 +85,9 @@ def keyword_correlation(series: DataFrame) -> DataFrame:
 
     def measure(keyword_a: str, keyword_b: str) -> Column:
         a, b = named(keyword_a), named(keyword_b)
-        # `corr` would fail on a constant column in ANSI mode; here it gives null.
-        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        # A constant column makes `corr` fail in ANSI mode, or leaves it a deviation of float noise.
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        r = F.when(both_vary, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
         return F.struct(
             F.lit(keyword_a).alias("keyword_a"),
             F.lit(keyword_b).alias("keyword_b"),

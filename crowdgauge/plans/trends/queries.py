@@ -9,6 +9,7 @@ from crowdgauge.schemas import KEYWORDS
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
 
+# The twelve months of the usual request.
 FIRST_WEEK = "2023-04-16"
 LAST_WEEK = "2024-04-14"
 
@@ -71,7 +72,7 @@ def keyword_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mentions_vs_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each keyword's weekly forum mentions beside its worldwide search interest."""
-    submissions = read_table(spark, data_dir, "forum_posts", spread=True)
+    submissions = read_table(spark, data_dir, "forum_posts")
     return analysis.mentions_vs_interest(submissions, _series(spark, data_dir))
 
 

@@ -17,6 +17,7 @@ from crowdgauge.sources.snapshots import SnapshotTable
 from crowdgauge.sources.tables import read_table
 
 LAST_DAY = "2024-03-28"
+# The first and last delivery day of each incremental load.
 LOADS = ((dt.date.min, "2024-03-14"), ("2024-03-15", "2024-03-28"), ("2024-03-29", dt.date.max))
 
 

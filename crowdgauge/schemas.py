@@ -18,6 +18,7 @@ def _struct(*base: StructField, **columns: DataType) -> StructType:
     return StructType([*base, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+# The search terms that the exports track, as column names. The first is the main one.
 KEYWORDS = ("remote_work", "work_from_home", "remote_job", "hybrid_work")
 
 EVENT = _struct(

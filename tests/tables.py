@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from crowdgauge import schemas
 
+_FILES_PER_TABLE = 3
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
@@ -33,13 +34,13 @@ def _arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def write_table(
-    folder: Path, name: str, rows: list[tuple], schema: pa.Schema | None = None
-) -> None:
-    """Write one table of a data folder, by default under its declared schema."""
-    schema = schema or arrow_schema(schemas.TABLES[name])
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, schema), folder / f"{name}.parquet")
+def write_table(folder: Path, name: str, rows: list[tuple], schema: pa.Schema) -> None:
+    """Write one table of a data folder, in several files so that several tasks read it."""
+    path = folder / f"{name}.parquet"
+    path.mkdir(parents=True)
+    for part in range(_FILES_PER_TABLE):
+        share = _arrow_table(rows[part::_FILES_PER_TABLE], schema)
+        pq.write_table(share, path / f"part-{part}.parquet")
 
 
 def table(spark: SparkSession, rows: list[tuple], columns: StructType | str) -> DataFrame:

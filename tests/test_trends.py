@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from crowdgauge.plans.trends import exports
+from crowdgauge.plans.trends import analysis, exports
 from tests.comparison import assert_rows, rows_of
 from tests.tables import table
 
@@ -51,3 +51,11 @@ def test_the_summary_misses_a_leader_outside_the_first_keywords_regions(spark, t
     assert_rows(means, [("node.js", 0.13), ("web app", 0.0)])
     assert spark.read.parquet(str(tmp_path / "kept_regions")).count() == 20
     assert spark.read.parquet(str(tmp_path / "keyword_series")).count() == 16
+
+
+def test_a_constant_keyword_has_no_correlation_however_its_rows_are_split(spark):
+    series = spark.range(0, 9973, 1, 7).selectExpr(
+        "string(id % 57) AS geo", "id % 57 AS flat", "id % 13 AS busy", "false AS is_partial"
+    )
+    found = analysis.keyword_correlation(series).select("correlation")
+    assert_rows(found, [(None,)] * 57)
