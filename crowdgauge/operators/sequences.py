@@ -6,14 +6,12 @@ to bridge from one to the next. Results therefore have `copies`, the input rows
 for. The `time` column must be a timestamp without nulls.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.skew import hot_keys
-
-Step = Callable[[DataFrame], DataFrame]
+from crowdgauge.operators.skew import Step, route_hot_keys
 
 
 def with_next(
@@ -67,15 +65,13 @@ def _routed(
 ) -> DataFrame:
     """Apply `hourly` to the hot keys' rows, with `_hour` added, and `ordinary` to the rest."""
     result = [*df.columns, "copies", added]
-    singles = df.withColumn("copies", F.lit(1).cast("bigint"))
-    hot = hot_keys(df, [key])
-    if hot.isEmpty():
-        return ordinary(singles).select(result)
-    merged = (
-        df.join(F.broadcast(hot), key, "left_semi")
-        .groupBy(df.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_hour", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
-    )
-    rest = singles.join(F.broadcast(hot), key, "left_anti")
-    return ordinary(rest).select(result).unionByName(hourly(merged).select(result))
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        return ordinary(rows.withColumn("copies", F.lit(1).cast("bigint"))).select(result)
+
+    def merged_by_hour(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(df.columns).agg(F.count("*").alias("copies"))
+        hour = F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+        return hourly(merged.withColumn("_hour", hour)).select(result)
+
+    return route_hot_keys(df, key, one_by_one, merged_by_hour)

@@ -1,6 +1,6 @@
-"""Finding the keys that are too frequent for one task."""
+"""Finding the keys that are too frequent for one task, and sending them a way of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ PROBE_SHARE_SETTING = "spark.crowdgauge.skewProbeShare"
 _DEFAULT_PROBE_SHARE = 0.01
 _MIN_PROBED_ROWS = 20
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the keys that fill over a quarter of an even task, with the `_ways` to split each.
@@ -27,3 +29,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * quarters)
     frequent = counts.where(F.col("_rows") >= _MIN_PROBED_ROWS).select(*keys, ways.alias("_ways"))
     return materialize(frequent.where(F.col("_ways") > 1))
+
+
+def route_hot_keys(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> DataFrame:
+    """Apply `hot` to the rows of hot keys and `ordinary` to all others, and unite the results.
+
+    The two steps must compute the same thing. `ordinary` may gather a key in one task, which is
+    usually much cheaper; `hot` must not.
+    """
+    found = hot_keys(rows, [key])
+    if found.isEmpty():
+        return ordinary(rows)
+    others, frequent = (
+        rows.join(F.broadcast(found), key, how).select(rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return ordinary(others).unionByName(hot(frequent))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.dates import epoch_seconds, seconds_between, utc_time
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.sequences import with_next, with_next_time
+from crowdgauge.operators.skew import route_hot_keys
 from crowdgauge.plans.events import having, is_play
 from crowdgauge.plans.warehouse.reports import session_spans
 from crowdgauge.sources.scratch import materialize
@@ -17,37 +18,47 @@ def gap_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Cut each user's events into sessions wherever more than `gap_seconds` pass between two.
 
     The clock is divided into slots of that length. No cut can fall inside a slot, so events are
-    summed per slot first and a user has at most one row per slot to put in order.
+    summed per slot and label first. A hot account may still have any number of labels, so only its
+    slots are put in order, and their session numbers are joined back.
     """
-    slot = F.floor(epoch_seconds(F.col("event_timestamp")) / gap_seconds)
+    slot = F.floor(epoch_seconds(F.col("started_at")) / gap_seconds).alias("slot")
     totals = (
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("events").alias("events"),
     )
-    labelled = materialize(
-        having(logs, "user_id", "event_timestamp")
-        .groupBy("user_id", slot.alias("slot"), "session_id")
-        .agg(
-            F.min("event_timestamp").alias("started_at"),
-            F.max("event_timestamp").alias("ended_at"),
-            F.count("*").alias("events"),
-        )
-    )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("started_at") - F.lag("ended_at").over(in_time)
-    continues = pause <= F.lit(gap_seconds).cast("interval second")
-    numbered = (
-        labelled.groupBy("user_id", "slot")
-        .agg(*totals)
-        .withColumn("begins", F.when(continues, 0).otherwise(1))
-        .select("user_id", "slot", F.sum("begins").over(in_time).cast("int").alias("session_no"))
-    )
-    return (
-        labelled.join(numbered, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(*totals, F.count_distinct("session_id").alias("session_labels"))
+
+    def sessions(numbered: DataFrame) -> DataFrame:
+        labels = F.count_distinct("session_id").alias("session_labels")
+        return numbered.groupBy("user_id", "session_no").agg(*totals, labels)
+
+    def ordinary(events: DataFrame) -> DataFrame:
+        labelled = events.groupBy("user_id", slot, "session_id").agg(*totals)
+        return sessions(_with_session_no(labelled, gap_seconds))
+
+    def hot(events: DataFrame) -> DataFrame:
+        labelled = events.groupBy("user_id", slot, "session_id").agg(*totals)
+        slots = _with_session_no(events.groupBy("user_id", slot).agg(*totals), gap_seconds)
+        numbers = slots.select("user_id", "slot", "session_no")
+        return sessions(labelled.join(numbers, ["user_id", "slot"]))
+
+    events = having(logs, "user_id", "event_timestamp").select(
+        "user_id",
+        "session_id",
+        F.col("event_timestamp").alias("started_at"),
+        F.col("event_timestamp").alias("ended_at"),
+        F.lit(1).alias("events"),
     )
+    return route_hot_keys(events, "user_id", ordinary, hot)
+
+
+def _with_session_no(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """Number each user's stretches of activity; those at most `gap_seconds` apart share one."""
+    in_time = Window.partitionBy("user_id").orderBy("started_at")
+    active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") - active_until <= F.lit(gap_seconds).cast("interval second")
+    marked = stretches.withColumn("begins", F.when(continues, 0).otherwise(1))
+    return marked.withColumn("session_no", F.sum("begins").over(in_time).cast("int"))
 
 
 def action_transitions(logs: DataFrame) -> DataFrame:

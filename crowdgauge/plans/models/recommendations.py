@@ -19,6 +19,8 @@ from crowdgauge.sources.scratch import materialize
 _PIECE = 1000
 # Imaginary listeners who relate an item to nothing; they damp the evidence from rare items.
 _SHRINKAGE = 3
+# What only one listener has put side by side is mostly chance.
+_MIN_WITNESSES = 2
 _POPULARITY_WEIGHT = 1e-6
 
 
@@ -74,6 +76,7 @@ def _related_items(
         .where(F.isnotnull("other"))
         .groupBy(F.least(*ends).alias("content_id"), F.greatest(*ends).alias("other"))
         .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= _MIN_WITNESSES)
         .transform(both_ways, *ends)
     )
     strongest = top_k_per_group(counts, ["content_id"], [F.desc("together"), "other"], relations)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from crowdgauge.operators.skew import PROBE_SHARE_SETTING
 from crowdgauge.registry import check_sql, named_queries
 from crowdgauge.sources.drops import MissingDelivery
 from tests.comparison import assert_matches_sql
@@ -44,6 +45,13 @@ def test_lookups_too_large_to_broadcast(spark, awkward_dir, no_broadcast, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["gap_sessions", "action_transitions", "listening_time"])
+def test_hot_keys_that_take_a_way_of_their_own(spark, any_dir, configure, name):
+    configure(PROBE_SHARE_SETTING, "1.0")
+    configure("spark.sql.shuffle.partitions", "50")
+    check(spark, name, any_dir)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_queries_without_sql_invent_nothing_for_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
