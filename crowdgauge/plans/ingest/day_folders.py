@@ -16,6 +16,9 @@ from crowdgauge.sources.drops import LOG_DIALECT, Delivery, LineDrops, day_folde
 
 UNDATED = "undated"
 
+# Rebalancing splits a day by its compressed size, which understates a day of many equal rows.
+_LANES_PER_DAY = 4
+
 # The header of a log file. Fields bind by position, so `timestamp` is read as event_timestamp.
 HEADER = ("user_id", "content_id", "action", "timestamp", "device", "region", "session_id")
 
@@ -27,7 +30,8 @@ def split_by_day(events: DataFrame, path: str) -> DataFrame:
     """
     folder = F.coalesce(F.to_date("timestamp").cast("string"), F.lit(UNDATED))
     rows = events.select(schemas.EVENT.names).toDF(*HEADER).withColumn("event_date", folder)
-    write_csv(rows.hint("rebalance", "event_date"), path, partition_by="event_date")
+    laned = rows.withColumn("lane", F.spark_partition_id() % _LANES_PER_DAY)
+    write_csv(laned.hint("rebalance", "event_date", "lane").drop("lane"), path, "event_date")
     # Casting the text is several times faster than the CSV reader's pattern parser.
     as_text = rows.withColumn("timestamp", F.col("timestamp").cast("string")).schema
     return (
@@ -71,7 +75,7 @@ class ExternalLogTable:
     def attach(self, start: Day, day_count: int) -> DataFrame:
         """Declare the table if need be, attach the days that have a folder, and return it."""
         partitions = [
-            f"PARTITION (log_date = '{day}') LOCATION {_sql_text(folder)}"
+            f"PARTITION (log_date = '{day}') {self._location(folder)}"
             for day in consecutive_days(start, day_count)
             if (folder := day_folder(self.spark, self.root, day))
         ]
@@ -84,12 +88,15 @@ class ExternalLogTable:
         """Take the table out of the catalog. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def _location(self, folder: str) -> str:
+        return f"LOCATION {_sql_text(files.qualified(self.spark, folder))}"
+
     def _declare(self) -> None:
         options = {**LOG_DIALECT, "timestampNTZFormat": TIME_FORMAT}
         settings = ", ".join(f"{key} {_sql_text(value)}" for key, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ACTIVITY_LOG.toDDL()}) USING csv "
-            f"OPTIONS ({settings}) PARTITIONED BY (log_date) LOCATION {_sql_text(self.root)}"
+            f"OPTIONS ({settings}) PARTITIONED BY (log_date) {self._location(self.root)}"
         )
 
 

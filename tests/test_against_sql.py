@@ -1,5 +1,7 @@
 """Every query that has SQL beside it gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crowdgauge.operators.skew import PROBE_SHARE_SETTING
@@ -13,25 +15,34 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 WHOLE_JOBS = [name for name in WITH_SQL if QUERIES[name].__module__.endswith(".queries")]
 NEED_A_DELIVERY = ["ingest_day", "ingest_content_snapshot"]
 WITH_LOOKUPS = ["star_join", "build_fact", "listening_time", "land_trend_exports", "user_summary"]
+CASES = [
+    *((name, "awkward_dir") for name in WITH_SQL),
+    *((name, "small_dir") for name in WHOLE_JOBS),
+    *((name, "empty_dir") for name in WHOLE_JOBS if name not in NEED_A_DELIVERY),
+]
 
 
 def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), check_sql(QUERIES[name]), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_sample_data(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name not in NEED_A_DELIVERY])
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+class TestEveryQuery:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(spark, request):
+        """Run the selected cases a few at a time, since one small query leaves most cores idle."""
+        pool, running = ThreadPoolExecutor(max_workers=4), {}
+        for item in request.session.items:
+            if item.cls is request.cls:
+                name, folder = item.callspec.params["name"], item.callspec.params["folder"]
+                data_dir = request.getfixturevalue(folder)
+                running[name, folder] = pool.submit(check, spark.newSession(), name, data_dir)
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name, folder", CASES)
+    def test_equals_duckdb(self, comparisons, name, folder):
+        comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", NEED_A_DELIVERY)
