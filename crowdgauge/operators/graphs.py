@@ -108,8 +108,8 @@ def _flows(
     from_pool = from_nodes.groupBy("target").agg(
         F.lit(pool).alias("node"), (F.sum("share") / node_count).alias("share")
     )
-    # Stored in target order, each target's sum is nearly complete before an iteration's shuffle.
-    return from_nodes.unionByName(from_pool).orderBy("target", "node")
+    # Stored by target, each target's sum is nearly complete before an iteration's shuffle.
+    return from_nodes.unionByName(from_pool).hint("rebalance", "target")
 
 
 def _attach_scores(flows: DataFrame, scores_fit: bool) -> Callable[[DataFrame], DataFrame]:

@@ -36,6 +36,7 @@ def per_column(
         return F.struct(F.lit(name).alias("column_name"), *fields)
 
     if not columns:
+        # A stand-in column gives the empty result its schema.
         stand_in = df.select(F.lit(0.0).alias("none"))
         return per_column(stand_in, ["none"], measures).limit(0)
     return df.agg(F.array(*map(row, columns)).alias("rows")).select(F.inline("rows"))

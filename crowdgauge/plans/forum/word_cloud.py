@@ -9,6 +9,10 @@ from crowdgauge.plans.forum.vocabulary import CLOUD_SIZE
 from crowdgauge.session import concurrently
 from crowdgauge.sources.scratch import materialize
 
+# In a large archive even a faint attraction scores high, so a phrase must also be usual: it must
+# account for this share of the rarer of its two words.
+_MIN_PHRASE_SHARE = 0.2
+
 
 def cloud_terms(
     posts: DataFrame,
@@ -83,7 +87,8 @@ def _phrases(pairs: DataFrame, vocabulary: DataFrame, min_score: float) -> DataF
     )
     measures = ("occurrences", "first_count", "second_count", "total")
     both, first, second, total = (F.col(name).cast("double") for name in measures)
-    attracted = both * total > first * second
+    usual = both >= _MIN_PHRASE_SHARE * F.least(first, second)
+    attracted = usual & (both * total > first * second)
     kept = counts.where(attracted & (_log_likelihood(both, first, second, total) > min_score))
     return kept.select("first_term", "second_term", "occurrences")
 

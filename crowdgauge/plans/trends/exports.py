@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import named
@@ -94,28 +94,31 @@ def keywords_of(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in (*_KEY_COLUMNS, "is_partial")]
 
 
-def _choose(table: DataFrame, keywords: Sequence[str], geo: str | None) -> tuple[DataFrame, list]:
-    unknown = [keyword for keyword in keywords if keyword not in keywords_of(table)]
-    if unknown or not keywords:
-        raise ValueError(f"choose keywords from {keywords_of(table)}; unknown: {unknown}")
-    return table if geo is None else table.where(F.col("geo") == geo), [*map(named, keywords)]
+def _keyword_columns(table: DataFrame, keywords: Sequence[str]) -> list[Column]:
+    available = keywords_of(table)
+    if not keywords or not set(keywords) <= set(available):
+        raise ValueError(f"cannot select the keywords {list(keywords)}; choose from {available}")
+    return [named(keyword) for keyword in keywords]
+
+
+def _of_market(table: DataFrame, geo: str | None) -> DataFrame:
+    return table if geo is None else table.where(F.col("geo") == geo)
 
 
 def select_series(
     series: DataFrame, keywords: Sequence[str], first: Day, last: Day, geo: str | None = None
 ) -> DataFrame:
     """Keep the chosen keywords and the weeks from `first` to `last`, of one market or of all."""
-    rows, values = _choose(series, keywords, geo)
     in_frame = F.col("week_date").between(day_literal(first), day_literal(last))
-    return rows.where(in_frame).select("geo", "week_date", *values, "is_partial")
+    weeks = _of_market(series, geo).where(in_frame)
+    return weeks.select("geo", "week_date", *_keyword_columns(series, keywords), "is_partial")
 
 
 def select_regions(
     regions: DataFrame, keywords: Sequence[str], geo: str | None = None
 ) -> DataFrame:
     """Keep the chosen keywords, of one market or of all."""
-    rows, values = _choose(regions, keywords, geo)
-    return rows.select("geo", "geo_name", *values)
+    return _of_market(regions, geo).select("geo", "geo_name", *_keyword_columns(regions, keywords))
 
 
 def land(

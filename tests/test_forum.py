@@ -80,6 +80,14 @@ def test_the_cloud_merges_cases_and_plurals_and_keeps_phrases(spark, stop_words)
     assert cloud["Cat"].weight == 12 / 30
 
 
+def test_a_large_archive_does_not_turn_loose_pairs_into_phrases(spark, stop_words):
+    rng = random.Random(6)
+    themes = [[f"{theme}{number}" for number in range(10)] for theme in "abc"]
+    bodies = [(" ".join(rng.choices(rng.choice(themes), k=20)),) for _ in range(2000)]
+    cloud = cloud_terms(table(spark, bodies, "body string"), "body", stop_words)
+    assert_rows(cloud.groupBy("kind").count(), [("word", 30)])
+
+
 def test_the_cloud_lists_each_term_once_by_weight(spark, any_dir):
     cloud = sorted(queries.word_cloud_terms(spark, any_dir).collect())
     assert [row.position for row in cloud] == list(range(1, len(cloud) + 1))
