@@ -40,8 +40,7 @@ def extend_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the actions, devices and regions of the activity log with their surrogate keys."""
     schema = StarSchema(spark, scratch_path(spark, "dimensions"))
-    members = new_members(read_table(spark, data_dir, "activity_logs"), DIMENSIONS)
-    schema.write_members(members, "overwrite")
+    schema.write_members(new_members(read_table(spark, data_dir, "activity_logs"), DIMENSIONS))
     return schema.members()
 
 

@@ -72,12 +72,16 @@ class StarSchema:
         events = self.decode(facts, *DIMENSIONS).select(schemas.ACTIVITY_LOG.names)
         return with_content(events, self.content.read())
 
-    def write_members(self, members: DataFrame, mode: str) -> None:
-        """Write a table of (dimension, id, value) to the three keyed dimensions."""
+    def write_members(self, members: DataFrame, *, append: bool = False) -> None:
+        """Replace the three keyed dimensions by a table of (dimension, id, value), or add it."""
         members = materialize(members)
 
         def write(name: str) -> None:
-            dimension_table(members, name).write.mode(mode).parquet(self.dimension_path(name))
+            rows, path = dimension_table(members, name), self.dimension_path(name)
+            if not append:
+                rows.write.mode("overwrite").parquet(path)
+            elif not rows.isEmpty():
+                rows.write.mode("append").parquet(path)
 
         concurrently(self.spark, *(partial(write, name) for name in DIMENSIONS))
 
@@ -108,7 +112,7 @@ class Warehouse:
                 self.spark,
                 lambda: lies_by_day(events),
                 lambda: star.content.replace(catalogue),
-                lambda: star.write_members(new_members(events, DIMENSIONS), "overwrite"),
+                lambda: star.write_members(new_members(events, DIMENSIONS)),
             )
             star.fact.replace_all(star.encode(events), clustered=clustered)
         return star
@@ -132,7 +136,7 @@ class Warehouse:
         clustered, _ = concurrently(
             self.spark,
             lambda: lies_by_day(events),
-            lambda: star.write_members(new_members(events, DIMENSIONS, known), "append"),
+            lambda: star.write_members(new_members(events, DIMENSIONS, known), append=True),
         )
         lowest, highest = parse_day(first).isoformat(), parse_day(last).isoformat()
         reloaded = [day for day in star.fact.stored_days() if lowest <= day <= highest]

@@ -57,7 +57,7 @@ class LogIngest(StreamJob):
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("log_date", "batch").parquet(self._logs.path)
 
-        set_aside = batch.where(~well_named).write.mode("overwrite")
+        set_aside = batch.where(~F.col("folder").isin(list(arrived))).write.mode("overwrite")
         concurrently(
             self.spark, land, lambda: set_aside.parquet(f"{self.path}/misnamed/batch={number}")
         )
