@@ -35,7 +35,7 @@ def route_hot_keys(rows: DataFrame, key: str, ordinary: Step, hot: Step) -> Data
     """Apply `hot` to the rows of hot keys and `ordinary` to all others, and unite the results.
 
     The two steps must compute the same thing. `ordinary` may gather a key in one task, which is
-    usually much cheaper; `hot` must not.
+    usually much cheaper; `hot` must not. A null key is never hot, so filter such rows out first.
     """
     found = hot_keys(rows, [key])
     if found.isEmpty():

@@ -40,6 +40,15 @@ def test_only_frequent_keys_are_hot(spark):
     assert_rows(skew.hot_keys(rows, ["key"]), [(-1, 11)])
 
 
+def test_each_row_takes_exactly_one_route(spark):
+    def marked(route):
+        return lambda rows: rows.withColumn("route", F.lit(route))
+
+    rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    routed = skew.route_hot_keys(rows, "key", marked("ordinary"), marked("hot"))
+    assert_rows(routed.groupBy("route").count(), [("ordinary", 2000), ("hot", 1000)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rng, no_broadcast, how):
     facts = [(rng.choice([None, 0, 0, rng.randrange(30)]), rng.randrange(40)) for _ in range(600)]
@@ -49,6 +58,14 @@ def test_a_salted_join_equals_a_plain_one(spark, rng, no_broadcast, how):
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_a_salted_join_spreads_even_identical_rows(spark, no_broadcast):
+    rows = spark.range(0, 60_000, 1, 40).selectExpr("if(id % 2 = 0, 0, id % 999) AS key")
+    joined = lookup_join(rows, spark.range(999).toDF("key"), ["key"])
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 20_000
+
+
 def test_rows_are_numbered_across_slices(spark, rng):
     rows = [(rng.choice([None, *["hot"] * 3, str(value % 7)]), value) for value in range(900)]
     seen, expected = Counter(), []
