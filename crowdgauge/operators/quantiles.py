@@ -5,6 +5,7 @@ counts the values in narrow bands, which tells in which bands the wanted ranks l
 shuffles and orders the values of those few bands only.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,8 +52,9 @@ def exact_quantiles(
 
 def _band(value: Column) -> Column:
     """Number bands about 0.4% wide in the order of their values; all doubles fill under 400,000."""
+    magnitude = F.log1p(F.least(F.abs(value), F.lit(sys.float_info.max)))
     # Ruling out null spares the join an inferred null check that would compute the band again.
-    return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256))
+    return F.zeroifnull((F.signum(value) * magnitude * 256).try_cast("int"))
 
 
 def _covers(rank: Column) -> Column:
