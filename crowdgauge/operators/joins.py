@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from crowdgauge.functions.columns import named, text_columns
+from crowdgauge.functions.columns import named
 from crowdgauge.operators.skew import hot_keys
 from crowdgauge.session import concurrently
 
@@ -16,13 +17,23 @@ _BYTES_PER_FIELD = 16
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """Measure how much memory the rows of a flat table take once they are uncompressed."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns))
-    for name in text_columns(df):
-        row_bytes += F.coalesce(F.octet_length(named(name)), F.lit(0))
+    """Measure how much memory the rows of a table take once they are uncompressed."""
+    row_bytes = sum(_value_bytes(named(field.name), field.dataType) for field in df.schema)
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, fixed, lambda total, size: total + size), fixed)
+    return fixed
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Tell whether `df` measures less than the session's broadcast limit."""
     limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
@@ -51,6 +62,15 @@ def lookup_join(
     return salted_join(rows, lookup, hot_keys(rows if probe is None else probe, keys), how)
 
 
+def add_lookup_columns(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join `lookup` to rows with any column names; its columns replace those named alike."""
+    added = [name for name in lookup.columns if name not in keys]
+    replaced = {name.lower() for name in added}
+    packed = rows.select(*keys, F.struct("*").alias("_row"))
+    own = (F.col("_row")[name].alias(name) for name in rows.columns if name.lower() not in replaced)
+    return lookup_join(packed, lookup, keys, "left").select(*own, *added)
+
+
 def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Inner-join several lookup tables, each on the key of `rows` that it is listed under."""
     measurements = (partial(fits_broadcast, lookup) for lookup in lookups.values())

@@ -4,17 +4,23 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdgauge import plans, streaming
+
 Query = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = (plans, streaming)
+
 
 def named_queries() -> dict[str, Query]:
-    """Return the public functions of every `queries` and `steps` module, by name."""
+    """Return the public functions of the jobs' `queries` and `steps` modules, by name."""
     found = {}
-    for listed in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
+    packages = (pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}.") for jobs in _JOB_PACKAGES)
+    for listed in chain.from_iterable(packages):
         if not listed.name.endswith((".queries", ".steps")):
             continue
         module = import_module(listed.name)

@@ -1,6 +1,7 @@
 """Folder listings and markers on whichever file system a path names."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -70,10 +71,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it must not exist yet."""
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; it must not exist yet."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

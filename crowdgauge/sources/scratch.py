@@ -16,6 +16,8 @@ from crowdgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Cut = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 
@@ -65,7 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Cut]:
     """Yield a `materialize` whose tables are removed when the block ends; meant for loops."""
     folder = scratch_path(spark, "loop")
     files.make_folder(spark, folder)

@@ -29,7 +29,7 @@ def commit_version(spark: SparkSession, folder: str, version: int) -> None:
     """Advance the marker by one. This fails if another writer has advanced it meanwhile."""
     marker = f"{folder}/{_MARKER}{version}"
     if version == 1:
-        files.touch(spark, marker)
+        files.create(spark, marker)
     else:
         files.rename(spark, f"{folder}/{_MARKER}{version - 1}", marker)
 
