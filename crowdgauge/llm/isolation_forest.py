@@ -1,4 +1,8 @@
-"""Isolation forests (Liu, Ting and Zhou, 2008): few random splits set an unusual point apart."""
+"""Isolation forests (Liu, Ting and Zhou, 2008): few random splits set an unusual point apart.
+
+A feature is split with a probability in proportion to its range, as in Guha et al. (2016), so a
+rare but tiny deviation is no anomaly. The features must therefore be on comparable scales.
+"""
 
 import math
 from dataclasses import dataclass
@@ -37,11 +41,11 @@ class IsolationForest:
             pending = [(0, 0, points[random.choice(len(points), drawn, replace=False)])]
             while pending:
                 node, depth, held = pending.pop()
-                varying = np.flatnonzero((held != held[:1]).any(axis=0))
-                if depth == height or not len(varying):
+                if depth == height or (held == held[:1]).all():
                     forest.path_length[tree, node] = depth + expected_depth(len(held))
                     continue
-                feature = varying[random.integers(len(varying))]
+                ranges = np.ptp(held, axis=0)
+                feature = random.choice(len(ranges), p=ranges / ranges.sum())
                 values = held[:, feature]
                 cut = random.uniform(values.min(), values.max())
                 forest.feature[tree, node], forest.cut[tree, node] = feature, cut

@@ -30,6 +30,11 @@ STATISTICS = (
     "n_stutters",
 )
 
+# Imaginary lines without repeats, so that one repeated line in a short text means little.
+_PRIOR_LINES = 10
+_LONG_WORD_CHARS = 10
+# Junk of one kind is alike, and in a larger draw it would shield itself from isolation.
+_POINTS_PER_TREE = 48
 _THRESHOLD_STEPS = 1000
 
 
@@ -82,10 +87,13 @@ def _count_lines(texts: pa.Array) -> tasks.Columns:
 
 def _features() -> Column:
     """Turn the counts into shares, so that a document is not unusual merely by its length."""
-    per_word = [name for name in STATISTICS if name not in ("n_words", "n_lines", "n_dup_lines")]
+    words = F.greatest("n_words", F.lit(1))
+    word_kinds = ("repeat_words", "upper_words", "letterless_words", "punctuated_words", "stutters")
     return F.array(
-        F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        *(F.col(name) / F.greatest("n_words", F.lit(1)) for name in per_word),
+        F.col("n_dup_lines") / (F.col("n_lines") + _PRIOR_LINES),
+        F.col("word_chars") / (words * _LONG_WORD_CHARS),
+        F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
+        *(F.col(f"n_{kind}") / words for kind in word_kinds),
     )
 
 
@@ -98,7 +106,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, sample_rows: int = 20_000, trees: int = 200, seed: int = 0
+        cls, examples: DataFrame, sample_rows: int = 20_000, trees: int = 400, seed: int = 0
     ) -> "QualityModel":
         """Learn from rows with `doc_id`, the rule statistics and a `label` that is 1 for good.
 
@@ -112,7 +120,7 @@ class QualityModel:
             .collect()
         )
         points = np.array([row.x for row in drawn]) if drawn else np.zeros((0, 0))
-        forest = IsolationForest.grow(points, trees, points_per_tree=256, seed=seed)
+        forest = IsolationForest.grow(points, trees, _POINTS_PER_TREE, seed)
         return cls(forest, _best_threshold(_with_anomaly(examples, forest)))
 
     def judge(self, statistics: DataFrame) -> DataFrame:
