@@ -170,6 +170,7 @@ class Grammar:
         self.lexicon = dict.fromkeys(more_insults, Symbol.INSULT) | {
             word: symbol for symbol, words in _WORD_LISTS.items() for word in words.split()
         }
+        self.lexicon["\n"] = Symbol.NEW_LINE
         self._attacks = {
             word for word, symbol in self.lexicon.items() if symbol in (Symbol.INSULT, Symbol.HARM)
         }
