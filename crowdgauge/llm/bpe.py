@@ -91,7 +91,11 @@ class Codec:
 
     @cached_property
     def _compatible(self) -> _Memo:
-        return _Memo(lambda pair: self._stay_apart(*divmod(pair, len(self._tokens))))
+        return _Memo(lambda pair: self._survive_merging(*divmod(pair, len(self._tokens))))
+
+    @cached_property
+    def _reachable(self) -> _Memo:
+        return _Memo(self._survive_merging)
 
     def _encode_piece(self, piece: str) -> bytes:
         """Return the ids of one match of the split pattern, packed as C integers."""
@@ -109,15 +113,15 @@ class Codec:
                 position -= len(tokens[ids.pop()])
                 continue
             length, rank = untried[position].pop()
-            if not ids or compatible[ids[-1] * size + rank]:
+            if compatible[ids[-1] * size + rank] if ids else self._reachable[rank]:
                 ids.append(rank)
                 position += length
         return array("i", ids).tobytes()
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Tell whether merging the bytes of two tokens, lowest rank first, gives them back."""
-        pair, rank_of = [self._tokens[left], self._tokens[right]], self._ranks.get
-        parts = list("".join(pair))
+    def _survive_merging(self, *ids: int) -> bool:
+        """Tell whether merging the bytes of these tokens, lowest rank first, gives them back."""
+        tokens, rank_of = [self._tokens[rank] for rank in ids], self._ranks.get
+        parts = list("".join(tokens))
         merges = [rank_of(first + second, _NO_MERGE) for first, second in zip(parts, parts[1:])]
         while merges and (lowest := min(merges)) != _NO_MERGE:
             place = merges.index(lowest)
@@ -127,7 +131,7 @@ class Codec:
                 merges[place - 1] = rank_of(parts[place - 1] + parts[place], _NO_MERGE)
             if place < len(merges):
                 merges[place] = rank_of(parts[place] + parts[place + 1], _NO_MERGE)
-        return parts == pair
+        return parts == tokens
 
 
 def encode(
