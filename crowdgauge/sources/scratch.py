@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Cut = Callable[[DataFrame], DataFrame]
 
@@ -76,3 +77,20 @@ def temporary_tables(spark: SparkSession) -> Iterator[Cut]:
     finally:
         file_system, location = files.resolve(spark, folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as the query ends.
+
+    By default they stay until some later garbage collection, so large steps pile up on disk.
+    """
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
