@@ -3,20 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import named, numeric_columns
+from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.quantiles import exact_quantiles
-from crowdgauge.operators.ranking import top_k_per_group
 from crowdgauge.operators.reshape import stack_columns
-from crowdgauge.operators.statistics import value_counts
+from crowdgauge.plans.models.features import number_features, with_vectors
 from crowdgauge.session import concurrently
+from crowdgauge.sources.scratch import materialize
 
-_VALUES_PER_COLUMN = 12
-_MIN_VALUE_SHARE = 0.01
 _USUAL_RANGE = {"low": 0.02, "median": 0.5, "high": 0.98}
+# The usual range of a bell-shaped column spans about this many standard deviations.
+_USUAL_SPAN = 4
+# The ridge penalty, counted in training rows: a value seen far less often has little say.
+_PRIOR_ROWS = 5
 
 
 def predict_label(
@@ -24,61 +26,64 @@ def predict_label(
 ) -> DataFrame:
     """Learn `label` from the rows of `known` that have it, and add `predicted` to `unknown`.
 
-    The model is a multinomial regression on the numeric inputs and on the common values of the
-    others. Rare labels are learned together as one class, which is never predicted.
+    The model is a multinomial regression over all labels, on the numeric inputs and on every
+    value of the others.
     """
     known = known.where(named(label).isNotNull())
+    labels = number_features(known.select(named(label).cast("string").alias("_label")).distinct())
+    if labels.count() < 2:
+        return unknown.withColumn("predicted", labels.agg(F.min("_label")).scalar())
+
+    columns = [named(name) for name in inputs]
+    examples = known.select(*columns, named(label).cast("string").alias("_label"))
+    rows = materialize(
+        examples.unionByName(unknown.select(*columns, F.struct("*").alias("_asked")), True)
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
     numeric = [name for name in numeric_columns(known) if name in inputs]
-    categorical = [name for name in inputs if name not in numeric]
-    features, common = concurrently(
+    numbers, (indicators, value_count) = concurrently(
         known.sparkSession,
-        lambda: _tamed_numbers(known, numeric),
-        lambda: _common_values(known, [label, *categorical]),
+        lambda: _tamed_numbers(rows, numeric),
+        lambda: _indicators(rows, [name for name in inputs if name not in numeric]),
     )
-    labels = common.pop(label)
-    for name, values in common.items():
-        as_text = named(name).cast("string")
-        features += [as_text.eqNullSafe(value).cast("double") for value in values]
-    if len(labels) < 2 or not features:
-        return unknown.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
+    entries = numbers.unionByName(indicators.withColumn("slot", F.col("slot") + len(numeric)))
+    classed = lookup_join(rows.select("_row", "_label", "_asked"), labels, ["_label"], "left")
+    vectors = with_vectors(classed, entries, ["_row"], len(numeric) + value_count)
 
-    vector = array_to_vector(F.array(*features)).alias("_features")
-    class_no = F.pmod(F.array_position(F.lit(labels), named(label)) - 1, F.lit(len(labels) + 1))
+    training = vectors.where(F.isnotnull("slot"))
     model = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_class",
-        probabilityCol="_chances",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=0.01,
-        maxIter=15,
+        labelCol="slot",
+        regParam=_PRIOR_ROWS / training.count(),
+        standardization=False,
+        maxIter=30,
         tol=1e-4,
-    ).fit(known.select(vector, class_no.alias("_class")))
+    ).fit(training)
+    scored = model.transform(vectors.where(F.isnull("slot")))
+    chosen = scored.select("_asked", F.col("prediction").cast("int").alias("slot"))
+    predicted = F.col("_label").alias("predicted")
+    return lookup_join(chosen, labels, ["slot"]).select("_asked.*", predicted)
 
-    chances = F.slice(vector_to_array("_chances"), 1, len(labels))
-    likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
-    predicted = F.element_at(F.lit(labels), likeliest).alias("predicted")
-    scored = model.transform(unknown.select("*", vector))
-    return scored.select(*map(named, unknown.columns), predicted)
 
-
-def _tamed_numbers(known: DataFrame, columns: Sequence[str]) -> list[Column]:
+def _tamed_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Clip each column to its usual range, so impossible values do no harm; gaps get the median."""
-    values = stack_columns(known, columns, "double")
-    ranges = exact_quantiles(values, ["column_name"], "value", _USUAL_RANGE)
-    return [
-        F.least(F.greatest(F.coalesce(named(name), F.lit(median)), F.lit(low)), F.lit(high))
-        for name, low, median, high in sorted(ranges.collect())
-    ]
+    values = stack_columns(rows, columns, "double", ["_row", "_label"]).dropna(subset="value")
+    taught = values.where(F.isnotnull("_label"))
+    ranges = exact_quantiles(taught, ["column_name"], "value", _USUAL_RANGE)
+    low, median, high = map(F.col, _USUAL_RANGE)
+    clipped = F.least(F.greatest("value", low), high)
+    names = F.lit(list(columns)).cast("array<string>")
+    # One row per column is broadcast.
+    return values.join(F.broadcast(ranges.where(low < high)), "column_name").select(
+        "_row",
+        (F.array_position(names, F.col("column_name")) - 1).alias("slot"),
+        (_USUAL_SPAN * (clipped - median) / (high - low)).alias("value"),
+    )
 
 
-def _common_values(known: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Return each column's commonest values, without those that its commonest one dwarfs."""
-    counts, order = value_counts(known, columns), [F.desc("value_count"), "value"]
-    ranked = top_k_per_group(counts, ["column_name"], order, _VALUES_PER_COLUMN)
-    leader = F.max("value_count").over(Window.partitionBy("column_name"))
-    kept = ranked.withColumn("common", F.col("value_count") >= _MIN_VALUE_SHARE * leader)
-    common = {name: [] for name in columns}
-    for row in sorted(kept.where("common").collect(), key=lambda row: row.position):
-        common[row.column_name].append(row.value)
-    return common
+def _indicators(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Give each value that a training row has a slot; return the rows' entries and the slots."""
+    values = stack_columns(rows, columns, "string", ["_row", "_label"]).dropna(subset="value")
+    keys = ["column_name", "value"]
+    slots = number_features(values.where(F.isnotnull("_label")).select(keys).distinct())
+    entries = lookup_join(values, slots, keys).select("_row", "slot", F.lit(1.0).alias("value"))
+    return entries, slots.count()

@@ -1,7 +1,7 @@
 """Item-to-item recommendations.
 
 Two items are related if listeners discover them close together. A user's candidates are the
-strongest relations of the items they know, so the work grows with the plays and never with users
+relations of the items they know, so the work grows with the plays and never with users
 times items. The most popular items fill any places that remain.
 """
 
@@ -21,14 +21,17 @@ _PIECE = 1000
 _SHRINKAGE = 3
 # What only one listener has put side by side is mostly chance.
 _MIN_WITNESSES = 2
+# A relation must hold for this share of an item's listeners. The shares of an item add up to
+# twice the reach at most, so its relations are few however popular it is.
+_MIN_SHARE = 0.04
 _POPULARITY_WEIGHT = 1e-6
 
 
-def recommend(logs: DataFrame, size: int = 10, reach: int = 5, relations: int = 10) -> DataFrame:
+def recommend(logs: DataFrame, size: int = 10, reach: int = 5) -> DataFrame:
     """Return (user_id, position, content_id, score): items that each listener has not played.
 
-    Each item is related to the `reach` that a user discovered before and after it, and keeps its
-    `relations` strongest relations as the model.
+    Each item is related to the `reach` that a user discovered before and after it. The model is
+    every relation that two listeners and a twenty-fifth of the item's listeners bear out.
     """
     history = materialize(
         plays_having(logs, "user_id", "content_id")
@@ -42,7 +45,7 @@ def recommend(logs: DataFrame, size: int = 10, reach: int = 5, relations: int =
         lambda: materialize(history.groupBy("user_id").agg(F.count("*").alias("known"))),
         lambda: materialize(running_total(items, most_heard_first, F.lit(1), "place")),
     )
-    related = materialize(_related_items(history, users, chart, reach, relations))
+    related = materialize(related_items(history, chart, reach))
 
     suggested = lookup_join(history, related, ["content_id"]).select(
         "user_id", F.col("other").alias("content_id"), "score"
@@ -60,18 +63,23 @@ def recommend(logs: DataFrame, size: int = 10, reach: int = 5, relations: int =
     return best.select("user_id", "position", "content_id", "score")
 
 
-def _related_items(
-    history: DataFrame, users: DataFrame, chart: DataFrame, reach: int, relations: int
-) -> DataFrame:
-    """Return (content_id, other, score): how often the item's listeners found `other` near it."""
-    piece = F.pmod(F.xxhash64("content_id"), F.ceil(F.col("known") / _PIECE))
-    in_time = Window.partitionBy("user_id", "piece").orderBy("discovered", "content_id")
-    following = F.array(*(F.lead("content_id", step).over(in_time) for step in range(1, reach + 1)))
+def related_items(history: DataFrame, chart: DataFrame, reach: int) -> DataFrame:
+    """Return (content_id, other, score): how often the item's listeners found `other` near it.
+
+    `history` has (user_id, content_id, discovered), and `chart` (content_id, listeners). Each
+    history is cut into pieces in time order, and a piece borrows the first rows of the next.
+    """
+    in_time = ["discovered", "content_id"]
+    numbered = running_total(history, in_time, F.lit(1), "step", ["user_id"])
+    own_piece, first_piece = (F.floor((F.col("step") - back) / _PIECE) for back in (0, reach))
+    pieces = F.explode(F.sequence(F.greatest(first_piece, F.lit(0)), own_piece))
+    in_piece = Window.partitionBy("user_id", "piece").orderBy("step")
+    ahead = (F.lead("content_id", distance).over(in_piece) for distance in range(1, reach + 1))
     ends = ("content_id", "other")
     counts = (
-        lookup_join(history, users, ["user_id"])
-        .withColumn("piece", piece)
-        .withColumn("following", following)
+        numbered.withColumn("piece", pieces)
+        .withColumn("following", F.array(*ahead))
+        .where(F.col("piece") == own_piece)
         .select("content_id", F.explode("following").alias("other"))
         .where(F.isnotnull("other"))
         .groupBy(F.least(*ends).alias("content_id"), F.greatest(*ends).alias("other"))
@@ -79,9 +87,9 @@ def _related_items(
         .where(F.col("together") >= _MIN_WITNESSES)
         .transform(both_ways, *ends)
     )
-    strongest = top_k_per_group(counts, ["content_id"], [F.desc("together"), "other"], relations)
     score = F.col("together") / (F.col("listeners") + _SHRINKAGE)
-    return strongest.join(chart, "content_id").select("content_id", "other", score.alias("score"))
+    scored = lookup_join(counts, chart, ["content_id"], probe=history)
+    return scored.where(score >= _MIN_SHARE).select(*ends, score.alias("score"))
 
 
 def _popular_items(users: DataFrame, chart: DataFrame, size: int) -> DataFrame:

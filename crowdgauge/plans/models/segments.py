@@ -3,17 +3,14 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
-from crowdgauge.operators.ranking import number_rows
 from crowdgauge.plans.engagement.audience import category_plays_per_user
+from crowdgauge.plans.models.features import number_features, with_vectors
 from crowdgauge.sources.scratch import materialize
 
-_MAX_WIDTH = 512
-
 
 class Segmentation(NamedTuple):
     """`listeners` has (user_id, plays, segment, distance), `means` (segment, category, share)."""
@@ -56,31 +53,16 @@ def segment_listeners(
 
 
 def _assign(counts: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Return (user_id, plays, segment). Beyond _MAX_WIDTH categories, rare ones share a slot."""
-    totals = counts.groupBy("category").agg(F.sum("plays").alias("total"))
-    ranked = number_rows(totals, [F.desc("total"), "category"])
-    slot = ((F.col("position") - 1) % _MAX_WIDTH).alias("slot")
-    slots = materialize(ranked.select("category", slot))
-    width = min(slots.count(), _MAX_WIDTH)
+    """Return (user_id, plays, segment), clustering sparse vectors over all categories."""
+    slots = number_features(counts.select("category").distinct())
+    width = slots.count()
     if not width:
         return counts.select("user_id", "plays", F.lit(1).alias("segment"))
 
-    mix = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda index: F.zeroifnull(F.try_element_at("by_slot", index)) / F.col("plays"),
-    )
-    vectors = materialize(
-        lookup_join(counts, slots, ["category"])
-        .repartition("user_id")
-        .groupBy("user_id", "slot")
-        .agg(F.sum("plays").alias("plays"))
-        .groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "plays"))).alias("by_slot"),
-            F.sum("plays").alias("plays"),
-        )
-        .select("user_id", "plays", array_to_vector(mix).alias("features"))
-    )
+    users = counts.groupBy("user_id").agg(F.sum("plays").alias("total"))
+    entries = lookup_join(counts, slots, ["category"]).join(users, "user_id")
+    entries = entries.withColumn("value", F.col("plays") / F.col("total"))
+    vectors = with_vectors(users.toDF("user_id", "plays"), entries, ["user_id"], width)
     # The block solver fails when there are fewer different mixes than segments.
     model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, solver="row").fit(vectors)
     segment = (F.col("prediction") + 1).alias("segment")

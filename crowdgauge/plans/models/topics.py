@@ -3,23 +3,21 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text
+from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.stop_words import without_stop_words
 from crowdgauge.plans.forum.posts import latest_fetches
+from crowdgauge.plans.models.features import number_features, with_vectors
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import literal_table
 
 # What the forum shows in place of a body that was taken down.
 _WITHDRAWN_BODIES = ("[removed]", "[deleted]")
 _MIN_POSTS_PER_WORD = 5
-_VOCABULARY_SIZE = 5000
-# Online training takes about one pass over the posts, in steps of at least this many.
-_MIN_POSTS_PER_STEP = 2000
 _THEME_COLUMNS = "topic int, leading_words string"
 
 
@@ -45,45 +43,49 @@ def post_topics(
 ) -> Topics:
     """Learn `topics` themes from titles and bodies. Each post's shares add up to 1.
 
-    A post with no word of the vocabulary has equal shares of all themes.
+    Every iteration reads every post. A post with no word of the vocabulary has equal shares.
     """
     spark = submissions.sparkSession
     body = F.when(~F.col("selftext").isin(*_WITHDRAWN_BODIES), F.col("selftext"))
     words = text.words(F.lower(F.concat_ws(" ", "title", body)))
     posts = materialize(latest_fetches(submissions).select("post_id", words.alias("words")))
-    post_count = posts.count()
-    vocabulary = _vocabulary(posts, stop_words, post_count)
+    vocabulary = number_features(_telling_words(posts, stop_words))
 
-    shares, leaders = F.array_repeat(F.lit(1 / topics), topics), [[]] * topics
-    if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        posts = encoder.transform(posts)
+    shares = F.array_repeat(F.lit(1 / topics), topics)
+    themes = literal_table(spark, ((topic, "") for topic in range(topics)), _THEME_COLUMNS)
+    if width := vocabulary.count():
+        uses = posts.select("post_id", F.explode("words").alias("word")).groupBy("post_id", "word")
+        entries = lookup_join(uses.agg(F.count("*").alias("value")), vocabulary, ["word"])
+        posts = with_vectors(posts.select("post_id"), entries, ["post_id"], width)
         model = LDA(
             k=topics,
             maxIter=iterations,
             seed=seed,
             learningOffset=1.0,
-            subsamplingRate=min(1.0, max(1 / iterations, _MIN_POSTS_PER_STEP / post_count)),
+            subsamplingRate=1.0,
             optimizeDocConcentration=False,
         ).fit(posts)
-        leaders = [row.termIndices for row in model.describeTopics(leading_words).collect()]
+        themes = _spell_out(model.describeTopics(leading_words), vocabulary)
         posts = model.transform(posts).withColumn("mix", vector_to_array("topicDistribution"))
         shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(shares)
 
-    named = (" ".join(vocabulary[index] for index in indices) for indices in leaders)
     mixes = posts.select("post_id", shares.alias("shares")).select(
         "post_id", F.posexplode_outer("shares").alias("topic", "share")
     )
-    return Topics(
-        literal_table(spark, enumerate(named, 1), _THEME_COLUMNS),
-        mixes.withColumn("topic", F.col("topic") + 1),
-    )
+    return Topics(*(table.withColumn("topic", F.col("topic") + 1) for table in (themes, mixes)))
 
 
-def _vocabulary(posts: DataFrame, stop_words: DataFrame, post_count: int) -> list[str]:
-    """Return the words in the most posts, but for numbers and words too common to tell themes."""
+def _telling_words(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Return all words but numbers, stop words and those too rare or common to tell themes."""
     used = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    moderate = F.col("count").between(_MIN_POSTS_PER_WORD, post_count / 4)
+    moderate = F.col("count").between(_MIN_POSTS_PER_WORD, posts.count() / 4)
     lettered = used.where(moderate & F.col("word").rlike(r"\p{L}"))
-    telling = without_stop_words(lettered, stop_words, F.col("word"))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    return without_stop_words(lettered, stop_words, F.col("word")).select("word")
+
+
+def _spell_out(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Turn the slots of each theme's few leading words back into text."""
+    leaders = described.select("topic", F.posexplode("termIndices").alias("place", "slot"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    by_theme = vocabulary.join(F.broadcast(leaders), "slot").groupBy("topic")
+    return materialize(by_theme.agg(F.array_join(in_order, " ").alias("leading_words")))

@@ -1,30 +1,25 @@
 """Predicting a post's upvotes from its wording and its community."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text
 from crowdgauge.functions.dates import Day, day_literal, utc_time
+from crowdgauge.operators.joins import lookup_join
 from crowdgauge.plans.forum.posts import community_name, latest_fetches
-from crowdgauge.session import concurrently
+from crowdgauge.plans.models.features import number_features, with_vectors
 from crowdgauge.sources.scratch import materialize
 
-# Few enough features for the normal equations, which take one pass over the posts.
-_WORD_FEATURES = 500
-_COMMUNITY_FEATURES = 300
 # The ridge penalty, counted in training posts, so that it fades as the evidence grows.
-_PRIOR_POSTS = 10
+_PRIOR_POSTS = 5
 
 
 def predict_upvotes(submissions: DataFrame, split_day: Day) -> DataFrame:
     """Return (post_id, actual, predicted) for the posts created from `split_day` on.
 
     Both values are ln(1 + score), with a negative score as 0. The model is a ridge regression,
-    trained on the earlier posts alone. Word counts are scaled to unit length, so that what a post
-    is about counts rather than its size.
+    trained on the earlier posts alone, with a weight for every word and community that they have.
     """
     score = F.col("score")
     posts = materialize(
@@ -33,43 +28,45 @@ def predict_upvotes(submissions: DataFrame, split_day: Day) -> DataFrame:
             (F.to_date(utc_time("created_utc")) < day_literal(split_day)).alias("is_earlier"),
             F.log1p(F.when(score < 0, 0).otherwise(score)).alias("actual"),
             text.words(F.lower(F.concat_ws(" ", "title", "selftext"))).alias("words"),
-            F.array_compact(F.array(community_name())).alias("communities"),
+            community_name().alias("community"),
         )
-    )
-    examples = posts.where(F.col("is_earlier") & F.isnotnull("actual"))
-    newer = posts.where(~F.col("is_earlier"))
-    mean, spread = examples.agg(F.avg("actual"), F.max("actual") - F.min("actual")).first()
+    ).withColumn("is_example", F.col("is_earlier") & F.isnotnull("actual"))
+    measures = F.count("*"), F.avg("actual"), F.max("actual") - F.min("actual")
+    example_count, mean, spread = posts.where("is_example").agg(*measures).first()
+    is_newer = ~F.col("is_earlier")
     if not spread:
-        return newer.select("post_id", "actual", F.lit(mean or 0.0).alias("predicted"))
+        constant = F.lit(mean or 0.0).alias("predicted")
+        return posts.where(is_newer).select("post_id", "actual", constant)
 
-    words, communities = concurrently(
-        posts.sparkSession,
-        lambda: _most_telling(examples, "words", mean, _WORD_FEATURES),
-        lambda: _most_telling(examples, "communities", mean, _COMMUNITY_FEATURES),
-    )
-    stages = [
-        CountVectorizerModel.from_vocabulary(words, "words", "counts"),
-        Normalizer(inputCol="counts", outputCol="wording"),
-        CountVectorizerModel.from_vocabulary(communities, "communities", "place"),
-        VectorAssembler(inputCols=["wording", "place"], outputCol="features"),
-        LinearRegression(
-            labelCol="actual",
-            predictionCol="predicted",
-            regParam=_PRIOR_POSTS / examples.count(),
-            standardization=False,
-            solver="normal",
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(examples)
-    return model.transform(newer).select("post_id", "actual", "predicted")
+    tokens, keys = materialize(_tokens(posts)), ["kind", "token"]
+    slots = number_features(tokens.where("is_example").select(keys).distinct())
+    entries = lookup_join(tokens, slots, keys)
+    vectors = with_vectors(posts.drop("words"), entries, ["post_id"], slots.count())
+    model = LinearRegression(
+        labelCol="actual",
+        predictionCol="predicted",
+        regParam=_PRIOR_POSTS / example_count,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=60,
+    ).fit(vectors.where("is_example"))
+    return model.transform(vectors.where(is_newer)).select("post_id", "actual", "predicted")
 
 
-def _most_telling(examples: DataFrame, column: str, mean: float, size: int) -> list[str]:
-    """Return the tokens whose posts differ most clearly from the mean; never an empty list."""
-    evidence = F.abs(F.sum(F.col("actual") - mean)) / F.sqrt(F.count("*") + _PRIOR_POSTS)
-    tokens = (
-        examples.select("actual", F.explode(F.array_distinct(column)).alias("token"))
-        .groupBy("token")
-        .agg(evidence.cast("float").alias("evidence"))
+def _tokens(posts: DataFrame) -> DataFrame:
+    """List each post's community and words with a `value`.
+
+    The words' values are damped counts at unit length, so that what a post is about counts
+    rather than its size.
+    """
+    post = ["post_id", "is_example"]
+    damped = F.log1p("count")
+    length = F.sqrt(F.sum(damped * damped).over(Window.partitionBy("post_id")))
+    words = (
+        posts.select(*post, F.explode("words").alias("token"))
+        .groupBy(*post, "token")
+        .count()
+        .select(*post, F.lit("word").alias("kind"), "token", (damped / length).alias("value"))
     )
-    return [row.token for row in tokens.orderBy(F.desc("evidence"), "token").take(size)] or [""]
+    named = posts.where(F.isnotnull("community"))
+    return words.union(named.select(*post, F.lit("community"), "community", F.lit(1.0)))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.plans.models import classifier, queries, recommendations, segments
+from crowdgauge.plans.models import classifier, queries, recommendations, segments, upvotes
 from crowdgauge.plans.models.forecast import forecast_interest
 from crowdgauge.plans.models.topics import post_topics
 from crowdgauge.schemas import SUBMISSION
@@ -188,3 +188,55 @@ def test_planted_themes_are_told_apart(spark):
     mixes = found.mixes.toPandas().pivot(index="post_id", columns="topic", values="share")
     assert np.allclose(mixes.sum(axis=1), 1) and list(mixes.loc[300]) == [0.5, 0.5]
     assert list(mixes.iloc[:300].idxmax(axis=1)) in ([1, 2] * 150, [2, 1] * 150)
+
+
+def forum(spark, posts):
+    """Make submissions from (body, score, created_utc); their words are made up."""
+    fetched = dt.datetime(2024, 4, 1)
+    rows = [
+        (number, "", body, None, created, score, None, fetched)
+        for number, (body, score, created) in enumerate(posts)
+    ]
+    return table(spark, rows, SUBMISSION)
+
+
+def test_a_theme_of_the_rarest_words_is_found_in_a_large_vocabulary(spark):
+    rng = np.random.default_rng(1)
+    common = rng.permutation(np.repeat([f"x{n}" for n in range(5200)], 9)).reshape(-1, 200)
+    rare = [[f"y{number}" for number in range(300)]] * 5
+    posts = forum(spark, [(" ".join(words), 1, 0.0) for words in [*rare, *common]])
+    found = post_topics(posts, table(spark, [], "word string"), 2).mixes.where("post_id < 5")
+    assert found.where("share > 0.9").groupBy("topic").count().first()["count"] == 5
+
+
+def test_a_signal_spread_over_a_thousand_words_is_learned(spark):
+    posts = [(f"w{word}", 100 * (word % 2), 0.0) for word in range(1200)]
+    submissions = forum(spark, posts * 20 + [(body, score, 2e9) for body, score, _ in posts])
+    found = upvotes.predict_upvotes(submissions, "2024-02-01").toPandas()
+    assert len(found) == 1200 and (found.actual - found.predicted).abs().max() < 1
+
+
+def test_every_label_and_value_takes_part_however_rare(spark):
+    pairs = [(f"v{value}", f"label {value % 20}") for value in range(60)]
+    known = table(spark, pairs * 30 + pairs[:1] * 4000, "x string, label string")
+    found = classifier.predict_label(known, known.distinct(), ["x"], "label")
+    assert_rows(found, [(value, label, label) for value, label in pairs])
+
+
+def test_relations_of_long_histories_are_their_true_neighbours(spark):
+    order = np.random.default_rng(2).permutation(5000).tolist()
+    rows = [(user, item, step) for user in (1, 2) for step, item in enumerate(order)]
+    history = table(spark, rows, "user_id int, content_id int, discovered int")
+    chart = history.groupBy("content_id").agg(F.count("*").alias("listeners"))
+    near = [pair for distance in (1, 2, 3) for pair in zip(order, order[distance:])]
+    found = recommendations.related_items(history, chart, reach=3)
+    assert_rows(found.drop("score"), near + [pair[::-1] for pair in near])
+
+
+def test_tastes_stay_apart_among_hundreds_of_categories(spark):
+    plays = [(0, item) for item in range(1, 512)] * 21
+    plays += [(user, 0) for user in range(1, 41)] + [(user, 512) for user in range(41, 61)]
+    events = logs(spark, *(event(user_id=user, content_id=item) for user, item in plays))
+    catalogue = spark.range(513).selectExpr("id AS content_id", "string(id) AS category")
+    found = segments.segment_listeners(events, catalogue).listeners
+    assert_rows(found.groupBy("segment").count().drop("segment"), [(1,), (40,), (20,)])
