@@ -1,20 +1,23 @@
 """Each item's exact nearest neighbours by the baskets that they share (Jaccard similarity).
 
 Counting the pairs in a basket costs the square of its size, so that is done for small baskets
-only. Large baskets are noted on their items instead, and still count in full:
+only. Large baskets still count in full. Items that lie in the same large baskets form a *group*,
+and two facts keep the pairs that share only large baskets few:
 
-* A pair that shares a small basket gets its large ones by intersecting the two items' notes.
-* A pair that shares only large baskets is found through stand-ins. Items with equal notes overlap
-  any third item equally in large baskets, so those in the fewest baskets overall are the most
-  similar to it. The first k + 1 of them outrank all the others, even if one is the item itself.
+* Of the items that share at least so many large baskets with an item, those in the fewest baskets
+  overall are the most similar to it. The first k + 1 of them outrank all the others.
+* A *narrow* group lies in few large baskets, so all subsets of these can be listed. Its best
+  narrow partners are then among the k + 1 first holders of each subset, and need no pairing.
+
+Only a *broad* group is paired with the other groups of its baskets, once each and in tiles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
-from crowdgauge.operators.ranking import top_k, top_k_per_group
-from crowdgauge.operators.reshape import both_ways
+from crowdgauge.operators.ranking import top_k_per_group
+from crowdgauge.operators.reshape import both_ways, stack_tables
 from crowdgauge.sources.scratch import materialize
 
 
@@ -24,53 +27,154 @@ def nearest_by_jaccard(
     min_shared: int = 2,
     *,
     small_size: int = 256,
-    max_noted: int = 4096,
+    narrow_size: int = 6,
 ) -> DataFrame:
     """Return (item, position, other, shared, similarity) for rows of non-null (basket, item).
 
     Each item gets the `k` most similar items among those that share `min_shared` baskets with it,
-    ties to the lower one. The `max_noted` largest baskets above `small_size` items are treated as
-    large; both limits affect the cost only, never the result.
+    ties to the lower one. A basket is large above `small_size` items, and a group is broad above
+    `narrow_size` large baskets; both limits affect the cost only, never the result.
     """
+    pairs = candidate_pairs(members, k, min_shared, small_size, narrow_size)
+    similarity = F.col("shared") / (F.col("baskets") + F.col("other_baskets") - F.col("shared"))
+    scored = pairs.where(F.col("shared") >= min_shared).select(
+        "item", "other", "shared", similarity.alias("similarity")
+    )
+    directed = both_ways(scored, "item", "other")
+    nearest = top_k_per_group(directed, ["item"], [F.desc("similarity"), "other"], k)
+    return nearest.select("item", "position", "other", "shared", "similarity")
+
+
+def candidate_pairs(
+    members: DataFrame, k: int, min_shared: int, small_size: int, narrow_size: int
+) -> DataFrame:
+    """Return, once each, the pairs that may be among an item's `k` nearest, with their counts."""
     members = materialize(members.select("basket", "item").distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    largest = top_k(sizes.where(F.col("size") > small_size), [F.desc("size"), "basket"], max_noted)
-    large = materialize(largest.select("basket", F.col("position").alias("large_no")))
-    tagged = members.join(F.broadcast(large), "basket", "left")
+    large = materialize(sizes.where(F.col("size") > small_size).select("basket"))
+    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")))
+    if large.isEmpty():
+        pairs = _pairs_within(members.withColumn("breadth", F.lit(0)), min_shared)
+        return _with_both_items(pairs, items).withColumn("shared", F.col("seen"))
+
+    in_large, in_small = (
+        lookup_join(members, large, ["basket"], how) for how in ("left_semi", "left_anti")
+    )
+    grouped = materialize(_grouped_items(in_large, narrow_size).join(items, "item"))
+    groups = grouped.where(F.col("item") == F.col("group"))
+    places = materialize(lookup_join(in_large, groups.drop("baskets"), ["item"]))
+    overlaps = materialize(_broad_overlaps(places, small_size))
+
+    breadths = lookup_join(in_small, grouped.select("item", "breadth"), ["item"], "left")
+    pairs = materialize(
+        _pairs_within(breadths.fillna(0, ["breadth"]), min_shared)
+        .unionByName(_pairs_with_stand_ins(grouped, overlaps, k, min_shared))
+        .groupBy("item", "other")
+        .agg(F.sum("seen").alias("seen"))
+    )
+    described = items.join(grouped.select("item", "group", "notes"), "item", "left")
+    ends = ("group", "other_group")
+    pairs = _with_both_items(pairs, materialize(described)).withColumns(
+        {"group": F.least(*ends), "other_group": F.when(_both_known(*ends), F.greatest(*ends))}
+    )
+    narrow_overlap = F.array_size(F.array_intersect("notes", "other_notes"))
+    shared = F.col("seen") + F.coalesce("overlap", narrow_overlap, F.lit(0))
+    return lookup_join(pairs, overlaps, ends, "left").withColumn("shared", shared)
+
+
+def _both_known(first: str, second: str) -> Column:
+    return F.isnotnull(first) & F.isnotnull(second)
+
+
+def _pairs_within(members: DataFrame, min_shared: int) -> DataFrame:
+    """Count the pairs in small baskets, but for those that their large baskets cannot lift enough.
+
+    An item's `breadth` is its number of large baskets.
+    """
+    left = members.select("basket", "item", "breadth")
+    return (
+        left.join(left.toDF("basket", "other", "other_breadth"), "basket")
+        .where(F.col("item") < F.col("other"))
+        .groupBy("item", "other", F.least("breadth", "other_breadth").alias("lift"))
+        .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") + F.col("lift") >= min_shared)
+        .drop("lift")
+    )
+
+
+def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    others = items.toDF(*("other" if name == "item" else f"other_{name}" for name in items.columns))
+    return lookup_join(lookup_join(pairs, items, ["item"]), others, ["other"], probe=pairs)
+
+
+def _grouped_items(in_large: DataFrame, narrow_size: int) -> DataFrame:
+    """Return (item, breadth, group, notes); `notes` lists the large baskets of a narrow item."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
     items = materialize(
-        tagged.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sort_array(F.collect_list("large_no")).alias("notes")
-        )
+        in_large.groupBy("item").agg(F.count("*").alias("breadth"), digest.alias("digest"))
     )
+    narrow = items.where(F.col("breadth") <= narrow_size).select("item")
+    notes = (
+        lookup_join(in_large, narrow, ["item"], "left_semi")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("basket")).alias("notes"))
+    )
+    names = items.groupBy("digest").agg(F.min("item").alias("group"))
+    return lookup_join(items, names, ["digest"]).drop("digest").join(notes, "item", "left")
 
-    sightings = _pairs_in_small_baskets(tagged.where(F.isnull("large_no")))
-    large_count = large.count()
-    if large_count >= min_shared:
-        sightings = sightings.unionByName(_pairs_with_stand_ins(items, k, min_shared))
-    pairs = sightings.groupBy("item", "other").agg(F.sum("seen").alias("seen"))
-    scored = _score(pairs.where(F.col("seen") >= min_shared - large_count), items)
-    directed = both_ways(scored.where(F.col("shared") >= min_shared), "item", "other")
-    nearest = top_k_per_group(directed, ["item"], [F.desc("similarity"), "other"], k)
-    return nearest.select("item", "position", "other", "shared", "similarity")
 
+def _broad_overlaps(places: DataFrame, tile_size: int) -> DataFrame:
+    """Return (group, other_group, overlap), the lower first, where at least one group is broad.
+
+    Each basket is cut into a grid of tiles with about `tile_size` groups a side.
+    """
+    is_broad = F.isnull("notes")
+    grids = places.groupBy("basket").agg(
+        F.ceil(F.count_if(is_broad) / tile_size).alias("rows"),
+        F.ceil(F.count("*") / tile_size).alias("columns"),
+    )
+    placed = lookup_join(places, materialize(grids.where(F.col("rows") > 0)), ["basket"])
+
+    def own(lanes: str) -> Column:
+        return F.pmod(F.xxhash64("group"), lanes)
 
-def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
-    left = members.select("basket", "item")
-    pairs = left.join(left.toDF("basket", "other"), "basket").where(F.col("item") < F.col("other"))
-    return pairs.select("item", "other", F.lit(1).alias("seen"))
+    def every(lanes: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(lanes) - 1))
+
+    tile = ["basket", "row", "column"]
+    left = placed.where(is_broad).select("basket", own("rows"), every("columns"), "group")
+    right = placed.select("basket", every("rows"), own("columns"), "group", is_broad)
+    ends = ("group", "other_group")
+    return (
+        left.toDF(*tile, "group")
+        .repartition(*tile)
+        .join(right.toDF(*tile, "other_group", "both_broad"), tile)
+        .where(~F.col("both_broad") | (F.col("group") <= F.col("other_group")))
+        .groupBy(F.least(*ends).alias("group"), F.greatest(*ends).alias("other_group"))
+        .agg(F.count("*").alias("overlap"))
+    )
+
+
+def _pairs_with_stand_ins(
+    grouped: DataFrame, overlaps: DataFrame, k: int, min_shared: int
+) -> DataFrame:
+    """Propose to each item, for each overlap in large baskets, the k + 1 best that have it."""
 
+    def best(offers: DataFrame, *keys: str) -> DataFrame:
+        distinct = offers.select(*keys, "baskets", "other").distinct()
+        return materialize(top_k_per_group(distinct, keys, ["baskets", "other"], k + 1))
 
-def _pairs_with_stand_ins(items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Propose each item's partners among those that it may share only large baskets with."""
-    seekers = items.where(F.size("notes") >= min_shared)
-    stand_ins = top_k_per_group(seekers, ["notes"], ["baskets", "item"], k + 1)
-    # Items that share m baskets also share one that is not among the m - 1 largest of either.
-    meeting_place = F.explode(F.slice("notes", min_shared, F.size("notes"))).alias("large_no")
-    met = lookup_join(
-        seekers.select("item", meeting_place),
-        stand_ins.select(F.col("item").alias("other"), meeting_place),
-        ["large_no"],
+    stand_ins = best(grouped.withColumnRenamed("item", "other"), "group", "notes")
+    holders = best(_with_subsets(stand_ins, min_shared), "subset")
+    groups = grouped.where(F.col("item") == F.col("group")).select("group", "notes")
+    by_subset = lookup_join(_with_subsets(groups, min_shared), holders, ["subset"])
+    by_overlap = lookup_join(
+        both_ways(overlaps.where(F.col("overlap") >= min_shared), "group", "other_group"),
+        stand_ins.select(F.col("group").alias("other_group"), "baskets", "other"),
+        ["other_group"],
     )
+    offers = best(stack_tables([by_overlap, by_subset]), "group", "overlap")
+    met = lookup_join(grouped.select("item", "group"), offers.select("group", "other"), ["group"])
     return met.where(F.col("item") != F.col("other")).select(
         F.least("item", "other").alias("item"),
         F.greatest("item", "other").alias("other"),
@@ -78,13 +182,13 @@ def _pairs_with_stand_ins(items: DataFrame, k: int, min_shared: int) -> DataFram
     )
 
 
-def _score(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    others = items.select("item", "baskets", "notes").toDF("other", "other_baskets", "other_notes")
-    shared = F.col("seen") + F.size(F.array_intersect("notes", "other_notes"))
-    either = F.col("baskets") + F.col("other_baskets") - F.col("shared")
+def _with_subsets(rows: DataFrame, min_size: int) -> DataFrame:
+    """Repeat each narrow row for every `subset` of its notes, whose size is the `overlap`."""
+    masks = F.sequence(F.lit(1), F.pow(2, F.array_size("notes")).cast("int") - 1)
+    subset = F.filter("notes", lambda _, place: F.getbit("mask", place) == 1)
     return (
-        pairs.join(items, "item")
-        .join(others, "other")
-        .withColumn("shared", shared)
-        .select("item", "other", "shared", (F.col("shared") / either).alias("similarity"))
+        rows.withColumn("mask", F.explode(masks))
+        .withColumn("overlap", F.bit_count("mask"))
+        .where(F.col("overlap") >= min_size)
+        .withColumn("subset", subset)
     )
