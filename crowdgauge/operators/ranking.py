@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import null_safe_join
-from crowdgauge.sources.scratch import materialize
+from crowdgauge.sources.scratch import Cut, materialize
 
 Order = Sequence[Column | str]
 
@@ -45,21 +45,30 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 def running_total(
-    df: DataFrame, order: Order, amount: Column, name: str, keys: Sequence[str] = ()
+    df: DataFrame,
+    order: Order,
+    amount: Column,
+    name: str,
+    keys: Sequence[str] = (),
+    cut: Cut = materialize,
 ) -> DataFrame:
     """Add `name`: the sum of `amount` over a row and all before it in its group.
 
     The rows are cut into sorted slices of even size, so a large group spans many slices. Each
-    slice is summed by itself and then raised by the total of its group's earlier slices.
+    slice is summed by itself and then raised by the total of its group's earlier slices. `cut`
+    stores the slices; a job that runs without end passes that of its `temporary_tables`.
     """
     by_range = df.repartitionByRange(*keys, *order)
-    sliced = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
+    sliced = cut(by_range.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(amount).over(so_far)
     if len(sliced.inputFiles()) > 1:
         sliced = null_safe_join(sliced, F.broadcast(_carried(sliced, keys, amount)), piece, "left")
         total += F.zeroifnull("_carried")
+    else:
+        # A single slice needs no second shuffle.
+        sliced = sliced.coalesce(1)
     return sliced.withColumn(name, total).drop("_slice", "_carried")
 
 
@@ -75,8 +84,12 @@ def _carried(sliced: DataFrame, keys: Sequence[str], amount: Column) -> DataFram
 
 
 def number_rows(
-    df: DataFrame, order: Order, name: str = "position", keys: Sequence[str] = ()
+    df: DataFrame,
+    order: Order,
+    name: str = "position",
+    keys: Sequence[str] = (),
+    cut: Cut = materialize,
 ) -> DataFrame:
     """Add `name`, numbering the rows of each group from 1 by `order`, for groups of any size."""
-    numbered = running_total(df, order, F.lit(1), name, keys)
+    numbered = running_total(df, order, F.lit(1), name, keys, cut)
     return numbered.withColumn(name, F.col(name).cast("int"))

@@ -1,6 +1,7 @@
 """Folder listings and markers on whichever file system a path names."""
 
 import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
-def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """Return the paths of the visible files directly in a folder that end in `suffix`."""
-    names = (entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
-    return sorted(
-        f"{folder}/{name}"
-        for name in names
-        if name.endswith(suffix) and not name.startswith(("_", "."))
-    )
+def literal_glob(path: str) -> str:
+    """Escape the characters of a path that Hadoop would read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """List a folder inside the JVM; only the entries that are used cross into Python."""
+    file_system, location = resolve(spark, f"{literal_glob(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Yield the names directly in a folder that match a glob pattern."""
+    return (entry.getPath().getName() for entry in _matches(spark, folder, pattern))
+
+
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """Count the files directly in an existing folder that match a glob pattern."""
+    file_system, location = resolve(spark, folder)
+    matches = _matches(spark, folder, pattern)
+    has_subfolders = file_system.getContentSummary(location).getDirectoryCount() > 1
+    return sum(entry.isFile() for entry in matches) if has_subfolders else len(matches)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

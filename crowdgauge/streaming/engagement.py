@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 
 from crowdgauge import schemas
 from crowdgauge.functions.dates import SECONDS_PER_DAY, month_label, month_start, seconds_between
+from crowdgauge.operators.ranking import number_rows
 from crowdgauge.plans.events import having, is_complete, is_play, plays_having
-from crowdgauge.plans.warehouse.reports import category_plays, rank_categories
+from crowdgauge.plans.warehouse.reports import category_listings, category_plays
+from crowdgauge.sources.scratch import materialize, temporary_tables
 from crowdgauge.sources.snapshots import SnapshotTable
 from crowdgauge.streaming.job import StreamJob
 from crowdgauge.streaming.upserts import UpsertJob
@@ -131,7 +133,7 @@ class CategoryRanking(StreamJob):
         super().__init__(spark, path)
         schema = StructType.fromDDL("category string, play_count bigint, position int")
         self._ranking = SnapshotTable(spark, f"{path}/table", schema)
-        self._catalogue = catalogue
+        self._listings = materialize(category_listings(catalogue))
 
     def read(self) -> DataFrame:
         """Read the ranking."""
@@ -144,6 +146,7 @@ class CategoryRanking(StreamJob):
         return self._ranking.version()
 
     def _commit(self, batch: DataFrame) -> None:
-        counts = category_plays(batch, self._catalogue).unionByName(self.read().drop("position"))
+        counts = category_plays(batch, self._listings).unionByName(self.read().drop("position"))
         totals = counts.groupBy("category").agg(F.sum("play_count").alias("play_count"))
-        self._ranking.replace(rank_categories(totals, limit=None))
+        with temporary_tables(self.spark) as cut:
+            self._ranking.replace(number_rows(totals, [F.desc("play_count"), "category"], cut=cut))

@@ -1,32 +1,47 @@
 """A keyed table that takes frequent upserts without being rewritten for each."""
 
+import re
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crowdgauge.sources import files
 from crowdgauge.sources.snapshots import commit_version, committed_version
 from crowdgauge.sources.tables import empty_table
 from crowdgauge.streaming.job import StreamJob
 
+_RUN_MARKER = re.compile(r"_run-(\d+)-(\d+)")
+
+
+class _Run(NamedTuple):
+    """A folder with the merged rows of the upserts from `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Parquet folders for a base and for the changes since, merged when read.
+    """Parquet folders for consecutive runs of upserts, merged when read.
 
     `merge` reduces rows of `schema` to one per key and must not depend on their order or grouping,
-    as with a sum, a maximum or a latest-wins rule. An upsert writes only its own rows, except that
-    every `compact_every`-th one folds the changes into a new base. Folders are reused in turn, so
-    storage stays bounded. `compact_every` is fixed for the life of a table.
+    as with a sum, a maximum or a latest-wins rule. An upsert writes its own rows, and takes the
+    newest runs along once there are `fan_in` of them and none is most of their size. A row is so
+    rewritten only when its run doubles, and small batches never rewrite a large base. Folders are
+    reused, so their number grows with the logarithm of the table's size.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    compact_every: int = 16
+    fan_in: int = 8
 
     def version(self) -> int:
         """Return the number of committed upserts."""
@@ -34,27 +49,46 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """Return one row per key, as of the last committed upsert."""
-        return self.merge(self._stored_rows(self.version())).select(self.schema.names)
+        return self.merge(self._rows(self._runs())).select(self.schema.names)
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows into the table. They become visible together or not at all."""
-        version = self.version() + 1
-        rows = changes.select(self.schema.names)
-        if version % self.compact_every == 0:
-            rows = rows.unionByName(self._stored_rows(version - 1))
-        merged = self.merge(rows).select(self.schema.names)
-        merged.write.mode("overwrite").parquet(self._folder(version))
+        version, runs = self.version() + 1, self._runs()
+        folded = self._due_for_merging(runs)
+        in_use = {run.folder for run in runs}
+        slots = (f"{self.path}/slot-{number}" for number in count())
+        folder = next(slot for slot in slots if slot not in in_use)
+        merged = self.merge(changes.select(self.schema.names).unionByName(self._rows(folded)))
+        merged.select(self.schema.names).write.mode("overwrite").parquet(folder)
+        first = folded[0].first if folded else version
+        files.create(self.spark, f"{folder}/_run-{first}-{version}")
         commit_version(self.spark, self.path, version)
 
-    def _stored_rows(self, version: int) -> DataFrame:
-        if not version:
+    def _runs(self) -> list[_Run]:
+        """Return the runs that make up the committed version, oldest first."""
+        last, ending_at = self.version(), {}
+        for slot in files.child_names(self.spark, self.path):
+            folder = f"{self.path}/{slot}"
+            for marker in files.matching_names(self.spark, folder, "_run-*"):
+                run = _Run(*map(int, _RUN_MARKER.fullmatch(marker).groups()), folder)
+                ending_at[run.last] = run
+        runs = []
+        while last:
+            runs.insert(0, ending_at[last])
+            last = runs[0].first - 1
+        return runs
+
+    def _due_for_merging(self, runs: list[_Run]) -> list[_Run]:
+        sizes = [files.footprint(self.spark, run.folder)[1] for run in runs]
+        for oldest in range(len(runs) - self.fan_in + 1):
+            if 2 * max(sizes[oldest:]) <= sum(sizes[oldest:]):
+                return runs[oldest:]
+        return []
+
+    def _rows(self, runs: list[_Run]) -> DataFrame:
+        if not runs:
             return empty_table(self.spark, self.schema)
-        base = version - version % self.compact_every
-        folders = map(self._folder, range(max(base, 1), version + 1))
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % (2 * self.compact_every)}"
+        return self.spark.read.schema(self.schema).parquet(*(run.folder for run in runs))
 
 
 class UpsertJob(StreamJob):

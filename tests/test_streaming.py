@@ -1,5 +1,7 @@
 """Streaming jobs through restarts, crashes and unfavourable arrival orders."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -105,15 +107,45 @@ def test_a_replay_runs_several_batches_and_restores_the_session(spark, small_dir
     assert spark.conf.getAll == before
 
 
-def test_upserts_stay_right_and_bounded_through_compactions(spark, tmp_path):
-    def change(number):
-        return spark.range(number, number + 2).withColumn("total", F.lit(1).cast("bigint"))
+def ones(spark, first, stop):
+    return spark.range(first, stop).withColumn("total", F.lit(1).cast("bigint"))
+
 
+def sums_table(spark, path):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))
 
-    totals = upserts.UpsertTable(spark, str(tmp_path), change(0).schema, merge, compact_every=3)
+    return upserts.UpsertTable(spark, str(path), ones(spark, 0, 0).schema, merge, fan_in=3)
+
+
+def test_upserts_stay_right_and_bounded_through_compactions(spark, tmp_path):
+    totals = sums_table(spark, tmp_path)
     for number in range(8):
-        totals.upsert(change(number))
+        totals.upsert(ones(spark, number, number + 2))
         assert_rows(totals.read(), [(0, 1), *((n + 1, 2) for n in range(number)), (number + 1, 1)])
-    assert len([path for path in tmp_path.iterdir() if path.is_dir()]) == 6
+    assert len([path for path in tmp_path.iterdir() if path.is_dir()]) == 4
+
+
+def test_small_batches_never_rewrite_a_large_base(spark, tmp_path):
+    totals = sums_table(spark, tmp_path)
+    totals.upsert(ones(spark, 0, 100_000))
+    base = set(tmp_path.rglob("*.parquet"))
+    for number in range(18):
+        totals.upsert(ones(spark, number, number + 1))
+    newer = set(tmp_path.rglob("*.parquet")) - base
+    assert all(path.exists() for path in base) and sum(p.stat().st_size for p in newer) < 20_000
+    assert totals.read().agg(F.sum("total")).first()[0] == 100_018
+
+
+def test_a_live_ranking_leaves_no_scratch_tables_behind(spark, tmp_path):
+    def scratch_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    catalogue = table(spark, [(1, "Jazz")], "content_id bigint, category string")
+    job, inbox = CategoryRanking(spark, str(tmp_path / "job"), catalogue), str(tmp_path / "inbox")
+    logs(spark, *[event()] * 3).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(inbox)
+    before = scratch_files()
+    reader = spark.readStream.schema(schemas.ACTIVITY_LOG).option("maxFilesPerTrigger", 1)
+    job.catch_up(reader.parquet(inbox))
+    assert_rows(job.read(), [("Jazz", 3, 1)])
+    assert scratch_files() == before
