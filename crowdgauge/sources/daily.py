@@ -1,7 +1,7 @@
 """A Parquet table partitioned by log_date, in which days are replaced whole."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from crowdgauge.sources import files
 from crowdgauge.sources.tables import empty_table
 
 _DAY_PREFIX = "log_date="
+_PENDING_DAY, _RECORDED = "_pending-", "_recorded"
 
 
 def lies_by_day(rows: DataFrame, day: str = "log_date") -> bool:
@@ -21,7 +22,7 @@ def lies_by_day(rows: DataFrame, day: str = "log_date") -> bool:
     """
     pieces = rows.select(F.spark_partition_id().alias("task"), day).distinct()
     file_count, tasks, days = pieces.agg(
-        F.count("*"), F.size(F.collect_set("task")), F.size(F.collect_set(day))
+        F.count("*"), F.count_distinct("task"), F.count_distinct(day)
     ).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return tasks >= 0.75 * cores and file_count <= 2 * (tasks + days)
@@ -33,12 +34,13 @@ class DailyTable:
 
     Writes rebalance their rows by day, which merges small days into few files and splits a very
     large day over many tasks. Pass `clustered` to skip that shuffle for rows that come from another
-    daily table, or from one that `lies_by_day`.
+    daily table, or from one that `lies_by_day`. `max_file_rows` limits the rows of a new file.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    max_file_rows: int | None = None
 
     def day_folder(self, day: str) -> str:
         """Return the folder of one day."""
@@ -63,22 +65,74 @@ class DailyTable:
         files.require_replaceable(self.spark, self.path)
         self._writer(rows, "static", clustered).parquet(self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as they lie: each task writes one file for each of its days."""
+        self._writer(rows, "static", clustered=True).mode("append").parquet(self.path)
+
     def replace_days(
         self, rows: DataFrame, days: Collection[str], *, clustered: bool = False
     ) -> None:
-        """Replace each of `days` by its share of `rows`, even by nothing; other days stay."""
-        folders = {day: self.day_folder(day) for day in self.stored_days() if day in days}
-        before = {day: files.child_names(self.spark, folder) for day, folder in folders.items()}
+        """Replace each of `days` by its share of `rows`; other days stay.
+
+        A day without rows gets an empty folder, which tells it from a day that never came.
+        """
+        folders = [self.day_folder(day) for day in days]
+        witnesses = [self._any_file(folder) for folder in folders]
         self._writer(rows, "dynamic", clustered).parquet(self.path)
         # Spark replaces only the days that receive rows, and gives every new file a new name.
-        for day, folder in folders.items():
-            if files.child_names(self.spark, folder) == before[day]:
+        for folder, witness in zip(folders, witnesses):
+            if self._any_file(folder) == witness:
                 no_rows = empty_table(self.spark, self.schema).drop("log_date")
                 no_rows.write.mode("overwrite").parquet(folder)
 
+    def _any_file(self, folder: str) -> str | None:
+        return next(files.matching_names(self.spark, folder, "[^_.]*"), None)
+
     def _writer(self, rows: DataFrame, overwrite_mode: str, clustered: bool) -> DataFrameWriter:
         rows = rows.select([rows[field.name].cast(field.dataType) for field in self.schema])
         if not clustered:
             rows = rows.hint("rebalance", "log_date")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        if self.max_file_rows:
+            writer = writer.option("maxRecordsPerFile", self.max_file_rows)
         return writer.partitionBy("log_date")
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A folder beside a daily table through which days are rewritten from their own rows.
+
+    Spark clears a day before it moves the new files in, so a stop in between would lose rows that
+    exist nowhere else. The new rows are therefore stored here first, and stay until they have
+    arrived. Whoever writes to the table must `finish` beforehand.
+    """
+
+    table: DailyTable
+    path: str
+
+    def record(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Store what `days` are to hold, as the rows lie; the table is not changed yet."""
+        self._write(rows)
+        for marker in (*(_PENDING_DAY + day for day in days), _RECORDED):
+            files.create(self.table.spark, f"{self.path}/{marker}")
+
+    def finish(
+        self,
+        lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_file_rows: int | None = None,
+    ) -> None:
+        """Replace the recorded days, if there are any, and empty the journal."""
+        names = files.child_names(self.table.spark, self.path)
+        if _RECORDED in names:
+            days = [name[len(_PENDING_DAY) :] for name in names if name.startswith(_PENDING_DAY)]
+            rows = lay_out(replace(self.table, path=self.path).read())
+            target = replace(self.table, max_file_rows=max_file_rows)
+            target.replace_days(rows, days, clustered=True)
+            # Emptying takes many steps, so the record is first withdrawn in one.
+            files.rename(self.table.spark, f"{self.path}/{_RECORDED}", f"{self.path}/_applied")
+        if any(name.startswith((_DAY_PREFIX, _PENDING_DAY)) for name in names):
+            self._write(empty_table(self.table.spark, self.table.schema))
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("log_date").parquet(self.path)

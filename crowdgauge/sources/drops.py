@@ -5,6 +5,7 @@ line (`LineDrops`). Both give the same typed rows: fields bind by position, extr
 ignored, nothing is trimmed, and an absent, empty or unreadable field is null.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +26,9 @@ from crowdgauge.sources.tables import empty_table, read_table
 # Players do not quote their fields, so every comma separates and a quote is ordinary text.
 LOG_DIALECT = {"header": "true", "quote": ""}
 
+_VISIBLE_CSV = "[^_.]*.csv"
+_DAY_FOLDER = r"\d{4}[-/]\d\d[-/]\d\d"
+
 
 class MissingDelivery(FileNotFoundError):
     """The drop that a job needs has not arrived."""
@@ -74,6 +78,10 @@ def _text_schema(width: int) -> StructType:
     return StructType([StructField(f"_c{index}", StringType()) for index in range(width)])
 
 
+def _text_field(index: int) -> Column:
+    return F.col(f"_c{index}")
+
+
 def quoted_fields(line: Column | str, width: int) -> Column:
     """Split a quoted CSV line into a struct of `width` strings named _c0, _c1 and so on."""
     return F.from_csv(line, _text_schema(width).simpleString(), QUOTING)
@@ -155,6 +163,7 @@ class FolderDrops:
     """Drops held as files: events in each `day_folder` of `root`, the catalogue in `root/*.csv`.
 
     Only files directly in a day's folder count, so a copy nested inside it is not read twice.
+    Spark is given whole folders; no file is handled one by one in Python.
     """
 
     spark: SparkSession
@@ -162,32 +171,42 @@ class FolderDrops:
 
     def deliveries(self, days: Sequence[str]) -> list[Delivery]:
         """Return the days whose folder holds a CSV file. Files are replaced in place."""
-        found = (Delivery(day, 1, len(self._day_files(day))) for day in days)
+        found = (Delivery(day, 1, self._file_count(self._folder(day))) for day in days)
         return [delivery for delivery in found if delivery.files]
 
     def events(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """Return the events of the deliveries; log_date is the name of the file's folder."""
-        paths = [path for delivery in deliveries for path in self._day_files(delivery.day)]
-        if not paths:
+        folders = [folder for delivery in deliveries if (folder := self._folder(delivery.day))]
+        if not folders:
             return empty_table(self.spark, schemas.ACTIVITY_LOG)
+        text = self._read_days(folders)
         path = F.col("_metadata.file_path")
         folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-        day = F.translate(F.right(folder, F.lit(len("yyyy-MM-dd"))), "/", "-").cast("date")
-        return self._read(paths, schemas.EVENT, LOG_DIALECT, day.alias("log_date"))
+        day = F.translate(F.right(folder, F.lit(len("yyyy-MM-dd"))), "/", "-").try_cast("date")
+        return text.select(*_typed(_text_field, schemas.EVENT), day.alias("log_date"))
 
     def catalogue(self) -> DataFrame:
         """Return the items of the catalogue files, or raise MissingDelivery."""
-        paths = files.data_files(self.spark, self.root, ".csv")
-        if not paths:
+        if not any(files.matching_names(self.spark, self.root, _VISIBLE_CSV)):
             raise MissingDelivery(f"no catalogue file in {self.root}")
-        return self._read(paths, schemas.CATALOGUE, {"header": "true", **QUOTING})
+        reader = self.spark.read.schema(_text_schema(len(schemas.CATALOGUE))).options(**QUOTING)
+        text = reader.csv(f"{files.literal_glob(self.root)}/{_VISIBLE_CSV}", header=True)
+        return text.select(_typed(_text_field, schemas.CATALOGUE))
 
-    def _day_files(self, day: str) -> list[str]:
-        folder = day_folder(self.spark, self.root, day)
-        return files.data_files(self.spark, folder, ".csv") if folder else []
+    def _folder(self, day: str) -> str | None:
+        return day_folder(self.spark, self.root, day)
 
-    def _read(
-        self, paths: list[str], schema: StructType, options: dict[str, str], *extra: Column
-    ) -> DataFrame:
-        text = self.spark.read.schema(_text_schema(len(schema))).options(**options).csv(paths)
-        return text.select(*_typed(lambda index: F.col(f"_c{index}"), schema), *extra)
+    def _file_count(self, folder: str | None) -> int:
+        return files.count_files(self.spark, folder, _VISIBLE_CSV) if folder else 0
+
+    def _read_days(self, folders: list[str]) -> DataFrame:
+        """Read day folders as text. Spark drops deeper files by their paths, without opening them.
+
+        The lookup is recursive only to keep Spark from taking subfolders for partitions.
+        """
+        reader = self.spark.read.schema(_text_schema(len(schemas.EVENT))).options(**LOG_DIALECT)
+        reader = reader.options(pathGlobFilter=_VISIBLE_CSV, recursiveFileLookup=True)
+        root_depth = len(re.findall("[^/]+", files.qualified(self.spark, self.root)))
+        at_day_level = rf"^(?:[^/]+/+){{{root_depth}}}{_DAY_FOLDER}/[^/]+$"
+        text = reader.csv([files.literal_glob(folder) for folder in folders])
+        return text.where(F.col("_metadata.file_path").rlike(at_day_level))
