@@ -1,6 +1,5 @@
 """Folders of headed CSV, one per day: writing them, and querying them where they lie."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from crowdgauge import schemas
 from crowdgauge.functions.dates import Day, consecutive_days
 from crowdgauge.functions.parsing import read_text
-from crowdgauge.sources import files
+from crowdgauge.sources import catalog, files
 from crowdgauge.sources.csv_files import TIME_FORMAT, read_csv, write_csv
 from crowdgauge.sources.drops import LOG_DIALECT, Delivery, LineDrops, day_folder, is_record
 
@@ -69,8 +68,7 @@ class ExternalLogTable:
     root: str
 
     def __post_init__(self):
-        if not re.fullmatch(r"\w+(\.\w+){0,2}", self.name, re.ASCII):
-            raise ValueError(f"{self.name!r} is not a plain table name")
+        catalog.require_plain_name(self.name)
 
     def attach(self, start: Day, day_count: int) -> DataFrame:
         """Declare the table if need be, attach the days that have a folder, and return it."""
@@ -89,16 +87,12 @@ class ExternalLogTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def _location(self, folder: str) -> str:
-        return f"LOCATION {_sql_text(files.qualified(self.spark, folder))}"
+        return catalog.location_clause(self.spark, folder)
 
     def _declare(self) -> None:
         options = {**LOG_DIALECT, "timestampNTZFormat": TIME_FORMAT}
-        settings = ", ".join(f"{key} {_sql_text(value)}" for key, value in options.items())
+        settings = ", ".join(f"{key} {catalog.sql_text(value)}" for key, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schemas.ACTIVITY_LOG.toDDL()}) USING csv "
             f"OPTIONS ({settings}) PARTITIONED BY (log_date) {self._location(self.root)}"
         )
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,12 +1,13 @@
-"""The ingest jobs, run on a data folder. What they store goes to scratch space."""
+"""The ingest jobs, run on a data folder. They store in `target`, or else in scratch space."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdgauge.plans.events import DIMENSIONS
-from crowdgauge.plans.ingest import audit, day_folders, raw_zone
+from crowdgauge.plans.events import DIMENSIONS, delivered_between
+from crowdgauge.plans.ingest import audit, day_folders, event_table, raw_zone, upkeep
 from crowdgauge.plans.ingest.raw_zone import RawZone
 from crowdgauge.sources.daily import DailyTable, lies_by_day
 from crowdgauge.sources.drops import LineDrops
@@ -16,6 +17,8 @@ from crowdgauge.sources.tables import read_table
 # The four weeks of deliveries that are loaded and reported on unless others are asked for.
 FIRST_DAY = "2024-03-01"
 DAY_COUNT = 28
+# The first and last delivery day of each incremental load.
+LOADS = ((dt.date.min, "2024-03-14"), ("2024-03-15", "2024-03-28"), ("2024-03-29", dt.date.max))
 
 
 def ingest_day(spark: SparkSession, data_dir: str, day: str = FIRST_DAY) -> DataFrame:
@@ -38,11 +41,33 @@ def ingest_content_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the re-delivered days to a raw zone that holds the activity log."""
-    zone, logs = _new_zone(spark), read_table(spark, data_dir, "activity_logs")
-    zone.logs.replace_all(logs, clustered=lies_by_day(logs))
+    zone = _zone_with_log(spark, data_dir)
     return raw_zone.replace_corrected_days(LineDrops(spark, data_dir), zone)
 
 
+def append_event_loads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the activity log in three loads to a table by event date, and show how it grew."""
+    logs = read_table(spark, data_dir, "activity_logs")
+    path = target or scratch_path(spark, "events")
+    for load_no, days in enumerate(LOADS, 1):
+        event_table.append_load(path, logs.where(delivered_between(*days)), load_no)
+    return event_table.growth(event_table.event_table(spark, path))
+
+
+def erase_dormant_users(
+    spark: SparkSession, data_dir: str, cut_off: str = "2024-03-15"
+) -> DataFrame:
+    """Erase from a raw zone with the activity log all users who have not come back by `cut_off`."""
+    return upkeep.erase_dormant_users(_zone_with_log(spark, data_dir), cut_off)
+
+
+def compact_raw_zone(spark: SparkSession, data_dir: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Land the activity log in a file per hour, then merge each day into as few as will hold it."""
+    zone = _new_zone(spark)
+    raw_zone.land_hourly(zone, read_table(spark, data_dir, "activity_logs"))
+    return upkeep.compact(zone, max_rows)
+
+
 def split_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the activity log into one CSV folder per event date and count each folder."""
     logs = read_table(spark, data_dir, "activity_logs")
@@ -68,16 +93,18 @@ def validate_folder_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.validate_folder_dates(read_table(spark, data_dir, "log_lines"))
 
 
-def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_log_lines(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the delivered lines that would lose values or drop out, each with its reason."""
     lines = read_table(spark, data_dir, "log_lines", spread=True)
-    return store(audit.faulty_lines(lines), scratch_path(spark, "quarantine"))
+    return store(audit.faulty_lines(lines), target or scratch_path(spark, "quarantine"))
 
 
-def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the activity log without resent events, partitioned by day."""
     events = audit.distinct_events(read_table(spark, data_dir, "activity_logs"))
-    cleaned = DailyTable(spark, scratch_path(spark, "deduplicated"), events.schema)
+    cleaned = DailyTable(spark, target or scratch_path(spark, "deduplicated"), events.schema)
     cleaned.replace_all(events)
     return cleaned.read()
 
@@ -102,3 +129,9 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_zone(spark: SparkSession) -> RawZone:
     return RawZone(spark, scratch_path(spark, "raw"))
+
+
+def _zone_with_log(spark: SparkSession, data_dir: str) -> RawZone:
+    zone, logs = _new_zone(spark), read_table(spark, data_dir, "activity_logs")
+    zone.logs.replace_all(logs, clustered=lies_by_day(logs))
+    return zone

@@ -1,4 +1,4 @@
-"""Landing drops in the raw zone. Every job here can be repeated or restarted safely."""
+"""Landing drops in the raw zone. Jobs that replace can be repeated or restarted safely."""
 
 import logging
 from collections.abc import Sequence
@@ -10,12 +10,15 @@ from crowdgauge import schemas
 from crowdgauge.functions.dates import Day, consecutive_days, date_spine
 from crowdgauge.plans.events import is_play
 from crowdgauge.session import concurrently
-from crowdgauge.sources.daily import DailyTable
+from crowdgauge.sources.daily import DailyTable, Journal
 from crowdgauge.sources.drops import Delivery, Drops, LineDrops, MissingDelivery
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.snapshots import SnapshotTable
 from crowdgauge.sources.tables import literal_table
 
+# One for each hour, and one for events without a time.
+_FILES_PER_DAY = 25
+
 _log = logging.getLogger(__name__)
 
 
@@ -25,6 +28,7 @@ class RawZone:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.logs = DailyTable(spark, f"{path}/logs", schemas.ACTIVITY_LOG)
+        self.journal = Journal(self.logs, f"{path}/journal")
         self.catalogue = SnapshotTable(spark, f"{path}/catalogue", schemas.CATALOGUE)
 
 
@@ -64,6 +68,18 @@ def land_days(drops: Drops, zone: RawZone, days: Sequence[str]) -> list[Delivery
     return deliveries
 
 
+def land_hourly(zone: RawZone, events: DataFrame) -> None:
+    """Add events to their days, in one new file per hour on the player's clock.
+
+    Nothing is replaced, so unlike the other jobs this one must not be repeated.
+    """
+    zone.journal.finish()
+    days_apart = 1 + int(zone.spark.conf.get("spark.sql.shuffle.partitions")) // _FILES_PER_DAY
+    hour = F.coalesce(F.hour("event_timestamp"), F.lit(_FILES_PER_DAY - 1))
+    task = F.pmod(F.unix_date("log_date"), days_apart) * _FILES_PER_DAY + hour
+    zone.logs.append(events.repartitionById(days_apart * _FILES_PER_DAY, task))
+
+
 def ingest_range(drops: Drops, zone: RawZone, start: Day, day_count: int) -> DataFrame:
     """Land a run of days and give each day's `status`: 'loaded', 'empty' or 'missing'."""
     deliveries = land_days(drops, zone, consecutive_days(start, day_count))
@@ -109,6 +125,7 @@ def replace_corrected_days(drops: LineDrops, zone: RawZone) -> DataFrame:
 
 def _land(drops: Drops, zone: RawZone, deliveries: Sequence[Delivery]) -> None:
     days = [delivery.day for delivery in deliveries]
+    zone.journal.finish()
     zone.logs.replace_days(drops.events(deliveries), days, clustered=True)
 
 

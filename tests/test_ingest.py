@@ -134,3 +134,25 @@ def test_splitting_again_replaces_all_folders(spark, tmp_path, either_overwrite_
         "user_id,content_id,action,timestamp,device,region,session_id",
         "1,1,play,2024-03-10 02:30:00,mobile,US,s",
     ]
+
+
+def test_only_visible_csv_files_directly_in_a_day_folder_count(spark, tmp_path):
+    root, day = tmp_path / "odd [name] 100%", "2024-03-01"
+    for folder in ("", "copy=1", "nested.csv", day, "03/01"):
+        write_day(root / day, folder, [log_line(len(folder), day)])
+    for name in ("notes.txt", "_hidden.csv", ".hidden.csv"):
+        (root / day / name).write_text("header\n99")
+    drops = FolderDrops(spark, str(root))
+    assert drops.deliveries([day]) == [(day, 1, 1)]
+    assert_rows(drops.events(drops.deliveries([day])).select("user_id"), [(0,)])
+
+
+def test_planning_makes_no_call_per_file(spark, root, drops, monkeypatch):
+    for number in range(2000):
+        (root / "2024-03-01" / f"{number}.csv").write_text("header")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *call: calls.append(call) or send(*call))
+    (delivery,) = drops.deliveries(["2024-03-01"])
+    drops.events([delivery])
+    assert delivery.files == 2001 and len(calls) < 2000
