@@ -1,15 +1,16 @@
-"""The warehouse jobs and reports, run on a data folder. What they store goes to scratch space."""
+"""Warehouse jobs and reports on a data folder. They store in `target`, or in scratch space."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge import schemas
 from crowdgauge.operators.dimensions import new_members
 from crowdgauge.plans.events import DIMENSIONS, delivered_between, is_complete
-from crowdgauge.plans.ingest.queries import DAY_COUNT, FIRST_DAY
+from crowdgauge.plans.ingest.queries import DAY_COUNT, FIRST_DAY, LOADS
 from crowdgauge.plans.ingest.raw_zone import RawZone
-from crowdgauge.plans.warehouse import catalogue, reports, star
+from crowdgauge.plans.warehouse import catalogue, publish, reports, star
 from crowdgauge.plans.warehouse.star import StarSchema, Warehouse
 from crowdgauge.sources.drops import LineDrops
 from crowdgauge.sources.scratch import scratch_path, store
@@ -17,8 +18,6 @@ from crowdgauge.sources.snapshots import SnapshotTable
 from crowdgauge.sources.tables import read_table
 
 LAST_DAY = "2024-03-28"
-# The first and last delivery day of each incremental load.
-LOADS = ((dt.date.min, "2024-03-14"), ("2024-03-15", "2024-03-28"), ("2024-03-29", dt.date.max))
 
 
 def build_warehouse(
@@ -37,6 +36,19 @@ def extend_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.open().fact.read()
 
 
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the first load as SQL tables, rebuild from all, and describe what the names show."""
+    logs = read_table(spark, data_dir, "activity_logs")
+    items = read_table(spark, data_dir, "content_metadata")
+    warehouse = Warehouse(spark, target) if target else _new_warehouse(spark)
+    database = database or f"warehouse_{uuid.uuid4().hex}"
+    for first, last in (LOADS[0], (dt.date.min, dt.date.max)):
+        publish.rebuild_and_publish(warehouse, logs, items, first, last, database)
+    return publish.describe_published(spark, database)
+
+
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the actions, devices and regions of the activity log with their surrogate keys."""
     schema = StarSchema(spark, scratch_path(spark, "dimensions"))
@@ -52,18 +64,22 @@ def star_join(
     return star.with_content(_facts(spark, data_dir, first, last), items)
 
 
-def merge_content_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the current catalogue into a dimension that holds the latest snapshot."""
-    dimension = SnapshotTable(spark, scratch_path(spark, "dim_content"), schemas.CATALOGUE)
-    snapshot = catalogue.latest_snapshot(read_table(spark, data_dir, "content_snapshots"))
-    dimension.replace(catalogue.unique_items(snapshot))
+def merge_content_snapshot(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Upsert the current catalogue into a dimension, which starts from the latest snapshot."""
+    path = target or scratch_path(spark, "dim_content")
+    dimension = SnapshotTable(spark, path, schemas.CATALOGUE)
+    if not dimension.version():
+        snapshot = catalogue.latest_snapshot(read_table(spark, data_dir, "content_snapshots"))
+        dimension.replace(catalogue.unique_items(snapshot))
     return catalogue.merge_catalogue(dimension, read_table(spark, data_dir, "content_metadata"))
 
 
-def content_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every version of every item with the dates between which it was valid."""
     versions = catalogue.content_history(read_table(spark, data_dir, "content_snapshots"))
-    return store(versions, scratch_path(spark, "content_history"))
+    return store(versions, target or scratch_path(spark, "content_history"))
 
 
 def catalogue_conflicts(
@@ -81,7 +97,7 @@ def run_reports(
     logs = read_table(spark, data_dir, "activity_logs")
     items = read_table(spark, data_dir, "content_metadata")
     schema = _new_warehouse(spark).rebuild(logs, items)
-    answers = reports.run_reports(schema, first, last, scratch_path(spark, "reports"))
+    answers = reports.run_reports(schema.tables(), first, last, scratch_path(spark, "reports"))
     return reports.stack_reports(answers)
 
 

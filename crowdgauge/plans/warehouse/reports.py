@@ -5,27 +5,32 @@ delivery days. Weeks, months and hours come from the event's own timestamp, so l
 in periods outside that range. Every ranking breaks ties by its key columns.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.dates import Day, month_label, month_start, seconds_between, week_start
+from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.ranking import number_rows, top_k
 from crowdgauge.operators.reshape import stack_tables
-from crowdgauge.plans.events import delivered_between, is_play
-from crowdgauge.plans.warehouse.star import StarSchema
+from crowdgauge.plans.events import PLAY, delivered_between, is_play
 from crowdgauge.session import concurrently
 from crowdgauge.sources.scratch import store
 
 
-def category_plays(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Count plays per category. An item that is listed twice counts twice.
+def category_listings(catalogue: DataFrame) -> DataFrame:
+    """Count how often the catalogue lists each item under each category."""
+    return catalogue.groupBy("content_id", "category").agg(F.count("*").alias("listings"))
+
+
+def category_plays(facts: DataFrame, listings: DataFrame) -> DataFrame:
+    """Count plays per category of `category_listings`. An item that is listed twice counts twice.
 
     Both sides are counted per item before they meet, so a hit weighs no more than any other item.
     """
     plays = facts.where(is_play()).groupBy("content_id").agg(F.count("*").alias("plays"))
-    listings = catalogue.groupBy("content_id", "category").agg(F.count("*").alias("listings"))
     return (
         plays.join(listings, "content_id")
         .groupBy("category")
@@ -33,14 +38,10 @@ def category_plays(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def rank_categories(counts: DataFrame, limit: int | None) -> DataFrame:
-    """Put the result of `category_plays` in order, most played first."""
-    return top_k(counts, [F.desc("play_count"), "category"], limit)
-
-
 def top_categories(facts: DataFrame, catalogue: DataFrame, limit: int | None = 10) -> DataFrame:
     """Report the content categories with the most plays."""
-    return rank_categories(category_plays(facts, catalogue), limit)
+    counts = category_plays(facts, category_listings(catalogue))
+    return top_k(counts, [F.desc("play_count"), "category"], limit)
 
 
 def session_spans(facts: DataFrame) -> DataFrame:
@@ -73,7 +74,11 @@ def monthly_audiences(facts: DataFrame) -> DataFrame:
 
 def monthly_active_users(facts: DataFrame) -> DataFrame:
     """Report the audiences month by month, the largest first in each."""
-    return number_rows(monthly_audiences(facts), ["month", F.desc("active_users"), "region"])
+    return _rank_audiences(monthly_audiences(facts))
+
+
+def _rank_audiences(audiences: DataFrame) -> DataFrame:
+    return number_rows(audiences, ["month", F.desc("active_users"), "region"])
 
 
 def hourly_plays(facts: DataFrame) -> DataFrame:
@@ -88,33 +93,54 @@ def hourly_plays(facts: DataFrame) -> DataFrame:
 
 def peak_hours(facts: DataFrame, limit: int | None = 10) -> DataFrame:
     """Report the busiest combinations of date, region and hour overall."""
-    order = [F.desc("play_count"), "play_date", "region", "peak_hour"]
-    return top_k(hourly_plays(facts), order, limit)
+    return _rank_hours(hourly_plays(facts), limit)
+
 
+def _rank_hours(cells: DataFrame, limit: int | None = 10) -> DataFrame:
+    return top_k(cells, [F.desc("play_count"), "play_date", "region", "peak_hour"], limit)
 
-def run_reports(star: StarSchema, first: Day, last: Day, path: str) -> dict[str, DataFrame]:
-    """Answer all four reports from a stored schema and store each under `path`.
 
-    Monthly active users stop before the day `last`; the other reports include it. Each report
-    joins only the dimensions it needs, and a report that fails makes the run fail.
+def run_reports(
+    tables: Mapping[str, DataFrame], first: Day, last: Day, path: str
+) -> dict[str, DataFrame]:
+    """Answer all four reports from the star schema's tables by name, and store each under `path`.
+
+    Monthly active users stop before the day `last`; the other reports include it. The facts are
+    filtered and counted by their keys, and only the counts are decoded. A report that fails makes
+    the run fail.
     """
-    facts = star.fact.read().where(delivered_between(first, last))
+    facts = tables["fact_logs"].where(delivered_between(first, last))
     before_last = facts.where(delivered_between(first, last, include_last=False))
-    catalogue = star.content.read()
+    play_id = tables["dim_action"].where(is_play()).agg(F.min("action_id")).first()[0]
+    plays = facts.where(F.col("action_id") == play_id).withColumn("action", F.lit(PLAY))
+
+    def by_region(count: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        counts = count(rows.withColumnRenamed("region_id", "region"))
+        keyed = counts.withColumnRenamed("region", "region_id")
+        decoded = lookup_join(keyed, tables["dim_region"], ["region_id"], probe=rows)
+        return decoded.select(counts.columns)
+
     reports = {
-        "top_categories": lambda: top_categories(star.decode(facts, "action"), catalogue),
+        "top_categories": lambda: top_categories(plays, tables["dim_content"]),
         "weekly_session_length": lambda: weekly_session_length(facts),
-        "monthly_active_users": lambda: monthly_active_users(star.decode(before_last, "region")),
-        "peak_hours": lambda: peak_hours(star.decode(facts, "action", "region")),
+        "monthly_active_users": lambda: _rank_audiences(by_region(monthly_audiences, before_last)),
+        "peak_hours": lambda: _rank_hours(by_region(hourly_plays, plays)),
     }
 
     def answer(name: str) -> DataFrame:
         return store(reports[name](), f"{path}/{name}")
 
-    answers = concurrently(star.spark, *(partial(answer, name) for name in reports))
+    answers = concurrently(facts.sparkSession, *(partial(answer, name) for name in reports))
     return dict(zip(reports, answers))
 
 
+def show_reports(reports: Mapping[str, DataFrame], rows: int) -> None:
+    """Print the first `rows` of each result of `run_reports`, in the report's own order."""
+    for name, report in reports.items():
+        print(name)
+        report.orderBy("position").show(rows, truncate=False)
+
+
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     """Lay the results of `run_reports` out as one table of (report, period, label, value)."""
     nothing = F.lit(None)

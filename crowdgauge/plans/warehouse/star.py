@@ -1,6 +1,6 @@
 """The stored star schema: fact_logs by day, dim_content, dim_action, dim_device and dim_region."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +20,9 @@ from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.snapshots import Snapshot, SnapshotTable
 from crowdgauge.sources.tables import empty_table
 
+FACT_TABLE = "fact_logs"
+TABLE_NAMES = (FACT_TABLE, "dim_content", *(f"dim_{name}" for name in DIMENSIONS))
+
 
 def encode_events(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Swap action, device and region for their keys. An event that lacks one of them drops out."""
@@ -58,6 +61,16 @@ class StarSchema:
         reader = self.spark.read.schema(f"{name}_id int, {name} string")
         return reader.parquet(self.dimension_path(name))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Read all five tables, by name."""
+        keyed = map(self.dimension, DIMENSIONS)
+        return dict(zip(TABLE_NAMES, [self.fact.read(), self.content.read(), *keyed]))
+
+    def folders(self) -> dict[str, str]:
+        """Return where each of the five tables lies now."""
+        keyed = map(self.dimension_path, DIMENSIONS)
+        return dict(zip(TABLE_NAMES, [self.fact.path, self.content.current(), *keyed]))
+
     def members(self) -> DataFrame:
         """Read the three keyed dimensions as one table of (dimension, id, value)."""
         return stack_tables(as_members(self.dimension(name), name) for name in DIMENSIONS)
@@ -95,37 +108,49 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._snapshot = Snapshot(spark, path)
 
     def open(self) -> StarSchema:
         """Return the tables of the last finished build."""
         return StarSchema(self.spark, self._snapshot.current())
 
-    def rebuild(self, events: DataFrame, catalogue: DataFrame) -> StarSchema:
+    def rebuild(
+        self, events: DataFrame, catalogue: DataFrame, *, clustered: bool = False
+    ) -> StarSchema:
         """Replace all five tables, numbering the dimensions afresh.
 
         New numbers are meaningless beside an old fact, so the tables become visible together.
+        Pass `clustered` for events from a daily table, which spares a look at their layout.
         """
         with self._snapshot.replacement() as folder:
             star = StarSchema(self.spark, folder)
-            clustered, *_ = concurrently(
+            by_day, *_ = concurrently(
                 self.spark,
-                lambda: lies_by_day(events),
+                lambda: clustered or lies_by_day(events),
                 lambda: star.content.replace(catalogue),
                 lambda: star.write_members(new_members(events, DIMENSIONS)),
             )
-            star.fact.replace_all(star.encode(events), clustered=clustered)
+            star.fact.replace_all(star.encode(events), clustered=by_day)
         return star
 
     def extend(
         self, logs: DataFrame, first: Day, last: Day, catalogue: DataFrame | None = None
     ) -> StarSchema:
-        """Load the days from `first` to `last` of `logs`, keeping all keys and all other days.
+        """Load the days from `first` to `last` of `logs`, which must hold all events of them."""
+        lowest, highest = parse_day(first).isoformat(), parse_day(last).isoformat()
+        stored = self.open().fact.stored_days() if self._snapshot.version() else []
+        reloaded = [day for day in stored if lowest <= day <= highest]
+        return self.load_days(logs.where(delivered_between(first, last)), reloaded, catalogue)
+
+    def load_days(
+        self, events: DataFrame, days: Collection[str], catalogue: DataFrame | None = None
+    ) -> StarSchema:
+        """Replace the days of `events`, and empty the rest of `days`; keys and other days stay.
 
         Dimensions only grow, and do so before the fact is written. A run that stops in between
         leaves unused keys, which its repetition finds and uses. A `catalogue` replaces dim_content.
         """
-        events = logs.where(delivered_between(first, last))
         if not self._snapshot.version():
             items = empty_table(self.spark, schemas.CATALOGUE) if catalogue is None else catalogue
             return self.rebuild(events, items)
@@ -138,9 +163,7 @@ class Warehouse:
             lambda: lies_by_day(events),
             lambda: star.write_members(new_members(events, DIMENSIONS, known), append=True),
         )
-        lowest, highest = parse_day(first).isoformat(), parse_day(last).isoformat()
-        reloaded = [day for day in star.fact.stored_days() if lowest <= day <= highest]
-        star.fact.replace_days(star.encode(events), reloaded, clustered=clustered)
+        star.fact.replace_days(star.encode(events), days, clustered=clustered)
         return star
 
 
@@ -150,4 +173,16 @@ def build_warehouse(
     """Land a run of days in the raw zone and rebuild the warehouse from those days."""
     days = consecutive_days(start, day_count)
     land_days(drops, zone, days)
-    return warehouse.rebuild(zone.logs.read(days), zone.catalogue.read())
+    return warehouse.rebuild(zone.logs.read(days), zone.catalogue.read(), clustered=True)
+
+
+def extend_warehouse(zone: RawZone, warehouse: Warehouse, start: Day, day_count: int) -> StarSchema:
+    """Load those of a run of days that the raw zone holds, and its catalogue if it has one.
+
+    What has not been landed stays as it is stored. A day that was delivered empty is emptied.
+    """
+    landed = sorted(set(consecutive_days(start, day_count)) & set(zone.logs.stored_days()))
+    if not landed:
+        raise FileNotFoundError(f"none of these days has been landed in {zone.logs.path}")
+    catalogue = zone.catalogue.read() if zone.catalogue.version() else None
+    return warehouse.load_days(zone.logs.read(landed), landed, catalogue)

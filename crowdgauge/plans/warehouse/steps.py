@@ -9,8 +9,9 @@ from crowdgauge.operators import dimensions, ranking
 from crowdgauge.plans.events import DIMENSIONS, PLAY, delivered_between, is_complete
 from crowdgauge.plans.warehouse import reports, star
 from crowdgauge.plans.warehouse.queries import FIRST_DAY, LAST_DAY
+from crowdgauge.sources.appends import AppendTable
 from crowdgauge.sources.daily import DailyTable
-from crowdgauge.sources.scratch import materialize, scratch_path, store
+from crowdgauge.sources.scratch import materialize, scratch_path
 from crowdgauge.sources.tables import read_table
 
 
@@ -19,9 +20,11 @@ def project_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "content_metadata").select(schemas.CATALOGUE.names)
 
 
-def parquet_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the content dimension as a Parquet table and read it back."""
-    return store(project_content(spark, data_dir), scratch_path(spark, "dim_content"))
+def parquet_table_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the content dimension to a Parquet table, created if absent, and read it back."""
+    table = AppendTable(spark, target or scratch_path(spark, "dim_content"), schemas.CATALOGUE)
+    table.append(project_content(spark, data_dir), max(table.loads(), default=0) + 1)
+    return table.read().select(schemas.CATALOGUE.names)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

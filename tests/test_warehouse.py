@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from crowdgauge import schemas
-from crowdgauge.plans.warehouse import catalogue, queries, reports
+from crowdgauge.plans.warehouse import catalogue, publish, queries, reports
 from crowdgauge.plans.warehouse.star import Warehouse
 from crowdgauge.sources.daily import DailyTable
 from crowdgauge.sources.snapshots import SnapshotTable
@@ -118,7 +118,7 @@ def test_tied_hours_go_in_order_and_the_limit_can_be_lifted(spark):
 def test_only_the_audience_report_leaves_out_the_last_day(spark, warehouse, tmp_path):
     events = logs(spark, event("2024-03-01 10:00:00"), event("2024-03-02 10:00:00", user_id=2))
     star = warehouse.rebuild(events, items(spark, (1, "Jazz")))
-    answers = reports.run_reports(star, "2024-03-01", "2024-03-02", str(tmp_path / "reports"))
+    answers = reports.run_reports(star.tables(), "2024-03-01", "2024-03-02", str(tmp_path / "out"))
     assert_rows(answers["top_categories"], [(1, "Jazz", 2)])
     assert_rows(answers["monthly_active_users"], [("2024-03", "US", 1, 1)])
 
@@ -127,4 +127,29 @@ def test_a_failing_report_fails_the_run(spark, warehouse, tmp_path, monkeypatch)
     star = warehouse.rebuild(logs(spark, event()), items(spark))
     monkeypatch.setattr(reports, "weekly_session_length", stop)
     with pytest.raises(InterruptedError):
-        reports.run_reports(star, "2024-03-01", "2024-03-02", str(tmp_path / "reports"))
+        reports.run_reports(star.tables(), "2024-03-01", "2024-03-02", str(tmp_path / "reports"))
+
+
+def test_sql_by_table_name_equals_the_report_also_after_rebuilds(spark, small_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "star schema"))
+    tables = [read_table(spark, small_dir, name) for name in ("activity_logs", "content_metadata")]
+    by_name = """
+        SELECT category, count(*) AS plays
+        FROM named.fact_logs JOIN named.dim_action USING (action_id)
+        JOIN named.dim_content USING (content_id)
+        WHERE action = 'play' GROUP BY category ORDER BY plays DESC, category LIMIT 10"""
+    for days in [("2024-03-01", "2024-03-28"), ("2024-03-20", "2024-03-22")]:
+        publish.rebuild_and_publish(warehouse, *tables, *days, "named")
+        publish.publish(warehouse, "named")
+        expected = queries.top_categories(spark, small_dir, *days).drop("position")
+        assert_rows(spark.sql(by_name), rows_of(expected))
+    assert spark.sql("SHOW PARTITIONS named.fact_logs").count() == 3
+
+
+def test_publishing_never_takes_over_another_table(spark, warehouse):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.dim_region")
+    warehouse.rebuild(logs(spark, event()), items(spark))
+    with pytest.raises(FileExistsError):
+        publish.publish(warehouse, "taken")
+    assert spark.table("taken.dim_region").count() == 3
