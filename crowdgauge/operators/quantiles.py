@@ -16,21 +16,27 @@ from crowdgauge.operators.ranking import running_total
 from crowdgauge.sources.scratch import materialize
 
 _MAX_LISTED_BANDS = 1000
+_BANDS_PER_RANGE = 4096
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    extremes: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Return one row per group with a column for each entry of `quantiles`, such as 'q25': 0.25.
 
     With the n values sorted and numbered from 0, quantile p lies at p * (n - 1), interpolated
     linearly. Null and NaN are skipped; groups with a null key or without values give no row.
+
+    `extremes` names columns with each group's lowest and highest finite value. They make the
+    bands narrow also where values lie close together far from zero, as ids and times do.
     """
-    value = F.col("value")
-    banded = (
-        df.select(*keys, F.col(column).cast("double").alias("value"))
-        .where(value.isNotNull() & ~F.isnan(value))
-        .withColumn("band", _band(value))
+    value = F.col(column).cast("double")
+    banded = df.where(value.isNotNull() & ~F.isnan(value)).select(
+        *keys, value.alias("value"), band_of(value, extremes).alias("band")
     )
     places = {name: p * (F.col("total") - 1) for name, p in quantiles.items()}
     wanted_bands = materialize(_bands_holding(banded, keys, list(places.values())))
@@ -50,11 +56,19 @@ def exact_quantiles(
     return ranked.groupBy(*keys, "total").agg(*answers).drop("total")
 
 
-def _band(value: Column) -> Column:
-    """Number bands about 0.4% wide in the order of their values; all doubles fill under 400,000."""
+def band_of(value: Column, extremes: tuple[str, str] | None = None) -> Column:
+    """Number bands in the order of their values; all doubles fill under 400,000.
+
+    A band spans at most 0.4% of its values' size, and at most a 4,096th of the range given.
+    """
     magnitude = F.log1p(F.least(F.abs(value), F.lit(sys.float_info.max)))
+    place = F.signum(value) * magnitude * 256
+    if extremes:
+        low, high = (F.col(name) / 2 for name in extremes)
+        share = F.least(F.greatest(F.try_divide(value / 2 - low, high - low), F.lit(0)), F.lit(1))
+        place += share * _BANDS_PER_RANGE
     # Ruling out null spares the join an inferred null check that would compute the band again.
-    return F.zeroifnull((F.signum(value) * magnitude * 256).try_cast("int"))
+    return F.zeroifnull(place.try_cast("int"))
 
 
 def _covers(rank: Column) -> Column:

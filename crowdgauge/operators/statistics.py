@@ -10,6 +10,7 @@ from crowdgauge.functions.columns import named, numeric_columns, require_columns
 from crowdgauge.operators.cleaning import null_missing
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.quantiles import exact_quantiles
+from crowdgauge.operators.ranking import number_rows
 from crowdgauge.operators.reshape import stack_columns
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import column_names
@@ -17,9 +18,12 @@ from crowdgauge.sources.tables import column_names
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """Return one row with the numbers of `rows` and `columns`."""
-    return df.agg(F.count("*").alias("rows"), F.lit(len(df.columns)).alias("columns"))
+def table_shape(df: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """Return one row with the numbers of `rows` and `columns`; `numeric_moments` save the scan."""
+    columns = F.lit(len(df.columns)).alias("columns")
+    if moments is not None and numeric_columns(df):
+        return moments.agg(F.max("rows").alias("rows"), columns)
+    return df.agg(F.count("*").alias("rows"), columns)
 
 
 def per_column(
@@ -47,39 +51,60 @@ def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return null_missing(df).select([named(name).cast("double").alias(name) for name in columns])
 
 
-def describe_numeric(df: DataFrame) -> DataFrame:
-    """Give each numeric column's count, mean, sample deviation, extremes and exact quartiles.
+def numeric_moments(df: DataFrame) -> DataFrame:
+    """Store for each numeric column all that one scan can tell, the table's `rows` included.
 
-    Null and NaN are skipped.
+    `low` and `high` are the extremes among the finite values. Null and NaN are skipped.
     """
 
     def moments(name: str) -> dict[str, Column]:
         value = named(name)
+        finite = F.when(F.abs(value) < math.inf, value)
         return {
+            "rows": F.count("*"),
             "value_count": F.count(value),
             "mean": F.avg(value),
             "std": F.stddev_samp(value),
             "min_value": F.min(value),
             "max_value": F.max(value),
+            "low": F.min(finite),
+            "high": F.max(finite),
         }
 
     columns = numeric_columns(df)
-    values = stack_columns(df, columns, "double")
-    return (
-        per_column(_as_doubles(df, columns), columns, moments)
-        .join(exact_quantiles(values, ["column_name"], "value", QUARTILES), "column_name", "left")
-        .select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+    return materialize(per_column(_as_doubles(df, columns), columns, moments))
+
+
+def describe_numeric(df: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """Give each numeric column's count, mean, sample deviation, extremes and exact quartiles.
+
+    Null and NaN are skipped. Passing the table's `numeric_moments` saves a scan.
+    """
+    moments = numeric_moments(df) if moments is None else moments
+    ranges = F.broadcast(moments.select("column_name", "low", "high"))
+    values = stack_columns(df, numeric_columns(df), "double").join(ranges, "column_name")
+    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES, ("low", "high"))
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = 6) -> DataFrame:
+def histograms(
+    df: DataFrame, columns: Sequence[str], bins: int = 6, moments: DataFrame | None = None
+) -> DataFrame:
     """Count each column's finite values in `bins` equal bins from its minimum to its maximum.
 
     Bins are closed below, the last also above, and empty ones are listed. The range of a constant
-    column is widened by 0.5 on each side, and a column without values has no bins.
+    column is widened by 0.5 on each side, and a column without values has no bins. Passing the
+    table's `numeric_moments` saves a scan.
     """
     numbers = _as_doubles(df, columns)
-    ranges = _finite_ranges(numbers)
+    moments = numeric_moments(numbers) if moments is None else moments
+    ranges = {
+        name: (low, high) if low < high else (low - 0.5, high + 0.5)
+        for name, low, high in moments.select("column_name", "low", "high").collect()
+        if name in columns and low is not None
+    }
 
     def bin_index(name: str) -> Column:
         value, (low, high) = named(name), ranges[name]
@@ -104,24 +129,17 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 6) -> DataFram
     )
 
 
-def _finite_ranges(numbers: DataFrame) -> dict[str, tuple[float, float]]:
-    def extremes(name: str) -> dict[str, Column]:
-        finite = F.when(F.abs(named(name)) < math.inf, named(name))
-        return {"low": F.min(finite), "high": F.max(finite)}
-
-    return {
-        name: (low, high) if low < high else (low - 0.5, high + 0.5)
-        for name, low, high in per_column(numbers, numbers.columns, extremes).collect()
-        if low is not None
-    }
-
-
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Return (*by, column_name, value, value_count) for each non-null value, written as text."""
     values = stack_columns(df, columns, "string", by).where(F.isnotnull("value"))
     return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("value_count"))
 
 
+def rank_values(counts: DataFrame) -> DataFrame:
+    """Add to the result of `value_counts` a `position` per column: highest first, ties by value."""
+    return number_rows(counts, [F.desc("value_count"), "value"], keys=["column_name"])
+
+
 def percent(part: Column, whole: str) -> Column:
     """Return a percentage of the column `whole` to one decimal, halves up."""
     return F.round(100 * part / F.col(whole), 1)

@@ -70,20 +70,29 @@ def profile_table(
 
     Numeric columns are described and text columns get their cardinality. Each `charted` column
     gets a histogram if it is numeric and value counts if not; every other column gets shares.
+    The table is scanned five times, each time only for the columns concerned.
     """
     data = null_missing(drop_columns(table, id_column) if id_column else table, markers)
     require_columns(data, charted)
     binned = [name for name in numeric_columns(data) if name in charted]
     counted = [name for name in data.columns if name not in binned]
-    described, histogram, counts = concurrently(
+
+    def describe_numbers() -> tuple[DataFrame, DataFrame, DataFrame]:
+        moments = statistics.numeric_moments(data)
+        return (
+            statistics.table_shape(data, moments),
+            statistics.describe_numeric(data, moments),
+            statistics.histograms(data, binned, bins, moments),
+        )
+
+    (shape, described, histogram), counts = concurrently(
         table.sparkSession,
-        lambda: statistics.describe_numeric(data),
-        lambda: statistics.histograms(data, binned, bins),
+        describe_numbers,
         lambda: materialize(statistics.value_counts(data, counted)),
     )
     is_charted = F.col("column_name").isin(list(charted))
     return Profile(
-        shape=statistics.table_shape(data),
+        shape=shape,
         describe=described,
         distinct=statistics.summarize_counts(counts, text_columns(data)),
         histogram=histogram,

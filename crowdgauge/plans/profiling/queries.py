@@ -8,7 +8,7 @@ from crowdgauge.functions.columns import numeric_columns, text_columns
 from crowdgauge.operators import sketches, statistics
 from crowdgauge.operators.cleaning import null_missing
 from crowdgauge.plans.events import DIMENSIONS
-from crowdgauge.plans.profiling import profile, untyped_csv
+from crowdgauge.plans.profiling import drift, profile, untyped_csv
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
 
@@ -50,6 +50,13 @@ def survey_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.associations(answers, others, OUTCOME)
 
 
+def survey_wave_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each answer's distribution has moved from one wave to the next."""
+    answers = null_missing(read_table(spark, data_dir, "employee_survey"))
+    moved = drift.drift(answers, "survey_wave", answers.drop(RESPONDENT, "survey_wave").columns)
+    return moved.withColumnsRenamed({"period": "survey_wave", "previous": "previous_wave"})
+
+
 def describe_numeric(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Give exact summary statistics, quartiles included, for every numeric column."""
     return statistics.describe_numeric(read_table(spark, data_dir, table, declared=False))

@@ -23,9 +23,9 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each value of each text column."""
+    """Count each value of each text column, with its `position`: highest first, ties by value."""
     answers = _answers(spark, data_dir)
-    return statistics.value_counts(answers, text_columns(answers))
+    return statistics.rank_values(statistics.value_counts(answers, text_columns(answers)))
 
 
 def categorical_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from crowdgauge.sources.drops import is_record, quoted_fields
 from crowdgauge.sources.scratch import store
 from crowdgauge.sources.tables import literal_table
 
+_TITLE = "header"
 _REPORT = (
     "position int, column_name string, inferred_type string, "
     "present bigint, missing bigint, mean double"
@@ -37,14 +38,19 @@ def read_inferred_csv(
 def records_from_lines(lines: DataFrame, *, row_index: bool = False) -> DataFrame:
     """Split a table of CSV lines into text columns named by the header of the first file.
 
-    `row_index` drops the first column. A name that the header repeats gets a numeric suffix.
+    `row_index` drops the first column. Spark cannot store names that differ at most in case, so
+    the later one gets a numeric suffix; each column's metadata keeps the header's own text.
     """
     header = lines.where(F.col("line_no") == 1).agg(F.min_by("line", "file_name")).first()[0]
-    names = _unique(next(csv.reader([header])) if header else [])
+    titles = next(csv.reader([header])) if header else []
+    names = _unique(titles)
     records = lines.where(is_record())
     if names:
         records = records.select(quoted_fields("line", len(names)).alias("fields"))
-    columns = [F.col(f"fields._c{index}").alias(name) for index, name in enumerate(names)]
+    columns = [
+        F.col(f"fields._c{index}").alias(name, metadata={_TITLE: titles[index]})
+        for index, name in enumerate(names)
+    ]
     return records.select(columns[1:] if row_index else columns)
 
 
@@ -60,11 +66,13 @@ def _unique(names: Sequence[str]) -> list[str]:
 def store_typed(
     text: DataFrame, path: str, markers: Collection[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """Store a table of text under inferred types, and describe each column as stored."""
+    """Store a table of text under inferred types, and describe each column under its header."""
     if not text.columns:
         return literal_table(text.sparkSession, [], _REPORT)
     kinds = infer_kinds(text, markers)
-    return _describe_columns(store(apply_kinds(text, kinds, markers), path), kinds)
+    described = _describe_columns(store(apply_kinds(text, kinds, markers), path), kinds)
+    titles = F.lit([field.metadata.get(_TITLE, field.name) for field in text.schema])
+    return described.withColumn("column_name", F.element_at(titles, F.col("position")))
 
 
 def _describe_columns(table: DataFrame, kinds: Mapping[str, str]) -> DataFrame:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdgauge.operators import cleaning, graphs, ranking, sequences, skew, stop_words
-from crowdgauge.operators.joins import lookup_join
-from crowdgauge.operators.quantiles import exact_quantiles
-from crowdgauge.operators.similarity import nearest_by_jaccard
+from crowdgauge.operators.joins import add_lookup_columns, lookup_join, measured_bytes
+from crowdgauge.operators.quantiles import band_of, exact_quantiles
+from crowdgauge.operators.similarity import candidate_pairs, nearest_by_jaccard
 from tests import brute_force
 from tests.awkward import MOMENTS
 from tests.comparison import assert_rows, rows_of
@@ -162,11 +162,11 @@ def test_page_rank_equals_the_textbook_iteration(spark, rng, either_join):
 
 
 @pytest.mark.parametrize(
-    "min_shared, small_size, max_noted",
-    [(2, 999, 99), (2, 6, 99), (2, 0, 99), (1, 6, 99), (3, 3, 4)],
+    "min_shared, small_size, narrow_size",
+    [(2, 999, 6), (2, 6, 6), (2, 1, 4), (1, 6, 2), (3, 3, 0)],
 )
 def test_neighbours_are_exact_whichever_baskets_are_large(
-    spark, rng, min_shared, small_size, max_noted
+    spark, rng, min_shared, small_size, narrow_size
 ):
     sizes = [80, 70, 60, 25, *(rng.randrange(1, 7) for _ in range(40))]
     members = [(b, item) for b, size in enumerate(sizes) for item in rng.sample(range(90), size)]
@@ -183,7 +183,7 @@ def test_neighbours_are_exact_whichever_baskets_are_large(
         for position, (negated, other, shared) in enumerate(partners[:3], 1):
             expected.append((item, position, other, shared, -negated))
     df = table(spark, members + members[:50], "basket int, item int")
-    found = nearest_by_jaccard(df, 3, min_shared, small_size=small_size, max_noted=max_noted)
+    found = nearest_by_jaccard(df, 3, min_shared, small_size=small_size, narrow_size=narrow_size)
     assert_rows(found, expected)
 
 
@@ -210,3 +210,29 @@ def test_only_rows_of_nothing_but_zeros_are_dropped(spark):
 def test_dropping_an_unknown_column_is_an_error(spark):
     with pytest.raises(ValueError, match="typo"):
         cleaning.drop_columns(spark.range(1), "typo")
+
+
+def test_overlapping_large_baskets_give_a_few_candidates_per_membership(spark, rng):
+    members = [(basket, item) for basket in range(30) for item in rng.sample(range(3000), 300)]
+    candidates = candidate_pairs(table(spark, members, "basket int, item int"), 5, 2, 256, 6)
+    # The plain expansion has 150 pairs per membership.
+    assert candidates.count() < 6 * len(members)
+
+
+def test_close_values_far_from_zero_fall_in_many_bands(spark):
+    low, high = 5_000_000_000, 5_010_000_000
+    ids = spark.range(low, high, 1000).withColumns({"low": F.lit(low), "high": F.lit(high)})
+    bands = ids.groupBy(band_of(F.col("id").cast("double"), ("low", "high"))).count()
+    assert bands.agg(F.max("count")).first()[0] <= 3
+
+
+def test_nested_values_count_towards_a_measured_size(spark):
+    rows = spark.range(10).select(F.array_repeat(F.struct(F.lit(b"x" * 100)), 100).alias("parts"))
+    assert measured_bytes(rows) > 100_000
+
+
+def test_lookup_columns_replace_those_named_alike(spark, either_join):
+    columns = "key int, Value string, _salt string"
+    rows = table(spark, [(1, "old", "own"), (2, "old", "own")], columns)
+    joined = add_lookup_columns(rows, table(spark, [(1, "new")], "key int, value string"), ["key"])
+    assert_rows(joined, [(1, "own", "new"), (2, "own", None)])

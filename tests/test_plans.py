@@ -1,8 +1,11 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdgauge.plans.events import delivered_between
+from crowdgauge.plans.profiling.profile import profile_table
+from crowdgauge.plans.warehouse import reports
 from crowdgauge.plans.warehouse.star import Warehouse
 from crowdgauge.registry import named_queries
 from crowdgauge.sources.tables import read_table
@@ -57,3 +60,24 @@ def test_groups_are_cut_before_they_are_shuffled(spark, small_dir, plan_of, name
 def test_each_text_is_split_into_words_once(spark, small_dir, plan_of):
     for name in ("word_frequency", "community_word_weights", "approx_frequent_words"):
         assert plan_of(QUERIES[name](spark, small_dir)).count("regexp_extract_all") == 1
+
+
+def test_the_play_filter_reaches_the_fact_scan(spark, small_dir, tmp_path, plan_of, monkeypatch):
+    tables = (read_table(spark, small_dir, name) for name in ("activity_logs", "content_metadata"))
+    star = Warehouse(spark, str(tmp_path)).rebuild(*tables)
+    monkeypatch.setattr(reports, "store", lambda report, path: report)
+    answers = reports.run_reports(star.tables(), "2024-03-01", "2024-03-07", "unused")
+    for name in ("top_categories", "peak_hours"):
+        assert "EqualTo(action_id," in plan_of(answers[name])
+
+
+def test_a_profile_scans_its_table_five_times(spark):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    rows = spark.range(0, 100, 1, 1).withColumn("team", F.expr("string(id % 3)"))
+    profile_table(rows.mapInArrow(counted, rows.schema), None, ["id"]).stacked().collect()
+    assert scans.value == 5

@@ -7,7 +7,11 @@ import pytest
 from crowdgauge.operators import statistics
 from crowdgauge.plans.profiling import queries
 from crowdgauge.plans.profiling.profile import profile_table
-from crowdgauge.plans.profiling.untyped_csv import read_inferred_csv, records_from_lines
+from crowdgauge.plans.profiling.untyped_csv import (
+    read_inferred_csv,
+    records_from_lines,
+    store_typed,
+)
 from crowdgauge.schemas import FILE_LINE
 from tests.comparison import assert_is_quantile, assert_rows
 from tests.tables import table
@@ -64,6 +68,19 @@ def test_repeated_header_names_stay_apart(spark):
     assert records_from_lines(lines).first().asDict() == {"a": "1", "A_1": "2", "a_2": "3"}
 
 
+def test_columns_are_reported_under_the_header_as_written(spark, tmp_path):
+    lines = table(spark, [("f", 1, ",Age,age,code"), ("f", 2, "0,1,x,")], FILE_LINE)
+    report = store_typed(records_from_lines(lines, row_index=True), str(tmp_path))
+    expected = [("Age", "integer"), ("age", "string"), ("code", "empty")]
+    assert_rows(report.select("column_name", "inferred_type"), expected)
+
+
+def test_value_counts_come_highest_first_with_ties_by_value(spark):
+    df = table(spark, [(value,) for value in ["b", "z", "z", "a", None]], "team string")
+    ranked = statistics.rank_values(statistics.value_counts(df, ["team"]))
+    assert_rows(ranked, [("team", "z", 2, 1), ("team", "a", 1, 2), ("team", "b", 1, 3)])
+
+
 def test_a_column_is_treated_by_its_type_whatever_its_name(spark):
     rows = [(1, 2.0, "x", True), (2, 4.0, "NA", True), (3, None, "x", False)]
     df = table(spark, rows, "id int, value double, column_name string, `a.b` boolean")
