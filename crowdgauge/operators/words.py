@@ -24,12 +24,18 @@ def word_counts(
     No word spans a space. So the pieces between spaces are counted first, which is cheap, and the
     word pattern and the stop list are applied to each different piece only once.
     """
+    pieces = df.select(*keys, F.explode(F.split(text, " ")).alias("piece")).groupBy(*keys, "piece")
+    counted = pieces.agg(F.count("*").alias("occurrences"))
+    return words_of_pieces(counted, stop_words, keys, lower_case=lower_case)
+
+
+def words_of_pieces(
+    pieces: DataFrame, stop_words: DataFrame, keys: Sequence[str] = (), *, lower_case: bool = False
+) -> DataFrame:
+    """Turn (*keys, piece, occurrences), for pieces between spaces, into `word_counts`."""
     word = F.lower("word") if lower_case else F.col("word")
     counts = (
-        df.select(*keys, F.explode(F.split(text, " ")).alias("piece"))
-        .groupBy(*keys, "piece")
-        .agg(F.count("*").alias("occurrences"))
-        .select(*keys, "occurrences", F.explode(texts.words("piece")).alias("word"))
+        pieces.select(*keys, "occurrences", F.explode(texts.words("piece")).alias("word"))
         .groupBy(*keys, word.alias("word"))
         .agg(F.sum("occurrences").alias("occurrences"))
     )

@@ -87,9 +87,9 @@ def export_top_posts(
     return best
 
 
-def upvote_totals(posts: DataFrame) -> DataFrame:
+def upvote_totals(posts: DataFrame, keys: Sequence[str] = ("community",)) -> DataFrame:
     """Total normalised posts per community, the unnamed one included. Both means follow from it."""
-    return posts.groupBy("community").agg(
+    return posts.groupBy(*keys).agg(
         F.count("*").alias("posts"),
         F.count("upvotes").alias("scored"),
         F.sum(F.col("upvotes").cast("double")).alias("upvotes"),

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdgauge import schemas
 from crowdgauge.functions.text import fill_empty
 from crowdgauge.plans.forum import posts, summary, vocabulary, word_cloud
+from crowdgauge.plans.forum.search import PostIndex
 from crowdgauge.sources.csv_files import store_csv
 from crowdgauge.sources.scratch import scratch_path
 from crowdgauge.sources.tables import read_table
@@ -13,6 +15,7 @@ from crowdgauge.sources.tables import read_table
 # The communities of the usual export, and its number of posts.
 COMMUNITIES = ("remotework", "workfromhome")
 TOP_POSTS = 200
+TRACKED_PHRASES = tuple(keyword.replace("_", " ") for keyword in schemas.KEYWORDS)
 
 
 def export_top_posts(
@@ -89,6 +92,19 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.frequent_words(*_corpus(spark, data_dir))
 
 
+def search_posts(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: Sequence[str] = TRACKED_PHRASES,
+    limit: int = TOP_POSTS,
+    target: str | None = None,
+) -> DataFrame:
+    """Index the whole archive, and find the posts most relevant to each tracked keyword."""
+    index = PostIndex(spark, target or scratch_path(spark, "post_index"))
+    index.rebuild(*_corpus(spark, data_dir, spread=False))
+    return index.search(keywords, limit)
+
+
 def _texts(spark: SparkSession, data_dir: str, *, spread: bool = True) -> DataFrame:
     return read_table(spark, data_dir, "forum_posts", spread=spread)
 

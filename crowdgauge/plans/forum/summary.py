@@ -10,7 +10,6 @@ from crowdgauge.operators import words
 from crowdgauge.operators.reshape import stack_tables
 from crowdgauge.plans.forum.posts import community_upvotes, mean_upvotes, upvote_totals
 from crowdgauge.plans.forum.vocabulary import CLOUD_SIZE
-from crowdgauge.session import concurrently
 from crowdgauge.sources.scratch import materialize
 
 # The number of leading words listed for bodies, and for titles.
@@ -44,22 +43,35 @@ class Summary(NamedTuple):
         )
 
 
-def field_word_counts(
-    posts: DataFrame,
-    stop_words: DataFrame,
-    *,
-    ascii_only: bool = False,
-    skip_placeholder: bool = False,
+def _piece_totals(
+    posts: DataFrame, *, ascii_only: bool = False, skip_placeholder: bool = False
 ) -> DataFrame:
+    """Total the pieces between spaces of each title and body, and each community as one piece."""
+    body = F.nullif("post_text", F.lit(EMPTY_BODY)) if skip_placeholder else F.col("post_text")
+    texts = {"title": F.col("title"), "body": body}
+    pieces = [
+        F.split(blank_non_letters(text) if ascii_only else text, " ").alias(field)
+        for field, text in texts.items()
+    ]
+    # The first array decides for all whether a piece may be null, as a community may.
+    community = F.array("community").alias("community")
+    fields = posts.unpivot("upvotes", [community, *pieces], "field", "pieces")
+    each = fields.select("field", F.explode("pieces").alias("piece"), "upvotes")
+    return upvote_totals(each, ["field", "piece"])
+
+
+def _word_counts(totals: DataFrame, stop_words: DataFrame) -> DataFrame:
+    pieces = totals.where(F.col("field") != "community").withColumnRenamed("posts", "occurrences")
+    return words.words_of_pieces(pieces, stop_words, ["field"])
+
+
+def field_word_counts(posts: DataFrame, stop_words: DataFrame, **text_options: bool) -> DataFrame:
     """Return (field, word, occurrences) for the 'title' and 'body' of normalised posts.
 
-    `ascii_only` first blanks all but ASCII letters. `skip_placeholder` keeps the filler of empty
-    bodies from counting as the word 'text'.
+    The option `ascii_only` first blanks all but ASCII letters. `skip_placeholder` keeps the filler
+    of empty bodies from counting as the word 'text'.
     """
-    body = F.nullif("post_text", F.lit(EMPTY_BODY)) if skip_placeholder else F.col("post_text")
-    fields = posts.unpivot([], ["title", body.alias("body")], "field", "text")
-    text = blank_non_letters("text") if ascii_only else F.col("text")
-    return words.word_counts(fields, text, stop_words, ["field"])
+    return _word_counts(_piece_totals(posts, **text_options), stop_words)
 
 
 def body_word_weights(field_counts: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
@@ -73,12 +85,10 @@ def body_word_weights(field_counts: DataFrame, size: int = CLOUD_SIZE) -> DataFr
 
 
 def summarize(posts: DataFrame, stop_words: DataFrame, **text_options: bool) -> Summary:
-    """Summarise normalised posts in two scans. `text_options` are those of `field_word_counts`."""
-    upvotes, counts = concurrently(
-        posts.sparkSession,
-        lambda: materialize(upvote_totals(posts)),
-        lambda: materialize(field_word_counts(posts, stop_words, **text_options)),
-    )
+    """Summarise normalised posts in one scan. `text_options` are those of `field_word_counts`."""
+    totals = materialize(_piece_totals(posts, **text_options))
+    upvotes = totals.where(F.col("field") == "community").withColumnRenamed("piece", "community")
+    counts = materialize(_word_counts(totals, stop_words))
     return Summary(
         mean_upvotes(upvotes),
         community_upvotes(upvotes),
