@@ -1,9 +1,9 @@
 """Looking one event ahead in sequences of any length.
 
 Ordinary keys take one window each. A hot key would fill a task that way, so its identical rows are
-merged, each of its hours is ordered by itself, and only the ends of the hours are brought together
-to bridge from one to the next. Results therefore have `copies`, the input rows that a row stands
-for. The `time` column must be a timestamp without nulls.
+merged and cut into sorted slices of even size, however they crowd in time. Each slice is ordered
+by itself, and only the ends of the slices are brought together to bridge from one to the next.
+Results therefore have `copies`, the input rows that a row stands for. `time` must have no nulls.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.skew import Step, route_hot_keys
+from crowdgauge.sources.scratch import materialize
 
 
 def with_next(
@@ -22,56 +24,57 @@ def with_next(
     Rows go by `time`, then by `ties`; rows that tie in both must be identical. `next` is null at
     the end of a key.
     """
-    order, ahead = [time, *ties], F.lead(F.struct(*columns))
-    whole_key = Window.partitionBy(key).orderBy(*order)
-    one_hour = Window.partitionBy(key, "_hour").orderBy(*order)
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("next", ahead.over(whole_key))
-
-    def hourly(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumns(
-            {"next": ahead.over(one_hour), "_nth": F.row_number().over(one_hour)}
-        ).withColumn("_last", F.isnull("next"))
-        ends = marked.where(F.col("_last") | (F.col("_nth") == 1))
-        return marked.where(~F.col("_last")).unionByName(ordinary(ends).where("_last"))
-
-    return _routed(df, key, time, ordinary, hourly, "next")
+    order, value = [time, *ties], F.struct(*columns)
+    return _routed(
+        df,
+        key,
+        lambda rows: _look_ahead(rows, [key], order, value),
+        lambda rows: _look_ahead_in_slices(rows, key, order, value),
+        "next",
+    )
 
 
 def with_next_time(df: DataFrame, key: str, time: str) -> DataFrame:
     """Add `copies` and `next_time`: the key's next strictly later timestamp, if there is one."""
 
-    def look_ahead(rows: DataFrame, *partition: str) -> DataFrame:
+    def ordinary(rows: DataFrame) -> DataFrame:
         # Backwards in time the frame only ever grows, which Spark evaluates in linear time.
-        backwards = Window.partitionBy(key, *partition).orderBy(F.desc(time))
+        backwards = Window.partitionBy(key).orderBy(F.desc(time))
         so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         stepped = rows.withColumn("_step", F.lag(time).over(backwards))
         return stepped.withColumn("next_time", F.min(F.nullif("_step", time)).over(so_far))
 
-    def hourly(rows: DataFrame) -> DataFrame:
-        # Each hour is lent the first timestamp of the following one, as a row without copies.
-        openings = rows.groupBy(key, "_hour").agg(F.min(time).alias(time))
-        next_opening = F.lead(time).over(Window.partitionBy(key).orderBy("_hour"))
-        lent = openings.withColumn(time, next_opening).where(F.isnotnull(time))
-        padded = rows.unionByName(lent, allowMissingColumns=True)
-        return look_ahead(padded, "_hour").where(F.isnotnull("copies"))
+    def hot(rows: DataFrame) -> DataFrame:
+        moments = _look_ahead_in_slices(rows.select(key, time).distinct(), key, [time], F.col(time))
+        steps = materialize(moments.select(key, time, F.col("next").alias("next_time")))
+        return lookup_join(rows, steps, [key, time])
 
-    return _routed(df, key, time, look_ahead, hourly, "next_time")
+    return _routed(df, key, ordinary, hot, "next_time")
 
 
-def _routed(
-    df: DataFrame, key: str, time: str, ordinary: Step, hourly: Step, added: str
-) -> DataFrame:
-    """Apply `hourly` to the hot keys' rows, with `_hour` added, and `ordinary` to the rest."""
+def _look_ahead(rows: DataFrame, partition: list[str], order: list, value: Column) -> DataFrame:
+    return rows.withColumn("next", F.lead(value).over(Window.partitionBy(partition).orderBy(order)))
+
+
+def _look_ahead_in_slices(rows: DataFrame, key: str, order: list, value: Column) -> DataFrame:
+    by_range, piece = rows.repartitionByRange(key, *order), [key, "_slice"]
+    sliced = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
+    is_first = F.row_number().over(Window.partitionBy(piece).orderBy(order)) == 1
+    marked = _look_ahead(sliced, piece, order, value).withColumns(
+        {"_first": is_first, "_last": F.isnull("next")}
+    )
+    bridged = _look_ahead(marked.where(F.col("_first") | F.col("_last")), [key], order, value)
+    return marked.where(~F.col("_last")).unionByName(bridged.where("_last"))
+
+
+def _routed(df: DataFrame, key: str, ordinary: Step, hot: Step, added: str) -> DataFrame:
+    """Apply `hot` to the merged rows of hot keys, and `ordinary` to the rest."""
     result = [*df.columns, "copies", added]
 
     def one_by_one(rows: DataFrame) -> DataFrame:
         return ordinary(rows.withColumn("copies", F.lit(1).cast("bigint"))).select(result)
 
-    def merged_by_hour(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(df.columns).agg(F.count("*").alias("copies"))
-        hour = F.unix_date(F.to_date(time)) * 24 + F.hour(time)
-        return hourly(merged.withColumn("_hour", hour)).select(result)
+    def merged(rows: DataFrame) -> DataFrame:
+        return hot(rows.groupBy(df.columns).agg(F.count("*").alias("copies"))).select(result)
 
-    return route_hot_keys(df, key, one_by_one, merged_by_hour)
+    return route_hot_keys(df, key, one_by_one, merged)

@@ -134,12 +134,22 @@ def category_plays_per_user(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def user_summary(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Profile each user: span, streak, sessions, plays, main device and favourite category."""
-    events = having(logs, "user_id")
-    sessions = events.groupBy("user_id").agg(F.count_distinct("session_id").alias("sessions"))
-    devices = having(events, "device").groupBy("user_id", "device").agg(F.count("*").alias("rows"))
+    visit = ("user_id", F.to_date("event_timestamp").alias("day"), "session_id", "device")
+    visits = materialize(
+        having(logs, "user_id")
+        .groupBy(*visit)
+        .agg(
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+            F.count_if(is_play()).alias("plays"),
+            F.count("*").alias("rows"),
+        )
+    )
+    sessions = visits.groupBy("user_id").agg(F.count_distinct("session_id").alias("sessions"))
+    devices = having(visits, "device").groupBy("user_id", "device").agg(F.sum("rows").alias("rows"))
     categories = category_plays_per_user(logs, catalogue)
     return (
-        _attendance(events)
+        _attendance(visits)
         .join(sessions, "user_id")
         .join(_favourite(devices, "device", "rows", "main_device"), "user_id", "left")
         .join(_favourite(categories, "category", "plays", "top_category"), "user_id", "left")
@@ -157,17 +167,13 @@ def user_summary(logs: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _attendance(events: DataFrame) -> DataFrame:
+def _attendance(visits: DataFrame) -> DataFrame:
     totals = (
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("plays").alias("plays"),
     )
-    days = events.groupBy("user_id", F.to_date("event_timestamp").alias("day")).agg(
-        F.min("event_timestamp").alias("first_seen"),
-        F.max("event_timestamp").alias("last_seen"),
-        F.count_if(is_play()).alias("plays"),
-    )
+    days = visits.groupBy("user_id", "day").agg(*totals)
     # Consecutive dates keep a constant distance to their row number.
     streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
     return (

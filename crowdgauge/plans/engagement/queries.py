@@ -37,10 +37,16 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.linked_accounts(_logs(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store daily user sketches, and estimate daily, weekly and monthly audiences from them."""
     sketches = audience.daily_user_sketches(_logs(spark, data_dir))
-    return audience.active_users_from_sketches(store(sketches, scratch_path(spark, "sketches")))
+    stored = store(sketches, target or scratch_path(spark, "sketches"))
+    return audience.active_users_from_sketches(stored)
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many sessions are open at once in each region and day, to size the service."""
+    return sessions.concurrent_sessions(_logs(spark, data_dir))
 
 
 def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.dates import epoch_seconds, seconds_between, utc_time
+from crowdgauge.functions.dates import SECONDS_PER_DAY, epoch_seconds, seconds_between, utc_time
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.sequences import with_next, with_next_time
 from crowdgauge.operators.skew import route_hot_keys
@@ -151,3 +151,37 @@ def session_percentiles(logs: DataFrame) -> DataFrame:
         .groupBy("week_start")
         .agg(F.sum("spans").alias("sessions"), *percentiles)
     )
+
+
+def concurrent_sessions(logs: DataFrame) -> DataFrame:
+    """Report per date and region the peak and the mean number of open sessions.
+
+    A session is open from the second of its first event there to that of its last, both included.
+    Openings and closings are summed per second first, so the sweep over a day sees at most one
+    row per second, however many sessions there are.
+    """
+    cell = ["event_date", "region"]
+    first, last = (epoch_seconds(end("event_timestamp")) for end in (F.min, F.max))
+    changes = (
+        having(logs, "session_id", "region", "event_timestamp")
+        .groupBy(F.to_date("event_timestamp").alias("event_date"), "region", "session_id")
+        .agg(first.alias("opens"), (last + 1).alias("closes"))
+        .unpivot(cell, ["opens", "closes"], "change", "second")
+        .groupBy(*cell, "second")
+        .agg(*(F.count_if(F.col("change") == name).alias(name) for name in ("opens", "closes")))
+    )
+    in_time = Window.partitionBy(cell).orderBy("second")
+    level, lasts = F.col("level"), F.col("lasts")
+    return (
+        changes.withColumn("level", F.sum(F.col("opens") - F.col("closes")).over(in_time))
+        .withColumn("lasts", F.lead("second").over(in_time) - F.col("second"))
+        .where(level > 0)
+        .groupBy(cell)
+        .agg(
+            F.sum("opens").alias("sessions"),
+            F.max(level).alias("peak_sessions"),
+            utc_time(F.min_by("second", F.struct(-level, "second"))).alias("peak_at"),
+            F.sum(lasts).alias("busy_seconds"),
+            (F.sum(level * lasts) / SECONDS_PER_DAY).alias("mean_sessions"),
+        )
+    )
