@@ -9,16 +9,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge import schemas
-from crowdgauge.functions.dates import consecutive_days, parse_day
+from crowdgauge.functions.dates import parse_day
 from crowdgauge.operators.stop_words import english_stop_words
 from crowdgauge.plans.forum import posts
 from crowdgauge.plans.forum import summary as forum_summary
-from crowdgauge.plans.ingest import day_folders, raw_zone
+from crowdgauge.plans.forum.search import PostIndex
+from crowdgauge.plans.ingest import day_folders, event_table, raw_zone, upkeep
 from crowdgauge.plans.ingest.raw_zone import RawZone
 from crowdgauge.plans.profiling.profile import profile_table
 from crowdgauge.plans.profiling.untyped_csv import read_inferred_csv
 from crowdgauge.plans.trends import exports
-from crowdgauge.plans.warehouse import reports, star
+from crowdgauge.plans.warehouse import publish, reports, star
 from crowdgauge.plans.warehouse.star import Warehouse
 from crowdgauge.registry import named_queries
 from crowdgauge.session import build_session
@@ -59,17 +60,49 @@ def _build_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _extend_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load days of the raw zone into the star schema, keeping its keys; shows the dimensions."""
-    zone, days = RawZone(spark, args.raw_zone), consecutive_days(args.start, args.days)
-    if not set(days) & set(zone.logs.stored_days()):
-        raise FileNotFoundError(f"none of these days has been landed in {args.raw_zone}")
-    events, catalogue = zone.logs.read(days), zone.catalogue.read()
-    return Warehouse(spark, args.warehouse).extend(events, days[0], days[-1], catalogue).members()
+    zone, warehouse = RawZone(spark, args.raw_zone), Warehouse(spark, args.warehouse)
+    return star.extend_warehouse(zone, warehouse, args.start, args.days).members()
+
+
+def _publish_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Make the star schema's five tables known to SQL by name; shows their columns."""
+    publish.publish(Warehouse(spark, args.warehouse), args.database)
+    return publish.describe_published(spark, args.database).orderBy("table_name", "position")
+
+
+def _run_reports(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Answer the four engagement reports from the star schema's folder or its published tables."""
+    if args.database:
+        tables = publish.published_tables(spark, args.database)
+    else:
+        tables = Warehouse(spark, args.warehouse).open().tables()
+    answers = reports.run_reports(tables, args.first, args.last, args.to)
+    if args.output:
+        return reports.stack_reports(answers)
+    reports.show_reports(answers, args.show)
+    return None
 
 
-def _run_reports(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer the four engagement reports from the star schema."""
-    schema = Warehouse(spark, args.warehouse).open()
-    return reports.stack_reports(reports.run_reports(schema, args.first, args.last, args.to))
+def _append_load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append one numbered load of events to the table by event date."""
+    event_table.append_load(args.table, spark.read.parquet(args.parquet), args.load)
+    return event_table.growth(event_table.event_table(spark, args.table))
+
+
+def _erase_dormant_users(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase from the raw zone all events of users with no delivery on or after a day."""
+    return upkeep.erase_dormant_users(RawZone(spark, args.raw_zone), args.day)
+
+
+def _compact_raw_zone(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge each day of the raw zone into as few files as will hold it."""
+    return upkeep.compact(RawZone(spark, args.raw_zone), args.max_rows)
+
+
+def _search_posts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search the post index that `query search_posts --target` has stored."""
+    found = PostIndex(spark, args.index).search(args.phrases, args.limit)
+    return found.orderBy("keyword", "position")
 
 
 def _land_trends(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -115,7 +148,12 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    return named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    if args.target is None:
+        return query(spark, args.data)
+    if "target" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} takes no --target")
+    return query(spark, args.data, target=args.target)
 
 
 def _day(text: str) -> str:
@@ -138,10 +176,17 @@ _ARGUMENTS = {
     "first": dict(type=_day, help="the first day, yyyy-MM-dd"),
     "last": dict(type=_day, help="the last day, yyyy-MM-dd"),
     "name": dict(type=_query_name, help="the query's name"),
+    "load": dict(type=int, help="the load's number; repeating one changes nothing"),
+    "phrases": dict(nargs="+", help="the keywords to search for"),
     "--data": dict(help="a folder of Parquet input tables"),
     "--drops": dict(help="a folder with yyyy-MM-dd/*.csv and the catalogue's CSV"),
     "--raw-zone": dict(help="the raw zone's folder"),
     "--warehouse": dict(help="the star schema's folder"),
+    "--database": dict(help="the database of the published tables"),
+    "--table": dict(help="the event table's folder"),
+    "--index": dict(help="the post index's folder"),
+    "--max-rows": dict(type=int, default=1_000_000, help="the most rows in a file"),
+    "--target": dict(default=None, help="a lasting folder for what the query stores"),
     "--to": dict(help="the folder for the job's files; earlier ones are replaced"),
     "--export": dict(nargs=2, metavar=("SERIES", "REGIONS"), help="one market's two CSV files"),
     "--keywords": dict(nargs="+", default=schemas.KEYWORDS, help="the keyword columns"),
@@ -155,19 +200,24 @@ _ARGUMENTS = {
 }
 
 # Options without a default are required; of those joined by '|', exactly one is.
-_COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame], str] = {
+_COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     _ingest_day: "day --drops|--data --raw-zone",
     _ingest_range: "start days --drops|--data --raw-zone",
     _split_by_day: "--data --to",
     _build_warehouse: "start days --drops|--data --raw-zone --warehouse",
     _extend_warehouse: "start days --raw-zone --warehouse",
-    _run_reports: "first last --warehouse --to",
+    _publish_warehouse: "--warehouse --database",
+    _run_reports: "first last --warehouse|--database --to",
+    _append_load: "load --parquet --table",
+    _erase_dormant_users: "day --raw-zone",
+    _compact_raw_zone: "--raw-zone --max-rows",
+    _search_posts: "phrases --index --limit",
     _land_trends: "first last --data --to --keywords --geo",
     _summarize_trends: "--data|--export --to --geo",
     _export_top_posts: "--data --to --communities --limit",
     _summarize_posts: "--data|--csv --to",
     _profile: "--csv|--parquet --id-column --chart",
-    _query: "name --data",
+    _query: "name --data --target",
 }
 
 
@@ -207,6 +257,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if args.output:
         result.write.parquet(args.output)
-    else:
+    elif result is not None:
         result.show(args.show, truncate=60)
     return 0

@@ -4,8 +4,8 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from itertools import chain
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,20 +13,23 @@ from crowdgauge import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_JOB_PACKAGES = (plans, streaming)
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """Return the functions that a module itself defines for others to call, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def named_queries() -> dict[str, Query]:
     """Return the public functions of the jobs' `queries` and `steps` modules, by name."""
     found = {}
-    packages = (pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}.") for jobs in _JOB_PACKAGES)
-    for listed in chain.from_iterable(packages):
-        if not listed.name.endswith((".queries", ".steps")):
-            continue
-        module = import_module(listed.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
+    for jobs in (plans, streaming):
+        for listed in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
+            if listed.name.endswith((".queries", ".steps")):
+                found |= public_functions(import_module(listed.name))
     return found
 
 

@@ -3,8 +3,9 @@
 import pytest
 
 from crowdgauge.cli import main
+from crowdgauge.plans.warehouse.star import Warehouse
 from tests.comparison import assert_rows
-from tests.drop_files import write_drops
+from tests.drop_files import log_line, write_day, write_drops
 
 
 @pytest.fixture
@@ -37,6 +38,68 @@ def test_from_drop_folders_to_reports(run, tmp_path):
     )
 
 
+def test_extending_keeps_whatever_the_raw_zone_lacks(spark, run, tmp_path):
+    warehouse, later = f"--warehouse {tmp_path}/star", tmp_path / "later"
+    drops = write_drops(tmp_path / "drops")
+    run(f"build-warehouse 2024-03-01 4 --drops {drops} --raw-zone {tmp_path}/raw {warehouse}")
+    write_day(later, "2024-03-01", [log_line(9, "2024-03-01")])
+    write_day(later, "2024-03-04", [])
+    run(f"ingest-range 2024-03-01 4 --drops {later} --raw-zone {tmp_path}/other")
+    run(f"extend-warehouse 2024-03-01 4 --raw-zone {tmp_path}/other {warehouse}")
+    star = Warehouse(spark, f"{tmp_path}/star").open()
+    assert_rows(star.fact.read().selectExpr("day(log_date)", "user_id"), [(1, 9), (2, 3)])
+    assert star.content.read().count() == 1
+
+
+def test_reports_from_published_tables_are_printed_in_order(run, tmp_path, capsys):
+    folders = f"--raw-zone {tmp_path}/raw --warehouse {tmp_path}/star"
+    run(f"build-warehouse 2024-03-01 4 --drops {write_drops(tmp_path / 'drops')} {folders}")
+    assert run(f"publish-warehouse --warehouse {tmp_path}/star --database printed").count() == 19
+    line = f"run-reports 2024-03-01 2024-03-28 --database printed --to {tmp_path}/reports"
+    assert main(line.split()) == 0
+    peaks = capsys.readouterr().out.split("peak_hours")[1].splitlines()[4:7]
+    assert [line.replace(" ", "")[:13] for line in peaks] == [
+        f"|{position}|2024-03-0{day}" for position, day in enumerate((1, 2, 4), 1)
+    ]
+
+
+def test_upkeep_commands(run, tmp_path):
+    zone = f"--raw-zone {tmp_path}/raw"
+    run(f"ingest-range 2024-03-01 4 --drops {write_drops(tmp_path / 'drops')} {zone}")
+    assert run(f"append-load 1 --parquet {tmp_path}/raw/logs --table {tmp_path}/all").count() == 3
+    assert run(f"compact-raw-zone {zone} --max-rows 1").where("files_after = 2").count() == 1
+    assert run(f"erase-dormant-users 2024-03-02 {zone}").where("rewritten").count() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "quarantine_log_lines",
+        "dedupe_events",
+        "content_history",
+        "merge_content_snapshot",
+        "approx_active_users",
+    ],
+)
+def test_what_a_query_stores_can_be_kept(run, awkward_dir, tmp_path, name):
+    run(f"query {name} --data {awkward_dir} --target {tmp_path}")
+    assert any(tmp_path.rglob("*.parquet"))
+
+
+def test_the_table_sink_appends(run, awkward_dir, tmp_path):
+    line = f"query parquet_table_sink --data {awkward_dir} --target {tmp_path}"
+    once = run(line).collect()
+    assert_rows(run(line), map(tuple, once * 2))
+
+
+def test_a_stored_index_answers_later_searches(run, small_dir, tmp_path):
+    best = run(f"query search_posts --data {small_dir} --target {tmp_path}")
+    found = run(f"search-posts JOB,remote --index {tmp_path} --limit 3").drop("keyword")
+    expected = best.where("keyword = 'remote job' AND position <= 3").drop("keyword").collect()
+    assert len(expected) == 3
+    assert_rows(found, map(tuple, expected))
+
+
 def test_downloaded_exports_are_summarised(run, tmp_path):
     series, regions = tmp_path / "series.csv", tmp_path / "regions.csv"
     series.write_text("date,home office,isPartial\n2024-01-07,10,False\n2024-01-14,15,True\n")
