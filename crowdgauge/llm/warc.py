@@ -10,8 +10,9 @@ attempt only. A lost executor can so leave a file behind, but never one that the
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -104,11 +105,11 @@ class Archive:
         index = self.index()
         selected = index if condition is None else index.where(condition)
         revisited = selected.where(F.col("record_type") == REVISIT).select("digest").distinct()
+        responses = index.where(F.col("record_type") == RESPONSE).select("digest", *Place._fields)
         sources = materialize(
-            index.where(F.col("record_type") == RESPONSE)
+            lookup_join(responses, revisited, ["digest"], "left_semi")
             .groupBy("digest")
             .agg(F.min(F.struct(*Place._fields)).alias("source"))
-            .join(revisited, "digest", "left_semi")
         )
         total = selected.agg(F.sum(F.col("length") + F.col("payload_bytes"))).first()[0] or 0
         readers = max(self._spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
@@ -126,13 +127,13 @@ def _write_file(
     folder: str, captured_at: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
     """Write one partition as one file and yield its index rows."""
-    batch = next(batches, None)
-    if batch is None:
+    first = next(batches, None)
+    if first is None:
         return
     file_system, root = FileSystem.from_uri(folder)
     name = f"{uuid.uuid4().hex}.warc.gz"
     with file_system.open_output_stream(f"{root}/{name}", compression=None) as out:
-        while batch is not None:
+        for batch in chain([first], batches):
             sizes = pc.binary_length(batch["payload"]).to_numpy()
             for rows in tasks.slices(sizes, _FETCH_BYTES):
                 records = [_as_record(row) for row in batch[rows].to_pylist()]
@@ -147,11 +148,11 @@ def _write_file(
                     "length": lengths,
                     "payload_bytes": sizes[rows],
                 }
-            batch = next(batches, None)
 
 
 def _as_record(row: dict) -> Record:
-    return Record(**row if row["refers_to"] is None else row | {"payload": b""})
+    record = Record(**row)
+    return record if record.record_type == RESPONSE else replace(record, payload=b"")
 
 
 def coalesce(places: Iterable[Place], max_gap: int, max_bytes: int) -> Iterator[list[Place]]:
