@@ -1,7 +1,8 @@
 """Lexing the assignments that source code and configuration files have in common.
 
-    name = "text"      name: text        "name": "text"      name := "text"     name => 'text'
-    name: str = "text" table["name"] = … --name=text         #define NAME "text"  <name>text</name>
+    name = "text"     name := "text"        name: text        table["name"] = "text"
+    name => 'text'    name: str = "text"    "name": "text"    #define NAME "text"
+    --name=text       <name>text</name>
 
 A value is a chain of strings, bare words and earlier names, joined by `+`, `.`, `..` or `||`.
 No language is assumed, so a snippet in the middle of prose is read like a whole file.

@@ -174,7 +174,7 @@ def _confirmed_links(
 
 
 def _verify(members: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
-    """Give each text of a block the smallest id of its group there, and say if that is the hub's."""
+    """Give each text of a block the smallest id of its group there, and mark the hub's group."""
 
     def link(block: pa.RecordBatch) -> tasks.Columns:
         shingles = Shingles(block["text"], similarity.width)

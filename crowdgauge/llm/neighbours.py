@@ -101,7 +101,7 @@ class CurveIndex:
         return max(needed or 0, k, _MIN_WINDOW)
 
     def search(self, k: int, window: int) -> DataFrame:
-        """Return (query_id, rank, vec_id, score): the `k` best within `window` places of a query."""
+        """Return (query_id, rank, vec_id, score): each query's `k` best within `window`."""
         reach = F.when(F.col("asked"), window).otherwise(0)
         first, last = (F.floor((F.col("place") + shift) / _STRETCH) for shift in (-reach, reach))
         visits = self.places.join(self.points.select("point", "asked", "embedding"), "point")
@@ -113,7 +113,7 @@ class CurveIndex:
     def _as_rows(self, matches: DataFrame, k: int) -> DataFrame:
         """Turn points back into rows. Only the k + 1 smallest ids of a point can be returned."""
         numbers = self.points.select("key", "point")
-        ids = top_k_per_group(self.rows.select("key", "vec_id").distinct(), ["key"], ["vec_id"], k + 1)
+        ids = top_k_per_group(self.rows.drop("asked").distinct(), ["key"], ["vec_id"], k + 1)
         ids = materialize(ids.join(numbers, "key").select(F.col("point").alias("other"), "vec_id"))
         answers = lookup_join(materialize(matches), ids, ["other"]).join(numbers, "point")
         asked = self.rows.where("asked").select("key", F.col("vec_id").alias("query_id")).distinct()

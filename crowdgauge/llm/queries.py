@@ -47,7 +47,8 @@ def warc_round_trip(spark: SparkSession, sf_dir: str, target: str | None = None)
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its rule statistics, and say whether rules and forest keep it."""
-    verdicts = quality.assess_quality(_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels")
+    verdicts = quality.assess_quality(_documents(spark, sf_dir), labels)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 

@@ -48,8 +48,12 @@ def rule_counts(text):
 
 def pattern_spans(text):
     """Return (kind, start, end) for the fixed secret patterns, in order."""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    name, value = "(password|passwd|secret|token|api_?key)", "([A-Za-z0-9+/_.=-]+)"
+    kinds = [
+        ("assign", f"""(?ai){name}["']? *[:=] *["']?{value}""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, length in kinds
