@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 from crowdgauge.llm import tasks
 from crowdgauge.llm.abuse_grammar import WORD_TOKEN, Grammar
 from crowdgauge.llm.labels import labelled
+from crowdgauge.llm.minhash import CirculantMinHash, Shingles
 from crowdgauge.llm.words import Words, first_appearances, number_values
-from crowdgauge.sources.scratch import temporary_tables
+from crowdgauge.operators.joins import lookup_join
+from crowdgauge.sources.scratch import Cut, temporary_tables
 
 # Intercept and slope without labels: a lone insult scores 0.6, one aimed at the reader 0.8.
 _PRIOR_CURVE = (-3.0, 4.5)
 _PRIOR_PRECISION = 0.05
 _MAX_NEWTON_STEPS = 100
 
-# A new insult must be seen in this many contexts, and this many times more than in clean texts.
-_MIN_CONTEXTS = 8
-_MIN_ODDS = 4
+# A new insult needs this many independent toxic uses, and more for each clean text that has it.
+_MIN_USES = 5
+_USES_PER_CLEAN_TEXT = 4
+_MAX_NEW_INSULTS = 100_000
+# Bands that even loosely edited copies of a text nearly always share.
+_COPY_HASHING = CirculantMinHash(bands=20, rows_per_band=3)
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class ToxicityModel:
         with temporary_tables(docs.sparkSession) as cut:
             grammar = Grammar()
             matched = cut(_with_clauses(examples, grammar))
-            if insults := _missing_insults(matched):
+            if insults := _missing_insults(matched, cut):
                 grammar = Grammar(insults)
                 matched = _with_clauses(matched, grammar)
             return cls(grammar, _fit_curve(matched))
@@ -73,32 +78,55 @@ def _severity() -> Column:
     return F.tanh(worst * (1 + F.log1p(others) / 4))
 
 
-def _missing_insults(matched: DataFrame) -> list[str]:
+def _missing_insults(matched: DataFrame, cut: Cut) -> list[str]:
     """Find the words that set the toxic examples without a match apart from the clean ones.
 
-    A toxic use counts once per pair of following words, so that copies of one text teach
-    nothing. A word needs a hundred-thousandth of all such uses, which bounds the list.
+    Near copies of a text count once, and so do uses with the same following words, so that spam
+    does not teach its innocent words. A word needs a set share of all uses, which bounds the list.
     """
     unmatched = matched.where(F.size("clauses") == 0).withColumn("text", tasks.text_or_empty())
-    toxic, clean = (unmatched.where(F.col("label") == label).select("text") for label in (1, 0))
-    contexts = tasks.map_texts(toxic, _first_contexts, "word string, context bigint")
-    toxic_uses = contexts.groupBy("word").agg(F.count_distinct("context").alias("toxic"))
+    toxic, clean = (unmatched.where(F.col("label") == label) for label in (1, 0))
+    # Absence from clean texts proves nothing unless they outnumber the toxic ones.
+    if not 0 < (unmatched.agg(F.avg("label")).first()[0] or 0) <= 1 / 3:
+        return []
+    witnesses = _without_near_copies(toxic.select("doc_id", "text"), cut)
+    toxic_uses = cut(
+        tasks.map_texts(witnesses, _first_contexts, "word string, context bigint")
+        .groupBy("word")
+        .agg(F.count_distinct("context").alias("toxic"))
+    )
     clean_uses = (
-        tasks.map_texts(clean, _texts_per_word, "word string, texts bigint")
+        tasks.map_texts(clean.select("text"), _texts_per_word, "word string, texts bigint")
         .groupBy("word")
         .agg(F.sum("texts").alias("clean"))
     )
-    floor = F.greatest(F.lit(_MIN_CONTEXTS), toxic_uses.agg(F.sum("toxic")).scalar() / 100_000)
+    floor = F.greatest(F.lit(_MIN_USES), toxic_uses.agg(F.sum("toxic")).scalar() / _MAX_NEW_INSULTS)
     telling = (
-        toxic_uses.where(F.col("toxic") >= floor)
+        toxic_uses.where(F.col("toxic") >= _MIN_USES)
         .join(clean_uses, "word", "left")
-        .where(F.col("toxic") >= _MIN_ODDS * F.zeroifnull("clean"))
-        # Absence from clean texts proves nothing unless they outnumber the toxic ones.
-        .where(clean.agg(F.count("*")).scalar() >= 2 * toxic.agg(F.count("*")).scalar())
+        .where(F.col("toxic") >= floor + _USES_PER_CLEAN_TEXT * F.zeroifnull("clean"))
     )
     return sorted(row.word for row in telling.collect())
 
 
+def _without_near_copies(docs: DataFrame, cut: Cut) -> DataFrame:
+    """Keep the documents that have the smallest id in each of their MinHash bands."""
+
+    def bands(batch: pa.RecordBatch) -> tasks.Columns:
+        keys = _COPY_HASHING.band_keys(Shingles(batch["text"], 3).hashed_sets())
+        return {"doc_id": batch["doc_id"].to_numpy().repeat(keys.shape[1]), "band": keys.ravel()}
+
+    leaders = (
+        tasks.map_texts(docs, bands, "doc_id bigint, band bigint")
+        .groupBy("band")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") >= _COPY_HASHING.bands)
+    )
+    return lookup_join(docs, cut(leaders), ["doc_id"], "left_semi")
+
+
 def _first_uses(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     """Split texts as the grammar does, and mark each word's first use in its text."""
     tokens = (WORD_TOKEN.findall(text.lower()) for text in batch["text"].to_pylist())

@@ -86,7 +86,7 @@ def test_held_out_labels_do_not_inform_a_score(spark, tmp_path):
 
 def test_an_unknown_insult_is_learned_but_not_the_words_of_copies(spark):
     toxic = [f"{prose(number, 30)} Zorblat {prose(-number, 5)}" for number in range(12)]
-    toxic += ["quibble frond and then some"] * 20
+    toxic += [f"{prose(50, 60)} quibble {number} frond" for number in range(20)]
     texts = toxic + [prose(number, 40) for number in range(100, 300)]
     labels = table(spark, [(n, 1, int(n < len(toxic))) for n in range(len(texts))], LABEL)
     model = ToxicityModel.fit(documents(spark, list(enumerate(texts)), "label", "toxic"), labels)
