@@ -137,4 +137,5 @@ def _refresh_catalogue(drops: Drops, zone: RawZone) -> None:
 
 
 def _delivery_table(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    return literal_table(spark, deliveries, "log_date date, delivery int, files bigint")
+    rows = ((delivery.day, delivery.number, delivery.files) for delivery in deliveries)
+    return literal_table(spark, rows, "log_date date, delivery int, files bigint")

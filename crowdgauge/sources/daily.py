@@ -21,11 +21,13 @@ def lies_by_day(rows: DataFrame, day: str = "log_date") -> bool:
     enough of them to keep the cores busy. Only the column `day` is read to find out.
     """
     pieces = rows.select(F.spark_partition_id().alias("task"), day).distinct()
-    file_count, tasks, days = pieces.agg(
-        F.count("*"), F.count_distinct("task"), F.count_distinct(day)
-    ).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return tasks >= 0.75 * cores and file_count <= 2 * (tasks + days)
+    counts = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(day)).first()
+    return needs_no_shuffle(rows.sparkSession, *counts)
+
+
+def needs_no_shuffle(spark: SparkSession, pieces: int, tasks: int, days: int) -> bool:
+    """Judge a layout for `lies_by_day`; `pieces` counts the pairs of a task and a day it sees."""
+    return tasks >= 0.75 * spark.sparkContext.defaultParallelism and pieces <= 2 * (tasks + days)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from crowdgauge.functions.dates import date_status
 from crowdgauge.functions.parsing import read_as
 from crowdgauge.sources import files
 from crowdgauge.sources.csv_files import QUOTING
-from crowdgauge.sources.daily import lies_by_day
+from crowdgauge.sources.daily import needs_no_shuffle
 from crowdgauge.sources.tables import empty_table, read_table
 
 # Players do not quote their fields, so every comma separates and a quote is ordinary text.
@@ -35,11 +35,16 @@ class MissingDelivery(FileNotFoundError):
 
 
 class Delivery(NamedTuple):
-    """The files that currently stand for one day. A higher `number` replaces a lower one."""
+    """The files that currently stand for one day. A higher `number` replaces a lower one.
+
+    In a line table, `pieces` of the scan's `tasks` hold some of its lines.
+    """
 
     day: str
     number: int
     files: int
+    pieces: int = 0
+    tasks: range = range(0)
 
 
 class Drops(Protocol):
@@ -123,20 +128,31 @@ class LineDrops:
         """
         folder = F.col("folder")
         wanted = date_status(folder) == "ok" if days is None else folder.isin(list(days))
+        found = *map(F.count_distinct, ["file_name", "task"]), F.min("task"), F.max("task")
         newest = (
             self.log_lines.where(wanted)
+            .select("folder", "delivery", "file_name", F.spark_partition_id().alias("task"))
+            .distinct()
             .groupBy("folder", "delivery")
-            .agg(F.count_distinct("file_name").alias("files"))
+            .agg(F.struct("delivery", *found).alias("found"))
             .groupBy("folder")
-            .agg(F.max("delivery"), F.max_by("files", "delivery"))
+            .agg(F.max("found"))
         )
-        return sorted(Delivery(*row) for row in newest.collect())
+        return [
+            Delivery(day, number, file_count, pieces, range(first, last + 1))
+            for day, (number, file_count, pieces, first, last) in sorted(newest.collect())
+        ]
 
     def lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """Return the lines of the deliveries, headers included, brought together by day."""
         numbers = {delivery.day: delivery.number for delivery in deliveries}
         lines = self.log_lines.where(of_deliveries(numbers))
-        return lines if lies_by_day(lines, "folder") else lines.hint("rebalance", "folder")
+        pieces = sum(delivery.pieces for delivery in deliveries)
+        first = min((delivery.tasks.start for delivery in deliveries), default=0)
+        stop = max((delivery.tasks.stop for delivery in deliveries), default=0)
+        if needs_no_shuffle(self.spark, pieces, min(pieces, stop - first), len(deliveries)):
+            return lines
+        return lines.hint("rebalance", "folder")
 
     def events(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """Return the events of the deliveries; log_date is the delivery's day."""

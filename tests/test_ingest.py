@@ -143,7 +143,7 @@ def test_only_visible_csv_files_directly_in_a_day_folder_count(spark, tmp_path):
     for name in ("notes.txt", "_hidden.csv", ".hidden.csv"):
         (root / day / name).write_text("header\n99")
     drops = FolderDrops(spark, str(root))
-    assert drops.deliveries([day]) == [(day, 1, 1)]
+    assert [delivery.files for delivery in drops.deliveries([day])] == [1]
     assert_rows(drops.events(drops.deliveries([day])).select("user_id"), [(0,)])
 
 
