@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crowdgauge.llm import tasks
 from crowdgauge.llm.words import Words, covered, first_appearances, number_values, scramble
 from crowdgauge.operators.joins import add_lookup_columns, lookup_join
-from crowdgauge.sources.scratch import materialize, temporary_tables
+from crowdgauge.sources.scratch import materialize, releasing_shuffles, temporary_tables
 
 Entries = dict[str, np.ndarray]
 
@@ -67,8 +67,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(_MIN_BUCKETS, size // _TEXT_BYTES_PER_BUCKET)
-    with temporary_tables(docs.sparkSession) as cut:
-        anchored = lookup_join(texts, cut(_anchors(texts, block, buckets)), ["doc_id"])
+    with temporary_tables(docs.sparkSession) as cut, releasing_shuffles(docs.sparkSession):
+        # The anchors grow with the repeated text, so they are joined by shuffle at every size.
+        anchored = lookup_join(texts, cut(_anchors(texts, block, buckets)), ["doc_id"], fits=False)
         repeated = materialize(_repeated_windows(anchored, window, block, buckets))
 
     version, starts = tasks.private_name(), tasks.private_name()
