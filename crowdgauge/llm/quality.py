@@ -113,8 +113,11 @@ class QualityModel:
         The forest is grown on at most `sample_rows` of them, chosen by hash, and sees no label.
         The threshold is the one that misjudges the fewest of all the examples.
         """
+        # Thinning first keeps each of many tasks from sending a whole sample of its own.
+        one_in = max(1, examples.count() // (2 * sample_rows))
         drawn = (
             examples.select(F.xxhash64(F.lit(seed), "doc_id").alias("lot"), _features().alias("x"))
+            .where(F.col("lot") % one_in == 0)
             .orderBy("lot", "x")
             .limit(sample_rows)
             .collect()
