@@ -28,6 +28,7 @@ from crowdgauge.sources.scratch import materialize
 
 _MATCHES = "point bigint, other bigint, score double"
 _STRETCH = 2048
+_QUERIES_PER_LANE = 16_384
 _MIN_WINDOW = 16
 _ROWS_PER_STEP = 512
 
@@ -105,9 +106,9 @@ class CurveIndex:
         reach = F.when(F.col("asked"), window).otherwise(0)
         first, last = (F.floor((F.col("place") + shift) / _STRETCH) for shift in (-reach, reach))
         visits = self.places.join(self.points.select("point", "asked", "embedding"), "point")
-        visits = visits.withColumn("stretch", F.explode(F.sequence(first, last)))
+        visits = _in_lanes(visits.withColumn("stretch", F.explode(F.sequence(first, last))), window)
         compare = partial(_compare_in_stretch, self.dimensions, k, window)
-        found = tasks.map_groups(visits, ["curve", "stretch"], compare, _MATCHES)
+        found = tasks.map_groups(visits, ["curve", "stretch", "lane"], compare, _MATCHES)
         return self._as_rows(_best(found, "point", "other", k + 1), k)
 
     def _as_rows(self, matches: DataFrame, k: int) -> DataFrame:
@@ -141,6 +142,16 @@ def nearest_neighbours(
     return index.search(k, index.window_for(k, recall))
 
 
+def _in_lanes(visits: DataFrame, window: int) -> DataFrame:
+    """Share the queries that reach a stretch among lanes, each with all of the stretch's points."""
+    lanes = 1 + 2 * window // _QUERIES_PER_LANE
+    own_lane = F.col("place") % lanes
+    is_at_home = F.floor(F.col("place") / _STRETCH) == F.col("stretch")
+    wanted = F.when(is_at_home, F.sequence(F.lit(0), F.lit(lanes - 1))).otherwise(F.array(own_lane))
+    laned = visits.withColumn("lane", F.explode(wanted))
+    return laned.withColumn("asked", F.col("asked") & (F.col("lane") == own_lane))
+
+
 def _best(matches: DataFrame, query: str, candidate: str, k: int) -> DataFrame:
     distinct = matches.groupBy(query, candidate).agg(F.max("score").alias("score"))
     return top_k_per_group(distinct, [query], [F.desc("score"), candidate], k)

@@ -49,6 +49,13 @@ def test_vectors_with_structure_need_only_narrow_windows(spark):
     assert recall(index.search(5, window), list(range(6000)), vectors) >= 0.9
 
 
+def test_a_window_over_everything_is_split_into_lanes_and_exact(spark):
+    vectors = np.random.default_rng(4).normal(size=(2500, 16)).tolist()
+    rows = table(spark, list(enumerate(vectors)), VECTOR)
+    index = CurveIndex.build(rows, F.col("vec_id") % 50 == 0, curves=1)
+    assert recall(index.search(5, window=20_000), list(range(2500)), vectors) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300]), (4, [-3.0, 4.0])]
