@@ -22,13 +22,24 @@ from crowdgauge.sources.scratch import scratch_path
 Columns = dict[str, object]
 
 _SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES
 _PACKAGE = Path(__file__).parents[1]
 
 _supplied_applications: set[str] = set()
 _supply_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors and, unless the caller has chosen, ask for small batches.
+
+    A batch is held several times over outside the JVM's heap, where Spark does not account for it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came to them as a zip already."""
     with _supply_lock:
         application = spark.sparkContext.applicationId
@@ -85,7 +96,7 @@ def add_columns(
     `compute` takes one Arrow array per input, sliced by the size of the first, and returns the
     new values by name. Only the inputs travel to Python; the other columns stay in the JVM.
     """
-    ship_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     schema, build = StructType.fromDDL(columns), _batch_builder(columns)
 
     @F.arrow_udf(schema)
@@ -94,6 +105,7 @@ def add_columns(
             arrays = batch.flatten()
             for rows in _slices_of(arrays[0]):
                 yield build(compute(*(array[rows] for array in arrays))).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
     result = private_name()
@@ -106,13 +118,14 @@ def map_texts(
     df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], columns: str
 ) -> DataFrame:
     """Turn each slice of a table with a `text` column into any number of rows."""
-    ship_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     build = _batch_builder(columns)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _slices_of(batch["text"]):
                 yield build(compute(batch[rows]))
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(mapped, columns)
 
@@ -121,7 +134,7 @@ def map_partitions(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], columns: str
 ) -> DataFrame:
     """Stream each partition through `compute`, which may keep bounded state between batches."""
-    ship_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     build = _batch_builder(columns)
     return df.mapInArrow(lambda batches: map(build, compute(batches)), columns)
 
@@ -130,7 +143,7 @@ def map_groups(
     df: DataFrame, keys: list[str], compute: Callable[[pa.RecordBatch], Columns], columns: str
 ) -> DataFrame:
     """Turn each group into any number of rows. The caller's keys must bound a group's size."""
-    ship_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     build = _batch_builder(columns)
 
     def mapped(group: pa.Table) -> pa.Table:
