@@ -153,3 +153,19 @@ def test_publishing_never_takes_over_another_table(spark, warehouse):
     with pytest.raises(FileExistsError):
         publish.publish(warehouse, "taken")
     assert spark.table("taken.dim_region").count() == 3
+
+
+def test_published_columns_are_described_with_exact_counts(spark, warehouse):
+    events = logs(spark, event(), event(), event(user_id=None), event(device=None))
+    warehouse.rebuild(events, items(spark))
+    publish.publish(warehouse, "counted")
+    found = publish.describe_published(spark, "counted")
+    assert_rows(
+        found.where("column_name IN ('user_id', 'log_date', 'device', 'length')"),
+        [
+            ("fact_logs", "user_id", 1, "bigint", False, 3, 2, 1),
+            ("fact_logs", "log_date", 8, "date", True, 3, 3, 1),
+            ("dim_device", "device", 2, "string", False, 2, 1, 1),
+            ("dim_content", "length", 4, "int", False, 0, 0, 0),
+        ],
+    )
