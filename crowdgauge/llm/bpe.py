@@ -7,9 +7,10 @@ place is left at most once per token that starts there. Bytes are handled as Lat
 because the automaton works on text. Encoding and decoding shuffle nothing.
 """
 
+import sys
 from array import array
-from collections.abc import Callable, Hashable, Mapping
-from functools import cached_property
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -27,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MEMO_ENTRIES = 340_000
 _MAX_MEMO_PIECE = 32
 _NO_MERGE = 2**31
+# A code point that Unicode will never assign.
+_SYMBOL = "\uffff"
 
 
 class _Memo(dict):
@@ -45,17 +48,50 @@ class _Memo(dict):
         return value
 
 
+@cache
+def _newest_characters() -> str:
+    """Return the letters and numbers of `regex` that Arrow's older Unicode tables do not have."""
+    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
+    return "".join(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+
+
+class _Splitter:
+    """Splits texts by a pattern, taking the newest letters and numbers for symbols.
+
+    `regex` adopts each Unicode version long before the common tokenizers do. To those, its new
+    letters are unassigned, and a model must get the tokens that they would give it.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern, self._newest = regex.compile(pattern), _newest_characters()
+
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Yield the pieces of each text."""
+        has_newest = pc.match_substring_regex(texts, f"[{self._newest}{_SYMBOL}]")
+        for text, is_special in zip(texts.to_pylist(), has_newest.to_pylist()):
+            yield self._split_as_symbols(text) if is_special else self._pattern.findall(text)
+
+    @cached_property
+    def _to_symbols(self) -> dict[int, str]:
+        return dict.fromkeys(map(ord, self._newest), _SYMBOL)
+
+    def _split_as_symbols(self, text: str) -> list[str]:
+        matches = self._pattern.finditer(text.translate(self._to_symbols))
+        return [text[match.start() : match.end()] for match in matches]
+
+
 class Codec:
     """Encodes and decodes Arrow arrays. Its tables are built on first use, once per process."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._splitter = regex.compile(pattern)
+        self._splitter = _Splitter(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the token ids of each text."""
-        encode_piece, split = self._pieces.__getitem__, self._splitter.findall
-        packed = [b"".join(map(encode_piece, split(text))) for text in texts.to_pylist()]
+        encode_piece = self._pieces.__getitem__
+        packed = [b"".join(map(encode_piece, pieces)) for pieces in self._splitter.split(texts)]
         ids = np.frombuffer(b"".join(packed), np.intc)
         return tasks.list_array(np.array([len(row) // ids.itemsize for row in packed]), ids)
 

@@ -31,6 +31,15 @@ def test_any_text_is_encoded_as_merging_would_and_comes_back(encoders, text):
     assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_code_point_is_split_as_the_merging_encoder_splits_it(encoders):
+    codec, merge = encoders
+    # An apostrophe joins a symbol before it, but starts a contraction after a letter or number.
+    probes = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 1000]) for start in range(0, len(probes), 1000)]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids in zip(texts, found) if ids != merge(text)] == []
+
+
 @pytest.mark.parametrize("unit", ["a", "=", "-", "0", "ha", "ÃÂ", " ", "\n"])
 def test_long_runs_that_force_backtracking(encoders, unit):
     codec, merge = encoders
