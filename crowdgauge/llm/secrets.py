@@ -51,15 +51,22 @@ _CHARACTER_CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.
 _NOT_IN_PROSE = frozenset(_CHARACTER_CLASSES[2:])
 _MIN_LENGTH, _AMPLE_LENGTH = 6, 16
 
-_SPAN_TYPE = "struct<kind: string, start: bigint, end: bigint, name: string, score: double>"
+_SPAN_TYPE = (
+    "struct<kind: string, start: bigint, end: bigint, secret_start: bigint, name: string, "
+    "score: double>"
+)
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, the end excluded, and the name that gave it away."""
+    """A finding's place in code points, the end excluded, and the name that gave it away.
+
+    The secret itself runs from `secret_start`; in an `assign` match, a keyword comes before it.
+    """
 
     kind: str
     start: int
     end: int
+    secret_start: int
     name: str | None = None
     score: float = 1.0
 
@@ -123,7 +130,8 @@ def _assigned_secrets(text: str, min_score: float) -> Iterator[Span]:
             verdicts[place] = max(verdicts[place], (score, name))
         kind = "literal" if name == assignment.name else "propagated"
         for literal in assignment.literals:
-            yield Span(kind, literal.start, literal.start + len(literal.text), name, score)
+            end = literal.start + len(literal.text)
+            yield Span(kind, literal.start, end, literal.start, name, score)
 
 
 def scan(text: str, min_score: float = 0.5) -> list[Span]:
@@ -134,7 +142,7 @@ def scan(text: str, min_score: float = 0.5) -> list[Span]:
     other names; these are added where no pattern has found exactly the same place.
     """
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), match.start(1))
         for kind, (pattern, min_length) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= min_length
@@ -151,7 +159,7 @@ def _suspects(texts: pa.Array) -> list[str]:
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add `secrets`, the spans (kind, start, end, name, score) that `scan` finds in `text`.
+    """Add `secrets`: what `scan` finds in `text`, as structs with the fields of `Span`.
 
     Null and empty texts have none, and long texts are scanned whole. Every row is kept as it
     is, also a repeated one or one with nulls; an earlier `secrets` column is replaced.
@@ -165,10 +173,10 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     pieces, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            pieces += [text[done : span.start], mask]
-        done = max(done, span.end)
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
     return "".join([*pieces, text[done:]])
 
 

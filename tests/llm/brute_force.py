@@ -55,7 +55,7 @@ def pattern_spans(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length

@@ -96,7 +96,7 @@ def test_pattern_spans_equal_their_definition(spark, tmp_path):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, brute_force.sha256(listed)))
     assert_rows(found.drop("spans"), expected)
-    assert found.where("doc_id = 100").first().spans == "assign:11:43,hex:11:43,access:49:65"
+    assert found.where("doc_id = 100").first().spans == "assign:2:43,hex:11:43,access:49:65"
 
 
 def test_redaction_leaves_no_secret_and_changes_nothing_else(spark):
