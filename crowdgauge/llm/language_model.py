@@ -26,7 +26,7 @@ from crowdgauge.sources.scratch import materialize
 _END = ""
 _SUMS = ("n_known", "log_counts", "score")
 _LATTICE_BYTES = 2**17
-_MAX_FREQUENT_WORD_BYTES = 32
+_BYTES_PER_FREQUENT_WORD = 32
 
 
 def score_documents(
@@ -69,9 +69,7 @@ def score_documents(
     draws = uses.sum() + train_texts + 1
     scored_words = materialize(_with_scores(words, trie, np.log(uses / draws)))
 
-    is_frequent = (F.col("seen") > all_tokens / frequent_words) & (
-        F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES
-    )
+    is_frequent = _is_frequent(all_tokens / frequent_words)
     n_tokens = F.col("n_words") + 1
     log_counts = F.col("log_counts") + math.log10(train_texts + 1)
     return _sum_over_words(texts, scored_words, is_frequent).select(
@@ -85,6 +83,15 @@ def score_documents(
     )
 
 
+def _is_frequent(min_uses: float) -> Column:
+    """Mark the words to broadcast. A long one, such as a common URL, needs uses by its length.
+
+    So the broadcast is bounded in bytes, and yet a long word is not left as a hot key.
+    """
+    room = F.ceil(F.octet_length("word") / _BYTES_PER_FREQUENT_WORD)
+    return F.col("seen") > min_uses * room
+
+
 def _count_tokens(batch: pa.RecordBatch) -> tasks.Columns:
     words = Words(pc.ascii_lower(batch["text"]))
     trained_on = batch["trained_on"].to_numpy(zero_copy_only=False)

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.llm import queries, vocabularies
+from crowdgauge.llm import language_model, queries, vocabularies
 from crowdgauge.llm.language_model import score_documents
 from crowdgauge.llm.lattice import Lattice, PieceTrie
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.tables import table
 
 PIECES = {bytes([byte]): 0.5 / 256 for byte in range(256)} | {
     piece.encode(): 0.1 for piece in (" a", "ab", " ab", "bab", "é")
@@ -70,6 +71,12 @@ def test_scores_equal_the_definition_wherever_words_are_looked_up(spark, frequen
     assert_rows(found.drop("trained_on"), [(*b, score(row[1])) for b, row in zip(base, rows)])
 
 
+def test_a_long_word_is_broadcast_once_its_uses_pay_for_its_bytes(spark):
+    rows = [("a", 10), ("b", 11), ("c" * 90, 30), ("d" * 90, 31)]
+    words = table(spark, rows, "word string, seen bigint")
+    assert_rows(words.where(language_model._is_frequent(10)), rows[1::2])
+
+
 def test_odd_rows_get_their_counts_and_finite_scores(spark, odd_dir):
     found = queries.lattice_scores(spark, odd_dir).where("score < 0 AND score > -1e9")
     base = brute_force.add_one_scores(odd_rows(), lambda i: not brute_force.in_fold(i, 2, 7))
