@@ -119,6 +119,15 @@ def similar_groups(
     return labels
 
 
+def distances_from(sets: list[np.ndarray], centre: int) -> np.ndarray:
+    """Return the Jaccard distance of each set of small numbers from the set at `centre`."""
+    sizes = np.array([len(members) for members in sets])
+    marks = np.zeros(max(members[-1] for members in sets) + 1, bool)
+    marks[sets[centre]] = True
+    common = _count_marked(marks, sets)
+    return 1 - common / (sizes + sizes[centre] - common)
+
+
 def _count_marked(marks: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     """Count the marked members of each set; none may be empty."""
     starts = np.cumsum([0, *map(len, sets[:-1])])

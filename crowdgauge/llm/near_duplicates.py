@@ -9,9 +9,12 @@ Pairs are never listed. Instead:
    most central text, the hub, so a huge group of near copies joins up in linear time.
 4. Texts that did not join the hub may still have a link across blocks. Unless too many of their
    shingles are provably theirs alone, they meet all other blocks in tiles of bounded size.
-5. The confirmed links, at most one per text and block, are closed into components.
+5. A second huge group would make those tiles quadratic. Jaccard distance is a metric, so texts far
+   from the hub have no link into its group; if they are many, they start again at step 3.
+6. The confirmed links, at most one per text and block, are closed into components.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,14 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm import tasks
-from crowdgauge.llm.minhash import CirculantMinHash, Shingles, similar_groups
+from crowdgauge.llm.minhash import CirculantMinHash, Shingles, distances_from, similar_groups
 from crowdgauge.llm.words import scramble
 from crowdgauge.operators.graphs import connected_components
 from crowdgauge.operators.joins import fits_broadcast, lookup_join
+from crowdgauge.operators.reshape import stack_tables
 from crowdgauge.sources.scratch import Cut, materialize, temporary_tables
 
 # What a text adds to a block besides its bytes. It bounds the number of texts in a block.
 _BYTES_PER_MEMBER = 1024
+# Distant texts get a hub of their own only if the last hub gathered this share of their size, so
+# that the number of passes is logarithmic.
+_MIN_HUB_SHARE = 1 / 32
+_ROUNDING_MARGIN = 1e-9
+_TEXT_FIELDS = ("member", "doc_id", "text")
 
 
 @dataclass(frozen=True)
@@ -69,9 +78,9 @@ def find_near_duplicates(
         copied = classes.where(F.col("copies") > 1).select("set_key", "root")
         copy_links = lookup_join(linkable.select("doc_id", "set_key"), copied, ["set_key"])
         members = cut(lookup_join(texts, _neighbourhoods(classes, cut), ["doc_id"]).distinct())
-        links = _confirmed_links(members, similarity, block_bytes, cut)
-        all_links = links.unionByName(copy_links.drop("set_key"))
-        components = connected_components(all_links.toDF("a", "b")).toDF("doc_id", "component")
+        found = [copy_links, *_confirmed_links(members, similarity, block_bytes, cut)]
+        links = stack_tables(part.select("doc_id", "root") for part in found)
+        components = connected_components(links.toDF("a", "b")).toDF("doc_id", "component")
     rows = sketches.select("doc_id", "n_shingles")
     return lookup_join(rows, components, ["doc_id"], "left").select(
         *rows.columns,
@@ -141,55 +150,101 @@ def _blocks_for(condition: Column, block_bytes: int) -> Column:
 
 def _confirmed_links(
     members: DataFrame, similarity: Similarity, block_bytes: int, cut: Cut
-) -> DataFrame:
-    """Return links (doc_id, root) that span the groups of near copies in each neighbourhood."""
+) -> Iterator[DataFrame]:
+    """Yield links (doc_id, root) that span the groups of near copies in each neighbourhood."""
     members = members.withColumn("member", F.xxhash64("owner", "doc_id", "text"))
-    fields = ["member", "doc_id", "text"]
-    large = cut(
-        members.groupBy("owner")
-        .agg(
-            _blocks_for(F.lit(True), block_bytes).alias("blocks"),
-            F.max_by(F.struct(*fields), F.struct("centrality", "member")).alias("hub"),
+    while True:
+        large = cut(_large_neighbourhoods(members, block_bytes))
+        sized = lookup_join(members, large.drop("hub"), ["owner"], "left")
+        in_blocks = cut(_verify(_blocks(sized, large), ["block"], similarity))
+        yield in_blocks
+        if large.isEmpty():
+            return
+
+        crowded = sized.where(F.isnotnull("blocks")).drop("blocks")
+        standing = in_blocks.groupBy("owner", "member").agg(
+            F.bool_or("at_hub").alias("at_hub"), F.min("distance").alias("distance")
         )
+        unsettled = cut(
+            crowded.join(_loners(crowded, similarity), ["owner", "member"], "left_anti")
+            .join(standing, ["owner", "member"])
+        )
+        reaches = cut(_reaches_worth_a_pass(unsettled, similarity, block_bytes))
+        is_distant = (F.col("distance") > F.col("reach")).eqNullSafe(True)
+        marked = lookup_join(unsettled, reaches, ["owner"], "left")
+        tiles = _tiles(marked, ~F.col("at_hub") & ~is_distant, block_bytes, cut)
+        yield _verify(tiles, ["left", "right"], similarity)
+        if reaches.isEmpty():
+            return
+        members = cut(marked.where(is_distant).select(members.columns))
+
+
+def _large_neighbourhoods(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Return (owner, blocks, hub) for the neighbourhoods that need more than one block."""
+    hub = F.max_by(F.struct(*_TEXT_FIELDS), F.struct("centrality", "member"))
+    return (
+        members.groupBy("owner")
+        .agg(_blocks_for(F.lit(True), block_bytes).alias("blocks"), hub.alias("hub"))
         .where(F.col("blocks") > 1)
     )
-    members = lookup_join(members, large.drop("hub"), ["owner"], "left")
-    own_block = F.pmod("member", F.coalesce("blocks", F.lit(1)))
+
+
+def _blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal each member to one `block` of its neighbourhood, and each hub to all of them."""
+    own_block = F.pmod("member", F.coalesce("blocks", F.lit(1))).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = members.select("owner", *fields, F.lit(False).alias("at_hub"), own_block.alias("block"))
-    hubs = large.select("owner", "hub.*", F.lit(True), every_block)
-    first_pass = cut(_verify(dealt.union(hubs), ["block"], similarity))
-    links = first_pass.select("doc_id", "root")
-    if large.isEmpty():
-        return links
-
-    crowded = members.where(F.isnotnull("blocks")).select("owner", *fields)
-    joined = first_pass.groupBy("owner", "member").agg(F.bool_or("at_hub").alias("at_hub"))
-    unsettled = cut(
-        crowded.join(_loners(crowded, similarity), ["owner", "member"], "left_anti")
-        .join(joined, ["owner", "member"])
-    )
-    across = _verify(_tiles(unsettled, block_bytes, cut), ["left", "right"], similarity)
-    return links.union(across.select("doc_id", "root"))
+    dealt = members.select("owner", *_TEXT_FIELDS, F.lit(False).alias("at_hub"), own_block)
+    return dealt.union(large.select("owner", "hub.*", F.lit(True), every_block))
 
 
 def _verify(members: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
-    """Give each text of a block the smallest id of its group there, and mark the hub's group."""
+    """Give each text of a block the smallest id of its group there, and mark the hub's group.
+
+    `distance` is a text's Jaccard distance from the hub, in a block that has just that one marked.
+    """
 
     def link(block: pa.RecordBatch) -> tasks.Columns:
         shingles = Shingles(block["text"], similarity.width)
         band_keys = similarity.hashing.band_keys(shingles.hashed_sets())
         at_hub, ids = block["at_hub"].to_numpy(zero_copy_only=False), block["doc_id"].to_numpy()
-        groups = similar_groups(shingles.exact_sets(), band_keys, at_hub, similarity.percent)
+        sets = shingles.exact_sets()
+        groups = similar_groups(sets, band_keys, at_hub, similarity.percent)
         roots = ids.copy()
         np.minimum.at(roots, groups, ids)
-        found = {"root": roots[groups], "at_hub": np.isin(groups, groups[at_hub])}
-        return {name: block[name] for name in ("owner", "member", "doc_id")} | found
-
-    columns = "owner bigint, member bigint, doc_id bigint, root bigint, at_hub boolean"
+        return {name: block[name] for name in ("owner", "member", "doc_id")} | {
+            "root": roots[groups],
+            "at_hub": np.isin(groups, groups[at_hub]),
+            "distance": distances_from(sets, at_hub.argmax()),
+        }
+
+    columns = (
+        "owner bigint, member bigint, doc_id bigint, root bigint, at_hub boolean, distance double"
+    )
     return tasks.map_groups(members, ["owner", *keys], link, columns)
 
 
+def _reaches_worth_a_pass(
+    members: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """Return (owner, reach) where several blocks of texts lie beyond the reach of the hub's group.
+
+    By the triangle inequality, a link leads at most one link's distance further from the hub.
+    """
+    one_link = 1 - similarity.percent / 100 + _ROUNDING_MARGIN
+    reach = (F.max("distance") + one_link).alias("reach")
+    gathered, distant = F.col("gathered"), F.col("distant")
+    return (
+        lookup_join(members, members.where("at_hub").groupBy("owner").agg(reach), ["owner"])
+        .groupBy("owner", "reach")
+        .agg(
+            _blocks_for(F.col("at_hub"), block_bytes).alias("gathered"),
+            _blocks_for(F.col("distance") > F.col("reach"), block_bytes).alias("distant"),
+        )
+        .where((F.least(gathered, distant) > 1) & (gathered >= _MIN_HUB_SHARE * distant))
+        .select("owner", "reach")
+    )
+
+
 def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the members with too many shingles that nobody else in the neighbourhood has."""
 
@@ -216,24 +271,25 @@ def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, block_bytes: int, cut: Cut) -> DataFrame:
+def _tiles(members: DataFrame, is_stray: Column, block_bytes: int, cut: Cut) -> DataFrame:
     """Copy members to tiles (left, right), so that every stray meets every other member.
 
-    Strays, the members outside the hub's group, fill the first blocks. Two blocks of the hub's
-    group have nothing to tell each other and form no tile.
+    The strays fill the first blocks. Two blocks of the other members form no tile.
     """
-    at_hub, strays, others = F.col("at_hub"), F.col("stray_blocks"), F.col("hub_blocks")
+    strays, others = F.col("stray_blocks"), F.col("other_blocks")
     layout = members.groupBy("owner").agg(
-        _blocks_for(~at_hub, block_bytes).alias("stray_blocks"),
-        _blocks_for(at_hub, block_bytes).alias("hub_blocks"),
+        _blocks_for(is_stray, block_bytes).alias("stray_blocks"),
+        _blocks_for(~is_stray, block_bytes).alias("other_blocks"),
     )
-    block = F.when(at_hub, strays + F.pmod("member", others)).otherwise(F.pmod("member", strays))
-    partners = F.when(at_hub, strays).otherwise(strays + others)
+    block = F.when(is_stray, F.pmod("member", strays)).otherwise(strays + F.pmod("member", others))
+    partners = F.when(is_stray, strays + others).otherwise(strays)
     return (
         lookup_join(members, cut(layout.where(strays > 0)), ["owner"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
-            *members.columns,
+            "owner",
+            *_TEXT_FIELDS,
+            "at_hub",
             F.least(block, "partner").alias("left"),
             F.greatest(block, "partner").alias("right"),
         )

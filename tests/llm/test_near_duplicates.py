@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from crowdgauge.llm import minhash, queries
+from crowdgauge.llm import minhash, near_duplicates, queries
 from crowdgauge.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from crowdgauge.llm.words import scramble
 from tests.comparison import assert_rows
@@ -62,6 +62,28 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(spark, no_broad
     assert_rows(found, brute_force.near_duplicate_groups(rows, 4))
 
 
+def test_several_large_groups_around_one_passage_are_not_paired_in_tiles(spark, monkeypatch):
+    rng = random.Random(3)
+    templates = [f"{prose(0, 140)} {prose(seed, 60)}" for seed in (1, 2, 3)]
+    texts = [edited(template, 1, rng) for template in templates for _ in range(150)]
+    texts += [edited(template, 12, rng) for template in templates]
+    texts += [edited(text, 1, rng) for text in texts[-3:]]
+    rows = list(zip(rng.sample(range(1000), len(texts)), texts))
+    make_tiles, tiled = near_duplicates._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    # Bands of one row put all the texts into one neighbourhood.
+    similarity = Similarity(width=4, hashing=minhash.CirculantMinHash(rows_per_band=1))
+    found = find_near_duplicates(documents(spark, rows), similarity, block_bytes=40_000)
+    assert_rows(found, brute_force.near_duplicate_groups(rows, 4))
+    assert len(tiled) == 3 and sum(tiled) < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     stays = [(1, text), (3, None), (4, ""), (None, text), (None, text), (5, prose(2, 200))]
