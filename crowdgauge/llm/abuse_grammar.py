@@ -9,9 +9,11 @@ that takes a single step per token. Weights multiply along the cascade and add u
 import re
 from collections.abc import Callable, Hashable, Iterable
 from enum import IntEnum, auto
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 from typing import NamedTuple
 
+import ahocorasick
+
 
 class Symbol(IntEnum):
     """The classes of tokens, then the two symbols that only transducers write."""
@@ -56,6 +58,9 @@ _WORD_LISTS = {
     Symbol.PAUSE: ", :",
     Symbol.STOP: ". ! ? ; but however",
 }
+_BUILT_IN = {"\n": Symbol.NEW_LINE} | {
+    word: symbol for symbol, words in _WORD_LISTS.items() for word in words.split()
+}
 
 WORD_TOKEN = re.compile(r"[^\W_]+(?:['’](?i:t|d|ll|re)\b)?")
 _TOKEN = re.compile(WORD_TOKEN.pattern + r'|["“”„«»,:.!?;\n]')
@@ -72,11 +77,15 @@ class Transducer(NamedTuple):
 
 
 class Clause(NamedTuple):
-    """An abusive clause: its place in code points, the end excluded, and its weight."""
+    """An abusive clause: its place in code points, the end excluded, and its weight.
+
+    It is `learned` if all its weight comes from insults that were added to the lexicon.
+    """
 
     start: int
     end: int
     weight: float
+    learned: bool
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -163,34 +172,56 @@ def composed_table() -> list[list[tuple[int, float]]]:
     return table
 
 
+@lru_cache(maxsize=1)
+def _stem_finder(stems: frozenset[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for stem in stems:
+        automaton.add_word(stem, len(stem))
+    automaton.make_automaton()
+    return automaton
+
+
 class Grammar:
-    """The composed transducers behind a lexicon, to which lower-case insults can be added."""
+    """The composed transducers behind a lexicon, to which lower-case insults can be added.
 
-    def __init__(self, more_insults: Iterable[str] = ()):
-        self.lexicon = dict.fromkeys(more_insults, Symbol.INSULT) | {
-            word: symbol for symbol, words in _WORD_LISTS.items() for word in words.split()
-        }
-        self.lexicon["\n"] = Symbol.NEW_LINE
+    An insult is added as a whole word, or as a stem that stands for all words that start with it.
+    Neither changes the meaning of a built-in word.
+    """
+
+    def __init__(self, more_insults: Iterable[str] = (), stems: Iterable[str] = ()):
+        self.lexicon = dict.fromkeys(more_insults, Symbol.INSULT) | _BUILT_IN
         self._attacks = {
             word for word, symbol in self.lexicon.items() if symbol in (Symbol.INSULT, Symbol.HARM)
         }
+        self.stems = frozenset(stems)
 
     def abusive_clauses(self, text: str) -> list[Clause]:
         """Return the clauses of a text in which the grammar finds abuse."""
         # The dotted capital I is the one letter whose lower case would move all later places.
         text = text.replace("İ", "i").replace("’", "'").lower()
-        if self._attacks.isdisjoint(WORD_TOKEN.findall(text)):
+        stemmed = self._stemmed_words(text)
+        if not stemmed and self._attacks.isdisjoint(WORD_TOKEN.findall(text)):
             return []
         table, clauses = composed_table(), []
-        state, start, total = 0, None, 0.0
+        state, start, total, learned = 0, None, 0.0, True
         for token in _TOKEN.finditer(text + "\n"):
-            symbol = self.lexicon.get(token[0], Symbol.WORD)
+            unlisted = Symbol.INSULT if token.start() in stemmed else Symbol.WORD
+            symbol = self.lexicon.get(token[0], unlisted)
             state, weight = table[state][symbol]
-            total += weight
+            if weight:
+                total += weight
+                learned = learned and token[0] not in _BUILT_IN
             if symbol in _CLAUSE_ENDS:
                 if total:
-                    clauses.append(Clause(start, token.start(), total))
-                start, total = None, 0.0
+                    clauses.append(Clause(start, token.start(), total, learned))
+                start, total, learned = None, 0.0, True
             elif start is None:
                 start = token.start()
         return clauses
+
+    def _stemmed_words(self, text: str) -> set[int]:
+        """Return the places of the words that start with a stem."""
+        if not self.stems:
+            return set()
+        starts = (last + 1 - length for last, length in _stem_finder(self.stems).iter(text))
+        return {start for start in starts if not text[start - 1 : start].isalnum()}

@@ -1,7 +1,10 @@
 """Toxicity scores from the clauses that the abuse grammar matches, calibrated on labels.
 
-Labels teach two things: insults that the lexicon lacks, and how likely a document of a given
-severity is toxic. Both are counted over all labelled rows. Scoring itself needs no shuffle.
+Labels teach two things: insults that the lexicon lacks, and how likely a document with given
+findings is toxic. Both are counted over all labelled rows. Scoring itself needs no shuffle.
+
+Built-in abuse counts by its worst clause, however long the text. A learned insult may also have
+a harmless sense, so the labels decide how thickly its clauses must lie in a text to count.
 """
 
 from dataclasses import dataclass, field
@@ -19,15 +22,23 @@ from crowdgauge.llm.words import Words, first_appearances, number_values
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.sources.scratch import Cut, temporary_tables
 
-# Intercept and slope without labels: a lone insult scores 0.6, one aimed at the reader 0.8.
-_PRIOR_CURVE = (-3.0, 4.5)
+# The intercept and each finding's slope without labels: a lone insult scores 0.6, and one aimed
+# at the reader 0.8.
+_PRIOR_CURVE = (-3.0, 4.5, 0.0, 4.5)
 _PRIOR_PRECISION = 0.05
 _MAX_NEWTON_STEPS = 100
+_GRID_STEP = 0.025
+# Imaginary harmless characters, so that one word in a very short text is not extremely dense.
+_PRIOR_CHARS = 200
 
 # A new insult needs this many independent toxic uses, and more for each clean text that has it.
 _MIN_USES = 5
 _USES_PER_CLEAN_TEXT = 4
 _MAX_NEW_INSULTS = 100_000
+# A stem pools the uses of its words. It needs more of them, in several forms from several texts.
+_STEM_LENGTHS = range(3, 9)
+_STEM_USES_FACTOR = 2
+_MIN_STEM_WITNESSES = 3
 # Bands that even loosely edited copies of a text nearly always share.
 _COPY_HASHING = CirculantMinHash(bands=20, rows_per_band=3)
 
@@ -37,7 +48,7 @@ class ToxicityModel:
     """A grammar and the logistic curve that turns its findings into a probability."""
 
     grammar: Grammar = field(default_factory=Grammar)
-    curve: tuple[float, float] = _PRIOR_CURVE
+    curve: tuple[float, ...] = _PRIOR_CURVE
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame) -> "ToxicityModel":
@@ -46,67 +57,107 @@ class ToxicityModel:
         with temporary_tables(docs.sparkSession) as cut:
             grammar = Grammar()
             matched = cut(_with_clauses(examples, grammar))
-            if insults := _missing_insults(matched, cut):
-                grammar = Grammar(insults)
+            insults, stems = _missing_insults(matched, cut)
+            if insults or stems:
+                grammar = Grammar(insults, stems)
                 matched = _with_clauses(matched, grammar)
             return cls(grammar, _fit_curve(matched))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `clauses` (start, end, weight) and `score`, the probability that `text` is toxic.
+        """Add the grammar's `clauses` and `score`, the probability that `text` is toxic.
 
         Only the text counts, and all of it. Null and empty texts score as any other without
         abuse. Every row is kept, also a repeated one; columns of these two names are replaced.
         """
-        intercept, slope = self.curve
-        probability = 1 / (1 + F.exp(-intercept - slope * _severity()))
-        return _with_clauses(docs, self.grammar).withColumn("score", probability)
+        intercept, *slopes = self.curve
+        log_odds = intercept + sum(slope * finding for slope, finding in zip(slopes, _findings()))
+        return _with_clauses(docs, self.grammar).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def _with_clauses(docs: DataFrame, grammar: Grammar) -> DataFrame:
     def match(texts: pa.Array) -> tasks.Columns:
         return {"clauses": [grammar.abusive_clauses(text) for text in texts.to_pylist()]}
 
-    columns = "clauses array<struct<start: bigint, end: bigint, weight: double>>"
+    columns = "clauses array<struct<start: bigint, end: bigint, weight: double, learned: boolean>>"
     return tasks.add_columns(docs, match, columns, tasks.text_or_empty())
 
 
-def _severity() -> Column:
-    """Rate a text from 0 to 1 by its worst clause; further clauses add less and less."""
-    weights = F.col("clauses.weight")
+def _findings() -> list[Column]:
+    """Return the severity of a text's built-in abuse, and the severity and density of the rest."""
+    built_in = F.filter("clauses", lambda clause: ~clause.learned)["weight"]
+    learned = F.filter("clauses", lambda clause: clause.learned)["weight"]
+    return [_severity(built_in), _severity(learned), _density(learned)]
+
+
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+
+
+def _severity(weights: Column) -> Column:
+    """Rate clauses from 0 to 1 by the worst of them; further ones add less and less."""
     worst = F.zeroifnull(F.array_max(weights))
-    others = F.aggregate(weights, -worst, lambda total, weight: total + weight)
-    return F.tanh(worst * (1 + F.log1p(others) / 4))
+    return F.tanh(worst * (1 + F.log1p(_total(weights) - worst) / 4))
+
 
+def _density(weights: Column) -> Column:
+    """Rate clauses by their weight per 1,000 characters of the text, on a log scale."""
+    per_thousand = 1000 * _total(weights) / (F.length("text") + _PRIOR_CHARS)
+    return F.when(F.size(weights) > 0, F.log1p(per_thousand)).otherwise(0.0)
 
-def _missing_insults(matched: DataFrame, cut: Cut) -> list[str]:
-    """Find the words that set the toxic examples without a match apart from the clean ones.
+
+def _missing_insults(matched: DataFrame, cut: Cut) -> tuple[list[str], list[str]]:
+    """Find the words and the stems that set toxic examples without a match apart from clean ones.
 
     Near copies of a text count once, and so do uses with the same following words, so that spam
-    does not teach its innocent words. A word needs a set share of all uses, which bounds the list.
+    does not teach its innocent words. Each needs a set share of all uses, which bounds the lists.
     """
     unmatched = matched.where(F.size("clauses") == 0).withColumn("text", tasks.text_or_empty())
-    toxic, clean = (unmatched.where(F.col("label") == label) for label in (1, 0))
     # Absence from clean texts proves nothing unless they outnumber the toxic ones.
     if not 0 < (unmatched.agg(F.avg("label")).first()[0] or 0) <= 1 / 3:
-        return []
+        return [], []
+    words = cut(_uses_per_word(unmatched, cut))
+    floor = max(_MIN_USES, (words.agg(F.sum("toxic")).first()[0] or 0) / _MAX_NEW_INSULTS)
+
+    def telling(uses: DataFrame, least: float) -> list[str]:
+        is_telling = F.col("toxic") >= least + _USES_PER_CLEAN_TEXT * F.col("clean")
+        return sorted(row.word for row in uses.where(is_telling).select("word").collect())
+
+    return telling(words, floor), telling(_uses_per_stem(words), _STEM_USES_FACTOR * floor)
+
+
+def _uses_per_word(examples: DataFrame, cut: Cut) -> DataFrame:
+    """Return (word, toxic, clean, witness); the witness is one toxic text that has the word."""
+    toxic, clean = (examples.where(F.col("label") == label) for label in (1, 0))
     witnesses = _without_near_copies(toxic.select("doc_id", "text"), cut)
-    toxic_uses = cut(
-        tasks.map_texts(witnesses, _first_contexts, "word string, context bigint")
+    toxic_uses = (
+        tasks.map_texts(witnesses, _first_contexts, "doc_id bigint, word string, context bigint")
+        .groupBy("word", "context")
+        .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("word")
-        .agg(F.count_distinct("context").alias("toxic"))
+        .agg(F.count("*").alias("toxic"), F.min_by("doc_id", "context").alias("witness"))
     )
     clean_uses = (
         tasks.map_texts(clean.select("text"), _texts_per_word, "word string, texts bigint")
         .groupBy("word")
         .agg(F.sum("texts").alias("clean"))
     )
-    floor = F.greatest(F.lit(_MIN_USES), toxic_uses.agg(F.sum("toxic")).scalar() / _MAX_NEW_INSULTS)
-    telling = (
-        toxic_uses.where(F.col("toxic") >= _MIN_USES)
-        .join(clean_uses, "word", "left")
-        .where(F.col("toxic") >= floor + _USES_PER_CLEAN_TEXT * F.zeroifnull("clean"))
+    return toxic_uses.join(clean_uses, "word", "full").fillna(0, ["toxic", "clean"])
+
+
+def _uses_per_stem(words: DataFrame) -> DataFrame:
+    """Pool the words that start alike, since inflection spreads an insult over many rare forms."""
+    length = F.explode(F.lit(list(_STEM_LENGTHS)))
+    return (
+        words.withColumn("length", length)
+        .where(F.col("length") <= F.length("word"))
+        .groupBy(F.left("word", "length").alias("word"))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.count_distinct("witness").alias("witnesses"),
+        )
+        .where(F.col("witnesses") >= _MIN_STEM_WITNESSES)
     )
-    return sorted(row.word for row in telling.collect())
 
 
 def _without_near_copies(docs: DataFrame, cut: Cut) -> DataFrame:
@@ -137,7 +188,11 @@ def _first_uses(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
 def _first_contexts(batch: pa.RecordBatch) -> tasks.Columns:
     words, first = _first_uses(batch)
     contexts = words.window_hashes(3)[first].view(np.int64)
-    return {"word": words.vocabulary.take(words.ids[first]), "context": contexts}
+    return {
+        "doc_id": batch["doc_id"].to_numpy()[words.rows[first]],
+        "word": words.vocabulary.take(words.ids[first]),
+        "context": contexts,
+    }
 
 
 def _texts_per_word(batch: pa.RecordBatch) -> tasks.Columns:
@@ -145,16 +200,17 @@ def _texts_per_word(batch: pa.RecordBatch) -> tasks.Columns:
     return {"word": words.vocabulary, "texts": np.bincount(words.ids[first])}
 
 
-def _fit_curve(matched: DataFrame) -> tuple[float, float]:
-    """Fit the logistic curve by damped Newton steps to label counts at 1,001 severities."""
-    counts = matched.groupBy(F.round(_severity(), 3)).agg(F.count("*"), F.sum("label")).collect()
-    severity, examples, toxic = np.array(sorted(counts), float).reshape(-1, 3).T
-    inputs = np.column_stack([np.ones_like(severity), severity])
+def _fit_curve(matched: DataFrame) -> tuple[float, ...]:
+    """Fit the logistic curve by damped Newton steps to label counts on a fixed grid of findings."""
+    cells = matched.groupBy(*(F.round(finding / _GRID_STEP) for finding in _findings()))
+    counts = np.array(sorted(cells.agg(F.count("*"), F.sum("label")).collect()), float)
+    *steps, examples, toxic = counts.reshape(-1, len(_PRIOR_CURVE) + 1).T
+    inputs = np.column_stack([np.ones_like(examples), *(step * _GRID_STEP for step in steps)])
     curve = np.array(_PRIOR_CURVE)
     for _ in range(_MAX_NEWTON_STEPS):
         expected = 1 / (1 + np.exp(-inputs @ curve))
         slope = inputs.T @ (toxic - examples * expected) - _PRIOR_PRECISION * (curve - _PRIOR_CURVE)
         curvature = (inputs.T * examples * expected * (1 - expected)) @ inputs
-        step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(2), slope)
+        step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(len(curve)), slope)
         curve += step / max(1.0, np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+    return tuple(curve.tolist())

@@ -94,5 +94,27 @@ def test_an_unknown_insult_is_learned_but_not_the_words_of_copies(spark):
     assert model.score(documents(spark, [(1, "a zorblat")])).first().score > 0.7
 
 
+def test_a_stem_counts_at_the_start_of_a_word_and_leaves_built_in_words_alone():
+    grammar = Grammar(stems=["zorb", "you"])
+    clauses = grammar.abusive_clauses("Zorbish. Absorb unzorb. You zorbling! You. Zorb or idiot")
+    assert [clause[2:] for clause in clauses] == [(1, True), (2, True), (2, False)]
+
+
+def test_rare_forms_teach_their_stem_and_a_stray_use_is_forgiven(spark):
+    def abusive(seed):
+        return " ".join(f"{prose(9 * seed + n, 25)} quarz{n}x{seed}" for n in range(4))
+
+    def stray(seed):
+        return f"{prose(seed, 900)} quarzite"
+
+    clean = [*map(stray, range(500, 503)), *(prose(seed, 80) for seed in range(600, 700))]
+    texts = [*map(abusive, range(8)), *clean]
+    labels = table(spark, [(n, 1, int(n < 8)) for n in range(len(texts))], LABEL)
+    model = ToxicityModel.fit(documents(spark, list(enumerate(texts))), labels)
+    assert "quarz" in model.grammar.stems and model.grammar.lexicon == Grammar().lexicon
+    unseen = documents(spark, [(1, abusive(20)), (2, stray(510)), (3, prose(800, 80))])
+    assert [row.doc_id for row in model.score(unseen).where("score >= 0.7").collect()] == [1]
+
+
 def test_no_documents_give_no_scores(spark, bare_dir):
     assert queries.toxicity_scores(spark, bare_dir).collect() == []
