@@ -117,7 +117,7 @@ class Codec:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for token, rank in self._ranks.items():
-            automaton.add_word(token, (len(token), rank))
+            automaton.add_word(token, (len(token) - 1, rank))
         automaton.make_automaton()
         return automaton
 
@@ -133,25 +133,35 @@ class Codec:
     def _reachable(self) -> _Memo:
         return _Memo(self._survive_merging)
 
+    @cached_property
+    def _shorter(self) -> _Memo:
+        return _Memo(self._longest_prefix)
+
+    def _longest_prefix(self, rank: int) -> int | None:
+        """Return the longest other token that this one starts with; a single byte has none."""
+        token = self._tokens[rank]
+        prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
+        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
+
     def _encode_piece(self, piece: str) -> bytes:
         """Return the ids of one match of the split pattern, packed as C integers."""
         data = piece.encode().decode("latin-1")
         if data in self._ranks:
             return array("i", [self._ranks[data]]).tobytes()
-        # Matches come by their end, so the longest one of each start lies on top.
-        untried = [[] for _ in data]
-        for last, match in self._automaton.iter(data):
-            untried[last + 1 - match[0]].append(match)
-        tokens, compatible, size = self._tokens, self._compatible, len(self._tokens)
+        # Matches come by their end, so each start keeps its longest. The rest are its prefixes.
+        untried = [None] * len(data)
+        for last, (reach, rank) in self._automaton.iter(data):
+            untried[last - reach] = rank
+        tokens, compatible, shorter = self._tokens, self._compatible, self._shorter
         ids, position = [], 0
         while position < len(data):
-            if not untried[position]:
+            if (rank := untried[position]) is None:
                 position -= len(tokens[ids.pop()])
                 continue
-            length, rank = untried[position].pop()
-            if compatible[ids[-1] * size + rank] if ids else self._reachable[rank]:
+            untried[position] = shorter[rank]
+            if compatible[ids[-1] * len(tokens) + rank] if ids else self._reachable[rank]:
                 ids.append(rank)
-                position += length
+                position += len(tokens[rank])
         return array("i", ids).tobytes()
 
     def _survive_merging(self, *ids: int) -> bool:

@@ -1,6 +1,7 @@
 """The backtracking encoder against plain merging, and exact round trips."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -47,6 +48,16 @@ def test_long_runs_that_force_backtracking(encoders, unit):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(merge, texts))
 
 
+def test_an_unbroken_run_takes_little_memory_per_byte(encoders):
+    codec, run = encoders[0], pa.array(["=" * 20_000])
+    codec.encode(run)
+    tracemalloc.start()
+    codec.encode(run)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * run.nbytes
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_tokens_and_any_order(seed):
     rng = random.Random(seed)
