@@ -2,9 +2,10 @@
 
     name = "text"     name := "text"        name: text        table["name"] = "text"
     name => 'text'    name: str = "text"    "name": "text"    #define NAME "text"
-    --name=text       <name>text</name>
+    --name=text       <name>text</name>     name: Bearer text scheme://user:text@host
 
 A value is a chain of strings, bare words and earlier names, joined by `+`, `.`, `..` or `||`.
+Strings in triple quotes and the indented blocks of YAML may run over several lines.
 No language is assumed, so a snippet in the middle of prose is read like a whole file.
 """
 
@@ -22,19 +23,24 @@ _TARGET = re.compile(
     | <(?P<element>{_NAME})>
     | (?<![\w.-]) -{{0,2}} (?P<name>{_NAME}) ["']? \]? [ \t]*
       (?: :[ \t]+ &?(?:str|[sS]tring|bytes) [ \t]* (?==) )?
-      (?: := | => | (?P<append>\+=) | =(?!=) | :(?![:/]) ) [ \t]*
+      (?: := | => | (?P<append>\+=) | =(?!=) | :(?![:/]) ) [ \t]* (?: (?:Bearer|Basic)[ ]+ )?
     """,
     re.ASCII | re.VERBOSE,
 )
 _TERM = re.compile(
     r"""
-      [bfru]{0,2} (?P<quote>"{3}|'{3}|["'`]) (?P<string>(?:(?!(?P=quote))[^\\\n]|\\.)*) (?P=quote)
+      [bfru]{0,2} (?P<quote>(?P<triple>"{3}|'{3})|["'`])
+      (?P<string> (?: (?!(?P=quote))[^\\\n] | \\. | (?(triple)\\?\n|(?!)) )*+ ) (?P=quote)
+    | [|>][+-]? \r?\n (?=(?P<indent>[ ]+))
+      # A block stops before a line that opens another, so no line is read once per level.
+      (?P<block> (?: \n? (?P=indent) (?!.*[|>][+-]?\r?\n) .* )++ )
     | \$\{? (?P<variable>[A-Za-z_]\w*) \}?
     | (?P<bare>[^\s,;&"'`()<>{}\[\]]+) (?P<call>[(\[])?
     """,
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*(?:\+|\.\.|\|\|)\s*|[ \t]+\.[ \t]+|(?=\$)|(?<=})(?=[\w-])""")
+_URL_PASSWORD = re.compile(r"""://[^\s/@:"']*:(?P<password>[^\s/@"'?#]+)@""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_]\w*)\}|\$([A-Za-z_]\w*)")
 
 
@@ -59,7 +65,8 @@ class Assignment:
 def lex(text: str) -> list[Assignment]:
     """Return the assignments of a text in order; `uses` holds places in this list.
 
-    A name stands for its latest assignment so far. The time is linear in the text's length.
+    A name stands for its latest assignment so far. The passwords of URLs come last, under the
+    name `url_password`. The time is linear in the text's length.
     """
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
@@ -73,11 +80,18 @@ def lex(text: str) -> list[Assignment]:
             used += names
             assignment.literals += [literal] if literal else []
             # A string may hold assignments of its own, as a connection string does.
-            position = term.start("string") if term["quote"] else term.end()
+            position = term.start(inside) if (inside := _string_group(term)) else term.end()
         assignment.uses = [latest[name] for name in used if name in latest]
         latest[assignment.name] = len(assignments)
         assignments.append(assignment)
-    return assignments
+    return [*assignments, *_url_passwords(text, latest)]
+
+
+def _url_passwords(text: str, known: dict[str, int]) -> Iterator[Assignment]:
+    for url in _URL_PASSWORD.finditer(text):
+        names, literal = _read_string(url, "password")
+        uses = [known[name] for name in names if name in known]
+        yield Assignment("url_password", [literal] if literal else [], uses)
 
 
 def _terms(text: str, position: int) -> Iterator[re.Match]:
@@ -101,7 +115,16 @@ def _read_term(term: re.Match, known: dict[str, int]) -> tuple[list[str], Litera
         if all(name in known for name in names):
             return names, None
         return [], Literal(term.start("bare"), term["bare"], quoted=False)
-    names = [braced or plain for braced, plain in _INTERPOLATION.findall(term["string"])]
-    if not _INTERPOLATION.sub("", term["string"]):
+    return _read_string(term, _string_group(term))
+
+
+def _string_group(term: re.Match) -> str | None:
+    """Name the group that holds the text of a string or a block; other terms have none."""
+    return "string" if term["quote"] else "block" if term["block"] else None
+
+
+def _read_string(match: re.Match, group: str) -> tuple[list[str], Literal | None]:
+    names = [braced or plain for braced, plain in _INTERPOLATION.findall(match[group])]
+    if not _INTERPOLATION.sub("", match[group]).strip():
         return names, None
-    return names, Literal(term.start("string"), term["string"], quoted=True)
+    return names, Literal(match.start(group), match[group], quoted=True)

@@ -44,7 +44,8 @@ _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NEUTRAL_SUFFIXES = frozenset("value str string hex base prod dev test staging".split())
 # Values that stand in for a credential, or say where to find it.
 _PLACEHOLDER = re.compile(
-    r"(.)\1*|<.*>|\[.*\]|\{.*\}|%s|(your|example|dummy|change_?me|redacted).*|[.~]?/.*|https?://.*",
+    r"(.)\1*|<.*>|\[.*\]|\{.*\}|%s|(your|example|dummy|change_?me|redacted).*|[.~]?/.*|https?://.*"
+    r"|(bearer|basic) ?([$<{%].*)?",
     re.IGNORECASE,
 )
 _CHARACTER_CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.,:!?-]")))

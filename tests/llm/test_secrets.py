@@ -41,6 +41,21 @@ def test_a_literal_is_found_by_its_name_in_any_syntax(text):
     assert added(text) == [("literal", "n0t r3al!x")]
 
 
+@pytest.mark.parametrize(
+    "text, literal",
+    [
+        ('private_key = """bm90\nr3al+x"""\nsize = """2048 bits"""', "bm90\nr3al+x"),
+        ("tls:\n  private_key: |\n    bm90\n    r3al+x\n  port: 443", "    bm90\n    r3al+x"),
+        ("script: |\n  cd app\n  DB_PWD=n0t-r3al-1 ./run\n", "n0t-r3al-1"),
+        ("curl -H 'Authorization: Bearer n0t.r3al-1' example.org", "n0t.r3al-1"),
+        ("DATABASE_URL=postgres://app:notreal@db.example.org:5432/shop", "notreal"),
+        ("Connect to redis://:n0t%21r3al@cache.example.org first.", "n0t%21r3al"),
+    ],
+)
+def test_values_on_several_lines_in_headers_and_in_urls(text, literal):
+    assert added(text) == [("literal", literal)]
+
+
 @pytest.mark.parametrize("text", ["<pwd>n0t@r3al</pwd>", 'dsn = "Server=db;Pwd=n0t@r3al;Port=1"'])
 def test_bare_values_in_markup_and_connection_strings(text):
     assert added(text) == [("literal", "n0t@r3al")]
@@ -54,6 +69,8 @@ def test_bare_values_in_markup_and_connection_strings(text):
         ("BASE=n0t-r3al-1\nexport DB_PASS=${BASE}", ["n0t-r3al-1"]),
         ('v = "n0t-r3al-1"\npwd = f"{v}"', ["n0t-r3al-1"]),
         ('v = "stale-one-1"\nv = "n0t-r3al-1"\npwd = v\nv = "later-one-1"', ["n0t-r3al-1"]),
+        ("V=n0t-r3al-1\nURL=mysql://app:${V}@db.example.org", ["n0t-r3al-1"]),
+        ('v = "n0t-r3al-1"\nheaders = {"Authorization": "Bearer " + v}', ["n0t-r3al-1"]),
         ('v = "n0t-"\nv += "r3al"\npwd = v', ["n0t-", "r3al"]),
     ],
 )
@@ -67,6 +84,9 @@ def test_constants_are_followed_to_a_sensitive_name(text, literals):
         'pwd = os.environ["DB_PWD_2"]',
         "pwd = read_input(2)",
         "pwd = user_input",
+        'headers = {"Authorization": f"Bearer {unknown}"}',
+        "https://example.org:8443/@someone and https://example.org:8443?to=someone@example.org",
+        'pwd = "never closed\non the next line"',
         'pwd == "n0t r3al!x"',
         'password_file = "conf/n0t.txt"; token_count = "1234567890"',
         'pwd = "********"; pass = "<your password>"; db_pwd = "${DB_PWD}"',
@@ -82,8 +102,9 @@ def test_hostile_texts_take_linear_time():
     doubling = 'v = "n0t-r3al"\n' + "v = v + v\n" * 20_000 + "pwd = v"
     started = time.perf_counter()
     assert added(doubling) == [("propagated", "n0t-r3al")]
-    for piece in ("a=", "a", "a.", '="', "a: ", "<a", "a=b= "):
+    for piece in ("a=", "a", "a.", '="', "a: ", "<a", "a=b= ", 'a="""\n', "://a:", " a: |\n"):
         scan(piece * 100_000 + ": x")
+    scan("".join(" " * depth + "a: |\n" for depth in range(1500)))
     assert time.perf_counter() - started < 30
 
 
