@@ -26,6 +26,7 @@ class Symbol(IntEnum):
     TARGET = auto()
     REFLEXIVE = auto()
     NEGATOR = auto()
+    WRITER = auto()
     REPORT = auto()
     QUOTE = auto()
     PAUSE = auto()
@@ -51,6 +52,7 @@ _WORD_LISTS = {
     Symbol.NEGATOR: """
         ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody nor not
         shouldn't wasn't weren't won't wouldn't""",
+    Symbol.WRITER: "i we",
     Symbol.REPORT: """
         alleged called claimed claims quoted replied reported said says shouted testified told
         tweeted writes wrote yelled""",
@@ -137,13 +139,17 @@ def _negation(reach: int, symbol: Symbol) -> Arc:
     return 4 if symbol is Symbol.NEGATOR else _count_down(reach, symbol), symbol, weight
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """Abuse counts little after a verb of saying in its clause, or in quotes on its line."""
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """Abuse counts little after a verb of saying in its clause, or in quotes on its line.
+
+    "I said" and "we told" report nobody else's words, so they excuse nothing.
+    """
+    reported, quoted, by_writer = state
     weight = 0.1 if (reported or quoted) and symbol is Symbol.ABUSE else 1.0
-    reported = (reported or symbol is Symbol.REPORT) and symbol not in _CLAUSE_ENDS
+    reports = symbol is Symbol.REPORT and not by_writer
+    reported = (reported or reports) and symbol not in _CLAUSE_ENDS
     quoted = quoted != (symbol is Symbol.QUOTE) and symbol is not Symbol.NEW_LINE
-    return (reported, quoted), symbol, weight
+    return (reported, quoted, symbol is Symbol.WRITER), symbol, weight
 
 
 CASCADE = (
@@ -151,7 +157,7 @@ CASCADE = (
     Transducer(0, _threat),
     Transducer((False, None), _target),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, False), _reported_speech),
 )
 
 

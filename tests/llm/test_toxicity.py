@@ -29,6 +29,9 @@ from tests.tables import table
         ("Smoking can kill you", 0.3),
         ("We will kill the process", 0),
         ("A caller said you are an idiot", 0.2),
+        ("I said you are an idiot", 2),
+        ("We told you we will hurt you", 3),
+        ("I was called an idiot", 0.1),
         ('"Go. You idiot," read the note', 0.2),
         ('An open " quote\nidiot', 1),
         ("They said hello, but you are an idiot", 2),
