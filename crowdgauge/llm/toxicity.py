@@ -7,6 +7,7 @@ Built-in abuse counts by its worst clause, however long the text. A learned insu
 a harmless sense, so the labels decide how thickly its clauses must lie in a text to count.
 """
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,9 +32,11 @@ _GRID_STEP = 0.025
 # Imaginary harmless characters, so that one word in a very short text is not extremely dense.
 _PRIOR_CHARS = 200
 
-# A new insult needs this many independent toxic uses, and more for each clean text that has it.
+# A new insult needs this many independent toxic uses beyond a multiple of its rate in clean texts.
 _MIN_USES = 5
-_USES_PER_CLEAN_TEXT = 4
+_MIN_RATE_RATIO = 20
+# Its counts must also be this much likelier, in logs, than if it were as common under both labels.
+_MIN_EVIDENCE = math.log(10_000)
 _MAX_NEW_INSULTS = 100_000
 # A stem pools the uses of its words. It needs more of them, in several forms from several texts.
 _STEM_LENGTHS = range(3, 9)
@@ -56,7 +59,8 @@ class ToxicityModel:
         examples = labelled(docs.select("doc_id", "text"), labels, "toxic")
         with temporary_tables(docs.sparkSession) as cut:
             grammar = Grammar()
-            matched = cut(_with_clauses(examples, grammar))
+            numbered = examples.withColumn("row", F.monotonically_increasing_id())
+            matched = cut(_with_clauses(numbered, grammar))
             insults, stems = _missing_insults(matched, cut)
             if insults or stems:
                 grammar = Grammar(insults, stems)
@@ -112,23 +116,37 @@ def _missing_insults(matched: DataFrame, cut: Cut) -> tuple[list[str], list[str]
     does not teach its innocent words. Each needs a set share of all uses, which bounds the lists.
     """
     unmatched = matched.where(F.size("clauses") == 0).withColumn("text", tasks.text_or_empty())
-    # Absence from clean texts proves nothing unless they outnumber the toxic ones.
-    if not 0 < (unmatched.agg(F.avg("label")).first()[0] or 0) <= 1 / 3:
-        return [], []
-    words = cut(_uses_per_word(unmatched, cut))
-    floor = max(_MIN_USES, (words.agg(F.sum("toxic")).first()[0] or 0) / _MAX_NEW_INSULTS)
+    words = cut(_uses_per_word(_without_near_copies(unmatched, cut)))
+    toxic, clean = (total or 0 for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
+    odds = (toxic + 1) / (clean + 1)
+    floor = max(_MIN_USES, toxic / _MAX_NEW_INSULTS)
 
-    def telling(uses: DataFrame, least: float) -> list[str]:
-        is_telling = F.col("toxic") >= least + _USES_PER_CLEAN_TEXT * F.col("clean")
-        return sorted(row.word for row in uses.where(is_telling).select("word").collect())
+    def telling(uses: DataFrame, factor: int) -> list[str]:
+        found = uses.where(_is_telling(odds, factor * floor, factor * _MIN_EVIDENCE))
+        return sorted(row.word for row in found.select("word").collect())
 
-    return telling(words, floor), telling(_uses_per_stem(words), _STEM_USES_FACTOR * floor)
+    return telling(words, 1), telling(_uses_per_stem(words), _STEM_USES_FACTOR)
 
 
-def _uses_per_word(examples: DataFrame, cut: Cut) -> DataFrame:
+def _is_telling(odds: float, min_uses: float, min_evidence: float) -> Column:
+    """Tell whether a word's `toxic` uses are too many for its `clean` ones, and for chance.
+
+    An innocent word has `odds` toxic uses per clean one. The fewer the clean texts, the less it
+    proves to be absent from them; the likelihood ratio then asks for more toxic uses.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(uses: Column, share: float) -> Column:
+        return F.when(uses > 0, uses * F.log(uses / (toxic + clean) / share)).otherwise(0.0)
+
+    evidence = surprise(toxic, odds / (1 + odds)) + surprise(clean, 1 / (1 + odds))
+    return (toxic >= min_uses + _MIN_RATE_RATIO * odds * clean) & (evidence >= min_evidence)
+
+
+def _uses_per_word(examples: DataFrame) -> DataFrame:
     """Return (word, toxic, clean, witness); the witness is one toxic text that has the word."""
     toxic, clean = (examples.where(F.col("label") == label) for label in (1, 0))
-    witnesses = _without_near_copies(toxic.select("doc_id", "text"), cut)
+    witnesses = toxic.select("doc_id", "text")
     toxic_uses = (
         tasks.map_texts(witnesses, _first_contexts, "doc_id bigint, word string, context bigint")
         .groupBy("word", "context")
@@ -160,22 +178,27 @@ def _uses_per_stem(words: DataFrame) -> DataFrame:
     )
 
 
-def _without_near_copies(docs: DataFrame, cut: Cut) -> DataFrame:
-    """Keep the documents that have the smallest id in each of their MinHash bands."""
+def _without_near_copies(examples: DataFrame, cut: Cut) -> DataFrame:
+    """Keep the examples that come first, by id and `row`, in each of their MinHash bands.
+
+    Labels share no bands: a clean text with an insult added is evidence, not a copy.
+    """
 
     def bands(batch: pa.RecordBatch) -> tasks.Columns:
         keys = _COPY_HASHING.band_keys(Shingles(batch["text"], 3).hashed_sets())
-        return {"doc_id": batch["doc_id"].to_numpy().repeat(keys.shape[1]), "band": keys.ravel()}
+        owners = {name: batch[name].to_numpy().repeat(keys.shape[1]) for name in ("doc_id", "row")}
+        return owners | {"band": (keys ^ batch["label"].to_numpy()[:, None]).ravel()}
 
+    texts = examples.select("doc_id", "row", "label", "text")
     leaders = (
-        tasks.map_texts(docs, bands, "doc_id bigint, band bigint")
+        tasks.map_texts(texts, bands, "doc_id bigint, row bigint, band bigint")
         .groupBy("band")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
+        .agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+        .groupBy("row")
         .count()
         .where(F.col("count") >= _COPY_HASHING.bands)
     )
-    return lookup_join(docs, cut(leaders), ["doc_id"], "left_semi")
+    return lookup_join(examples, cut(leaders.select("row")), ["row"], "left_semi")
 
 
 def _first_uses(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:

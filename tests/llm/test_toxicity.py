@@ -97,6 +97,62 @@ def test_an_unknown_insult_is_learned_but_not_the_words_of_copies(spark):
     assert model.score(documents(spark, [(1, "a zorblat")])).first().score > 0.7
 
 
+def fitted(spark, toxic, clean):
+    texts = [*toxic, *clean]
+    labels = table(spark, [(n, 1, int(n < len(toxic))) for n in range(len(texts))], LABEL)
+    return ToxicityModel.fit(documents(spark, list(enumerate(texts))), labels)
+
+
+def insulting(count):
+    return [f"{prose(seed, 30)} zorblat {prose(seed + 500, 5)}" for seed in range(count)]
+
+
+def harmless(count, words=40):
+    return [prose(seed, words) for seed in range(1000, 1000 + count)]
+
+
+def learned_words(model):
+    return set(model.grammar.lexicon) - set(Grammar().lexicon)
+
+
+def flagged(spark, model, *texts):
+    scored = model.score(documents(spark, list(enumerate(texts))))
+    return [row.text for row in scored.where(scored.score >= queries.TOXIC_FROM).collect()]
+
+
+def test_a_toxic_group_with_a_third_of_the_rows_does_not_stop_learning(spark):
+    copies = [f"{prose(50, 60)} quibble {number} frond" for number in range(106)]
+    model = fitted(spark, insulting(12) + copies, harmless(200))
+    assert learned_words(model) == {"zorblat"}
+    assert flagged(spark, model, "a zorblat", prose(60, 40)) == ["a zorblat"]
+
+
+@pytest.mark.parametrize("toxic, clean", [(100, 100), (160, 40)])
+def test_only_the_insult_is_learned_at_any_share_of_toxic_labels(spark, toxic, clean):
+    model = fitted(spark, insulting(toxic), harmless(clean))
+    assert learned_words(model) == {"zorblat"}
+    assert all("zorblat".startswith(stem) for stem in model.grammar.stems)
+    assert flagged(spark, model, "a zorblat", prose(900, 40)) == ["a zorblat"]
+
+
+@pytest.mark.parametrize("same_id", [False, True])
+def test_copies_of_a_clean_text_count_once_against_an_insult(spark, same_id):
+    rows = list(enumerate(insulting(12) + harmless(200)))
+    rows += [(300 if same_id else 300 + n, f"{prose(50, 60)} zorblat {n}") for n in range(60)]
+    labels = table(spark, [(doc_id, 1, int(doc_id < 12)) for doc_id, _ in rows], LABEL)
+    assert learned_words(ToxicityModel.fit(documents(spark, rows), labels)) == {"zorblat"}
+
+
+def test_a_clean_text_with_an_insult_added_is_not_its_copy(spark):
+    clean = harmless(40)
+    assert learned_words(fitted(spark, [f"Zorblat {text}" for text in clean], clean)) == {"zorblat"}
+
+
+def test_toxic_labels_alone_set_no_word_apart(spark):
+    model = fitted(spark, insulting(40), [])
+    assert not learned_words(model) and not model.grammar.stems
+
+
 def test_a_stem_counts_at_the_start_of_a_word_and_leaves_built_in_words_alone():
     grammar = Grammar(stems=["zorb", "you"])
     clauses = grammar.abusive_clauses("Zorbish. Absorb unzorb. You zorbling! You. Zorb or idiot")
