@@ -178,6 +178,12 @@ def composed_table() -> list[list[tuple[int, float]]]:
     return table
 
 
+def folded(text: str) -> str:
+    """Spell a text as the lexicon does: in lower case, with plain apostrophes."""
+    # The dotted capital I is the one letter whose lower case would move all later places.
+    return text.replace("İ", "i").replace("’", "'").lower()
+
+
 @lru_cache(maxsize=1)
 def _stem_finder(stems: frozenset[str]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -203,8 +209,7 @@ class Grammar:
 
     def abusive_clauses(self, text: str) -> list[Clause]:
         """Return the clauses of a text in which the grammar finds abuse."""
-        # The dotted capital I is the one letter whose lower case would move all later places.
-        text = text.replace("İ", "i").replace("’", "'").lower()
+        text = folded(text)
         stemmed = self._stemmed_words(text)
         if not stemmed and self._attacks.isdisjoint(WORD_TOKEN.findall(text)):
             return []

@@ -1,27 +1,30 @@
 """Toxicity scores from the clauses that the abuse grammar matches, calibrated on labels.
 
 Labels teach two things: insults that the lexicon lacks, and how likely a document with given
-findings is toxic. Both are counted over all labelled rows. Scoring itself needs no shuffle.
+findings is toxic. Both are counted over all labelled rows. Scoring needs no shuffle, unless
+the learned insults are too many to broadcast; they are then joined to the words of the texts.
 
 Built-in abuse counts by its worst clause, however long the text. A learned insult may also have
 a harmless sense, so the labels decide how thickly its clauses must lie in a text to count.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.llm import tasks
-from crowdgauge.llm.abuse_grammar import WORD_TOKEN, Grammar
+from crowdgauge.llm.abuse_grammar import WORD_TOKEN, Grammar, folded
 from crowdgauge.llm.labels import labelled
 from crowdgauge.llm.minhash import CirculantMinHash, Shingles
 from crowdgauge.llm.words import Words, first_appearances, number_values
-from crowdgauge.operators.joins import lookup_join
-from crowdgauge.sources.scratch import Cut, temporary_tables
+from crowdgauge.operators.joins import add_lookup_columns, fits_broadcast, lookup_join
+from crowdgauge.sources.scratch import Cut, materialize, temporary_tables
 
 # The intercept and each finding's slope without labels: a lone insult scores 0.6, and one aimed
 # at the reader 0.8.
@@ -37,7 +40,6 @@ _MIN_USES = 5
 _MIN_RATE_RATIO = 20
 # Its counts must also be this much likelier, in logs, than if it were as common under both labels.
 _MIN_EVIDENCE = math.log(10_000)
-_MAX_NEW_INSULTS = 100_000
 # A stem pools the uses of its words. It needs more of them, in several forms from several texts.
 _STEM_LENGTHS = range(3, 9)
 _STEM_USES_FACTOR = 2
@@ -45,27 +47,36 @@ _MIN_STEM_WITNESSES = 3
 # Bands that even loosely edited copies of a text nearly always share.
 _COPY_HASHING = CirculantMinHash(bands=20, rows_per_band=3)
 
+_CLAUSES = "clauses array<struct<start: bigint, end: bigint, weight: double, learned: boolean>>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A grammar and the logistic curve that turns its findings into a probability."""
+    """A grammar and the logistic curve that turns its findings into a probability.
+
+    Learned insults too many for the grammar are in `insults`, a scratch table of (word, is_stem)
+    that lasts until the application ends.
+    """
 
     grammar: Grammar = field(default_factory=Grammar)
     curve: tuple[float, ...] = _PRIOR_CURVE
+    insults: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame) -> "ToxicityModel":
         """Learn from the documents that `labels` (doc_id, toxic) covers; none give the default."""
         examples = labelled(docs.select("doc_id", "text"), labels, "toxic")
         with temporary_tables(docs.sparkSession) as cut:
-            grammar = Grammar()
             numbered = examples.withColumn("row", F.monotonically_increasing_id())
-            matched = cut(_with_clauses(numbered, grammar))
-            insults, stems = _missing_insults(matched, cut)
-            if insults or stems:
-                grammar = Grammar(insults, stems)
-                matched = _with_clauses(matched, grammar)
-            return cls(grammar, _fit_curve(matched))
+            matched = cut(_with_clauses(numbered, Grammar()))
+            insults = cut(_missing_insults(matched, cut))
+            if insults.isEmpty():
+                return cls(curve=_fit_curve(matched))
+            if fits_broadcast(insults):
+                model = cls(_grammar_with(insults.toArrow()))
+            else:
+                model = cls(insults=materialize(insults))
+            return replace(model, curve=_fit_curve(model._match(matched)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the grammar's `clauses` and `score`, the probability that `text` is toxic.
@@ -75,15 +86,67 @@ class ToxicityModel:
         """
         intercept, *slopes = self.curve
         log_odds = intercept + sum(slope * finding for slope, finding in zip(slopes, _findings()))
-        return _with_clauses(docs, self.grammar).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return self._match(docs).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
+    def _match(self, docs: DataFrame) -> DataFrame:
+        if self.insults is None:
+            return _with_clauses(docs, self.grammar)
+        return _with_joined_clauses(docs, self.insults)
 
-def _with_clauses(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    def match(texts: pa.Array) -> tasks.Columns:
-        return {"clauses": [grammar.abusive_clauses(text) for text in texts.to_pylist()]}
 
-    columns = "clauses array<struct<start: bigint, end: bigint, weight: double, learned: boolean>>"
-    return tasks.add_columns(docs, match, columns, tasks.text_or_empty())
+def _grammar_with(insults: pa.Table) -> Grammar:
+    words, is_stem = insults["word"], insults["is_stem"]
+    return Grammar(words.filter(pc.invert(is_stem)).to_pylist(), words.filter(is_stem).to_pylist())
+
+
+def _clauses(texts: pa.Array, grammar: Grammar) -> tasks.Columns:
+    return {"clauses": [grammar.abusive_clauses(text) for text in texts.to_pylist()]}
+
+
+def _with_clauses(docs: DataFrame, grammar: Grammar) -> DataFrame:
+    match = partial(_clauses, grammar=grammar)
+    return tasks.add_columns(docs, match, _CLAUSES, tasks.text_or_empty())
+
+
+def _with_joined_clauses(docs: DataFrame, insults: DataFrame) -> DataFrame:
+    """Match each slice of texts by a grammar with only those insults that its words call for."""
+
+    def match(texts: pa.Array, entries: pa.Array) -> tasks.Columns:
+        needed = pa.table(entries.flatten().flatten(), names=["word", "is_stem"])
+        return _clauses(texts, _grammar_with(needed))
+
+    key, entries = tasks.private_name(), tasks.private_name()
+    text = tasks.text_or_empty()
+    digest = F.unhex(F.sha2(text, 256))
+    found = _insults_per_text(docs.select(digest.alias("digest"), text.alias("text")), insults)
+    joined = add_lookup_columns(docs.withColumn(key, digest), found.toDF(key, entries), [key])
+    return tasks.add_columns(joined, match, _CLAUSES, text, F.col(entries)).drop(key, entries)
+
+
+def _insults_per_text(texts: DataFrame, insults: DataFrame) -> DataFrame:
+    """Store (digest, entries), the rows of `insults` that may match in each text that has any."""
+
+    def words_of(batch: pa.RecordBatch) -> tasks.Columns:
+        words, first = _first_uses(batch)
+        counts = np.bincount(words.rows[first], minlength=len(batch))
+        tokens = tasks.list_array(counts, words.vocabulary.take(words.ids[first]))
+        return {"digest": batch["digest"], "tokens": tokens}
+
+    listed = tasks.map_texts(texts, words_of, "digest binary, tokens array<string>")
+    uses = listed.select("digest", F.explode("tokens").alias("token"))
+    starts = (F.substring("token", 1, length) for length in range(1, _STEM_LENGTHS.stop))
+    keys = F.explode(F.array_distinct(F.array("token", *starts)))
+    # A stem may run on past an apostrophe at which the text's word ends.
+    key = F.when(F.col("is_stem"), F.substring_index("word", "'", 1)).otherwise(F.col("word"))
+    with temporary_tables(texts.sparkSession) as cut:
+        vocabulary = cut(uses.select("token").distinct()).withColumn("key", keys)
+        known = (
+            lookup_join(vocabulary, insults.withColumn("key", key), ["key"])
+            .where(F.col("is_stem") | (F.col("word") == F.col("token")))
+            .select("token", F.struct("word", "is_stem").alias("entry"))
+        )
+        hits = lookup_join(uses, cut(known), ["token"])
+        return materialize(hits.groupBy("digest").agg(F.collect_set("entry").alias("entries")))
 
 
 def _findings() -> list[Column]:
@@ -109,23 +172,23 @@ def _density(weights: Column) -> Column:
     return F.when(F.size(weights) > 0, F.log1p(per_thousand)).otherwise(0.0)
 
 
-def _missing_insults(matched: DataFrame, cut: Cut) -> tuple[list[str], list[str]]:
+def _missing_insults(matched: DataFrame, cut: Cut) -> DataFrame:
     """Find the words and the stems that set toxic examples without a match apart from clean ones.
 
     Near copies of a text count once, and so do uses with the same following words, so that spam
-    does not teach its innocent words. Each needs a set share of all uses, which bounds the lists.
+    does not teach its innocent words. All that pass are returned as (word, is_stem), however many.
     """
     unmatched = matched.where(F.size("clauses") == 0).withColumn("text", tasks.text_or_empty())
     words = cut(_uses_per_word(_without_near_copies(unmatched, cut)))
     toxic, clean = (total or 0 for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
     odds = (toxic + 1) / (clean + 1)
-    floor = max(_MIN_USES, toxic / _MAX_NEW_INSULTS)
 
-    def telling(uses: DataFrame, factor: int) -> list[str]:
-        found = uses.where(_is_telling(odds, factor * floor, factor * _MIN_EVIDENCE))
-        return sorted(row.word for row in found.select("word").collect())
+    def telling(uses: DataFrame, is_stem: bool) -> DataFrame:
+        factor = _STEM_USES_FACTOR if is_stem else 1
+        found = uses.where(_is_telling(odds, factor * _MIN_USES, factor * _MIN_EVIDENCE))
+        return found.select("word", F.lit(is_stem).alias("is_stem"))
 
-    return telling(words, 1), telling(_uses_per_stem(words), _STEM_USES_FACTOR)
+    return telling(words, is_stem=False).unionByName(telling(_uses_per_stem(words), is_stem=True))
 
 
 def _is_telling(odds: float, min_uses: float, min_evidence: float) -> Column:
@@ -203,7 +266,7 @@ def _without_near_copies(examples: DataFrame, cut: Cut) -> DataFrame:
 
 def _first_uses(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     """Split texts as the grammar does, and mark each word's first use in its text."""
-    tokens = (WORD_TOKEN.findall(text.lower()) for text in batch["text"].to_pylist())
+    tokens = (WORD_TOKEN.findall(folded(text)) for text in batch["text"].to_pylist())
     words = Words(pa.array(map(" ".join, tokens), pa.string()))
     return words, first_appearances(number_values(words.rows << 32 | words.ids))
 

@@ -7,6 +7,7 @@ import pytest
 from crowdgauge.llm import queries
 from crowdgauge.llm.abuse_grammar import CASCADE, Grammar, Symbol, composed_table
 from crowdgauge.llm.toxicity import ToxicityModel
+from crowdgauge.operators.joins import BROADCAST_LIMIT_SETTING
 from crowdgauge.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.brute_force import in_fold
@@ -153,6 +154,36 @@ def test_toxic_labels_alone_set_no_word_apart(spark):
     assert not learned_words(model) and not model.grammar.stems
 
 
+def test_a_rare_insult_is_learned_however_much_other_text_is_labelled(spark):
+    rng, words = random.Random(1), [f"w{number}" for number in range(3000)]
+    texts = [" ".join(rng.sample(words, 1000)) for _ in range(3000)]
+    model = fitted(spark, insulting(7) + texts[:750], texts[750:])
+    assert learned_words(model) == {"zorblat"}
+    assert flagged(spark, model, "a zorblat", texts[-1]) == ["a zorblat"]
+
+
+def test_insults_too_many_to_broadcast_are_joined_with_the_same_scores(spark, configure):
+    toxic = [f"{text} quarz{n} d’ll" for n, text in enumerate(insulting(14))]
+    texts = ["You ZORBLAT! Not a quarzling. İ, idiot", "zorblatt unquarz qu", "D’LL d'x", "zorblat"]
+    rows = [*odd_rows(), *((doc_id, text) for doc_id in (20, 20, None) for text in texts)]
+    docs = documents(spark, rows, "clauses", "score", "word", "digest", "entries")
+    broadcast = fitted(spark, toxic, harmless(200))
+    expected = broadcast.score(docs)
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    joined = fitted(spark, toxic, harmless(200))
+    assert not learned_words(joined) and not joined.grammar.stems
+    assert {("zorblat", False), ("quarz", True)} <= set(joined.insults.collect())
+    found = joined.score(docs)
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_joined_stem_reaches_past_an_apostrophe(spark):
+    model = ToxicityModel(insults=table(spark, [("d'l", True)], "word string, is_stem boolean"))
+    clauses = model.score(documents(spark, [(1, "You d’lux. d'x")])).first().clauses
+    assert clauses == Grammar(stems=["d'l"]).abusive_clauses("You d’lux. d'x") == [(0, 9, 2, True)]
+
+
 def test_a_stem_counts_at_the_start_of_a_word_and_leaves_built_in_words_alone():
     grammar = Grammar(stems=["zorb", "you"])
     clauses = grammar.abusive_clauses("Zorbish. Absorb unzorb. You zorbling! You. Zorb or idiot")
