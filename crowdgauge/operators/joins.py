@@ -48,18 +48,21 @@ def lookup_join(
     *,
     fits: bool | None = None,
     probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join by broadcast if `lookup` is measured to be small, else by a salted shuffle.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A caller that has already measured the
     lookup, or a bound on it, passes the result as `fits`. Salting first scans `rows` for hot keys;
     if `rows` is costly to compute, `probe` names a cheaper table with about the same keys.
+    A join that gives many rows for each of `rows` names the number of `tasks` that share them.
     """
     if fits is None:
         fits = fits_broadcast(lookup)
     if fits:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, hot_keys(rows if probe is None else probe, keys), how)
+        dealt = rows.repartition(tasks, _scatter(rows)) if tasks else rows
+        return dealt.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, hot_keys(rows if probe is None else probe, keys), how, tasks)
 
 
 def add_lookup_columns(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,7 +84,7 @@ def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str = "inner", tasks: int | None = None
 ) -> DataFrame:
     """Join by shuffle on the key columns of `hot`, dealing each hot key over several tasks.
 
@@ -90,7 +93,7 @@ def salted_join(
     """
     keys = [name for name in hot.columns if name != "_ways"]
     hot, ways = F.broadcast(hot), F.coalesce("_ways", F.lit(1))
-    scatter = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
+    scatter = _scatter(rows)
     # A null key matches nothing, so such rows may go anywhere.
     has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
     salted_rows = rows.join(hot, keys, "left").withColumn(
@@ -99,8 +102,14 @@ def salted_join(
     copies = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
-    joined = salted_rows.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    left, right = salted_rows.drop("_ways"), copies.drop("_ways")
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, "_salt") for side in (left, right))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _scatter(rows: DataFrame) -> Column:
+    return F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
 
 
 def null_safe_join(

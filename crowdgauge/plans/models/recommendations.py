@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
+from crowdgauge.operators.partitions import tasks_for
 from crowdgauge.operators.ranking import running_total, top_k_per_group
 from crowdgauge.operators.reshape import both_ways, stack_tables
 from crowdgauge.plans.events import plays_having
@@ -33,6 +34,7 @@ def recommend(logs: DataFrame, size: int = 10, reach: int = 5) -> DataFrame:
     Each item is related to the `reach` that a user discovered before and after it. The model is
     every relation that two listeners and a twenty-fifth of the item's listeners bear out.
     """
+    spark = logs.sparkSession
     history = materialize(
         plays_having(logs, "user_id", "content_id")
         .groupBy("user_id", "content_id")
@@ -41,19 +43,23 @@ def recommend(logs: DataFrame, size: int = 10, reach: int = 5) -> DataFrame:
     items = history.groupBy("content_id").agg(F.count("*").alias("listeners"))
     most_heard_first = [F.desc("listeners"), "content_id"]
     users, chart = concurrently(
-        logs.sparkSession,
+        spark,
         lambda: materialize(history.groupBy("user_id").agg(F.count("*").alias("known"))),
         lambda: materialize(running_total(items, most_heard_first, F.lit(1), "place")),
     )
     related = materialize(related_items(history, chart, reach))
 
-    suggested = lookup_join(history, related, ["content_id"]).select(
-        "user_id", F.col("other").alias("content_id"), "score"
-    )
-    played = history.select("user_id", "content_id", F.lit(True).alias("played"))
+    known = history.select("user_id", "content_id")
+    known_rows = known.count()
+    popular_rows = known_rows + size * users.count()
+    suggested_rows = related.join(chart, "content_id").agg(F.sum("listeners")).first()[0] or 0
+    reached = lookup_join(known, related, ["content_id"], tasks=tasks_for(spark, suggested_rows))
+    suggested = reached.select("user_id", F.col("other").alias("content_id"), "score")
+    popular = _popular_items(users, chart, size, tasks_for(spark, popular_rows))
+    candidates = stack_tables([suggested, popular, known.withColumn("played", F.lit(True))])
     unplayed = (
-        stack_tables([suggested, _popular_items(users, chart, size), played])
-        .groupBy("user_id", "content_id")
+        _in_lanes(candidates, users, tasks_for(spark, suggested_rows + popular_rows + known_rows))
+        .groupBy("user_id", "lane", "content_id")
         .agg(F.sum("score").alias("score"), F.max("played").alias("played"))
         .where(F.isnull("played"))
     )
@@ -78,6 +84,7 @@ def related_items(history: DataFrame, chart: DataFrame, reach: int) -> DataFrame
     ends = ("content_id", "other")
     counts = (
         numbered.withColumn("piece", pieces)
+        .repartition(tasks_for(history.sparkSession, reach * history.count()), "user_id", "piece")
         .withColumn("following", F.array(*ahead))
         .where(F.col("piece") == own_piece)
         .select("content_id", F.explode("following").alias("other"))
@@ -92,12 +99,26 @@ def related_items(history: DataFrame, chart: DataFrame, reach: int) -> DataFrame
     return scored.where(score >= _MIN_SHARE).select(*ends, score.alias("score"))
 
 
-def _popular_items(users: DataFrame, chart: DataFrame, size: int) -> DataFrame:
+def _in_lanes(candidates: DataFrame, users: DataFrame, tasks: int) -> DataFrame:
+    """Deal candidates out by user, so that one task can both sum them and keep only the best.
+
+    A long history has a `lane` for each of its pieces, and an item always takes the same lane.
+    """
+    long_histories = users.where(F.col("known") > _PIECE)
+    lanes = F.coalesce(F.ceil(F.col("known") / _PIECE), F.lit(1))
+    return (
+        lookup_join(candidates, long_histories, ["user_id"], "left")
+        .select(*candidates.columns, F.pmod(F.xxhash64("content_id"), lanes).alias("lane"))
+        .repartition(tasks, "user_id", "lane")
+    )
+
+
+def _popular_items(users: DataFrame, chart: DataFrame, size: int, tasks: int) -> DataFrame:
     """Offer a user who knows n items the top n + `size`, so that `size` of them must be new."""
     depth = F.col("known") + size
     pieces = users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
     places = F.sequence("start", F.least(F.col("start") + _PIECE - 1, depth))
-    offers = pieces.repartition("user_id", "start").select(
+    offers = pieces.repartition(tasks, "user_id", "start").select(
         "user_id", F.explode(places).alias("place")
     )
     return lookup_join(offers, chart.drop("listeners"), ["place"]).select(

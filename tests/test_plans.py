@@ -1,14 +1,20 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from crowdgauge.operators.partitions import TASK_ROWS_SETTING
 from crowdgauge.plans.events import delivered_between
+from crowdgauge.plans.models.recommendations import recommend
 from crowdgauge.plans.profiling.profile import profile_table
 from crowdgauge.plans.warehouse import reports
 from crowdgauge.plans.warehouse.star import Warehouse
 from crowdgauge.registry import named_queries
 from crowdgauge.sources.tables import read_table
+from tests.comparison import assert_rows, rows_of
+from tests.tables import event, logs
 
 QUERIES = named_queries()
 
@@ -81,3 +87,28 @@ def test_a_profile_scans_its_table_five_times(spark):
     rows = spark.range(0, 100, 1, 1).withColumn("team", F.expr("string(id % 3)"))
     profile_table(rows.mapInArrow(counted, rows.schema), None, ["id"]).stacked().collect()
     assert scans.value == 5
+
+
+def fixed_tasks(plan, key):
+    """Return the sizes of the shuffles by `key` that Spark may not merge into fewer tasks."""
+    shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan)
+    return [int(tasks) for keys, tasks in shuffles if f"{key}#" in keys]
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_recommendation_tasks_grow_with_the_candidates(spark, configure, plan_of, request, salted):
+    plays = [(user, item) for user in (1, 2) for item in range(1500)]
+    plays += [(3, item) for item in range(1490, 1520)]
+    events = logs(spark, *(event(user_id=user, content_id=item) for user, item in plays))
+    expected = rows_of(recommend(events))
+    if salted:
+        request.getfixturevalue("no_broadcast")
+    configure(TASK_ROWS_SETTING, "1000")
+
+    found, cores = recommend(events), spark.sparkContext.defaultParallelism
+    # 3,030 known items, 3,060 popular ones and 30,025 suggestions.
+    assert fixed_tasks(plan := plan_of(found), "lane") == [max(37, cores)]
+    assert set(fixed_tasks(plan, "content_id")) == {max(31, cores)}
+    assert_rows(found, expected)
+    best = found.where("user_id = 1").select("position", "content_id")
+    assert_rows(best, enumerate(range(1500, 1510), 1))
