@@ -63,7 +63,8 @@ def page_rank(
     read more than once. A node without outgoing edges hands its score to all nodes evenly.
 
     Score that is due to all nodes evenly is kept in one extra node, the pool. An iteration is
-    then a single join and sum with no total to fetch in between.
+    then a single join and sum with no total to fetch in between. A broadcast would take the scores
+    through the driver each time, so it is used only if those of all iterations together fit one.
     """
     node_count = nodes.count()
     if not node_count:
@@ -71,7 +72,8 @@ def page_rank(
     pool = _unused_id(nodes)
     with temporary_tables(nodes.sparkSession) as cut:
         flows = cut(_flows(nodes, edges, damping, pool, node_count))
-        attach = _attach_scores(flows, fits_broadcast(nodes.withColumn("score", F.lit(0.0))))
+        scores_fit = fits_broadcast(nodes.withColumn("score", F.lit(0.0)), times=iterations)
+        attach = _attach_scores(flows, scores_fit)
         held = literal_table(nodes.sparkSession, [(pool, 1.0)], "node bigint, score double")
         for iteration in range(1, iterations + 1):
             received = attach(held).groupBy(F.col("target").alias("node"))

@@ -34,10 +34,10 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return fixed
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether `df` measures less than the session's broadcast limit."""
+def fits_broadcast(df: DataFrame, times: int = 1) -> bool:
+    """Tell whether `df`, sent so many `times`, stays under the session's broadcast limit."""
     limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return measured_bytes(df) < int(limit)
+    return times * measured_bytes(df) < int(limit)
 
 
 def lookup_join(

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdgauge.operators import cleaning, graphs, ranking, sequences, skew, stop_words
-from crowdgauge.operators.joins import add_lookup_columns, lookup_join, measured_bytes
+from crowdgauge.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    add_lookup_columns,
+    lookup_join,
+    measured_bytes,
+)
 from crowdgauge.operators.quantiles import band_of, exact_quantiles
 from crowdgauge.operators.similarity import candidate_pairs, nearest_by_jaccard
 from tests import brute_force
@@ -161,6 +166,27 @@ def test_page_rank_equals_the_textbook_iteration(spark, rng, either_join):
     assert_rows(found, brute_force.page_rank(nodes, weights, 7).items())
 
 
+def test_page_rank_keeps_the_sum_of_its_broadcasts_in_the_limit(spark, configure, monkeypatch):
+    sent, broadcast = [], F.broadcast
+
+    def measured(df):
+        sent.append(measured_bytes(df))
+        return broadcast(df)
+
+    # The scores measure 1,280 bytes: they fit once, but not once per iteration.
+    configure(BROADCAST_LIMIT_SETTING, "4000")
+    monkeypatch.setattr(F, "broadcast", measured)
+    weights = {(node, (node + 1) % 40): 1 for node in range(40)} | {(0, 7): 3}
+    edges = [(*ends, weight) for ends, weight in weights.items()]
+    found = graphs.page_rank(
+        spark.range(40).toDF("node"),
+        table(spark, edges, "source bigint, target bigint, weight bigint"),
+        iterations=5,
+    )
+    assert sum(sent) < 4000
+    assert_rows(found, brute_force.page_rank(range(40), weights, 5).items())
+
+
 @pytest.mark.parametrize(
     "min_shared, small_size, narrow_size",
     [(2, 999, 6), (2, 6, 6), (2, 1, 4), (1, 6, 2), (3, 3, 0)],
