@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.dates import month_label, month_start, week_start
 from crowdgauge.operators.graphs import connected_components
 from crowdgauge.operators.joins import lookup_join
+from crowdgauge.operators.partitions import tasks_for
 from crowdgauge.operators.ranking import first_per_group
 from crowdgauge.operators.reshape import stack_columns, stack_tables
 from crowdgauge.plans.events import having, is_complete, is_play, plays_having
@@ -116,12 +117,15 @@ def engagement_cube(logs: DataFrame) -> DataFrame:
 def _in_every_subtotal(cells: DataFrame, member: str) -> DataFrame:
     """Copy each row into its eight subtotals, in the task that holds the member's other cells.
 
-    Unlike `cube`, exploding keeps that placement, so the copies are merged without a shuffle.
+    Unlike `cube`, exploding keeps that placement, so the copies are merged without a shuffle. The
+    cells are counted first, since a task must hold all the copies that it makes.
     """
     choices = [(F.col(name), F.lit(None).alias(name)) for name in _CUBE_COLUMNS]
-    subtotals = F.array(*(F.struct(*choice) for choice in product(*choices)))
+    subtotals = [F.struct(*choice) for choice in product(*choices)]
     rest = [name for name in cells.columns if name not in _CUBE_COLUMNS]
-    return cells.repartition(member).select(F.inline(subtotals), *rest)
+    cells = materialize(cells)
+    tasks = tasks_for(cells.sparkSession, len(subtotals) * cells.count())
+    return cells.repartition(tasks, member).select(F.inline(F.array(*subtotals)), *rest)
 
 
 def category_plays_per_user(logs: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.partitions import TASK_ROWS_SETTING
+from crowdgauge.plans.engagement.audience import engagement_cube
 from crowdgauge.plans.events import delivered_between
 from crowdgauge.plans.models.recommendations import recommend
 from crowdgauge.plans.profiling.profile import profile_table
@@ -112,3 +113,12 @@ def test_recommendation_tasks_grow_with_the_candidates(spark, configure, plan_of
     assert_rows(found, expected)
     best = found.where("user_id = 1").select("position", "content_id")
     assert_rows(best, enumerate(range(1500, 1510), 1))
+
+
+def test_cube_tasks_grow_with_the_copies_they_make(spark, configure, plan_of):
+    configure(TASK_ROWS_SETTING, "40")
+    events = logs(spark, *(event(user_id=n // 2, session_id=str(n)) for n in range(200)))
+    cube, cores = engagement_cube(events), spark.sparkContext.defaultParallelism
+    assert fixed_tasks(plan := plan_of(cube), "user_id") == [max(20, cores)]
+    assert fixed_tasks(plan, "session_id") == [max(40, cores)]
+    assert_rows(cube.select("events", "plays", "users", "sessions"), [(200, 200, 100, 200)] * 8)
