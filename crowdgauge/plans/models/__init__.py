@@ -1,4 +1,4 @@
 """Learned models: segments, recommendations, predictions, forecasts and topics.
 
-All are trained on the cluster, by MLlib or by plain aggregations, with fixed seeds.
+All are trained on the cluster, by MLlib, NumPy in tasks or plain aggregations, with fixed seeds.
 """

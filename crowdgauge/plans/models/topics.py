@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import text
 from crowdgauge.operators.joins import lookup_join
 from crowdgauge.operators.stop_words import without_stop_words
 from crowdgauge.plans.forum.posts import latest_fetches
+from crowdgauge.plans.models import lda
 from crowdgauge.plans.models.features import number_features, with_vectors
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.tables import literal_table
@@ -57,16 +57,9 @@ def post_topics(
         uses = posts.select("post_id", F.explode("words").alias("word")).groupBy("post_id", "word")
         entries = lookup_join(uses.agg(F.count("*").alias("value")), vocabulary, ["word"])
         posts = with_vectors(posts.select("post_id"), entries, ["post_id"], width)
-        model = LDA(
-            k=topics,
-            maxIter=iterations,
-            seed=seed,
-            learningOffset=1.0,
-            subsamplingRate=1.0,
-            optimizeDocConcentration=False,
-        ).fit(posts)
-        themes = _spell_out(model.describeTopics(leading_words), vocabulary)
-        posts = model.transform(posts).withColumn("mix", vector_to_array("topicDistribution"))
+        strengths = lda.fit(posts, topics, iterations, seed)
+        themes = _spell_out(_describe(spark, strengths, leading_words), vocabulary)
+        posts = lda.with_mixes(posts, strengths)
         shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(shares)
 
     mixes = posts.select("post_id", shares.alias("shares")).select(
@@ -83,9 +76,15 @@ def _telling_words(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return without_stop_words(lettered, stop_words, F.col("word")).select("word")
 
 
+def _describe(spark: SparkSession, strengths: np.ndarray, leading_words: int) -> DataFrame:
+    """List the slots of each theme's strongest words, the strongest first."""
+    slots = np.argsort(-strengths, axis=0, kind="stable")[:leading_words]
+    return literal_table(spark, enumerate(slots.T.tolist()), "topic int, slots array<int>")
+
+
 def _spell_out(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Turn the slots of each theme's few leading words back into text."""
-    leaders = described.select("topic", F.posexplode("termIndices").alias("place", "slot"))
+    leaders = described.select("topic", F.posexplode("slots").alias("place", "slot"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     by_theme = vocabulary.join(F.broadcast(leaders), "slot").groupBy("topic")
     return materialize(by_theme.agg(F.array_join(in_order, " ").alias("leading_words")))

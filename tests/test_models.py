@@ -1,13 +1,16 @@
 """The models, judged on data that they were not trained on."""
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from crowdgauge.plans.models import classifier, queries, recommendations, segments, upvotes
+from crowdgauge.plans.models import classifier, lda, queries, recommendations, segments, upvotes
 from crowdgauge.plans.models.forecast import forecast_interest
 from crowdgauge.plans.models.topics import post_topics
 from crowdgauge.schemas import SUBMISSION
@@ -190,6 +193,32 @@ def test_planted_themes_are_told_apart(spark):
     assert list(mixes.iloc[:300].idxmax(axis=1)) in ([1, 2] * 150, [2, 1] * 150)
 
 
+@pytest.mark.parametrize("topics, seed, small_blocks", [(3, 1, False), (10, -7, True)])
+def test_themes_and_mixes_are_those_of_mllib(
+    spark, configure, monkeypatch, topics, seed, small_blocks
+):
+    if small_blocks:
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        monkeypatch.setattr(lda, "_BATCH_BYTES", 2000)
+        monkeypatch.setattr(lda, "_BLOCK_WEIGHTS", 400)
+    rng = np.random.default_rng(3)
+    lengths = [0, 5000, *rng.integers(0, 30, 148), *[0] * 50]
+    bags = [rng.integers(0, 60, length) + 40 * (n % 3) for n, length in enumerate(lengths)]
+    rows = [(n, Vectors.sparse(150, Counter(bag.tolist()).items())) for n, bag in enumerate(bags)]
+    # One partition holds only posts without words, and one holds nothing.
+    spread = spark.sparkContext.parallelize(rows, 4) + spark.sparkContext.parallelize([], 1)
+    posts = spread.toDF(["post_id", "features"])
+    settings = dict(learningOffset=1.0, subsamplingRate=1.0, optimizeDocConcentration=False)
+    model = LDA(k=topics, maxIter=4, seed=seed, **settings).fit(posts)
+
+    strengths = lda.fit(posts, topics, 4, seed)
+    assert np.allclose(strengths, model.topicsMatrix().toArray(), rtol=1e-9, atol=0)
+    expected = sorted(model.transform(posts).select("post_id", "topicDistribution").collect())
+    ids, mixes = zip(*sorted(lda.with_mixes(posts, strengths).collect()))
+    assert list(ids) == list(range(200))
+    assert np.allclose(mixes, [mix.toArray() for _, mix in expected], rtol=0, atol=1e-9)
+
+
 def forum(spark, posts):
     """Make submissions from (body, score, created_utc); their words are made up."""
     fetched = dt.datetime(2024, 4, 1)

@@ -1,5 +1,6 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -9,13 +10,15 @@ from crowdgauge.operators.partitions import TASK_ROWS_SETTING
 from crowdgauge.plans.engagement.audience import engagement_cube
 from crowdgauge.plans.events import delivered_between
 from crowdgauge.plans.models.recommendations import recommend
+from crowdgauge.plans.models.topics import post_topics
 from crowdgauge.plans.profiling.profile import profile_table
 from crowdgauge.plans.warehouse import reports
 from crowdgauge.plans.warehouse.star import Warehouse
 from crowdgauge.registry import named_queries
+from crowdgauge.schemas import SUBMISSION
 from crowdgauge.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
-from tests.tables import event, logs
+from tests.tables import event, logs, table
 
 QUERIES = named_queries()
 
@@ -90,6 +93,14 @@ def test_a_profile_scans_its_table_five_times(spark):
     assert scans.value == 5
 
 
+def test_themes_are_inferred_for_batches_of_posts(spark, plan_of):
+    rows = [(n, f"w{n % 8}", None, None, 0.0, 1, None, dt.datetime(2024, 4, 1)) for n in range(40)]
+    posts, stop_words = table(spark, rows, SUBMISSION), table(spark, [], "word string")
+    mixes = post_topics(posts, stop_words, topics=2, iterations=2).mixes
+    assert (plan := plan_of(mixes)).count("MapInArrow") == 1 and "UDF(" not in plan
+    assert mixes.count() == 80
+
+
 def fixed_tasks(plan, key):
     """Return the sizes of the shuffles by `key` that Spark may not merge into fewer tasks."""
     shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan)
