@@ -148,8 +148,9 @@ def _uses_in_task(
             for topic, leaning in zip(by_topic, leanings)
         )
         scaled = bags.counts * draws.repeat(bags.lengths) / chances
+        # `np.add.at` is many times slower on values derived from unpickled arrays, as these are.
         for total, leaning in zip(totals, leanings):
-            np.add.at(total, bags.slots, scaled * leaning.repeat(bags.lengths))
+            total += np.bincount(bags.slots, scaled * leaning.repeat(bags.lengths), len(total))
     slots = np.flatnonzero(totals.any(axis=0))
     yield pa.record_batch([slots, *(totals * by_topic)[:, slots]], ["slot", *names])
 

@@ -1,10 +1,15 @@
 """The models, judged on data that they were not trained on."""
 
 import datetime as dt
+import pickle
+import time
+import timeit
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
@@ -219,6 +224,24 @@ def test_themes_and_mixes_are_those_of_mllib(
     assert np.allclose(mixes, [mix.toArray() for _, mix in expected], rtol=0, atol=1e-9)
 
 
+def test_a_topic_model_is_as_fast_after_it_was_sent_to_a_task(monkeypatch):
+    monkeypatch.setattr(lda.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    bags = [{"post": post, "slots": list(range(200)), "counts": [1.0] * 200} for post in range(500)]
+    batch, names = pa.RecordBatch.from_pylist(bags), [f"topic_{topic}" for topic in range(10)]
+    # One topic explains every word, so mixes settle at once and adding up the uses stands out.
+    model = np.tile([1.0] + [1e-9] * 9, (200, 1)), [np.ones(10)]
+
+    def cpu_seconds(value):
+        def count_uses():
+            (uses,) = lda._uses_in_task(SimpleNamespace(value=value), names, iter([batch]))
+            assert np.allclose(uses["topic_0"], [500] * 200)
+
+        return min(timeit.repeat(count_uses, timer=time.thread_time, repeat=5, number=1))
+
+    sent = pickle.loads(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))
+    assert cpu_seconds(sent) < 2 * cpu_seconds(model)
+
+
 def forum(spark, posts):
     """Make submissions from (body, score, created_utc); their words are made up."""
     fetched = dt.datetime(2024, 4, 1)
