@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.joins import lookup_join
+from crowdgauge.operators.partitions import tasks_for
 from crowdgauge.operators.ranking import top_k_per_group
 from crowdgauge.operators.reshape import both_ways, stack_tables
 from crowdgauge.sources.scratch import materialize
 
+# An item is frequent if one of its pairs could fill more than this share of a task's rows.
+_FREQUENT_SHARE = 0.25
+
 
 def nearest_by_jaccard(
     members: DataFrame,
@@ -50,11 +54,13 @@ def candidate_pairs(
 ) -> DataFrame:
     """Return, once each, the pairs that may be among an item's `k` nearest, with their counts."""
     members = materialize(members.select("basket", "item").distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_size).select("basket"))
+    large, rows = _measure_baskets(members, k, small_size)
+    tasks = tasks_for(members.sparkSession, rows)
     items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")))
+    frequent = items.where(F.col("baskets") > int(_FREQUENT_SHARE * rows / tasks))
     if large.isEmpty():
-        pairs = _pairs_within(members.withColumn("breadth", F.lit(0)), min_shared)
+        loose, counted = _pairs_within(members.withColumn("breadth", F.lit(0)), frequent, tasks)
+        pairs = _within_reach(_add_up(loose, tasks).unionByName(counted), min_shared)
         return _with_both_items(pairs, items).withColumn("shared", F.col("seen"))
 
     in_large, in_small = (
@@ -66,12 +72,10 @@ def candidate_pairs(
     overlaps = materialize(_broad_overlaps(places, small_size))
 
     breadths = lookup_join(in_small, grouped.select("item", "breadth"), ["item"], "left")
-    pairs = materialize(
-        _pairs_within(breadths.fillna(0, ["breadth"]), min_shared)
-        .unionByName(_pairs_with_stand_ins(grouped, overlaps, k, min_shared))
-        .groupBy("item", "other")
-        .agg(F.sum("seen").alias("seen"))
-    )
+    loose, counted = _pairs_within(breadths.fillna(0, ["breadth"]), frequent, tasks)
+    proposed = _pairs_with_stand_ins(grouped, overlaps, k, min_shared)
+    totals = _add_up(stack_tables([loose, counted, proposed]), tasks)
+    pairs = materialize(_within_reach(totals, min_shared))
     described = items.join(grouped.select("item", "group", "notes"), "item", "left")
     ends = ("group", "other_group")
     pairs = _with_both_items(pairs, materialize(described)).withColumns(
@@ -86,20 +90,59 @@ def _both_known(first: str, second: str) -> Column:
     return F.isnotnull(first) & F.isnotnull(second)
 
 
-def _pairs_within(members: DataFrame, min_shared: int) -> DataFrame:
-    """Count the pairs in small baskets, but for those that their large baskets cannot lift enough.
+def _measure_baskets(members: DataFrame, k: int, small_size: int) -> tuple[DataFrame, int]:
+    """Return the large baskets, and about how many rows must be held to count all pairs.
 
-    An item's `breadth` is its number of large baskets.
+    A pair counts twice, since the task that adds it up holds a partial and a final sum.
     """
-    left = members.select("basket", "item", "breadth")
-    return (
-        left.join(left.toDF("basket", "other", "other_breadth"), "basket")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > small_size
+    rows = F.col("size") * F.when(is_large, 2 * (k + 1)).otherwise(F.col("size"))
+    # All small baskets add up under a null basket, so only the large ones are stored.
+    by_basket = sizes.groupBy(F.when(is_large, F.col("basket")).alias("basket"))
+    loads = materialize(by_basket.agg(F.sum(rows).alias("rows")))
+    large = loads.where(F.isnotnull("basket")).select("basket")
+    return large, loads.agg(F.sum("rows")).first()[0] or 0
+
+
+def _pairs_within(
+    members: DataFrame, frequent: DataFrame, tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the loose and the counted pairs of small baskets, both as (item, other, lift, seen).
+
+    Counting rare pairs before their shuffle would only fill memory, so they stay loose: one row
+    for each basket. Pairs of two `frequent` items are counted, so that none floods a single task.
+    An item's `breadth` is its number of large baskets, and a pair shares at most `lift` of them.
+    """
+    marks = frequent.select("item", F.lit(True).alias("frequent"))
+    left = (
+        lookup_join(members, marks, ["item"], "left")
+        .select("basket", "item", "breadth", "frequent")
+        .repartition(tasks, "basket")
+    )
+    pairs = (
+        left.join(left.toDF("basket", "other", "other_breadth", "other_frequent"), "basket")
         .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other", F.least("breadth", "other_breadth").alias("lift"))
-        .agg(F.count("*").alias("seen"))
-        .where(F.col("seen") + F.col("lift") >= min_shared)
-        .drop("lift")
+        .withColumn("lift", F.least("breadth", "other_breadth"))
     )
+    keys, both_frequent = ("item", "other", "lift"), _both_known("frequent", "other_frequent")
+    loose = pairs.where(~both_frequent).select(*keys, F.lit(1).alias("seen"))
+    counted = pairs.where(both_frequent).groupBy(*keys).agg(F.count("*").alias("seen"))
+    return loose, counted
+
+
+def _add_up(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Merge the rows of each pair, in a number of tasks that Spark may not reduce."""
+    return (
+        pairs.repartition(tasks, "item", "other")
+        .groupBy("item", "other")
+        .agg(F.max("lift").alias("lift"), F.sum("seen").alias("seen"))
+    )
+
+
+def _within_reach(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """Drop the pairs that their large baskets cannot lift to `min_shared`."""
+    return pairs.where(F.col("seen") + F.col("lift") >= min_shared).drop("lift")
 
 
 def _with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -158,7 +201,10 @@ def _broad_overlaps(places: DataFrame, tile_size: int) -> DataFrame:
 def _pairs_with_stand_ins(
     grouped: DataFrame, overlaps: DataFrame, k: int, min_shared: int
 ) -> DataFrame:
-    """Propose to each item, for each overlap in large baskets, the k + 1 best that have it."""
+    """Propose to each item, for each overlap in large baskets, the k + 1 best that have it.
+
+    These pairs share `min_shared` large baskets or more, so their `lift` alone keeps them.
+    """
 
     def best(offers: DataFrame, *keys: str) -> DataFrame:
         distinct = offers.select(*keys, "baskets", "other").distinct()
@@ -178,6 +224,7 @@ def _pairs_with_stand_ins(
     return met.where(F.col("item") != F.col("other")).select(
         F.least("item", "other").alias("item"),
         F.greatest("item", "other").alias("other"),
+        F.lit(min_shared).alias("lift"),
         F.lit(0).alias("seen"),
     )
 

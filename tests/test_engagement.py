@@ -5,7 +5,8 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from crowdgauge.plans.engagement import audience, queries, sessions
+from crowdgauge.plans.engagement import audience, content, queries, sessions
+from crowdgauge.plans.models.queries import predict_churn
 from tests import brute_force
 from tests.comparison import assert_is_quantile, assert_rows, connect
 from tests.tables import event, logs
@@ -91,3 +92,20 @@ def test_estimated_session_percentiles_are_close(spark, any_dir):
     for week, _, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert_is_quantile(estimate, spans[week], share, 0.005)
+
+
+def test_co_plays_ignore_repeats_and_rows_without_a_session_or_an_item(spark):
+    keys = [(session, item) for session in ("a", "", None) for item in (1, 2, None)]
+    plays = [event(session_id=session, content_id=item) for session, item in keys]
+    events = logs(spark, *plays, *plays, event(session_id="b"), event(session_id="c", action=None))
+    assert_rows(content.co_played_content(events), [(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)])
+
+
+@pytest.mark.parametrize("events", [[], [event(session_id=None)], [event()]])
+def test_a_log_without_pairs_has_no_co_plays(spark, events):
+    assert_rows(content.co_played_content(logs(spark, *events)), [])
+
+
+def test_a_model_can_be_fitted_in_the_session_after_co_plays(spark, small_dir):
+    assert queries.co_played_content(spark, small_dir).collect()
+    assert predict_churn(spark, small_dir).collect()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.operators import cleaning, graphs, ranking, sequences, skew, stop_words
+from crowdgauge.operators import cleaning, graphs, ranking, sequences, similarity, skew, stop_words
 from crowdgauge.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     add_lookup_columns,
@@ -213,6 +213,26 @@ def test_neighbours_are_exact_whichever_baskets_are_large(
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("small_size", [256, 2])
+def test_a_pair_in_most_baskets_is_counted_before_it_is_dealt_out(spark, monkeypatch, small_size):
+    dealt, add_up = [], similarity._add_up
+
+    def recorded(pairs, tasks):
+        dealt.append(pairs.count())
+        return add_up(pairs, tasks)
+
+    monkeypatch.setattr(similarity, "_add_up", recorded)
+    monkeypatch.setattr(similarity, "tasks_for", lambda spark, rows: 8)
+    baskets = [(1, 2)] * 500 + [(1, 2, 3, 4), (1, 2, 3), (1, 3), (3, 4)]
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    df = table(spark, members, "basket int, item int")
+    expected = [(1, 1, 2, 502, 502 / 503), (2, 1, 1, 502, 502 / 503), (3, 1, 4, 2, 2 / 4)]
+    expected += [(1, 2, 3, 3, 3 / 504), (2, 2, 3, 2, 2 / 504), (3, 2, 1, 3, 3 / 504)]
+    expected += [(4, 1, 3, 2, 2 / 4)]
+    assert_rows(nearest_by_jaccard(df, 2, small_size=small_size), expected)
+    assert sum(dealt) < 30
+
+
 @pytest.mark.parametrize("inline_limit", [10, 1])
 def test_stop_words_go_whether_the_list_is_inlined_or_joined(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(stop_words, "INLINE_LIMIT", inline_limit)

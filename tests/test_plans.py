@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.operators.partitions import TASK_ROWS_SETTING
 from crowdgauge.plans.engagement.audience import engagement_cube
+from crowdgauge.plans.engagement.content import co_played_content
 from crowdgauge.plans.events import delivered_between
 from crowdgauge.plans.models.recommendations import recommend
 from crowdgauge.plans.models.topics import post_topics
@@ -133,3 +134,13 @@ def test_cube_tasks_grow_with_the_copies_they_make(spark, configure, plan_of):
     assert fixed_tasks(plan := plan_of(cube), "user_id") == [max(20, cores)]
     assert fixed_tasks(plan, "session_id") == [max(40, cores)]
     assert_rows(cube.select("events", "plays", "users", "sessions"), [(200, 200, 100, 200)] * 8)
+
+
+def test_co_play_tasks_grow_with_the_pairs_they_count(spark, configure, no_broadcast, plan_of):
+    configure(TASK_ROWS_SETTING, "100")
+    plays = (event(session_id=session, content_id=n) for session in "abc" for n in range(30))
+    found = co_played_content(logs(spark, *plays), size=1)
+    tasks = max(27, spark.sparkContext.defaultParallelism)
+    assert set(fixed_tasks(plan := plan_of(found), "basket")) == {tasks}
+    assert fixed_tasks(plan, "other") == [tasks]
+    assert_rows(found, [(n, 1, 0 if n else 1, 3, 1.0) for n in range(30)])
