search_posts: build the index without shuffling its postings

Symptom: search_posts shuffled about six times the size of the archive that it indexes.
Evidence: All 3.3 million postings were shuffled once to count a word's uses in a post (55 MB, read twice because the sort samples it) and again to sort the whole index (57 MB), although a post's words already lie in one row.
Fix: Count each post's words within its row and sort each index file by word where it is written. Smaller Parquet pages let a search skip as much as before. The postings and the search results are unchanged.
Effect: at 1 GB of input CPU 466 -> 411 s, shuffle 1.56 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1892 -> 1421 s, shuffle 8.26 -> 2.40 GB, spill 2.09 -> 1.81 GB, read 2.68 -> 2.75 GB, longest task 35 -> 46 s, peak JVM execution memory of a task 2416 -> 1174 MB; with hot keys, at 1 GB of input CPU 415 -> 371 s, shuffle 1.56 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -18,15 +18,36 @@ from crowdgauge.sources.tables import literal_table
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 _POSTING = "word string, post_id bigint, length int, occurrences bigint"
+# A search reads whole Parquet pages, one or more for each word in every file, so they are small.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 def _terms(source: Column | str) -> Column:
     return F.transform(text.words(source), lambda word: F.lower(word))
 
 
+def _postings(posts: DataFrame) -> DataFrame:
+    """Turn (post_id, words, length) into one posting for each different word of a post.
+
+    A post is a single row, so its words are counted without a shuffle: once they are sorted, a
+    word's occurrences reach from one place where the word changes to the next.
+    """
+
+    def changes(place: Column) -> Column:
+        return ~F.get("words", place).eqNullSafe(F.get("words", place - 1))
+
+    occurrences = (F.col("end") - F.col("start")).cast("bigint").alias("occurrences")
+    return (
+        posts.withColumn("words", F.sort_array("words"))
+        .withColumn("changes", F.filter(F.sequence(F.lit(0), "length"), changes))
+        .select("*", F.inline(text.neighbours(F.col("changes"), "start", "end")))
+        .select(F.get("words", "start").alias("word"), "post_id", "length", occurrences)
+    )
+
+
 @dataclass(frozen=True)
 class PostIndex:
-    """The index at `path`. Its postings are sorted by word, so a search skips most of them."""
+    """The index at `path`. Each file of postings is sorted by word, so searches skip most of it."""
 
     spark: SparkSession
     path: str
@@ -38,14 +59,9 @@ class PostIndex:
         with temporary_tables(self.spark) as cut, self._snapshot().replacement() as folder:
             posts = cut(strike_stop_words(worded, stop_words, ["words"]))
             posts = posts.withColumn("length", F.size("words"))
-            postings = (
-                posts.select(F.explode("words").alias("word"), "post_id", "length")
-                .groupBy("word", "post_id", "length")
-                .agg(F.count("*").alias("occurrences"))
-                .orderBy("word", "post_id")
-            )
+            postings = _postings(posts).sortWithinPartitions("word", "post_id")
             totals = posts.agg(F.count("*").alias("posts"), F.avg("length").alias("mean_length"))
-            postings.write.mode("overwrite").parquet(f"{folder}/postings")
+            postings.write.options(**_SMALL_PAGES).mode("overwrite").parquet(f"{folder}/postings")
             totals.write.mode("overwrite").parquet(f"{folder}/totals")
 
     def search(self, keywords: Sequence[str], limit: int) -> DataFrame:

@@ -5,11 +5,13 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from crowdgauge import schemas
 from crowdgauge.operators.words import dominant_words
 from crowdgauge.plans.forum import posts, queries, summary
+from crowdgauge.plans.forum.search import PostIndex
 from crowdgauge.plans.forum.word_cloud import cloud_terms
 from tests import brute_force
 from tests.comparison import assert_rows, connect
@@ -96,6 +98,38 @@ def test_the_cloud_lists_each_term_once_by_weight(spark, any_dir):
     assert "standing desk" in {row.term for row in cloud}
 
 
+@pytest.mark.parametrize("inline_limit", [10, 1])
+def test_the_index_counts_every_word_of_odd_posts(
+    spark, stop_words, tmp_path, monkeypatch, inline_limit
+):
+    monkeypatch.setattr("crowdgauge.operators.stop_words.INLINE_LIMIT", inline_limit)
+    # These posts are made up for the test.
+    fetched = submissions(
+        spark,
+        (1, "outdated", 1, "a", 1),
+        *[(1, "Zoo tea the TEA teas zoo tea café", 1, "a", 2)] * 2,
+        (2, None, 1, "a", 1),
+        (3, "", 1, "a", 1),
+        (4, "the full-time", 1, "a", 1),
+        (5, "tea bag " * 50_000, 1, "a", 1),
+        (None, "tea", 1, "a", 1),
+    )
+    PostIndex(spark, str(tmp_path)).rebuild(fetched, stop_words)
+
+    expected = [("café", 1, 7, 1), ("tea", 1, 7, 3), ("teas", 1, 7, 1), ("zoo", 1, 7, 2)]
+    expected += [("bag", 5, 100_000, 50_000), ("tea", 5, 100_000, 50_000), ("tea", None, 1, 1)]
+    (folder,) = tmp_path.glob("slot-*")
+    assert_rows(spark.read.parquet(f"{folder}/postings"), expected)
+    assert_rows(spark.read.parquet(f"{folder}/totals"), [(6, 100_008 / 6)])
+
+
+def test_each_file_of_the_index_is_sorted_by_word(spark, medium_dir, tmp_path):
+    queries.search_posts(spark, medium_dir, target=str(tmp_path))
+    parts = [pq.read_table(path) for path in tmp_path.glob("*/postings/*.parquet")]
+    order = [("word", "ascending"), ("post_id", "ascending")]
+    assert parts and all(part.equals(part.sort_by(order)) for part in parts)
+
+
 def assert_dominant(found, exact: Counter):
     total = exact.total()
     assert {word for word, n in exact.items() if n >= 0.005 * total} <= {row.word for row in found}

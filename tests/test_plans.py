@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.partitions import TASK_ROWS_SETTING
@@ -73,6 +74,19 @@ def test_each_text_is_split_into_words_once(spark, small_dir, plan_of):
         assert plan_of(QUERIES[name](spark, small_dir)).count("regexp_extract_all") == 1
 
 
+def test_postings_are_counted_and_sorted_without_a_shuffle(spark, small_dir, plan_of, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explained(writer, path):
+        plans[path.rpartition("/")[2]] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    QUERIES["search_posts"](spark, small_dir)
+    assert "Exchange" not in plans["postings"]
+    assert plans["postings"].count("sort_array") == 1
+
+
 def test_the_play_filter_reaches_the_fact_scan(spark, small_dir, tmp_path, plan_of, monkeypatch):
     tables = (read_table(spark, small_dir, name) for name in ("activity_logs", "content_metadata"))
     star = Warehouse(spark, str(tmp_path)).rebuild(*tables)
